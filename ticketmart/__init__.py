@@ -1,3 +1,11 @@
 """Spark jobs that turn published parking-ticket files into a warehouse, reports and analyses."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run in Python workers travel with their tasks, so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

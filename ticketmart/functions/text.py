@@ -1,4 +1,6 @@
-"""White-space handling for text columns."""
+"""Tidying of text columns."""
+
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,12 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_PLAIN_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xC0, 0x180))
+    if letter.isupper()
+}
+
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space at both ends; Spark's ``trim`` removes plain spaces only."""
@@ -31,6 +39,18 @@ def column_name(header: Column | str) -> Column:
     return F.translate(F.lower(strip(header)), " ", "_")
 
 
+def wording(description: Column | str) -> Column:
+    """A description reduced to its words: upper case, without punctuation or bracketed remarks."""
+    unremarked = F.regexp_replace(F.upper(description), r"\([^()]*+\)", " ")
+    return F.trim(F.regexp_replace(unremarked, r"[^\p{L}\p{N}]+", " "))
+
+
+def without_accents(text: Column) -> Column:
+    """Upper-case text with its accented Latin letters replaced by plain ones."""
+    plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.replace(plain, F.lit("\N{LATIN CAPITAL LETTER SHARP S}"), F.lit("SS"))
+
+
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, joined by commas; empty text if none does."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,9 +14,6 @@ from pyspark.sql.types import StructType
 
 from ticketmart.sources import members
 
-# Executors then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(members)
-
 _ARROW_BATCH_CHARS = 16 * 1024 * 1024
 
 

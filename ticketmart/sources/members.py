@@ -1,7 +1,6 @@
 """Task-side helpers for the steps Spark has no built-in for: unzip, decode and cut into blocks.
 
-A member is only ever streamed, so its unpacked size does not matter. The module uses nothing
-but the standard library, and is sent to executors together with the task.
+A member is only ever streamed, so its unpacked size does not matter.
 """
 
 import codecs

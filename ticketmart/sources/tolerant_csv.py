@@ -118,19 +118,19 @@ def header_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_loads(lines: DataFrame, key: str) -> DataFrame:
-    """Decide whether the files that share a ``key``, such as a year's, can be loaded.
+def judge_loads(lines: DataFrame, *keys: str) -> DataFrame:
+    """Decide whether the files that share ``keys``, such as a year's, can be loaded.
 
     ``status`` is ``error`` with a ``reason``, ``skipped`` if they hold no rows, or ``ok``.
     ``rows_loaded`` counts the rows with a valid date, and ``columns`` lists the ticket columns
     that at least one member has.
     """
     known_columns = F.array_intersect(F.lit(list(TICKET_COLUMNS)), "columns").alias("columns")
-    kinds = lines.groupBy(key, "kind", known_columns).agg(
+    kinds = lines.groupBy(*keys, "kind", known_columns).agg(
         F.count("*").alias("lines"),
         F.count(parse_compact_date(F.col("date_of_infraction"))).alias("dated"),
     )
-    loads = kinds.groupBy(key).agg(
+    loads = kinds.groupBy(*keys).agg(
         F.collect_set("kind").alias("kinds"),
         F.array_distinct(F.flatten(F.collect_set("columns"))).alias("columns"),
         F.expr(f"sum(if({_IS_ROW}, lines, 0))").alias("rows_read"),
@@ -143,7 +143,7 @@ def judge_loads(lines: DataFrame, key: str) -> DataFrame:
         F.when(reason.isNotNull(), "error").when(F.col("rows_read") == 0, "skipped").otherwise("ok")
     )
     return loads.select(
-        key, status.alias("status"), reason.alias("reason"), "rows_read", "rows_loaded", "columns"
+        *keys, status.alias("status"), reason.alias("reason"), "rows_read", "rows_loaded", "columns"
     )
 
 
