@@ -1,6 +1,6 @@
 """How officers work: their patrol runs, and the zones that these runs trace out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmart.functions.addresses import address_or_null, street_of
@@ -64,7 +64,7 @@ def patrol_zones(
     )
 
 
-def _minute():
+def _minute() -> Column:
     return epoch_minute(F.col("infraction_date"), F.col("time_of_infraction")).alias("minute")
 
 
@@ -83,4 +83,5 @@ def _in_runs(tickets: DataFrame, max_pause: int) -> DataFrame:
     in_time = Window.partitionBy(_OFFICER).orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_time) <= max_pause
     run_start = F.max(F.when(continues, None).otherwise(F.col("first"))).over(in_time)
-    return slotted.join(slots.select(_OFFICER, "slot", run_start.alias("run_start")), [_OFFICER, "slot"])
+    runs = slots.select(_OFFICER, "slot", run_start.alias("run_start"))
+    return slotted.join(runs, [_OFFICER, "slot"], "left")

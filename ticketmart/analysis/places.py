@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketmart.functions.addresses import has_address
 from ticketmart.functions.text import empty_to_null, squeeze, without_accents
 from ticketmart.operators.ranking import first_per_group, numbered
+from ticketmart.operators.repeats import possibly_repeated
 from ticketmart.operators.spelling import without_char
 from ticketmart.storage.scratch import materialize
 
@@ -118,8 +119,8 @@ def street_corrections(parsed: DataFrame) -> DataFrame:
     of its numbered tickets must be at houses known there.
     """
     named = parsed.where(F.isnotnull("name"))
-    houses = materialize(named.groupBy(*_STREET, "house_number").agg(F.sum("tickets").alias("tickets")))
-    streets = houses.groupBy(*_STREET).agg(F.sum("tickets").alias("tickets"))
+    houses = named.groupBy(*_STREET, "house_number").agg(F.sum("tickets").alias("tickets"))
+    streets = materialize(named.groupBy(*_STREET).agg(F.sum("tickets").alias("tickets")))
     known_houses = houses.select(
         F.col("name").alias("correct_name"), "kind", "house_number", F.lit(True).alias("known")
     )
@@ -148,11 +149,12 @@ def _likely_originals(streets: DataFrame) -> DataFrame:
     Names within two edits of each other have a common remainder after deleting up to two
     characters from each. Every remainder stands for the busiest name that leaves it.
     """
-    remainders = streets.withColumn("remainders", F.array("name"))
+    entries = streets.withColumns({"remainder": F.col("name"), "position": F.lit(1)})
     for _ in range(MAX_TYPO_EDITS):
-        shorter = F.transform("remainders", _with_deletions)
-        remainders = remainders.withColumn("remainders", F.array_distinct(F.flatten(shorter)))
-    entries = remainders.select(*_STREET, "tickets", F.explode_outer("remainders").alias("remainder"))
+        onward = F.sequence(F.least("position", F.length("remainder") + 1), F.length("remainder") + 1)
+        entries = entries.withColumn("position", F.explode(onward))
+        entries = entries.withColumn("remainder", without_char(F.col("remainder"), F.col("position")))
+    entries = possibly_repeated(entries.drop("position"), ["remainder", "kind"])
 
     busiest = first_per_group(entries, ["remainder", "kind"], [F.desc("tickets"), F.col("name")])
     originals = busiest.withColumnsRenamed({"name": "correct_name", "tickets": "correct_tickets"})
@@ -167,12 +169,6 @@ def _likely_originals(streets: DataFrame) -> DataFrame:
     )
 
 
-def _with_deletions(text: Column) -> Column:
-    """The text itself, and the text without each one of its characters."""
-    positions = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.transform(positions, lambda position: without_char(text, position))
-
-
 def _street_parts(text: Column) -> tuple[Column, Column, Column]:
     """The name, type and direction in a street's text. Words after these are a remark."""
     types, directions = _any_spelling(STREET_TYPES), _any_spelling(DIRECTIONS)

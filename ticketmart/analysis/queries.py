@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmart.analysis import patrols, places, sketches, streets, trends
+from ticketmart.analysis import codes, patrols, places, sketches, streets, trends
 from ticketmart.marts.dimensions import dim_infraction_codes
 from ticketmart.marts.queries import read_tickets, stage_tickets
 from ticketmart.storage.warehouse import Warehouse
@@ -10,8 +10,8 @@ from ticketmart.storage.warehouse import Warehouse
 
 def revenue_by_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each year's revenue is made up of violation types."""
-    codes = dim_infraction_codes(stage_tickets(spark, data_dir))
-    return trends.revenue_by_violation(read_tickets(spark, data_dir), codes)
+    dimension = dim_infraction_codes(stage_tickets(spark, data_dir))
+    return trends.revenue_by_violation(read_tickets(spark, data_dir), dimension)
 
 
 def year_over_year_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def fine_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.fine_history(read_tickets(spark, data_dir))
 
 
+def code_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that were retired, each with the code that took its place."""
+    return codes.code_successions(dim_infraction_codes(stage_tickets(spark, data_dir)))
+
+
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's tickets, flagged where they are far from normal for the weekday."""
     return trends.daily_volume_anomalies(read_tickets(spark, data_dir))

@@ -32,11 +32,10 @@ def top_streets_by_year(fact: DataFrame, k: int = TOP_ADDRESSES) -> DataFrame:
     a_year_on = ranked.select(
         (F.col("year") + 1).alias("year"), "street_address", F.col("rank").alias("previous_rank")
     )
-    leaders = ranked.where(F.col("rank") <= k)
-    # At most k rows a year, so the full ranking is probed where it lies instead of being shuffled.
-    wanted = F.broadcast(leaders.select("year", "street_address"))
-    earlier = a_year_on.join(wanted, ["year", "street_address"], "left_semi")
-    return leaders.join(F.broadcast(earlier), ["year", "street_address"], "left").select(
+    # Only the few leaders are looked up, so the full ranking need not be shuffled again.
+    leaders = materialize(ranked.where(F.col("rank") <= k))
+    earlier = a_year_on.join(leaders, ["year", "street_address"], "left_semi")
+    return leaders.join(earlier, ["year", "street_address"], "left").select(
         "year",
         F.col("rank").cast("int").alias("address_rank"),
         "street_address",
@@ -73,16 +72,22 @@ def address_revisit_gaps(tickets: DataFrame) -> DataFrame:
     has at most one row per calendar day by the time it is ordered.
     """
     days = addressed(tickets).select("street_address", "infraction_date").distinct()
-    date, in_time = F.col("infraction_date"), Window.partitionBy("street_address").orderBy("infraction_date")
-    streak_start = F.max(F.when(~F.col("gap").eqNullSafe(1), date)).over(in_time)
+    date, gap = F.col("infraction_date"), F.col("gap")
+    by_address = Window.partitionBy("street_address")
+    in_time, by_gap = by_address.orderBy(date), by_address.orderBy(gap.asc_nulls_last())
+    streak_start = F.max(F.when(~gap.eqNullSafe(1), date)).over(in_time)
+    # Ranking the gaps is several times faster than the median aggregate, with so many groups.
+    gaps = F.count(gap).over(by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    in_the_middle = (2 * F.row_number().over(by_gap) - gaps).between(0, 2)
     return (
         days.withColumn("gap", F.datediff(date, F.lag(date).over(in_time)))
         .withColumn("streak", F.datediff(date, streak_start) + 1)
+        .withColumn("middle_gap", F.when(in_the_middle, gap))
         .groupBy("street_address")
         .agg(
             F.count("*").alias("active_days"),
             F.max(date).alias("last_date"),
-            F.median("gap").alias("median_gap_days"),
+            F.avg("middle_gap").alias("median_gap_days"),
             F.max("gap").alias("max_gap_days"),
             F.max("streak").alias("longest_streak_days"),
         )

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketmart.marts.models import published_models
 from ticketmart.plans.build import build_marts, model_inventory
@@ -15,9 +15,15 @@ from ticketmart.plans.refresh import monthly_refresh
 from ticketmart.quality.checks import record_checks
 from ticketmart.reports.document import write_dashboard_document
 from ticketmart.reports.export import export_reports
+from ticketmart.schemas import RAW_SCHEMA
 from ticketmart.session import build_session
-from ticketmart.sources.inputs import read_input
+from ticketmart.sources.inputs import INPUT_SCHEMAS, read_input
 from ticketmart.storage.warehouse import Warehouse
+from ticketmart.streaming.aggregates import start_code_dimension, start_load_monitor
+from ticketmart.streaming.file_ingest import start_file_ingest
+from ticketmart.streaming.runner import await_all, read_inbox
+from ticketmart.streaming.tables import LiveTables
+from ticketmart.streaming.tickets import start_ticket_upsert, update_address_bursts, update_monthly_rollup
 
 _OPTIONS = {
     "--downloads": {
@@ -29,6 +35,9 @@ _OPTIONS = {
     "--years": {"help": "comma-separated years to load"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today by default"},
     "--run-id": {"help": "name of the run; give it again to resume after a stop"},
+    "--lookback-days": {"type": int, "default": 0, "help": "days before the fact's end to process again"},
+    "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
+    "--interval": {"help": "such as '5 minutes', to keep running; by default, catch up and stop"},
     "--full-refresh": {"action": "store_true", "help": "redo everything, not just the latest data"},
 }
 
@@ -47,7 +56,8 @@ def _ingest_folder(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Update the fact and rebuild the dimensions and rollups."""
-    model_inventory(build_marts(warehouse, full_refresh=args.full_refresh)).show(truncate=False)
+    models = build_marts(warehouse, full_refresh=args.full_refresh, lookback_days=args.lookback_days)
+    model_inventory(models).show(truncate=False)
     return True
 
 
@@ -75,6 +85,25 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     return monthly_refresh(warehouse, *downloads, args.exports, args.run_date, args.full_refresh).succeeded
 
 
+def _stream_rows(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Keep the live tickets, rollup, bursts, codes and load figures current from arriving raw rows."""
+    raw, tables = read_inbox(warehouse.spark, args.inbox, RAW_SCHEMA), LiveTables(warehouse)
+    followers = [update_monthly_rollup, update_address_bursts]
+    await_all(
+        start_ticket_upsert(raw, tables, followers, args.interval),
+        start_code_dimension(raw, tables, args.interval),
+        start_load_monitor(raw, tables, args.interval),
+    )
+    return True
+
+
+def _stream_files(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Load arriving rows of downloaded files, each file once."""
+    files = read_inbox(warehouse.spark, args.inbox, INPUT_SCHEMAS["source_files"])
+    await_all(start_file_ingest(files, LiveTables(warehouse), args.interval))
+    return True
+
+
 def _downloads(warehouse: Warehouse, args: argparse.Namespace) -> list[DataFrame]:
     return [read_input(warehouse.spark, args.downloads, name) for name in ("catalog_responses", "source_files")]
 
@@ -82,16 +111,18 @@ def _downloads(warehouse: Warehouse, args: argparse.Namespace) -> list[DataFrame
 _JOBS = {
     "ingest": (_ingest, ["--downloads", "--years", "--run-date", "--run-id", "--full-refresh"]),
     "ingest-folder": (_ingest_folder, ["--folder"]),
-    "build": (_build, ["--full-refresh"]),
+    "build": (_build, ["--lookback-days", "--full-refresh"]),
     "check": (_check, []),
     "export": (_export, ["--exports"]),
     "dashboard": (_dashboard, ["--exports"]),
     "refresh": (_refresh, ["--downloads", "--exports", "--run-date", "--full-refresh"]),
+    "stream-rows": (_stream_rows, ["--inbox", "--interval"]),
+    "stream-files": (_stream_files, ["--inbox", "--interval"]),
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job, in a session with the recommended settings unless given one, and return its status."""
     parser = argparse.ArgumentParser("ticketmart", description="Parking-ticket warehouse jobs.")
     jobs = parser.add_subparsers(required=True)
     for name, (run, options) in _JOBS.items():
@@ -104,4 +135,4 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
     logging.getLogger("ticketmart").setLevel(logging.INFO)
-    return 0 if args.run(Warehouse(build_session(), args.warehouse), args) else 1
+    return 0 if args.run(Warehouse(spark or build_session(), args.warehouse), args) else 1

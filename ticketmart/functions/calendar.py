@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketmart.functions.text import is_digits
+
 # First and last hour of the daytime buckets. Every other hour, 24 to 99 included, is night.
 DAYTIME_HOURS = {"Morning": (6, 11), "Afternoon": (12, 17), "Evening": (18, 22)}
 NIGHT = "Night"
@@ -44,7 +46,7 @@ def year_month(year: Column | str, month: Column | str) -> Column:
 
 def hour_of(time: Column) -> Column:
     """The first two digits of a four-digit time, even above 23; null for any other text."""
-    return F.when(time.rlike(r"\A[0-9]{4}\z"), F.substring(time, 1, 2).cast("int"))
+    return F.when(is_digits(time, 4, 4), F.substring(time, 1, 2).cast("int"))
 
 
 def time_bucket(hour: Column) -> Column:
@@ -57,7 +59,7 @@ def time_bucket(hour: Column) -> Column:
 
 def is_clock_time(time: Column) -> Column:
     """True if the text is a real time of day from ``0000`` to ``2359``."""
-    return time.rlike(r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]\z")
+    return is_digits(time, 4, 4) & (time < "24") & (F.substring(time, 3, 2) < "60")
 
 
 def minute_of_day(time: Column) -> Column:

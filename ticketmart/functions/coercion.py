@@ -1,39 +1,41 @@
-"""Tolerant conversion of published text to dates, numbers and clock times."""
+"""Tolerant conversion of published text to dates, numbers and clock times.
+
+Nearly all values are plain digits, and take a short cut past the patterns and decimals.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketmart.functions.text import strip
+from ticketmart.functions.text import is_digits, strip
 
 # Spark's casts also accept "NaN", "Infinity", "35d" and hexadecimal, none of which is a fine.
 _NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_PLAIN_DIGITS = r"\A[0-9]{1,8}\z"
-_COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
 
 
 def parse_compact_date(text: Column) -> Column:
     """Read ``YYYYMMDD`` as a date; null for anything else, impossible dates included."""
     stripped = strip(text)
-    return F.when(stripped.rlike(_COMPACT_DATE), F.try_to_date(stripped, "yyyyMMdd"))
+    dashed = F.overlay(F.overlay(stripped, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
+    return F.when(is_digits(stripped, 8, 8) & ~stripped.startswith("0000"), dashed.try_cast("date"))
 
 
 def parse_int(text: Column) -> Column:
     """Read a number and truncate it toward zero; null for junk and beyond the range of int."""
     whole = F.regexp_replace(_number_text(text), r"\.[0-9]*\z", ".0")
     general = whole.try_cast("decimal(38,27)").try_cast("int")
-    return F.when(text.rlike(_PLAIN_DIGITS), text.cast("int")).otherwise(general)
+    return F.when(is_digits(text, 1, 9), text.cast("int")).otherwise(general)
 
 
 def parse_amount(text: Column) -> Column:
     """Read a number to the cent, half away from zero; null for junk and for too large a number."""
     general = _number_text(text).try_cast("decimal(10,2)")
-    plain = text.cast("int").cast("decimal(10,2)")
-    return F.when(text.rlike(_PLAIN_DIGITS), plain).otherwise(general)
+    return F.when(is_digits(text, 1, 8), text.cast("int").cast("decimal(10,2)")).otherwise(general)
 
 
 def normalize_hhmm(text: Column) -> Column:
     """Zero-fill a numeric clock time: ``930.0`` is ``0930``. An unreadable time is ``0000``."""
-    return F.format_string("%04d", F.coalesce(parse_int(text), F.lit(0)))
+    general = F.format_string("%04d", F.coalesce(parse_int(text), F.lit(0)))
+    return F.when(is_digits(text, 1, 4), F.lpad(text, 4, "0")).otherwise(general)
 
 
 def _number_text(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Tidying of text columns."""
 
+import string
 import unicodedata
 
 from pyspark.sql import Column
@@ -29,6 +30,11 @@ def squeeze(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
 
 
+def is_digits(text: Column, fewest: int, most: int) -> Column:
+    """True if the text is so many ASCII digits. Several times faster than a regular expression."""
+    return F.octet_length(text).between(fewest, most) & (F.ltrim(text, F.lit(string.digits)) == "")
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Null where the text is empty."""
     return F.nullif(text, F.lit(""))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmart.analysis.codes import violation_names
 from ticketmart.analysis.series import (
     CityVolume,
     divide_or_zero,
@@ -14,8 +15,6 @@ from ticketmart.analysis.series import (
     robust_season,
 )
 from ticketmart.functions.addresses import address_or_null, street_of
-from ticketmart.functions.text import wording
-from ticketmart.schemas import MISSING_DESCRIPTION
 from ticketmart.storage.scratch import materialize
 
 # A level must hold for this many months with data to count as lasting.
@@ -43,7 +42,8 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     with the same wording count as one violation, so that replacing a code changes nothing.
     """
     cells = monthly_counts(fact, "infraction_code", street_of(address_or_null()).alias("street"))
-    counts = materialize(cells.join(violation_names(codes), "infraction_code", "left"))
+    names = violation_names(codes).select("infraction_code", "violation")
+    counts = materialize(cells.join(materialize(names), "infraction_code", "left"))
     city = CityVolume.of(counts)
     exposure = city.active_days / _DAYS_PER_MONTH
     exposure = (exposure * robust_season(divide_or_zero(city.tickets, exposure)))[city.covered]
@@ -75,14 +75,6 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def violation_names(codes: DataFrame) -> DataFrame:
-    """Each code's ``violation``: the words of its usual description, or its number without any."""
-    words = wording("infraction_description")
-    described = ~words.isin("", MISSING_DESCRIPTION.upper())
-    name = F.when(described, words).otherwise(F.format_string("CODE %d", "infraction_code"))
-    return codes.select("infraction_code", name.alias("violation"))
-
-
 def find_shifts(tickets: np.ndarray, exposure: np.ndarray) -> dict[int, dict]:
     """The lasting shifts in one series' rate, by the position of the first month after each.
 

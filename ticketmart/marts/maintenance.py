@@ -1,7 +1,7 @@
 """Changes to the stored fact and monthly rollup that stop short of a rebuild."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,21 @@ from ticketmart.storage.scratch import temporary_table
 from ticketmart.storage.tables import Table
 
 
-def refresh_fact(fact: Table, raw: DataFrame, full_refresh: bool = False) -> None:
+def refresh_fact(fact: Table, raw: DataFrame, full_refresh: bool = False, lookback_days: int = 0) -> None:
     """Bring the stored fact up to date with the raw rows.
 
-    A routine run reprocesses only the rows dated on or after the fact's latest date. It does not
-    see late rows from before that date, and deletes nothing that has left the raw table; a full
-    refresh repairs both. A fact that is absent, empty or half written is built in full.
+    A routine run reprocesses only the rows dated from the fact's latest date onward, less any
+    ``lookback_days``. It does not see late rows from before that, and deletes nothing that has
+    left the raw table; a full refresh repairs both. A fact that is absent, empty or half written
+    is built in full.
     """
     mark = None if full_refresh or not fact.exists() else high_water_mark(fact)
     if mark is None:
         fact.overwrite(fact_tickets(stage_tickets(raw)))
-    else:
-        with temporary_table(fact_tickets(stage_tickets(dated_from(raw, mark)))) as batch:
-            merge_into_fact(fact, batch)
+        return
+    recent = dated_from(raw, mark - timedelta(days=lookback_days))
+    with temporary_table(fact_tickets(stage_tickets(recent))) as batch:
+        merge_into_fact(fact, batch)
 
 
 def high_water_mark(fact: Table) -> date | None:

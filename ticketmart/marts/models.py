@@ -26,13 +26,13 @@ def derive_models(raw: DataFrame) -> Models:
     """The models as lazy DataFrames over raw rows. Nothing is computed or stored."""
     views = _views(raw)
     staged = views["stage_tickets"]
-    locations = dim_locations(staged)
+    fact, locations = fact_tickets(staged), dim_locations(staged)
     return {
         **views,
-        "fact_tickets": fact_tickets(staged),
+        "fact_tickets": fact,
         "dim_infraction_codes": dim_infraction_codes(staged),
         "dim_locations": locations,
-        "rpt_tickets_monthly": rpt_tickets_monthly(fact_tickets(staged, ["location1"])),
+        "rpt_tickets_monthly": rpt_tickets_monthly(fact),
         "rpt_top_streets": rpt_top_streets(locations),
     }
 

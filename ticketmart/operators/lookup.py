@@ -31,9 +31,10 @@ def salted_lookup(
         .select(key_hash, F.ceil(F.col(frequency) / rows_per_salt))
         .take(POPULAR_KEYS)
     )
-    left = rows.withColumn("_key", F.struct(*keys))
-    right = dimension.withColumn("_key", F.struct(*keys))
-    join_columns = ["_key"]
+    # Nulls inside a struct compare equal, and a leading hash makes the join's sort cheap.
+    join_keys = {"_hash": key_hash, "_key": F.struct(*keys)}
+    left, right = rows.withColumns(join_keys), dimension.withColumns(join_keys)
+    join_columns = list(join_keys)
     if popular:
         salts_by_hash = F.create_map(*[F.lit(part) for item in dict(popular).items() for part in item])
         salts = F.coalesce(salts_by_hash[key_hash], F.lit(1)).cast("bigint")

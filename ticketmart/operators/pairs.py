@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketmart.storage.scratch import materialize
 
-TILE_ITEMS = 256
+TILE_ITEMS = 1024
 
 
 def frequent_pairs(memberships: DataFrame, min_groups: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -19,9 +19,11 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, tile_items: int = TI
     What then remains of a large group is cut into tiles, so that no task holds more than about
     ``tile_items`` of its items. Pairs are summed up inside each task before they are shuffled.
     """
-    large = materialize(_sizes(memberships).where(F.col("size") > tile_items))
+    sizes = materialize(_sizes(memberships).where(F.col("size") > 1))
+    large = sizes.where(F.col("size") > tile_items)
+    small = memberships.join(sizes.where(F.col("size") <= tile_items), "group", "left_semi")
     if large.isEmpty():
-        return _count_pairs(_whole_groups(memberships)).where(F.col("groups") >= min_groups)
+        return _count_pairs(_whole_groups(small)).where(F.col("groups") >= min_groups)
 
     in_large = materialize(memberships.join(large, "group"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
@@ -31,7 +33,6 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, tile_items: int = TI
         .select("group", "item")
     )
     remaining = materialize(in_large.drop("size").join(sat_out, ["group", "item"], "left_anti"))
-    small = memberships.join(large, "group", "left_anti")
     met = materialize(_count_pairs(_whole_groups(small).unionByName(_tiles(remaining, tile_items))))
 
     def also_shared(absent: str, partner: str) -> DataFrame:
@@ -54,9 +55,7 @@ def _sizes(memberships: DataFrame) -> DataFrame:
 def _whole_groups(memberships: DataFrame) -> DataFrame:
     """Each group, known to be small, as a single tile that is paired with itself."""
     groups = memberships.groupBy("group").agg(F.collect_list("item").alias("items"))
-    return groups.where(F.array_size("items") > 1).select(
-        F.col("items").alias("left"), F.col("items").alias("right"), F.lit(True).alias("same")
-    )
+    return groups.selectExpr("items AS left", "items AS right", "true AS same")
 
 
 def _tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
@@ -71,7 +70,9 @@ def _tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
     onward, so_far = F.sequence(tile, F.col("tiles") - 1), F.sequence(F.lit(0), tile)
     left = tiles.select("group", tile.alias("i"), F.explode(onward).alias("j"), items.alias("left"))
     right = tiles.select("group", F.explode(so_far).alias("i"), tile.alias("j"), items.alias("right"))
-    return left.join(right, ["group", "i", "j"]).selectExpr("left", "right", "i = j AS same")
+    # Spark's size estimates ignore the explode, and must not talk it into a broadcast.
+    paired = left.join(right.hint("merge"), ["group", "i", "j"])
+    return paired.selectExpr("left", "right", "i = j AS same")
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:

@@ -42,4 +42,4 @@ def numbered(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
         .select("_group", "_slice", (rows_so_far - F.col("_last_place")).alias("_offset"))
     )
     number = F.col("_place") + F.col("_offset")
-    return placed.join(offsets, ["_group", "_slice"]).select(*frame.columns, number.alias(name))
+    return placed.join(offsets, ["_group", "_slice"], "left").select(*frame.columns, number.alias(name))

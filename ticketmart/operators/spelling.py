@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmart.operators.repeats import possibly_repeated
+
 PIECE_CHARS = 48
 
 
@@ -49,7 +51,7 @@ def one_edit_links(texts: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFram
         shorter_text.over(Window.partitionBy(*key)),
         F.min("id").over(Window.partitionBy(*key, "position")),
     )
-    return entries.select(F.col("id").alias("a"), hub.alias("b")).where("a != b")
+    return possibly_repeated(entries, key).select(F.col("id").alias("a"), hub.alias("b")).where("a != b")
 
 
 def _digest(text: Column) -> Column:

@@ -22,7 +22,9 @@ _TICKET_COUNTS = {
 }
 
 
-def build_marts(warehouse: Warehouse, raw: DataFrame | None = None, full_refresh: bool = False) -> Models:
+def build_marts(
+    warehouse: Warehouse, raw: DataFrame | None = None, full_refresh: bool = False, lookback_days: int = 0
+) -> Models:
     """Update the fact, rebuild the other tables, register the views, and return all seven.
 
     ``raw`` defaults to the warehouse's raw table. The three chains of models that do not depend
@@ -33,7 +35,7 @@ def build_marts(warehouse: Warehouse, raw: DataFrame | None = None, full_refresh
     staged = stage_tickets(raw)
 
     def fact_then_monthly() -> None:
-        refresh_fact(warehouse.fact, raw, full_refresh)
+        refresh_fact(warehouse.fact, raw, full_refresh, lookback_days)
         warehouse.monthly.overwrite(rpt_tickets_monthly(warehouse.fact.read()))
 
     def locations_then_streets() -> None:

@@ -68,3 +68,8 @@ def republished_year_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_missed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late tickets that only a full refresh would add to the fact."""
     return ticket_audits.incremental_missed_tickets(read_raw(spark, data_dir))
+
+
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late tickets each length of look-back would let incremental runs pick up."""
+    return ticket_audits.lookback_coverage(incremental_missed_tickets(spark, data_dir))

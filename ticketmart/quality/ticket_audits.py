@@ -7,6 +7,7 @@ from ticketmart.functions.calendar import hour_of, utc_date
 from ticketmart.functions.text import names_where
 from ticketmart.marts.fact import dedupe_tickets
 from ticketmart.marts.staging import stage_tickets, standardize
+from ticketmart.operators.repeats import possibly_repeated
 from ticketmart.schemas import IDENTITY, STAGED_COLUMNS, SURVIVOR_ORDER
 from ticketmart.storage.raw_table import YearReplacement, dated_in_years
 
@@ -21,7 +22,7 @@ def duplicate_ticket_groups(staged: DataFrame) -> DataFrame:
         some_null = F.count(name).between(1, F.count("*") - 1)
         return some_null | (F.min(name) != F.max(name))
 
-    versions = staged.groupBy(*STAGED_COLUMNS).count()
+    versions = possibly_repeated(staged, IDENTITY).groupBy(*STAGED_COLUMNS).count()
     tickets = versions.groupBy(*IDENTITY).agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
@@ -76,7 +77,7 @@ def ticket_changes(old_staged: DataFrame, new_staged: DataFrame) -> DataFrame:
 
     def side(staged: DataFrame, name: str) -> DataFrame:
         return dedupe_tickets(staged).select(
-            F.struct(*IDENTITY).alias("ticket"), F.struct(*_ATTRIBUTES).alias(name)
+            "tag_number_masked", F.struct(*IDENTITY).alias("ticket"), F.struct(*_ATTRIBUTES).alias(name)
         )
 
     old, new = F.col("old"), F.col("new")
@@ -84,7 +85,7 @@ def ticket_changes(old_staged: DataFrame, new_staged: DataFrame) -> DataFrame:
     differences = names_where({name: ~old[name].eqNullSafe(new[name]) for name in _ATTRIBUTES})
     return (
         side(old_staged, "old")
-        .join(side(new_staged, "new"), "ticket", "full")
+        .join(side(new_staged, "new"), ["tag_number_masked", "ticket"], "full")
         .where(~old.eqNullSafe(new))
         .select(
             "ticket.*",
@@ -103,7 +104,7 @@ def incremental_missed_tickets(raw: DataFrame) -> DataFrame:
     missed for good if it is already behind the mark of the first load it comes in.
     """
     staged = stage_tickets(raw, "loaded_at").withColumn("load_date", utc_date("loaded_at"))
-    # One row per calendar day, whatever the volume: small enough to order and to broadcast.
+    # One row per calendar day, whatever the volume: few enough to put in order in one task.
     loads = staged.groupBy("load_date").agg(F.max("infraction_date").alias("latest"))
     earlier_loads = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     marks = loads.select(
@@ -114,7 +115,21 @@ def incremental_missed_tickets(raw: DataFrame) -> DataFrame:
     return (
         staged.groupBy(*IDENTITY)
         .agg(F.min("load_date").alias("first_load_date"))
-        .join(F.broadcast(marks), "first_load_date")
+        .join(materialize(marks), "first_load_date")
         .where(days_behind > 0)
         .select(*IDENTITY, "first_load_date", "mark_date", days_behind.alias("days_behind"))
     )
+
+
+def lookback_coverage(missed: DataFrame) -> DataFrame:
+    """How many of the ``missed`` tickets a fact update would catch by starting that many days earlier."""
+    by_delay = missed.groupBy(F.col("days_behind").alias("lookback_days")).count()
+    so_far = Window.orderBy("lookback_days")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    caught, total = F.sum("count").over(so_far), F.sum("count").over(everything)
+    return by_delay.select(
+        "lookback_days",
+        caught.alias("tickets_caught"),
+        (total - caught).alias("tickets_still_missed"),
+        (caught / total).alias("caught_share"),
+    )

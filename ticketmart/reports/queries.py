@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmart.marts.dimensions import dim_infraction_codes
+from ticketmart.marts.dimensions import dim_infraction_codes, dim_locations
 from ticketmart.marts.queries import read_tickets, stage_tickets
-from ticketmart.marts.rollups import monthly_totals
+from ticketmart.marts.rollups import monthly_totals, rpt_top_streets
 from ticketmart.reports import dashboard, summaries
 from ticketmart.sources.inputs import read_input
 
@@ -54,6 +54,11 @@ def day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.day_of_week(read_tickets(spark, data_dir))
 
 
+def top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most ticketed addresses, busiest first."""
+    return summaries.top_streets(rpt_top_streets(dim_locations(stage_tickets(spark, data_dir))))
+
+
 def year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for each year and for all years."""
     return dashboard.year_kpis(_monthly(spark, data_dir))

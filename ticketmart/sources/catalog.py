@@ -111,6 +111,26 @@ def catalog_years(catalog: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def download_gaps(catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """The urls on which the catalogue and the downloads disagree, each with its ``problem``.
+
+    A year cannot be loaded while one of its urls is ``not_downloaded``. A file is never loaded
+    by year if it is ``unlisted``, or listed only under names with ``no_year`` in them.
+    """
+    listed = catalog.where(F.isnotnull("url")).groupBy("url").agg(
+        F.min("source_year").alias("source_year"), F.min("resource_name").alias("resource_name")
+    )
+    problem = (
+        F.when(F.isnull("file_id"), "not_downloaded").when(F.col("listed"), "no_year").otherwise("unlisted")
+    )
+    return (
+        listed.withColumn("listed", F.lit(True))
+        .join(files.select("url", "file_id"), "url", "full")
+        .where(F.isnull("file_id") != F.isnull("source_year"))
+        .select("url", problem.alias("problem"), "resource_name", "source_year", "file_id")
+    )
+
+
 def years_to_load(requests: DataFrame, offered: Mapping[int, int], first_run: bool) -> DataFrame:
     """The years that each load request processes, with the ``rule`` that chose them.
 

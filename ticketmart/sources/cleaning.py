@@ -21,9 +21,11 @@ def prepare_raw(text_rows: DataFrame, mark_missing_text: bool = True) -> DataFra
     def or_marker(text: Column, marker: str) -> Column:
         return F.coalesce(text, F.lit(marker)) if mark_missing_text else text
 
-    typed = text_rows.withColumns(
+    # Filters are not pushed through a generator, so those on the date do not each parse it anew.
+    date = F.explode(F.array(coercion.parse_compact_date(F.col("date_of_infraction"))))
+    dated = text_rows.withColumn("date_of_infraction", date).where(F.isnotnull("date_of_infraction"))
+    return dated.withColumns(
         {
-            "date_of_infraction": coercion.parse_compact_date(F.col("date_of_infraction")),
             "infraction_code": coercion.parse_int(F.col("infraction_code")),
             "infraction_description": or_marker(strip("infraction_description"), MISSING_DESCRIPTION),
             "set_fine_amount": coercion.parse_amount(F.col("set_fine_amount")),
@@ -32,7 +34,6 @@ def prepare_raw(text_rows: DataFrame, mark_missing_text: bool = True) -> DataFra
             "location2": or_marker(F.upper(strip("location2")), MISSING_LOCATION),
         }
     )
-    return typed.where(F.isnotnull("date_of_infraction"))
 
 
 def count_undated(text_rows: DataFrame) -> int:

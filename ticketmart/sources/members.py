@@ -43,10 +43,19 @@ _ENCODINGS = (
     ("utf-8", "utf-8", b""),
 )
 
-# One CSV record without its line end, with quoting on and off. Python and Java read these alike.
-QUOTED_RECORD = r'(?:[^"\r\n]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")++'
-ESCAPED_RECORD = r"(?:[^\\\r\n]++|\\[\s\S]?)++"
-NOT_BLANK = r"(?<![^\r\n])(?=[ \t]*+[^\r\n])"
+# The two ways to read CSV, each as its special character and what may be written with it. With
+# quoting, that is a quote inside a field or a quoted passage at its start; without, an escape.
+_QUOTING = ('"', r'(?:(?<=[^,\r\n])"|"(?:[^"]++|"")*+")')
+_ESCAPING = (r"\\", r"\\[\s\S]?")
+
+# Patterns for either way, which Python and Java read alike. The first is one record that is not
+# blank, without its line end. The second is any number of ended lines, and is quick because it
+# leaps from one special character to the next.
+_RECORD = r"(?<![^\r\n])(?=[ \t]*+[^\r\n])(?:[^{0}\r\n]++|{1})++"
+_LINES = r"(?:(?:[^{0}\r\n]*+{1})*+[^{0}]*[\r\n])*+"
+
+QUOTED_RECORD = _RECORD.format(*_QUOTING)
+ESCAPED_RECORD = _RECORD.format(*_ESCAPING)
 
 
 def unpack(content: bytes, is_archive: bool) -> tuple[str, list[tuple[str, Opener]]]:
@@ -92,14 +101,14 @@ def cut_into_blocks(member: Opener, block_chars: int = BLOCK_CHARS) -> Iterator[
     Block 0 has no body and stands for the header itself, which is null if the text has none.
     """
     _, text = _decoder(member)
-    ending = "".join(deque(_whole_records(text(), QUOTED_RECORD, block_chars), maxlen=1))
-    quoting_off = not re.fullmatch(rf"(?:{QUOTED_RECORD}|[\r\n])*+", ending)
-    record = ESCAPED_RECORD if quoting_off else QUOTED_RECORD
+    [unended] = deque(_whole_lines(text(), _QUOTING, block_chars), maxlen=1)
+    quoting_off = '"' in unended and not re.fullmatch(QUOTED_RECORD, unended)
+    dialect = _ESCAPING if quoting_off else _QUOTING
 
     header = None
-    for number, body in enumerate(_whole_records(text(), record, block_chars), start=1):
+    for number, body in enumerate(filter(None, _whole_lines(text(), dialect, block_chars)), start=1):
         if header is None:
-            found = re.search(NOT_BLANK + record, body)
+            found = re.search(_RECORD.format(*dialect), body)
             if not found:
                 continue
             header, body = found.group(), body[found.end() :]
@@ -125,9 +134,9 @@ def _decoder(member: Opener) -> tuple[str, Callable[[], IO[str]]]:
     return "latin-1", partial(as_text, "latin-1", b"")
 
 
-def _whole_records(text: IO[str], record: str, block_chars: int) -> Iterator[str]:
-    """The text in pieces that end at a record's line end; the last piece is whatever is left."""
-    complete = re.compile(rf"(?:(?:{record})?+[\r\n])*+")
+def _whole_lines(text: IO[str], dialect: tuple[str, str], block_chars: int) -> Iterator[str]:
+    """The text in pieces that end at a record's line end, and then whatever is left, if only ``""``."""
+    complete = re.compile(_LINES.format(*dialect))
     pending = ""
     # Reading as much again as is pending keeps the scan linear inside a very long record.
     while chunk := text.read(max(block_chars, len(pending))):
@@ -135,8 +144,7 @@ def _whole_records(text: IO[str], record: str, block_chars: int) -> Iterator[str
         if end := complete.match(pending).end():
             yield pending[:end]
             pending = pending[end:]
-    if pending:
-        yield pending
+    yield pending
 
 
 def _chunks(stream: IO) -> Iterator:

@@ -25,6 +25,11 @@ def catalog_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_years(resource_catalog(spark, data_dir), _files(spark, data_dir))
 
 
+def download_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The urls still to be downloaded, and the downloaded files that no year would load."""
+    return catalog.download_gaps(resource_catalog(spark, data_dir), _files(spark, data_dir))
+
+
 def years_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that each load request would process."""
     return catalog.years_to_load(

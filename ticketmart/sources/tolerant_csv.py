@@ -14,7 +14,7 @@ from ticketmart.functions.coercion import parse_compact_date
 from ticketmart.functions.text import column_name
 from ticketmart.schemas import TICKET_COLUMNS
 from ticketmart.sources.archives import text_blocks
-from ticketmart.sources.members import BLOCK_CHARS, ESCAPED_RECORD, NOT_BLANK, QUOTED_RECORD
+from ticketmart.sources.members import BLOCK_CHARS, ESCAPED_RECORD, QUOTED_RECORD
 
 # Field values that stand for a missing value.
 MISSING_VALUES = (
@@ -63,7 +63,7 @@ def parse_lines(
     names = F.transform(_split_fields(F.col("header"), quoting_off), lambda name: column_name(name))
     blocks = text_blocks(files, keys, block_chars).withColumn("names", names)
 
-    pattern = F.when(quoting_off, NOT_BLANK + ESCAPED_RECORD).otherwise(NOT_BLANK + QUOTED_RECORD)
+    pattern = F.when(quoting_off, ESCAPED_RECORD).otherwise(QUOTED_RECORD)
     records = F.regexp_extract_all("body", pattern, 0)
     positions = [f"int(array_position(names, '{name}')) - 1 AS {name}" for name in TICKET_COLUMNS]
     layout = blocks.selectExpr(

@@ -33,6 +33,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, making its parent if need be."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def concatenate(spark: SparkSession, prefix: bytes, sources: Iterable[str], target: str) -> None:
     """Stream a prefix and the content of some files into one file, which may exist already."""
     file_system, location = _resolve(spark, target)
@@ -46,13 +54,8 @@ def concatenate(spark: SparkSession, prefix: bytes, sources: Iterable[str], targ
 
 @contextmanager
 def own_folder(spark: SparkSession, parent: str, keep_on_error: bool = False) -> Iterator[str]:
-    """Make a folder with a fresh random name in ``parent``, and remove it after the block.
-
-    This is the only place where the library deletes a path, and only the one it has just made.
-    """
-    path = f"{parent}/{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
+    """Make a folder with a fresh random name in ``parent``, and remove it after the block."""
+    path, file_system, location = _make_folder(spark, parent)
     succeeded = False
     try:
         yield path
@@ -62,6 +65,20 @@ def own_folder(spark: SparkSession, parent: str, keep_on_error: bool = False) ->
             file_system.delete(location, True)
 
 
+def own_folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh random name in ``parent``, to be removed when the application ends."""
+    path, file_system, location = _make_folder(spark, parent)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def _make_folder(spark: SparkSession, parent: str):
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    return path, file_system, location
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

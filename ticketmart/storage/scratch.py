@@ -40,16 +40,21 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
 
 @contextmanager
 def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
-    """A DataFrame saved as Parquet for the ``with`` block, so each use reads only what it needs."""
-    spark = frame.sparkSession
-    with temporary_folder(spark) as folder:
-        frame.write.parquet(folder, "append")
-        yield spark.read.schema(frame.schema).parquet(folder)
+    """Like :func:`materialize`, for a DataFrame that is only needed inside the ``with`` block."""
+    with temporary_folder(frame.sparkSession) as folder:
+        yield _saved(frame, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into a reliable checkpoint, for reuse or to cut its lineage."""
+    """Compute a DataFrame once into a table that lasts as long as the application.
+
+    That cuts its lineage as ``checkpoint`` would. In addition, each later use reads only the
+    columns it needs, and Spark sees the table's true size when it decides whether to broadcast.
+    """
     spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    return _saved(frame, files.own_folder_until_exit(spark, shared_folder(spark)))
+
+
+def _saved(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder, "append")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

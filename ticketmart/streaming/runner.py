@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ticketmart.storage import files
 from ticketmart.storage.scratch import temporary_folder
 from ticketmart.storage.tables import Table
 
@@ -18,8 +19,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def read_inbox(
     spark: SparkSession, folder: str, schema: str | StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that arrive in a folder or below it, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)
@@ -56,6 +57,17 @@ def start_aggregate(
         spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
+def await_all(*streams: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = streams
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def replay(
     rows: DataFrame,
     arrival: Column,
@@ -68,9 +80,11 @@ def replay(
     """
     spark = rows.sparkSession
     shares = [step / deliveries for step in range(1, deliveries + 1)]
-    limits = sorted(set(rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []))
+    limits = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     delivery = sum(((arrival > limit).cast("int") for limit in limits[:-1]), F.lit(0))
-    with temporary_folder(spark) as inbox:
-        for number in range(len(limits)):
-            rows.where(delivery == number).write.parquet(inbox, "append")
-            start_stream(read_inbox(spark, inbox, rows.schema)).awaitTermination()
+    with temporary_folder(spark) as folder:
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        for number in range(deliveries):
+            if files.exists(spark, waiting := f"{folder}/waiting/delivery={number}"):
+                files.move(spark, waiting, f"{folder}/inbox/{number}")
+                start_stream(read_inbox(spark, f"{folder}/inbox", rows.schema)).awaitTermination()
