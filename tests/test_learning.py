@@ -150,23 +150,24 @@ def test_hot_spot_predictions_beat_their_baselines_and_ignore_the_future(spark,
     assert chances[0] == pytest.approx(chances[1], abs=1e-6)
 
 
-def test_only_the_planted_shift_is_a_change_point(spark):
-    season = [1, 1, 2, 2, 3, 3, 3, 3, 2, 2, 1, 1]
+def test_only_the_planted_shifts_are_change_points(spark):
+    season = [3, 3, 6, 6, 9, 9, 9, 9, 6, 6, 3, 3]
     rows = []
-    for day in [date(year, month, 15) for year in range(2018, 2023) for month in range(1, 13)]:
-        streams = [
-            (1 if day.year < 2020 else 2, "NO PARKING", "1 ELM ST", 30),
-            (3, "HYDRANT", "2 OAK RD", 2 if day < date(2021, 4, 1) else 8),
-            (4, "IDLING", "3 ASH DR", 60 if day == date(2020, 6, 15) else 4),
-        ]
-        if not date(2019, 7, 1) < day < date(2019, 10, 1):
-            for code, text, address, level in streams:
-                rows += [ticket(f"T{n}", day, code, text, address=address) for n in range(level * season[day.month - 1])]
+    for day in [date(year, month, 15) for year in range(2016, 2024) for month in range(1, 13)]:
+        replaced = (1 if day.year < 2020 else 2, "NO PARKING", "1 ELM ST", 12)
+        stepped_up = (3, "HYDRANT", "2 OAK RD", 1 if day < date(2021, 4, 1) else 3)
+        blitzed = (4, "IDLING", "3 ASH DR", 30 if day == date(2020, 6, 15) else 2)
+        missing = date(2019, 7, 1) < day < date(2019, 10, 1)
+        volume = 0 if missing else season[day.month - 1] // (3 if day.year == 2017 else 1)
+        for code, text, address, level in (replaced, stepped_up, blitzed):
+            rows += [ticket(f"T{n}", day, code, text, address=address) for n in range(level * volume)]
 
     codes = dim_infraction_codes(stage_tickets(raw_frame(spark, rows)))
     shifts = enforcement_change_points(fact_frame(spark, rows), codes)
 
     assert values(shifts, "scope", "violation", "street", "changed_in", "direction") == [
+        ("city", None, None, date(2017, 1, 1), "down"),
+        ("city", None, None, date(2018, 1, 1), "up"),
         ("street", None, "OAK RD", date(2021, 4, 1), "up"),
         ("violation", "HYDRANT", None, date(2021, 4, 1), "up"),
         ("violation_street", "HYDRANT", "OAK RD", date(2021, 4, 1), "up"),
@@ -185,4 +186,5 @@ def test_shifts_are_found_in_noise_and_rarely_invented():
 def test_change_points_are_large_and_lasting(spark, data_dir):
     for shift in queries.enforcement_change_points(spark, data_dir).collect():
         low, high = sorted([shift.monthly_before, shift.monthly_after])
-        assert high >= 1.5 * low and min(shift.months_before, shift.months_after) >= 9
+        assert high >= 1.5 * low
+        assert min(shift.months_before, shift.months_after) >= (3 if shift.scope == "city" else 9)

@@ -20,6 +20,8 @@ CASES = {
     "70 BRAIRFELL AVE": (1, "70 BRIARFELL AVE", "corrected"),
     "BRIRFELL AVE": (1, "BRIARFELL AVE", "corrected"),
     "5 BRIARDELL AVE": (2, "5 BRIARDELL AVE", "exact"),
+    "72 BRIARFELL AVE": (1, "72 BRIARFELL AVE", "exact"),
+    "72 FRIARFELL AVE": (8, "72 FRIARFELL AVE", "exact"),
     "68 BRIARFELL AVE W": (1, "68 BRIARFELL AVE W", "exact"),
     "68 BRIARFELL RD": (1, "68 BRIARFELL RD", "exact"),
     "BRIARFELL AVE / OAKHOLT": (1, "BRIARFELL / OAKHOLT", "normalized"),

@@ -115,25 +115,23 @@ def street_corrections(parsed: DataFrame) -> DataFrame:
     """The misspelt streets, by ``name`` and ``kind``, with their ``correct_name``.
 
     Similar names are not enough, since a city has real streets that differ by one letter. What
-    gives a typo away is that it borrows the house numbers of the street it is a typo of, so most
-    of its numbered tickets must be at houses known there.
+    gives a typo away is that it shadows the street it is a typo of: at least half of its
+    numbered tickets must be matched, house by house, by tickets under the correct name.
     """
     named = parsed.where(F.isnotnull("name"))
     houses = named.groupBy(*_STREET, "house_number").agg(F.sum("tickets").alias("tickets"))
     streets = materialize(named.groupBy(*_STREET).agg(F.sum("tickets").alias("tickets")))
-    known_houses = houses.select(
-        F.col("name").alias("correct_name"), "kind", "house_number", F.lit(True).alias("known")
-    )
+    correct_houses = houses.withColumnsRenamed({"name": "correct_name", "tickets": "house_tickets"})
+    matched = F.sum(F.least("tickets", F.zeroifnull("house_tickets")))
     numbered_tickets = F.sum(F.when(F.isnotnull("house_number"), F.col("tickets")))
-    support = F.zeroifnull(F.sum(F.when(F.col("known"), F.col("tickets")))) / numbered_tickets
     evidence = (
         _likely_originals(streets)
         .join(houses, list(_STREET))
-        .join(known_houses, ["correct_name", "kind", "house_number"], "left")
+        .join(correct_houses, ["correct_name", "kind", "house_number"], "left")
         .groupBy(*_STREET, "correct_name", "edits", "correct_tickets")
-        .agg(support.alias("support"))
+        .agg((matched / numbered_tickets).alias("support"))
     )
-    convincing = evidence.where(F.coalesce(F.col("support") > 0.5, F.col("edits") == 1))
+    convincing = evidence.where(F.coalesce(F.col("support") >= 0.5, F.col("edits") == 1))
     best_first = [F.desc("support"), F.col("edits"), F.desc("correct_tickets"), F.col("correct_name")]
     direct = materialize(first_per_group(convincing, _STREET, best_first).select(*_STREET, "correct_name"))
     # A rare typo may be closest to a commoner one, which is itself corrected.

@@ -15,14 +15,12 @@ _POLISH_STEPS = 5
 
 
 def monthly_counts(fact: DataFrame, *keys: Column | str) -> DataFrame:
-    """Tickets per ``keys`` and month. ``month_no`` is twelve times the year plus 0 to 11.
-
-    ``day_bits`` has one bit set for each day of the month that has a ticket.
-    """
+    """Tickets per ``keys`` and month. ``month_no`` is twelve times the year plus 0 to 11."""
     month_no = (F.col("infraction_year") * 12 + F.col("infraction_month") - 1).alias("month_no")
     return fact.groupBy(*keys, month_no).agg(
         F.count("*").alias("tickets"),
-        F.expr("bit_or(shiftleft(1L, infraction_day))").alias("day_bits"),
+        F.min("infraction_day").alias("first_day"),
+        F.max("infraction_day").alias("last_day"),
     )
 
 
@@ -49,16 +47,19 @@ def fit_each_series(
 
 @dataclass(frozen=True)
 class CityVolume:
-    """All tickets together, on a grid with a row per year that has any and a column per month."""
+    """All tickets together, on a grid with a row per year that has any and a column per month.
+
+    ``days`` counts from a month's first ticket to its last, and so shows a partly delivered one.
+    """
 
     years: np.ndarray
     tickets: np.ndarray
-    active_days: np.ndarray
+    days: np.ndarray
 
     @classmethod
     def of(cls, counts: DataFrame) -> "CityVolume":
         """Total up the result of :func:`monthly_counts`."""
-        totals = counts.groupBy("month_no").agg(F.sum("tickets"), F.bit_count(F.bit_or("day_bits")))
+        totals = counts.groupBy("month_no").agg(F.sum("tickets"), F.max("last_day") - F.min("first_day") + 1)
         months, tickets, days = np.array(totals.collect(), dtype=np.int64).reshape(-1, 3).T
         years = np.unique(months // 12)
         return cls(years, _grid(years, months, tickets), _grid(years, months, days))

@@ -15,15 +15,19 @@ from ticketmart.analysis.series import (
     robust_season,
 )
 from ticketmart.functions.addresses import address_or_null, street_of
+from ticketmart.session import local_table
 from ticketmart.storage.scratch import materialize
 
-# A level must hold for this many months with data to count as lasting.
+# A level must hold for this many months with data to count as lasting. That is longer than any
+# season a violation or street may have of its own. The city's season is known, so less will do.
 MIN_MONTHS = 9
+MIN_CITY_MONTHS = 3
 # The higher of two levels must be at least this many times the lower.
 MIN_RATIO = 1.5
-# The deviance that a shift must explain, in units of the series' own noise. Chance alone gets
-# there in about one series in ten thousand.
-MIN_SCORE = 25
+# The deviance that a shift must explain, in units of the series' own noise. Among thousands of
+# series, chance gets further than in the city's single one.
+MIN_SCORE = 30
+MIN_CITY_SCORE = 16
 
 _SERIES = ("scope", "violation", "street")
 _FIELDS = (
@@ -37,31 +41,40 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per lasting shift of a ``violation``, a ``street``, both together, or the ``city``.
 
     ``scope`` says which. ``monthly_before`` and ``monthly_after`` are the levels on either side
-    of ``changed_in``, as tickets in an average month. Three things that look like shifts are
-    kept out. Seasons and missing days or months lower the number of tickets expected, and codes
-    with the same wording count as one violation, so that replacing a code changes nothing.
+    of ``changed_in``, as tickets in an average month. What only looks like a shift is kept out:
+    seasons and partial or missing months are allowed for in the number of tickets expected, codes
+    with the same wording count as one violation so that replacing a code changes nothing, and a
+    shift that the rest of the city shares is reported for the city alone.
     """
     cells = monthly_counts(fact, "infraction_code", street_of(address_or_null()).alias("street"))
     names = violation_names(codes).select("infraction_code", "violation")
     counts = materialize(cells.join(materialize(names), "infraction_code", "left"))
     city = CityVolume.of(counts)
-    exposure = city.active_days / _DAYS_PER_MONTH
+    exposure = city.days / _DAYS_PER_MONTH
     exposure = (exposure * robust_season(divide_or_zero(city.tickets, exposure)))[city.covered]
     months = city.month_numbers[city.covered]
 
     def fit(grid: np.ndarray) -> list[dict]:
-        shifts = find_shifts(grid[city.covered], exposure)
-        return [{"month_no": months[position], **shift} for position, shift in shifts.items()]
-
-    scope = F.lit(["violation_street", "violation", "street", "city"])[F.grouping_id()]
-    sets = [["violation", "street"], ["violation"], ["street"], []]
-    series = (
-        counts.groupingSets([["month_no", *keys] for keys in sets], "month_no", "violation", "street")
+        tickets, others = grid[city.covered], (city.tickets - grid)[city.covered]
+        return [
+            {"month_no": months[cut], **shift}
+            for cut, shift in find_shifts(tickets, exposure).items()
+            if _departs_from(others, tickets, cut, shift)
+        ]
+
+    scope = F.lit(["violation_street", "violation", "street"])[F.grouping_id()]
+    sets = [["month_no", "violation", "street"], ["month_no", "violation"], ["month_no", "street"]]
+    parts = (
+        counts.groupingSets(sets, *sets[0])
         .agg(scope.alias("scope"), F.sum("tickets").alias("tickets"))
         .where(F.col("scope").contains("violation") == F.isnotnull("violation"))
         .where(F.col("scope").contains("street") == F.isnotnull("street"))
     )
-    shifts = fit_each_series(series, _SERIES, city, fit, _FIELDS, min_tickets=MIN_MONTHS)
+    city_shifts = find_shifts(city.tickets[city.covered], exposure, MIN_CITY_MONTHS, MIN_CITY_SCORE)
+    city_rows = [{"scope": "city", "month_no": months[cut], **shift} for cut, shift in city_shifts.items()]
+    shifts = fit_each_series(parts, _SERIES, city, fit, _FIELDS, min_tickets=MIN_MONTHS).unionByName(
+        local_table(fact.sparkSession, city_rows, f"scope string, {_FIELDS}"), allowMissingColumns=True
+    )
     before, after = F.col("monthly_before"), F.col("monthly_after")
     return shifts.select(
         *_SERIES,
@@ -75,33 +88,53 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def find_shifts(tickets: np.ndarray, exposure: np.ndarray) -> dict[int, dict]:
+def find_shifts(
+    tickets: np.ndarray, exposure: np.ndarray, min_months: int = MIN_MONTHS, min_score: float = MIN_SCORE
+) -> dict[int, dict]:
     """The lasting shifts in one series' rate, by the position of the first month after each.
 
-    Binary segmentation under a Poisson likelihood proposes cuts. The least convincing cut is
-    then dropped, again and again, until every cut stands up between its two neighbours.
+    Circular binary segmentation (Olshen and others, 2004) under a Poisson likelihood proposes
+    cuts. The least convincing one is then dropped, again and again, until every cut stands up
+    between its two neighbours.
     """
-    cuts = _propose_cuts(tickets, exposure, 0, len(tickets))
+    cuts = _propose_cuts(tickets, exposure, min_months, min_score)
     while cuts:
         spans = [slice(*bounds) for bounds in pairwise([0, *cuts, len(tickets)])]
         shifts = {after.start: _compare(tickets, exposure, before, after) for before, after in pairwise(spans)}
         weakest = min(cuts, key=lambda cut: shifts[cut]["score"])
-        if shifts[weakest]["score"] >= MIN_SCORE:
+        if shifts[weakest]["score"] >= min_score:
             return shifts
         cuts.remove(weakest)
     return {}
 
 
-def _propose_cuts(tickets: np.ndarray, exposure: np.ndarray, start: int, stop: int) -> list[int]:
-    if stop - start < 2 * MIN_MONTHS:
+def _propose_cuts(tickets: np.ndarray, exposure: np.ndarray, min_months: int, min_score: float) -> list[int]:
+    """Cut out the span that differs most from the rest, then do the same within each piece."""
+    length = len(tickets)
+    inner = np.arange(min_months, length - min_months + 1)
+    if not inner.size:
         return []
-    counts, exposures = np.cumsum(tickets[start:stop]), np.cumsum(exposure[start:stop])
-    allowed = slice(MIN_MONTHS - 1, -MIN_MONTHS)
-    gains = _deviance(counts[allowed], exposures[allowed], counts[-1], exposures[-1])
-    if gains.max() < MIN_SCORE:
+    starts, stops = np.meshgrid([0, *inner], inner)
+    starts, stops = starts[stops - starts >= min_months], stops[stops - starts >= min_months]
+    counts, exposures = np.cumsum([0, *tickets]), np.cumsum([0, *exposure])
+    gains = _deviance(
+        counts[stops] - counts[starts], exposures[stops] - exposures[starts], counts[-1], exposures[-1]
+    )
+    best = gains.argmax()
+    if gains[best] < min_score:
         return []
-    cut = start + MIN_MONTHS + int(gains.argmax())
-    return [*_propose_cuts(tickets, exposure, start, cut), cut, *_propose_cuts(tickets, exposure, cut, stop)]
+    cuts = []
+    for start, stop in pairwise(sorted({0, int(starts[best]), int(stops[best]), length})):
+        within = _propose_cuts(tickets[start:stop], exposure[start:stop], min_months, min_score)
+        cuts += [*(start + cut for cut in within), stop]
+    return cuts[:-1]
+
+
+def _departs_from(others: np.ndarray, tickets: np.ndarray, cut: int, shift: dict) -> bool:
+    """Whether a shift is still large when measured against all other tickets."""
+    spans = [slice(cut - shift["months_before"], cut), slice(cut, cut + shift["months_after"])]
+    low, high = spans if shift["monthly_before"] < shift["monthly_after"] else reversed(spans)
+    return tickets[high].sum() * others[low].sum() >= MIN_RATIO * tickets[low].sum() * others[high].sum()
 
 
 def _compare(tickets: np.ndarray, exposure: np.ndarray, before: slice, after: slice) -> dict:
@@ -109,8 +142,7 @@ def _compare(tickets: np.ndarray, exposure: np.ndarray, before: slice, after: sl
     both = slice(before.start, after.stop)
     levels = [tickets[span].sum() / exposure[span].sum() for span in (before, after)]
     lengths = [span.stop - span.start for span in (before, after)]
-    expected = np.repeat(levels, lengths) * exposure[both]
-    noise = max(1.0, divide_or_zero((tickets[both] - expected) ** 2, expected).sum() / (sum(lengths) - 2))
+    noise = max(1.0, *(_dispersion(tickets[span], exposure[span]) for span in (before, after)))
     deviance = _deviance(tickets[before].sum(), exposure[before].sum(), tickets[both].sum(), exposure[both].sum())
 
     # A blitz or an outage moves the mean of a span, but leaves most of its months as they were.
@@ -127,8 +159,14 @@ def _compare(tickets: np.ndarray, exposure: np.ndarray, before: slice, after: sl
     }
 
 
+def _dispersion(tickets: np.ndarray, exposure: np.ndarray) -> float:
+    """How many times more a span varies than a steady Poisson rate would. Tickets come in bursts."""
+    expected = exposure * tickets.sum() / exposure.sum()
+    return divide_or_zero((tickets - expected) ** 2, expected).sum() / (len(tickets) - 1)
+
+
 def _deviance(count, exposure, total_count, total_exposure):
-    """Twice the log-likelihood gained by giving a leading part of a series a rate of its own."""
+    """Twice the log-likelihood gained by giving a part of a series a rate of its own."""
 
     def fit(tickets, months):
         return tickets * np.log(np.maximum(tickets, 1) / months)
