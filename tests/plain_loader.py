@@ -98,7 +98,8 @@ def split_records(text: str, quoting: bool) -> list[list[str]] | None:
 
 def number(text: str | None) -> Decimal | None:
     stripped = (text or "").strip(SPACES)
-    return Decimal(stripped) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", stripped, re.A) else None
+    is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", stripped, re.A)
+    return Decimal(stripped) if is_number else None
 
 
 def whole(text: str | None) -> int | None:

@@ -6,7 +6,6 @@ from itertools import combinations
 from operator import itemgetter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.brute_force import components, one_edit_apart
 from tests.support import assert_same_rows, defined, dicts, fact_frame, grouped, ticket, values
@@ -47,7 +46,8 @@ def test_address_spelling_clusters(spark, data_dir, tickets):
 def test_patrol_zones(spark, data_dir, tickets):
     counts = counted(tickets, "street")
     runs = grouped(dicts(defined(data_dir, "tickets_in_runs")), itemgetter("officer_tag_number", "run_no"))
-    shared = Counter(pair for run in runs.values() for pair in combinations(sorted(counted(run, "street")), 2))
+    streets_of_runs = [sorted(counted(run, "street")) for run in runs.values()]
+    shared = Counter(pair for streets in streets_of_runs for pair in combinations(streets, 2))
     links = [pair for pair, count in shared.items() if count >= 3]
     degrees = Counter(street for link in links for street in link)
     expected = [
@@ -117,7 +117,8 @@ def test_no_heavy_address_is_missed_and_no_light_one_reported(spark, data_dir):
     for year, rows in grouped(staged, lambda row: row["infraction_date"].year).items():
         counts, found = counted(rows, "location2"), reported.pop(year, [])
         slack = 0.0025 * counts.total()
-        assert {address for address, n in counts.items() if n >= 2 * slack} <= {r.street_address for r in found}
+        heavy = {address for address, count in counts.items() if count >= 2 * slack}
+        assert heavy <= {row.street_address for row in found}
         for row in found:
             assert row.year_rows == counts.total() and counts[row.street_address] >= slack
             assert abs(row.estimated_rows - counts[row.street_address]) <= slack
@@ -126,7 +127,7 @@ def test_no_heavy_address_is_missed_and_no_light_one_reported(spark, data_dir):
 
 def test_heavy_addresses_stand_out_of_far_more_than_the_sketch_tracks(spark):
     address = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 500 = 1 THEN 'light' ELSE string(id) END"
-    staged = spark.range(400_000).select(F.expr(address).alias("location2"), F.current_date().alias("infraction_date"))
+    staged = spark.range(400_000).selectExpr(f"{address} AS location2", "DATE '2023' AS infraction_date")
     [(found, estimate)] = values(sketches.heavy_addresses(staged), "street_address", "estimated_rows")
     assert found == "heavy" and abs(estimate - 2000) <= 400
 
@@ -154,12 +155,14 @@ def test_estimated_quantiles_are_within_a_percent_of_their_rank(spark, data_dir,
 def test_a_run_crosses_midnight_and_ends_at_a_pause_of_over_thirty_minutes(spark):
     moments = [("03-10", "2315"), ("03-10", "2345"), ("03-11", "0015"), ("03-11", "0046"), ("03-11", "0000")]
     runs = patrols.patrol_runs(fact_frame(spark, [ticket(day=f"2023-{d}", time=t) for d, t in moments]))
-    spans = [(f"{a:%d %H%M}", f"{b:%d %H%M}", n) for a, b, n in values(runs, "started_at", "ended_at", "tickets")]
+    found = values(runs, "started_at", "ended_at", "tickets")
+    spans = [(f"{start:%d %H%M}", f"{end:%d %H%M}", count) for start, end, count in found]
     assert spans == [("10 2315", "11 0015", 3), ("11 0046", "11 0046", 1)]
 
 
 def test_a_fine_that_returns_starts_a_new_period(spark):
     fines = {"01": "30", "04": "30", "05": "40", "09": "30"}
-    history = trends.fine_history(fact_frame(spark, [ticket(day=f"2023-{m}-09", fine=f) for m, f in fines.items()]))
-    periods = [(a.month, b and b.month, fine) for a, b, fine in values(history, "valid_from", "valid_to", "usual_fine")]
+    fact = fact_frame(spark, [ticket(day=f"2023-{month}-09", fine=fine) for month, fine in fines.items()])
+    history = values(trends.fine_history(fact), "valid_from", "valid_to", "usual_fine")
+    periods = [(start.month, end and end.month, fine) for start, end, fine in history]
     assert periods == [(1, 5, 30), (5, 9, 40), (9, None, 30)]

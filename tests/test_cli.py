@@ -29,7 +29,8 @@ def test_the_monthly_run_merges_only_from_the_mark_onward(spark, sample_dir, tmp
         folder = write_inputs(tmp_path_factory.mktemp("raw"), parking_tickets_raw=rows)
         return dicts(defined(folder, name))
 
-    batches = plain_loader.yearly_batches(*(read_rows(sample_dir, t) for t in ("catalog_responses", "source_files")))
+    responses, files = read_rows(sample_dir, "catalog_responses"), read_rows(sample_dir, "source_files")
+    batches = plain_loader.yearly_batches(responses, files)
     raw = read_rows(sample_dir, "parking_tickets_raw")
     old = from_raw(raw, "fact_tickets")
     mark = max(row["infraction_date"] for row in old)
@@ -39,7 +40,8 @@ def test_the_monthly_run_merges_only_from_the_mark_onward(spark, sample_dir, tmp
     merged = [row for row in old if row["ticket_id"] not in replaced] + batch
     as_raw = [row | {"date_of_infraction": row["infraction_date"], "loaded_at": NOON} for row in merged]
 
-    assert_same_rows(queries.monthly_refresh_end_to_end(spark, sample_dir), from_raw(as_raw, "rpt_tickets_monthly"))
+    rollup = queries.monthly_refresh_end_to_end(spark, sample_dir)
+    assert_same_rows(rollup, from_raw(as_raw, "rpt_tickets_monthly"))
 
 
 def test_from_downloads_to_dashboard(spark, warehouse, tmp_path):
@@ -54,7 +56,7 @@ def test_from_downloads_to_dashboard(spark, warehouse, tmp_path):
         return main([job, warehouse.root, *options], spark)
 
     assert run("ingest", "--downloads", downloads, "--full-refresh") == 1
-    assert run("refresh", "--downloads", downloads, "--exports", str(exports), "--run-date", "2023-06-01") == 0
+    assert run("refresh", "--downloads", downloads, "--exports", str(exports), "--run-date=2023-06-01") == 0
     assert (exports / "annual_trend.csv").read_text() == "year,tickets,revenue_cad\n2023,2,60.00\n"
 
     warehouse.raw.import_rows(raw_frame(spark, [ticket(code=None), ticket(code=0)]))
@@ -72,6 +74,7 @@ def test_one_command_runs_all_streams_on_raw_rows(spark, warehouse, tmp_path):
     assert main(["stream-rows", warehouse.root, "--inbox", str(tmp_path / "inbox")], spark) == 0
 
     tables = LiveTables(warehouse)
-    assert values(tables.monthly.read(), "ticket_count") == values(tables.codes.read(), "total_tickets") == [5]
+    assert values(tables.monthly.read(), "ticket_count") == [5]
+    assert values(tables.codes.read(), "total_tickets") == [5]
     assert values(tables.bursts.read(), "tickets") == [5, 5]
     assert values(tables.loads.read(), "load_date", "late_rows") == [(date(2024, 1, 1), 5)]

@@ -16,7 +16,8 @@ from ticketmart.reports.export import REPORT_SCHEMAS, export_csv, export_reports
 
 @pytest.fixture(scope="module")
 def reports(data_dir):
-    return {name: defined(data_dir, name.replace("top_streets", "rpt_top_streets")) for name in REPORT_SCHEMAS}
+    statements = {name: name for name in REPORT_SCHEMAS} | {"top_streets": "rpt_top_streets"}
+    return {name: defined(data_dir, statement) for name, statement in statements.items()}
 
 
 def as_record(fields) -> str:
@@ -79,7 +80,7 @@ def test_an_export_replaces_the_file_and_never_uses_exponents(spark, tmp_path):
 def test_the_document_is_json_and_needs_every_file_and_column(spark, tmp_path):
     export_reports(derive_models(raw_frame(spark, [ticket(fine=None)])), str(tmp_path))
     document = json.loads(Path(write_dashboard_document(spark, str(tmp_path))).read_text())
-    assert document["kpi"] == {"total_tickets": 1, "total_revenue": None, "avg_fine": None, "violation_types": 1}
+    assert document["kpi"] == dict(total_tickets=1, total_revenue=None, avg_fine=None, violation_types=1)
     assert (document["annual"], document["fine_dist"]) == ([{"year": 2023, "tickets": 1}], [])
 
     export_csv(spark.sql("SELECT 2023 AS year, 1 AS count"), str(tmp_path / "annual_trend.csv"))

@@ -21,7 +21,7 @@ from tests.support import (
 from ticketmart.schemas import TICKET_COLUMNS
 from ticketmart.sources import queries
 from ticketmart.sources.archives import archive_members, text_blocks
-from ticketmart.sources.tolerant_csv import judge_loads, parse_lines, ticket_rows
+from ticketmart.sources.tolerant_csv import assess_loads, parse_lines, ticket_rows
 
 
 def garbled_files(count: int = 400) -> list[dict]:
@@ -67,7 +67,8 @@ def md5(content: bytes) -> str:
 
 def test_archive_members(spark, data_dir, unpacked, members):
     nothing = {"member_no": 0, "member_name": None, "size_bytes": None, "content_md5": None}
-    expected = [{"file_id": n, "status": status, **nothing} for n, (status, found) in unpacked.items() if not found]
+    failed = {file_id: status for file_id, (status, found) in unpacked.items() if not found}
+    expected = [{"file_id": file_id, "status": status, **nothing} for file_id, status in failed.items()]
     for key, member in members:
         described = {"size_bytes": len(member.content), "content_md5": md5(member.content)}
         expected.append({**key, "member_name": member.name, "status": "ok", **described})
@@ -76,7 +77,7 @@ def test_archive_members(spark, data_dir, unpacked, members):
 
 def test_decode_files(spark, data_dir, members):
     expected = [
-        {**key, "encoding": member.encoding, "char_count": len(member.text), "text_md5": md5(member.text.encode())}
+        dict(key, encoding=member.encoding, char_count=len(member.text), text_md5=md5(member.text.encode()))
         for key, member in members
     ]
     assert_same_rows(queries.decode_files(spark, data_dir), expected)
@@ -169,8 +170,8 @@ def test_each_fault_is_reported_with_its_reason(spark):
         "cut.zip": b"PK",
         "guide.zip": zip_bytes({"guide.pdf": b""}),
     }
-    verdicts = judge_loads(parse_lines(files_of(spark, contents)), "file_id")
-    assert values(verdicts, "file_id", "status", "reason", "rows_read", "rows_loaded") == [
+    findings = assess_loads(parse_lines(files_of(spark, contents)), "file_id")
+    assert values(findings, "file_id", "status", "reason", "rows_read", "rows_loaded") == [
         (1, "ok", None, 2, 1),
         (2, "skipped", None, 0, 0),
         (3, "error", "a file has no header", 0, 0),

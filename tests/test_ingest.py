@@ -205,3 +205,5 @@ def test_a_landing_folder_loads_what_it_can_and_names_the_rest(warehouse, tmp_pa
         ("header.csv", "the file holds no rows"),
         ("junk dates.csv", "no row has a valid date"),
     ]
+    with pytest.raises(FileExistsError):
+        ingest_folder(warehouse, str(landing))

@@ -29,7 +29,10 @@ def tickets(data_dir):
 
 
 def test_every_untrained_ticket_gets_a_known_code(spark, data_dir, tickets):
-    parts = grouped(tickets, lambda row: row["infraction_code"] is not None and row["infraction_date"] < NEW_YEAR)
+    def trains(row):
+        return row["infraction_code"] is not None and row["infraction_date"] < NEW_YEAR
+
+    parts = grouped(tickets, trains)
     predictions = dicts(queries.impute_missing_codes(spark, data_dir))
 
     identity = itemgetter(*IDENTITY)

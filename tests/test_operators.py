@@ -49,7 +49,7 @@ def test_a_salted_lookup_neither_loses_nor_multiplies_rows(spark, rows_per_salt)
     rows = spark.createDataFrame(list(enumerate(keys)), "n int, key string")
     labels = {"hot": "H", None: "N", "rare": "R"}
     dimension = spark.createDataFrame(
-        [(key, label, keys.count(key)) for key, label in labels.items()], "key string, label string, uses long"
+        [(key, label, keys.count(key)) for key, label in labels.items()], ["key", "label", "uses"]
     )
     joined = salted_lookup(rows, dimension, ["key"], "uses", ["n"], rows_per_salt)
     assert values(joined, "n", "key", "label") == [(n, key, labels.get(key)) for n, key in enumerate(keys)]
@@ -74,7 +74,7 @@ def test_components_of_no_edges(spark):
 def test_one_edit_links_connect_what_all_pairs_would(spark, piece_chars):
     words = ["".join(letters) for length in range(7) for letters in product("a|😀", repeat=length)]
     entries = [("x", ""), ("x", "a"), *random.Random(1).sample(list(product("yz", words)), 220)]
-    texts = spark.createDataFrame([(n, *entry) for n, entry in enumerate(entries)], "id long, block string, text string")
+    texts = spark.createDataFrame([(n, *entry) for n, entry in enumerate(entries)], ["id", "block", "text"])
     close = {
         (a, b)
         for (a, first), (b, second) in combinations(enumerate(entries), 2)
@@ -90,7 +90,7 @@ def test_one_edit_links_connect_what_all_pairs_would(spark, piece_chars):
 def test_an_edit_is_found_anywhere_in_a_long_text(spark):
     text = "".join(random.Random(2).choices("ABC", k=5000))
     variants = [text, text[1:], text + "X", text[:2400] + "X" + text[2401:], "XX" + text, text[:-2] + "YY"]
-    texts = spark.createDataFrame([(n, "", v) for n, v in enumerate(variants)], "id long, block string, text string")
+    texts = spark.createDataFrame([(n, "", v) for n, v in enumerate(variants)], ["id", "block", "text"])
     assert components([], values(one_edit_links(texts), "a", "b")) == [[0, 1, 2, 3]]
 
 

@@ -38,7 +38,8 @@ CASES = {
 
 def test_locations_resolve_to_their_places(spark):
     rows = [ticket(f"T{n}", address=text) for text, (count, _, _) in CASES.items() for n in range(count)]
-    resolved = dicts(resolve_addresses(fact_frame(spark, [*rows, ticket(address="NAN"), ticket(address=None)])))
+    rows += [ticket(address="NAN"), ticket(address=None)]
+    resolved = dicts(resolve_addresses(fact_frame(spark, rows)))
 
     assert {row["location2"]: (row["tickets"], row["place"], row["resolution"]) for row in resolved} == CASES
 
@@ -51,4 +52,5 @@ def test_every_location_appears_once_and_places_are_ranked_by_their_tickets(spar
     places = Counter(row["place"] for row in resolved if row["place"] for _ in range(row["tickets"]))
     ranks = {place: n for n, place in enumerate(sorted(places, key=lambda p: (-places[p], p)), start=1)}
     for row in resolved:
-        assert (row["place_tickets"], row["place_rank"]) == (places.get(row["place"]), ranks.get(row["place"]))
+        assert row["place_tickets"] == places.get(row["place"])
+        assert row["place_rank"] == ranks.get(row["place"])

@@ -13,7 +13,8 @@ from ticketmart.marts.dimensions import dim_infraction_codes
 from ticketmart.marts.rollups import monthly_totals
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.quality.checks import NOT_NULL, UNIQUE, run_checks
-from ticketmart.sources.cleaning import prepare_raw
+from ticketmart.schemas import TICKET_COLUMNS
+from ticketmart.sources.cleaning import prepare_any_layout, prepare_raw
 
 
 def bucket_of(time):
@@ -44,7 +45,13 @@ EXAMPLES = {
         "1.2e2": Decimal(120),
         **dict.fromkeys(["100000000", "99999999.995", "$35", "35,00", "NaN", "35f"]),
     },
-    coercion.normalize_hhmm: {"930.0": "0930", "-5": "-005", "12345": "12345", "00930": "0930", "9:30": "0000"},
+    coercion.normalize_hhmm: {
+        "930.0": "0930",
+        "-5": "-005",
+        "12345": "12345",
+        "00930": "0930",
+        "9:30": "0000",
+    },
     bucket_of: {
         **dict.fromkeys(["0000", "0559", "2300", "2400", "9999"], "Night"),
         **dict.fromkeys(["0600", "1199"], "Morning"),
@@ -53,22 +60,34 @@ EXAMPLES = {
         **dict.fromkeys(["-005", "+930", " 930", "9.30"]),
     },
     calendar.minute_of_day: {"0001": 1, "2359": 1439, **dict.fromkeys(["0000", "2400", "1260", "1a00"])},
-    street_of: {"12\t VELMOR  ST ": "VELMOR ST", "12A VELMOR ST": "12A VELMOR ST", "1 2 X": "2 X", "\t": None},
+    street_of: {"12\t ELM  ST ": "ELM ST", "12A ELM ST": "12A ELM ST", "1 2 X": "2 X", "\t": None},
 }
 
 
 @pytest.mark.parametrize("function", EXAMPLES, ids=lambda function: function.__name__)
 def test_expression(spark, function):
     texts = spark.createDataFrame([(text,) for text in EXAMPLES[function]], "text string")
-    assert dict(values(texts.withColumn("result", function(F.col("text"))), "text", "result")) == EXAMPLES[function]
+    results = texts.withColumn("result", function(F.col("text")))
+    assert dict(values(results, "text", "result")) == EXAMPLES[function]
 
 
 @pytest.mark.parametrize(("marked", "expected"), [(True, ("nan", "NAN", "")), (False, (None, None, ""))])
 def test_missing_text_is_marked_unless_asked_not_to(spark, marked, expected):
-    rows = frame(spark, "ticket_batches", [text_ticket(infraction_description=None, location1=None, location2=" ")])
+    row = text_ticket(infraction_description=None, location1=None, location2=" ")
+    rows = frame(spark, "ticket_batches", [row])
     assert values(prepare_raw(rows, marked), "infraction_description", "location1", "location2") == [expected]
 
 
+def test_columns_are_found_by_name_and_absent_ones_get_their_default(spark):
+    header = [" Date Of Infraction", "LOCATION2", "location2", "Set Fine Amount", "extra.column"]
+    cleaned = prepare_any_layout(spark.createDataFrame([(20230310, " a ", "b", 32.5, "x")], header))
+
+    assert tuple(cleaned.columns) == TICKET_COLUMNS
+    assert cleaned.first() == (None, date(2023, 3, 10), None, None, 32.5, "", None, "A", None, None)
+    with pytest.raises(ValueError, match="date_of_infraction"):
+        prepare_any_layout(spark.range(1))
+
+
 def test_calendar_columns_at_the_turn_of_a_year(spark):
     fact = fact_frame(spark, [ticket(day="2021-01-01"), ticket(day="2024-01-07")])
     columns = ["infraction_year", "iso_week", "day_of_week_num", "day_of_week_name", "is_weekend"]
@@ -83,17 +102,19 @@ def test_the_lowest_fine_survives_with_its_own_attributes(spark):
 def test_the_usual_variant_is_a_pair_and_not_two_modes(spark):
     variants = [("A", "30")] * 3 + [("B", "40")] * 2 + [("B", "50")] * 2
     staged = stage_tickets(raw_frame(spark, [ticket(description=text, fine=fine) for text, fine in variants]))
-    assert values(dim_infraction_codes(staged), "infraction_description", "standard_fine_amount") == [("A", 30)]
+    codes = dim_infraction_codes(staged)
+    assert values(codes, "infraction_description", "standard_fine_amount") == [("A", 30)]
 
 
 @pytest.mark.parametrize("sign", [1, -1])
 def test_a_mean_of_exactly_half_a_cent_goes_away_from_zero(spark, sign):
-    fact = fact_frame(spark, [ticket("a", fine=sign * Decimal("1.00")), ticket("b", fine=sign * Decimal("1.01"))])
+    fact = fact_frame(spark, [ticket(fine, fine=sign * Decimal(fine)) for fine in ("1.00", "1.01")])
     assert values(monthly_totals(fact), "avg_fine_cad") == [sign * 1.01]
 
 
 def test_checks_count_null_rows_and_repeated_values(spark):
-    rows = spark.createDataFrame([(key, 1) for key in [None, None, "a", "a", "a", "b", "b", "A"]], "key string, n int")
+    rows = spark.createDataFrame([(key, 1) for key in [None, None, *"aaabbA"]], "key string, n int")
     report = run_checks({"model": rows}, {"model": {"key": [NOT_NULL, UNIQUE], "n": [NOT_NULL]}})
-    assert [(row["failures"], row["passed"]) for row in dicts(report.results)] == [(2, False), (2, False), (0, True)]
+    outcomes = [(row["failures"], row["passed"]) for row in dicts(report.results)]
+    assert outcomes == [(2, False), (2, False), (0, True)]
     assert not report.passed

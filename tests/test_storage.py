@@ -24,11 +24,13 @@ def test_replacing_years_writes_only_those_that_change(spark, warehouse):
     raw = warehouse.raw
     raw.import_rows(raw_frame(spark, [ticket(day=date(year, 5, 5)) for year in range(2019, 2023)]))
     untouched, added_to = files_of_year(raw.table, 2019), files_of_year(raw.table, 2020)
-    batches = [text_ticket(2021, date_of_infraction="20201231"), text_ticket(2022, date_of_infraction="20220101")]
+    dates = {2021: "20201231", 2022: "20220101"}
+    batches = [text_ticket(year, date_of_infraction=day) for year, day in dates.items()]
 
     stamp = raw.replace_years(prepare_raw(frame(spark, "ticket_batches", batches)))
 
-    assert values(raw.read(), "partition_year", "loaded_at") == [(2019, NOON), (2020, NOON), (2020, stamp), (2022, stamp)]
+    stored = values(raw.read(), "partition_year", "loaded_at")
+    assert stored == [(2019, NOON), (2020, NOON), (2020, stamp), (2022, stamp)]
     assert raw.years() == [2019, 2020, 2022]
     assert files_of_year(raw.table, 2019) == untouched
     assert files_of_year(raw.table, 2020) > added_to
@@ -48,7 +50,7 @@ def test_stored_files_are_sorted(spark, warehouse):
 
 def test_a_large_partition_is_written_by_several_tasks(spark, warehouse):
     table = warehouse.table("skewed", "text string, year int", ("year",))
-    rows = spark.range(0, 200_000, numPartitions=16).selectExpr("md5(string(id)) AS text", "int(id > 0) AS year")
+    rows = spark.range(0, 200_000, 1, 16).selectExpr("md5(string(id)) AS text", "int(id > 0) AS year")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
         table.overwrite(rows)
@@ -67,7 +69,8 @@ def stored_fact(spark, warehouse):
 @pytest.fixture
 def later_raw(spark):
     return raw_frame(
-        spark, [ticket("late", "2023-03-09"), ticket("last", "2023-03-10", fine="99"), ticket("new", "2024-01-01")]
+        spark,
+        [ticket("late", "2023-03-09"), ticket("last", "2023-03-10", fine="99"), ticket("new", "2024-01-01")],
     )
 
 
@@ -111,7 +114,7 @@ def test_a_year_lost_in_the_middle_of_a_commit_is_restored(stored_fact, later_ra
 def test_an_update_that_fails_to_compute_changes_nothing(stored_fact):
     before = stored_fact.read().toArrow()
     with pytest.raises(Exception, match="made-up fault"):
-        stored_fact.update(lambda stored: stored.withColumn("province", F.raise_error("made-up fault").cast("string")))
+        stored_fact.update(lambda stored: stored.where("assert_true(false, 'made-up fault') IS NULL"))
     stored_fact.recover()
     assert_same_rows(stored_fact.read(), before)
 

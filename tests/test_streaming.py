@@ -36,7 +36,7 @@ def deliver(spark, tmp_path, monkeypatch):
                 write(*arguments)
                 raise OSError("connection lost")
 
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
                 patch.setattr(Table, die_after, write_and_die)
                 start(stream).awaitTermination()
         start(stream).awaitTermination()
@@ -53,7 +53,8 @@ def test_a_replayed_batch_adds_no_copies_and_a_better_copy_takes_over(spark, tab
     deliver(raw_frame(spark, [ticket(fine="20"), ticket(fine="70")]), start, die_after="update")
 
     assert values(tables.tickets.read(), "set_fine_amount", "copies") == [(20, 3), (30, 1)]
-    assert values(tables.monthly.read(), "month", "ticket_count", "total_fines_cad") == [(3, 1, 20), (4, 1, 30)]
+    rollup = values(tables.monthly.read(), "month", "ticket_count", "total_fines_cad")
+    assert rollup == [(3, 1, 20), (4, 1, 30)]
     assert april and april < set(tables.tickets.read().inputFiles())
 
 
@@ -67,7 +68,8 @@ def test_the_usual_description_need_not_lead_in_any_batch(spark, tables, deliver
 def test_files_are_loaded_once_and_faulty_ones_set_aside(spark, tables, deliver):
     files = file_rows({"a.csv": csv_bytes("20230101"), "b.csv": csv_bytes("20230102"), "cut.zip": b"PK"})
     for rows, die_after in [(files[:1], None), (files[1:], "replace_partitions")]:
-        deliver(frame(spark, "source_files", rows), lambda stream: start_file_ingest(stream, tables), die_after)
+        arrivals = frame(spark, "source_files", rows)
+        deliver(arrivals, lambda stream: start_file_ingest(stream, tables), die_after)
 
     assert values(tables.raw.read(), "file_id") == [1, 2]
     assert values(tables.files.read(), "file_id", "status") == [(1, "ok"), (2, "ok"), (3, "error")]

@@ -5,7 +5,8 @@ WITH days AS (
         *,
         infraction_date - lag(infraction_date) OVER in_time AS gap,
         infraction_date - (row_number() OVER in_time)::INTEGER AS island
-    FROM (SELECT DISTINCT street_address, infraction_date FROM placed_tickets WHERE street_address IS NOT NULL)
+    FROM (SELECT DISTINCT street_address, infraction_date FROM placed_tickets)
+    WHERE street_address IS NOT NULL
     WINDOW in_time AS (PARTITION BY street_address ORDER BY infraction_date)
 ), streaks AS (
     SELECT *, count(*) OVER (PARTITION BY street_address, island) AS streak FROM days

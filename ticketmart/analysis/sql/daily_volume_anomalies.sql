@@ -5,7 +5,10 @@ WITH days AS (
         AS infraction_date
     FROM fact_tickets
 ), counts AS (
-    SELECT infraction_date, count(ticket_id) AS tickets, row_number() OVER (ORDER BY infraction_date) AS day_no
+    SELECT
+        infraction_date,
+        count(ticket_id) AS tickets,
+        row_number() OVER (ORDER BY infraction_date) AS day_no
     FROM days LEFT JOIN fact_tickets USING (infraction_date)
     GROUP BY infraction_date
 ), compared AS (

@@ -8,7 +8,9 @@ WITH fined AS (
     SELECT infraction_code, month, set_fine_amount AS usual_fine
     FROM fined
     GROUP BY infraction_code, month, set_fine_amount
-    QUALIFY row_number() OVER (PARTITION BY infraction_code, month ORDER BY count(*) DESC, set_fine_amount) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY infraction_code, month ORDER BY count(*) DESC, set_fine_amount
+    )
 ), islands AS (
     SELECT
         *,

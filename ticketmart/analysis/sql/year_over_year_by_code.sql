@@ -14,7 +14,8 @@ WITH counts AS (
         coalesce(now.n, 0) AS tickets,
         CASE WHEN (year - 1) * 12 + month IN (FROM covered) THEN coalesce(earlier.n, 0) END AS prior_tickets
     FROM counts AS now
-    FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM counts) AS earlier USING (infraction_code, year, month)
+    FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM counts) AS earlier
+        USING (infraction_code, year, month)
     WHERE infraction_code IS NOT NULL AND year * 12 + month IN (FROM covered)
 )
 SELECT

@@ -45,11 +45,12 @@ _OPTIONS = {
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Load years of downloaded files into the raw table."""
     downloads = _downloads(warehouse, args)
-    return not ingest(warehouse, *downloads, args.run_date, args.years, args.full_refresh, args.run_id).failures
+    report = ingest(warehouse, *downloads, args.run_date, args.years, args.full_refresh, args.run_id)
+    return not report.failures
 
 
 def _ingest_folder(warehouse: Warehouse, args: argparse.Namespace) -> bool:
-    """Append a folder of files to the raw table."""
+    """Load a folder of files into a new raw table."""
     ingest_folder(warehouse, args.folder).show(truncate=False)
     return True
 
@@ -105,7 +106,8 @@ def _stream_files(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 
 def _downloads(warehouse: Warehouse, args: argparse.Namespace) -> list[DataFrame]:
-    return [read_input(warehouse.spark, args.downloads, name) for name in ("catalog_responses", "source_files")]
+    tables = ("catalog_responses", "source_files")
+    return [read_input(warehouse.spark, args.downloads, name) for name in tables]
 
 
 _JOBS = {

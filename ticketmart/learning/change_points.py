@@ -78,7 +78,7 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     before, after = F.col("monthly_before"), F.col("monthly_after")
     return shifts.select(
         *_SERIES,
-        F.make_date(F.floor(F.col("month_no") / 12), F.col("month_no") % 12 + 1, F.lit(1)).alias("changed_in"),
+        F.expr("make_date(month_no div 12, month_no % 12 + 1, 1) AS changed_in"),
         F.when(after > before, "up").otherwise("down").alias("direction"),
         before,
         after,
@@ -100,7 +100,7 @@ def find_shifts(
     cuts = _propose_cuts(tickets, exposure, min_months, min_score)
     while cuts:
         spans = [slice(*bounds) for bounds in pairwise([0, *cuts, len(tickets)])]
-        shifts = {after.start: _compare(tickets, exposure, before, after) for before, after in pairwise(spans)}
+        shifts = {cut: _compare(tickets, exposure, *sides) for cut, sides in zip(cuts, pairwise(spans))}
         weakest = min(cuts, key=lambda cut: shifts[cut]["score"])
         if shifts[weakest]["score"] >= min_score:
             return shifts
@@ -143,7 +143,9 @@ def _compare(tickets: np.ndarray, exposure: np.ndarray, before: slice, after: sl
     levels = [tickets[span].sum() / exposure[span].sum() for span in (before, after)]
     lengths = [span.stop - span.start for span in (before, after)]
     noise = max(1.0, *(_dispersion(tickets[span], exposure[span]) for span in (before, after)))
-    deviance = _deviance(tickets[before].sum(), exposure[before].sum(), tickets[both].sum(), exposure[both].sum())
+    deviance = _deviance(
+        tickets[before].sum(), exposure[before].sum(), tickets[both].sum(), exposure[both].sum()
+    )
 
     # A blitz or an outage moves the mean of a span, but leaves most of its months as they were.
     low, high = (before, after) if levels[0] < levels[1] else (after, before)

@@ -1,6 +1,7 @@
 """Fills in missing infraction codes from a ticket's description and fine."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def _clues() -> Column:
     """Generator: the clues that a description and fine give, as ``clue`` structs."""
     description, fine = map(F.col, _FEATURES)
     no_text, no_fine = F.lit(None).cast("string"), F.lit(None).cast("decimal(10,2)")
-    clues = [(text, amount) for text in (description, wording(description), no_text) for amount in (fine, no_fine)]
+    clues = product((description, wording(description), no_text), (fine, no_fine))
     return F.explode(
         F.array(
             *[

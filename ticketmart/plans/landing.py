@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ticketmart.functions.measures import money_sum
 from ticketmart.session import local_table, run_together
 from ticketmart.sources.cleaning import prepare_raw
-from ticketmart.sources.tolerant_csv import judge_loads, parse_lines, ticket_rows
+from ticketmart.sources.tolerant_csv import assess_loads, parse_lines, ticket_rows
 from ticketmart.storage.raw_table import YEAR, RawTable
 from ticketmart.storage.scratch import temporary_table
 from ticketmart.storage.tables import Table
@@ -33,13 +33,15 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Append the folder's rows to the raw table, and return the stored rows per file and year.
+    """Load the folder into a warehouse's empty raw table, and return the stored rows per file and year.
 
     Each row is stored with its ``file_name``. A file that gives no rows stops nothing, and is
     listed with the reason in :func:`unloaded_files`.
     """
     spark = warehouse.spark
     raw = RawTable(spark, warehouse.raw.table.path, "file_name string")
+    if raw.table.partition_values():
+        raise FileExistsError(f"{raw.table.path} has been loaded already; a second load would double rows")
     files = read_landing_folder(spark, folder)
     # The scan skips files of no bytes, so only its listing names them all.
     names = [{"file_name": unquote(path.rsplit("/", 1)[-1])} for path in files.inputFiles()]
@@ -53,7 +55,7 @@ def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
         )
         unloaded = (
             local_table(spark, names, "file_name string")
-            .join(judge_loads(lines, "file_name"), "file_name", "left")
+            .join(assess_loads(lines, "file_name"), "file_name", "left")
             .where(F.zeroifnull("rows_loaded") == 0)
             .withColumn("reason", reason)
         )

@@ -15,7 +15,7 @@ REPORTED_COLUMNS = ("infraction_code", "set_fine_amount", "location1", "location
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of every declared check on the seven models. The overall verdict is logged."""
+    """The result of every declared check on the seven models. The overall result is logged."""
     return checks.run_checks(derive_models(read_raw(spark, data_dir))).results
 
 

@@ -21,10 +21,14 @@ WITH declared(model, column_name, is_key, found) AS (
     ('rpt_top_streets', 'street_address', true, (SELECT list(street_address) FROM rpt_top_streets)),
     ('rpt_top_streets', 'ticket_count', false, (SELECT list(ticket_count::TEXT) FROM rpt_top_streets))
 ), counted AS (
-    SELECT model, column_name, 'not_null' AS check_name, coalesce(len(found) - list_count(found), 0) AS failures
+    SELECT
+        model, column_name, 'not_null' AS check_name,
+        coalesce(len(found) - list_count(found), 0) AS failures
     FROM declared
     UNION ALL
-    SELECT model, column_name, 'unique', coalesce(len([n FOR n IN map_values(list_histogram(found)) IF n > 1]), 0)
+    SELECT
+        model, column_name, 'unique',
+        coalesce(len([n FOR n IN map_values(list_histogram(found)) IF n > 1]), 0)
     FROM declared
     WHERE is_key
 )

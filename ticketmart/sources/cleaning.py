@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmart.functions import coercion
-from ticketmart.functions.text import strip
+from ticketmart.functions.text import WHITE_SPACE, strip
 from ticketmart.schemas import MISSING_DESCRIPTION, MISSING_LOCATION, TICKET_COLUMNS
 
 
@@ -36,6 +36,22 @@ def prepare_raw(text_rows: DataFrame, mark_missing_text: bool = True) -> DataFra
     )
 
 
+def prepare_any_layout(published: DataFrame) -> DataFrame:
+    """Like :func:`prepare_raw`, for a DataFrame that still has the publisher's own column names.
+
+    The ticket columns are found by name in any case and spacing, and others are dropped. Those
+    that are absent get their default, except that the date is required.
+    """
+    names = [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in published.columns]
+    if "date_of_infraction" not in names:
+        raise ValueError(f"No date_of_infraction among the columns {published.columns}")
+    by_position = published.toDF(*map(str, range(len(names))))
+    found = {name: by_position[names.index(name)] for name in TICKET_COLUMNS if name in names}
+    texts = [found.get(name, F.lit(None)).cast("string").alias(name) for name in TICKET_COLUMNS]
+    absent = {name: _default_where(F.lit(True), name) for name in TICKET_COLUMNS if name not in found}
+    return prepare_raw(by_position.select(*texts)).withColumns(absent)
+
+
 def count_undated(text_rows: DataFrame) -> int:
     """The number of rows that :func:`prepare_raw` drops."""
     return text_rows.where(coercion.parse_compact_date(F.col("date_of_infraction")).isNull()).count()
@@ -46,12 +62,15 @@ def reset_unpublished_columns(
 ) -> DataFrame:
     """Undo the missing-value markers in columns that a ``source_year`` did not publish at all.
 
-    ``published`` gives the columns of each year. Any other column is null in that year's rows,
-    or empty in the case of the time, which is never null.
+    ``published`` gives the columns of each year. Any other column gets its default in that year.
     """
     resets = {}
     for name in TICKET_COLUMNS:
         if years := [year for year, columns in published.items() if name not in columns]:
-            default = "" if name == "time_of_infraction" else None
-            resets[name] = F.when(F.col("source_year").isin(years), default).otherwise(F.col(name))
+            resets[name] = _default_where(F.col("source_year").isin(years), name)
     return cleaned.withColumns(resets)
+
+
+def _default_where(unpublished: Column, name: str) -> Column:
+    """The default of a column is null, or empty for the time, which is never null."""
+    return F.when(unpublished, "" if name == "time_of_infraction" else None).otherwise(F.col(name))

@@ -118,7 +118,7 @@ def header_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_loads(lines: DataFrame, *keys: str) -> DataFrame:
+def assess_loads(lines: DataFrame, *keys: str) -> DataFrame:
     """Decide whether the files that share ``keys``, such as a year's, can be loaded.
 
     ``status`` is ``error`` with a ``reason``, ``skipped`` if they hold no rows, or ``ok``.

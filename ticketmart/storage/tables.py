@@ -72,6 +72,9 @@ class Table:
         that exist nowhere else. The new rows are therefore saved beside the table first, from
         where :meth:`recover` can publish them again.
         """
+        if not files.exists(self.spark, self.path):
+            self._publish(rewrite(self._no_rows()))
+            return
         self.recover()
         with files.own_folder(self.spark, self._updates, keep_on_error=True) as saved:
             rewrite(self.read()).select(*self.columns).write.parquet(saved, "append")

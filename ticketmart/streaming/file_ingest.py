@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketmart.session import run_together
 from ticketmart.sources.cleaning import prepare_raw
-from ticketmart.sources.tolerant_csv import judge_loads, parse_lines, ticket_rows
+from ticketmart.sources.tolerant_csv import assess_loads, parse_lines, ticket_rows
 from ticketmart.storage.raw_table import stamped
 from ticketmart.storage.scratch import temporary_table
 from ticketmart.storage.tables import Table
@@ -32,9 +32,9 @@ def ingest_files(tables: LiveTables, files: DataFrame, batch_id: int) -> None:
         table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
     with temporary_table(parse_lines(files, ["file_id", "url"])) as lines:
-        store(tables.files, judge_loads(lines, "file_id", "url"))
-        verdicts = tables.files.read().where(F.col("batch_id") == batch_id)
-        faulty = verdicts.where("status = 'error'").select("file_id", "reason")
+        store(tables.files, assess_loads(lines, "file_id", "url"))
+        findings = tables.files.read().where(F.col("batch_id") == batch_id)
+        faulty = findings.where("status = 'error'").select("file_id", "reason")
         rows = prepare_raw(ticket_rows(lines).join(faulty, "file_id", "left_anti"))
         run_together(
             files.sparkSession,
