@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import odd_tables
-from tests.support import write_inputs
+from tests.support import run_side_by_side, write_inputs
 from ticketmart.storage.warehouse import Warehouse
 
 
@@ -41,6 +41,12 @@ def data_dir(request, spark, sample_dir, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp(request.param), **tables)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Look-up of the result of each query that the test module lists in ``QUERIES``."""
+    return run_side_by_side(spark, data_dir, request.module.QUERIES)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

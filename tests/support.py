@@ -4,13 +4,15 @@ import io
 import json
 import zipfile
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -103,6 +105,13 @@ def write_inputs(folder, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def run_side_by_side(spark, data_dir: str, queries) -> Callable[[Callable], pa.Table]:
+    """Run queries a few at a time, as each mostly waits on planning, and give a look-up of results."""
+    with ThreadPoolExecutor(5) as pool:
+        futures = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+    return lambda query: futures[query].result()
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -125,9 +134,13 @@ def dicts(rows: DataFrame | pa.Table | list[dict]) -> list[dict]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else rows
 
 
-def values(rows: DataFrame, *columns: str) -> list:
+def records(rows: pa.Table) -> list[Row]:
+    return [Row(**row) for row in dicts(rows)]
+
+
+def values(rows: DataFrame | pa.Table, *columns: str) -> list:
     """The sorted values of one column, or tuples of several, with nulls last."""
-    found = [tuple(row[name] for name in columns) for row in dicts(rows.select(*columns))]
+    found = [tuple(row[name] for name in columns) for row in dicts(rows.select(list(columns)))]
     found.sort(key=lambda row: [(value is None, value) for value in row])
     return [row[0] for row in found] if len(columns) == 1 else found
 
@@ -141,13 +154,16 @@ def grouped(rows, key) -> dict:
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     """Compare by column name; doubles to ten digits, and timestamps without a zone as UTC."""
+    actual, expected = dicts(actual), dicts(expected)
+    names = sorted(actual[0]) if actual else []
+    assert not (actual and expected) or names == sorted(expected[0]), "the columns differ"
     actual, expected = [
-        [tuple(sorted((name, _comparable(value)) for name, value in row.items())) for row in dicts(rows)]
-        for rows in (actual, expected)
+        [tuple(_comparable(row[name]) for name in names) for row in rows] for rows in (actual, expected)
     ]
     unexpected, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
     if unexpected or missing:
         raise AssertionError(
+            f"Columns: {names}\n"
             f"{unexpected.total()} unexpected rows, such as {list(unexpected)[:2]}\n"
             f"{missing.total()} missing rows, such as {list(missing)[:2]}"
         )

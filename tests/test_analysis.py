@@ -8,9 +8,18 @@ from operator import itemgetter
 import pytest
 
 from tests.brute_force import components, one_edit_apart
-from tests.support import assert_same_rows, defined, dicts, fact_frame, grouped, ticket, values
+from tests.support import assert_same_rows, defined, dicts, fact_frame, grouped, records, ticket, values
 from ticketmart.analysis import patrols, queries, sketches, trends
 
+QUERIES = [
+    queries.address_spelling_clusters,
+    queries.patrol_zones,
+    queries.seasonal_factors,
+    queries.approx_monthly_top_code,
+    queries.approx_distinct_addresses,
+    queries.approx_heavy_addresses,
+    queries.approx_fine_time_quantiles,
+]
 
 @pytest.fixture(scope="module")
 def tickets(data_dir):
@@ -25,7 +34,7 @@ def counted(tickets, column) -> Counter:
     return Counter(row[column] for row in having(tickets, column))
 
 
-def test_address_spelling_clusters(spark, data_dir, tickets):
+def test_address_spelling_clusters(result_of, tickets):
     counts = counted(tickets, "street_address")
     same_house = grouped(counts, lambda address: re.match("[0-9]*", address).group()).values()
     links = [pair for block in same_house for pair in combinations(block, 2) if one_edit_apart(*pair)]
@@ -40,10 +49,10 @@ def test_address_spelling_clusters(spark, data_dir, tickets):
         for cluster in components(counts, links)
         for address in cluster
     ]
-    assert_same_rows(queries.address_spelling_clusters(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.address_spelling_clusters), expected)
 
 
-def test_patrol_zones(spark, data_dir, tickets):
+def test_patrol_zones(result_of, data_dir, tickets):
     counts = counted(tickets, "street")
     runs = grouped(dicts(defined(data_dir, "tickets_in_runs")), itemgetter("officer_tag_number", "run_no"))
     streets_of_runs = [sorted(counted(run, "street")) for run in runs.values()]
@@ -61,10 +70,10 @@ def test_patrol_zones(spark, data_dir, tickets):
         for zone in components(counts, links)
         for street in zone
     ]
-    assert_same_rows(queries.patrol_zones(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.patrol_zones), expected)
 
 
-def test_seasonal_factors(spark, data_dir, tickets):
+def test_seasonal_factors(result_of, tickets):
     covered = {(row["infraction_year"], row["infraction_month"]) for row in tickets}
     expected = {}
     for code, rows in grouped(having(tickets, "infraction_code"), itemgetter("infraction_code")).items():
@@ -78,13 +87,13 @@ def test_seasonal_factors(spark, data_dir, tickets):
         mean = sum(factors.values()) / len(factors)
         expected |= {(code, month, per_month[month]): factor / mean for month, factor in factors.items()}
 
-    actual = {tuple(row[:3]): row[3] for row in queries.seasonal_factors(spark, data_dir).collect()}
+    actual = {tuple(row[:3]): row[3] for row in records(result_of(queries.seasonal_factors))}
     assert actual == pytest.approx(expected, rel=1e-9)
 
 
-def test_estimated_top_codes_are_within_a_percent(spark, data_dir, tickets):
+def test_estimated_top_codes_are_within_a_percent(result_of, tickets):
     months = grouped(having(tickets, "infraction_code"), itemgetter("infraction_year", "infraction_month"))
-    estimates = queries.approx_monthly_top_code(spark, data_dir).collect()
+    estimates = records(result_of(queries.approx_monthly_top_code))
 
     assert sorted((row.year, row.month) for row in estimates) == sorted(months)
     for row in estimates:
@@ -95,12 +104,12 @@ def test_estimated_top_codes_are_within_a_percent(spark, data_dir, tickets):
         assert abs(row.estimated_tickets - true_count) <= 0.01 * counts.total()
 
 
-def test_estimated_distinct_counts_are_within_five_percent(spark, data_dir):
+def test_estimated_distinct_counts_are_within_five_percent(result_of, data_dir):
     staged = dicts(defined(data_dir, "stage_tickets"))
     periods = {}
     for label in ("%Y-%m", "%Y", "all"):
         periods |= grouped(staged, lambda row: row["infraction_date"].strftime(label))
-    estimates = queries.approx_distinct_addresses(spark, data_dir).collect()
+    estimates = records(result_of(queries.approx_distinct_addresses))
 
     assert sorted(row.period for row in estimates) == sorted(periods)
     for row in estimates:
@@ -110,9 +119,9 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, data_dir):
         assert row.officers == pytest.approx(len(counted(rows, "officer_tag_number")), rel=0.05)
 
 
-def test_no_heavy_address_is_missed_and_no_light_one_reported(spark, data_dir):
+def test_no_heavy_address_is_missed_and_no_light_one_reported(result_of, data_dir):
     staged = [row for row in dicts(defined(data_dir, "stage_tickets")) if row["location2"] != "NAN"]
-    reported = grouped(queries.approx_heavy_addresses(spark, data_dir).collect(), itemgetter("year"))
+    reported = grouped(records(result_of(queries.approx_heavy_addresses)), itemgetter("year"))
 
     for year, rows in grouped(staged, lambda row: row["infraction_date"].year).items():
         counts, found = counted(rows, "location2"), reported.pop(year, [])
@@ -132,9 +141,9 @@ def test_heavy_addresses_stand_out_of_far_more_than_the_sketch_tracks(spark):
     assert found == "heavy" and abs(estimate - 2000) <= 400
 
 
-def test_estimated_quantiles_are_within_a_percent_of_their_rank(spark, data_dir, tickets):
+def test_estimated_quantiles_are_within_a_percent_of_their_rank(result_of, tickets):
     codes = grouped(having(tickets, "infraction_code"), itemgetter("infraction_code"))
-    estimates = dicts(queries.approx_fine_time_quantiles(spark, data_dir))
+    estimates = dicts(result_of(queries.approx_fine_time_quantiles))
 
     assert sorted(row["infraction_code"] for row in estimates) == sorted(codes)
     for estimate in estimates:

@@ -13,6 +13,10 @@ from ticketmart.plans import queries
 from ticketmart.reports.document import write_dashboard_document
 from ticketmart.reports.export import REPORT_SCHEMAS, export_csv, export_reports
 
+QUERIES = [
+    queries.export_reports,
+    queries.dashboard_dataset,
+]
 
 @pytest.fixture(scope="module")
 def reports(data_dir):
@@ -26,16 +30,16 @@ def as_record(fields) -> str:
     return line.getvalue().removesuffix("\r\n")
 
 
-def test_exported_records(spark, data_dir, reports):
+def test_exported_records(result_of, reports):
     expected = [
         {"report": name, "record_no": number, "record": as_record(fields)}
         for name, table in reports.items()
         for number, fields in enumerate([table.column_names, *map(dict.values, dicts(table))])
     ]
-    assert_same_rows(queries.export_reports(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.export_reports), expected)
 
 
-def test_dashboard_fields(spark, data_dir, reports):
+def test_dashboard_fields(result_of, reports):
     rows = {name: [tuple(row.values()) for row in dicts(table)] for name, table in reports.items()}
     sections = {
         "kpi": ("total_tickets total_revenue avg_fine violation_types", rows["kpi_summary"]),
@@ -66,7 +70,7 @@ def test_dashboard_fields(spark, data_dir, reports):
         for number, item in enumerate(items, start=1)
         for field, value in zip(fields.split(), item, strict=True)
     ]
-    assert_same_rows(queries.dashboard_dataset(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.dashboard_dataset), expected)
 
 
 def test_an_export_replaces_the_file_and_never_uses_exponents(spark, tmp_path):

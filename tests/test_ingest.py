@@ -23,11 +23,17 @@ from tests.support import (
     zip_bytes,
 )
 from ticketmart.plans import queries
-from ticketmart.plans.ingest import MAX_ATTEMPTS, ingest
+from ticketmart.plans.ingest import MAX_ATTEMPTS, LoadRun, ingest
 from ticketmart.plans.landing import ingest_folder, unloaded_files
-from ticketmart.sources.catalog import CatalogError
+from ticketmart.sources.catalog import CatalogError, resource_catalog
 from ticketmart.storage.raw_table import RawTable
 
+QUERIES = [
+    queries.ingest_full_refresh,
+    queries.ingest_monthly_run,
+    queries.ingest_selected_years,
+    queries.ingest_resume_after_stop,
+]
 AWKWARD_FILES = {
     "2014 undated": b"province\nLK",
     "2015 present": csv_bytes("20150101"),
@@ -69,12 +75,12 @@ def year_of(row):
     return row["date_of_infraction"].year
 
 
-def test_full_refresh(spark, data_dir, batches):
+def test_full_refresh(result_of, batches):
     expected = [row | {"partition_year": year_of(row)} for row in plain_loader.apply_batches([], batches)]
-    assert_same_rows(queries.ingest_full_refresh(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.ingest_full_refresh), expected)
 
 
-def test_monthly_run(spark, data_dir, batches):
+def test_monthly_run(result_of, data_dir, batches):
     stored = table_after(data_dir, {2024: batches[2024]})
     expected = [
         {
@@ -86,10 +92,10 @@ def test_monthly_run(spark, data_dir, batches):
         }
         for month, rows in grouped(stored, lambda row: row["date_of_infraction"].replace(day=1)).items()
     ]
-    assert_same_rows(queries.ingest_monthly_run(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.ingest_monthly_run), expected)
 
 
-def test_selected_years(spark, data_dir, batches):
+def test_selected_years(result_of, data_dir, batches):
     years = map(int, queries.SELECTED_YEARS.split(","))
     selected = {year: batches.get(year, plain_loader.Batch("skipped")) for year in years}
     stored = grouped(table_after(data_dir, selected), year_of)
@@ -105,13 +111,13 @@ def test_selected_years(spark, data_dir, batches):
         for year, batch in selected.items()
     ]
     assert {row["status"] for row in expected} == {"ok", "skipped", "error"}
-    assert_same_rows(queries.ingest_selected_years(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.ingest_selected_years), expected)
 
 
-def test_a_resumed_run_equals_one_that_never_stopped(spark, data_dir, batches):
+def test_a_resumed_run_equals_one_that_never_stopped(result_of, data_dir, batches):
     years = grouped(table_after(data_dir, batches), year_of)
     expected = [{"partition_year": year, **plain_loader.summarize(rows)} for year, rows in years.items()]
-    assert_same_rows(queries.ingest_resume_after_stop(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.ingest_resume_after_stop), expected)
 
 
 @pytest.fixture
@@ -149,7 +155,7 @@ def test_a_year_that_keeps_failing_is_given_up_and_leaves_no_trace(spark, wareho
     assert values(warehouse.load_log.read().where("year IS NULL"), "status") == ["failed"]
 
 
-def test_a_killed_run_resumes_and_a_finished_one_loads_nothing_again(warehouse, downloads, monkeypatch):
+def test_the_next_run_finishes_one_that_was_killed(warehouse, downloads, monkeypatch):
     replace_years = RawTable.replace_years
 
     def die_after_writing(*arguments):
@@ -158,13 +164,22 @@ def test_a_killed_run_resumes_and_a_finished_one_loads_nothing_again(warehouse,
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
         patch.setattr(RawTable, "replace_years", die_after_writing)
-        ingest(warehouse, *downloads, run_id="nightly")
-    resumed = ingest(warehouse, *downloads, run_id="nightly")
-    files = set(warehouse.raw.read().inputFiles())
+        ingest(warehouse, *downloads)
+    resumed = ingest(warehouse, *downloads)
 
+    assert [(load.year, load.attempt) for load in resumed.years] == [(2021, 2), (2022, 2)]
     assert stored_days(warehouse) == ["2020-12-30", "2020-12-31", "2021-01-01", "2022-01-01"]
-    assert ingest(warehouse, *downloads, run_id="nightly") == resumed
-    assert set(warehouse.raw.read().inputFiles()) == files
+    assert set(values(warehouse.load_log.read(), "run_id")) == {resumed.run_id}
+
+
+def test_a_resumed_run_leaves_finished_years_alone(warehouse, downloads):
+    stopped = LoadRun(warehouse, resource_catalog(downloads[0]), downloads[1], [2021, 2022])
+    stopped.log.record(stopped.attempt([2021]))
+    written = set(warehouse.raw.read().inputFiles())
+
+    assert ingest(warehouse, *downloads, full_refresh=True).rows_loaded == 4
+    assert set(warehouse.raw.read().inputFiles()) > written
+    assert len(stored_days(warehouse)) == 4
 
 
 @pytest.mark.parametrize("body", ['{"success": false}', listing("readme")])

@@ -9,7 +9,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, defined, dicts, fact_frame, grouped, raw_frame, ticket, values
+from tests.support import (
+    assert_same_rows,
+    defined,
+    dicts,
+    fact_frame,
+    grouped,
+    raw_frame,
+    records,
+    ticket,
+    values,
+)
 from ticketmart.learning import queries
 from ticketmart.learning.change_points import enforcement_change_points, find_shifts
 from ticketmart.learning.forecast import forecast_monthly_tickets
@@ -20,6 +30,13 @@ from ticketmart.marts.queries import read_tickets
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.schemas import IDENTITY
 
+QUERIES = [
+    queries.impute_missing_codes,
+    queries.forecast_monthly_tickets,
+    queries.cluster_address_profiles,
+    queries.predict_address_hotspots,
+    queries.enforcement_change_points,
+]
 NEW_YEAR = date(2024, 1, 1)
 
 
@@ -28,12 +45,12 @@ def tickets(data_dir):
     return dicts(defined(data_dir, "placed_tickets"))
 
 
-def test_every_untrained_ticket_gets_a_known_code(spark, data_dir, tickets):
+def test_every_untrained_ticket_gets_a_known_code(result_of, tickets):
     def trains(row):
         return row["infraction_code"] is not None and row["infraction_date"] < NEW_YEAR
 
     parts = grouped(tickets, trains)
-    predictions = dicts(queries.impute_missing_codes(spark, data_dir))
+    predictions = dicts(result_of(queries.impute_missing_codes))
 
     identity = itemgetter(*IDENTITY)
     assert Counter(map(identity, predictions)) == Counter(map(identity, parts.get(False, [])))
@@ -67,7 +84,7 @@ def test_without_training_tickets_nothing_is_predicted(spark):
     assert values(predictions, "predicted_code", "confidence") == [(None, None)]
 
 
-def test_every_trained_code_gets_twelve_forecasts(spark, data_dir, tickets):
+def test_every_trained_code_gets_twelve_forecasts(result_of, tickets):
     counts = Counter(map(itemgetter("infraction_code", "infraction_year", "infraction_month"), tickets))
     expected = [
         {
@@ -79,7 +96,7 @@ def test_every_trained_code_gets_twelve_forecasts(spark, data_dir, tickets):
         for code in {code for code, year, _ in counts if code is not None and year < 2023}
         for month in range(1, 13)
     ]
-    forecasts = queries.forecast_monthly_tickets(spark, data_dir)
+    forecasts = result_of(queries.forecast_monthly_tickets)
 
     assert_same_rows(forecasts.drop("forecast_tickets"), expected)
     assert all(0 <= value < math.inf for value in values(forecasts, "forecast_tickets"))
@@ -94,7 +111,7 @@ def test_the_forecast_beats_last_year_and_ignores_the_future(spark, sample_dir):
     assert_same_rows(result.rows.drop("actual_tickets"), blind.rows.drop("actual_tickets"))
 
 
-def test_address_profiles_are_exact_and_their_clusters_tight(spark, data_dir, tickets):
+def test_address_profiles_are_exact_and_their_clusters_tight(result_of, tickets):
     timed = [row for row in tickets if row["street_address"] and row["time_of_day_bucket"]]
     expected = [
         {
@@ -109,12 +126,12 @@ def test_address_profiles_are_exact_and_their_clusters_tight(spark, data_dir, ti
         for address, rows in grouped(timed, itemgetter("street_address")).items()
         if len(rows) >= 20
     ]
-    profiles = queries.cluster_address_profiles(spark, data_dir)
+    profiles = result_of(queries.cluster_address_profiles)
     assert_same_rows(profiles.drop("cluster_id"), expected)
     assert set(values(profiles, "cluster_id")) <= {0, 1, 2, 3}
 
     if len(expected) >= 100:
-        table = profiles.toPandas()
+        table = profiles.to_pandas()
         points, labels = table.filter(like="_share").to_numpy(), table["cluster_id"].to_numpy()
         centres = np.array([points[labels == label].mean(axis=0) for label in range(4)])
         distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -122,7 +139,7 @@ def test_address_profiles_are_exact_and_their_clusters_tight(spark, data_dir, ti
         assert ((points - centres[labels]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_every_known_address_gets_a_probability(spark, data_dir, tickets):
+def test_every_known_address_gets_a_probability(result_of, tickets):
     addresses = grouped([row for row in tickets if row["street_address"]], itemgetter("street_address"))
     expected = [
         {
@@ -133,7 +150,7 @@ def test_every_known_address_gets_a_probability(spark, data_dir, tickets):
         for address, rows in addresses.items()
         if min(row["infraction_date"] for row in rows) < NEW_YEAR
     ]
-    predictions = queries.predict_address_hotspots(spark, data_dir)
+    predictions = result_of(queries.predict_address_hotspots)
 
     assert_same_rows(predictions.drop("probability"), expected)
     assert all(0 <= chance <= 1 for chance in values(predictions, "probability"))
@@ -186,8 +203,8 @@ def test_shifts_are_found_in_noise_and_rarely_invented():
     assert sum(cuts == pytest.approx([30, 60], abs=1) for cuts in found) >= 98
 
 
-def test_change_points_are_large_and_lasting(spark, data_dir):
-    for shift in queries.enforcement_change_points(spark, data_dir).collect():
+def test_change_points_are_large_and_lasting(result_of):
+    for shift in records(result_of(queries.enforcement_change_points)):
         low, high = sorted([shift.monthly_before, shift.monthly_after])
         assert high >= 1.5 * low
         assert min(shift.months_before, shift.months_after) >= (3 if shift.scope == "city" else 9)

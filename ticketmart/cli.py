@@ -34,7 +34,6 @@ _OPTIONS = {
     "--exports": {"required": True, "help": "folder of the exported reports"},
     "--years": {"help": "comma-separated years to load"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today by default"},
-    "--run-id": {"help": "name of the run; give it again to resume after a stop"},
     "--lookback-days": {"type": int, "default": 0, "help": "days before the fact's end to process again"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--interval": {"help": "such as '5 minutes', to keep running; by default, catch up and stop"},
@@ -45,7 +44,7 @@ _OPTIONS = {
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Load years of downloaded files into the raw table."""
     downloads = _downloads(warehouse, args)
-    report = ingest(warehouse, *downloads, args.run_date, args.years, args.full_refresh, args.run_id)
+    report = ingest(warehouse, *downloads, args.run_date, args.years, args.full_refresh)
     return not report.failures
 
 
@@ -111,7 +110,7 @@ def _downloads(warehouse: Warehouse, args: argparse.Namespace) -> list[DataFrame
 
 
 _JOBS = {
-    "ingest": (_ingest, ["--downloads", "--years", "--run-date", "--run-id", "--full-refresh"]),
+    "ingest": (_ingest, ["--downloads", "--years", "--run-date", "--full-refresh"]),
     "ingest-folder": (_ingest_folder, ["--folder"]),
     "build": (_build, ["--lookback-days", "--full-refresh"]),
     "check": (_check, []),

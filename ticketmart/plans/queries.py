@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ticketmart.functions.measures import money_sum
 from ticketmart.marts.queries import PREVIOUS_RUN, loaded_before
 from ticketmart.plans.build import build_marts, model_inventory
-from ticketmart.plans.ingest import STARTED, LoadRun, ingest
+from ticketmart.plans.ingest import LoadRun, ingest
+from ticketmart.plans.load_log import STARTED
 from ticketmart.plans.refresh import monthly_refresh
 from ticketmart.reports import document, export
 from ticketmart.schemas import TICKET_COLUMNS
@@ -58,17 +59,19 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int
     """A restart drill: stop a full reload at the worst moment, resume it, and sum up each year.
 
     The first process finishes the years up to ``stop_after`` and writes the next one without
-    getting to log it. The second knows nothing but the run's id.
+    getting to log it. The second knows nothing but what is stored.
     """
     warehouse = _warehouse_with_raw(spark, data_dir)
     responses, files = _downloads(spark, data_dir)
     catalog = materialize(resource_catalog(responses))
     years = list(offered_years(catalog))
 
-    stopped = LoadRun(warehouse, catalog, files)
-    stopped.record(stopped.attempt([year for year in years if year <= stop_after]))
-    stopped.attempt([year for year in years if year > stop_after][:1])
-    LoadRun(warehouse, catalog, files, stopped.run_id).load(years)
+    done = [year for year in years[:-1] if year <= stop_after]
+    stopped = LoadRun(warehouse, catalog, files, years)
+    stopped.log.record(stopped.attempt(done))
+    stopped.attempt([years[len(done)]])
+
+    LoadRun(Warehouse(spark, warehouse.root), catalog, files, years).finish()
 
     return (
         warehouse.raw.read()

@@ -63,8 +63,7 @@ def resource_catalog(responses: DataFrame) -> DataFrame:
         raise CatalogError("No catalogue response reports success")
 
     entries = (
-        parsed.where(F.isnull("problem"))
-        .select(F.explode("resources").alias("text"))
+        parsed.select(F.explode(F.when(F.isnull("problem"), F.col("resources"))).alias("text"))
         .where(F.col("text").startswith("{"))
         .select(F.from_json("text", _RESOURCE_SCHEMA).alias("entry"))
     )
