@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from tests import plain_loader
 from tests.support import (
     NOON,
@@ -68,6 +70,14 @@ def test_from_downloads_to_dashboard(spark, warehouse, tmp_path):
     assert values(history.where("NOT passed"), "column_name", "check_name") == [("ticket_id", "unique")]
 
 
+@pytest.mark.parametrize("job", ["build", "check", "export"])
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path, job):
+    options = ["--exports", str(tmp_path)] if job == "export" else []
+    with pytest.raises(FileNotFoundError):
+        main([job, str(tmp_path / "typo"), *options], spark)
+    assert not list(tmp_path.iterdir())
+
+
 def test_one_command_runs_all_streams_on_raw_rows(spark, warehouse, tmp_path):
     raw_frame(spark, [ticket(f"T{n}") for n in range(5)]).write.parquet(str(tmp_path / "inbox"))
 

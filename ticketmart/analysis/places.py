@@ -88,15 +88,11 @@ def parse_locations(locations: DataFrame) -> DataFrame:
     unremarked = F.regexp_replace("location2", r"(?s)(?:[,;(#]| - ).*", "")
     unpunctuated = F.translate(without_accents(unremarked), ".'\N{RIGHT SINGLE QUOTATION MARK}", " ")
     sides = F.split(squeeze(unpunctuated), " ?[/&@] ?| AND | AT ", 2)
-    house = r"\A0*([0-9]++[A-Z]?) "
-
-    def first_side() -> Column:
-        return F.get("sides", 0)
-
+    house, first_side = r"\A0*([0-9]++[A-Z]?) ", F.get("sides", 0)
     split = locations.withColumn("sides", sides).withColumns(
         {
-            "house_number": empty_to_null(F.regexp_extract(first_side(), house, 1)),
-            "main": F.regexp_replace(first_side(), house, ""),
+            "house_number": empty_to_null(F.regexp_extract(first_side, house, 1)),
+            "main": F.regexp_replace(first_side, house, ""),
             "cross": F.get("sides", 1),
         }
     )

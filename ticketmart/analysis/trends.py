@@ -108,7 +108,7 @@ def fine_history(fact: DataFrame) -> DataFrame:
 
 
 def daily_volume_anomalies(fact: DataFrame) -> DataFrame:
-    """Every day's tickets, judged against the median of the same weekday in the weeks before."""
+    """Every day's tickets, compared with the median of the same weekday in the weeks before."""
     # From here on there is one row per calendar day, whatever the number of tickets.
     days = fact.groupBy(F.col("infraction_date").alias("day")).count()
     day = F.col("day")

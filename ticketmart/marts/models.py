@@ -40,12 +40,12 @@ def derive_models(raw: DataFrame) -> Models:
 def published_models(warehouse: Warehouse, raw: DataFrame | None = None) -> Models:
     """The stored tables as they are now, and the views over ``raw`` or the stored raw table."""
     return {
-        **_views(warehouse.raw.read() if raw is None else raw),
-        "fact_tickets": warehouse.fact.read(),
-        "dim_infraction_codes": warehouse.codes.read(),
-        "dim_locations": warehouse.locations.read(),
-        "rpt_tickets_monthly": warehouse.monthly.read(),
-        "rpt_top_streets": warehouse.top_streets.read(),
+        **_views(warehouse.raw.table.read_published() if raw is None else raw),
+        "fact_tickets": warehouse.fact.read_published(),
+        "dim_infraction_codes": warehouse.codes.read_published(),
+        "dim_locations": warehouse.locations.read_published(),
+        "rpt_tickets_monthly": warehouse.monthly.read_published(),
+        "rpt_top_streets": warehouse.top_streets.read_published(),
     }
 
 

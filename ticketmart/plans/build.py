@@ -31,7 +31,7 @@ def build_marts(
     on each other run side by side. Every step can be repeated, so a stopped build is simply
     started again.
     """
-    raw = warehouse.raw.read() if raw is None else raw
+    raw = warehouse.raw.table.read_published() if raw is None else raw
     staged = stage_tickets(raw)
 
     def fact_then_monthly() -> None:

@@ -1,5 +1,5 @@
 -- The catalogue responses that contribute nothing, and why.
-WITH judged AS (
+WITH assessed AS (
     SELECT
         response_id,
         fetched_at,
@@ -10,4 +10,4 @@ WITH judged AS (
         END AS problem
     FROM catalog_responses
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM assessed WHERE problem IS NOT NULL

@@ -13,6 +13,9 @@ from ticketmart.storage import files
 
 logger = logging.getLogger(__name__)
 
+# A finished write is known by its _SUCCESS marker, which some clusters turn off by default.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,6 +48,12 @@ class Table:
             return self._no_rows()
         return self._scan(self.path).select(*self.columns)
 
+    def read_published(self) -> DataFrame:
+        """Like :meth:`read`, for callers that must not take an absent table for an empty one."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} has not been built, or its last rebuild was stopped")
+        return self.read()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuild the whole table from ``rows``."""
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
@@ -77,7 +86,8 @@ class Table:
             return
         self.recover()
         with files.own_folder(self.spark, self._updates, keep_on_error=True) as saved:
-            rewrite(self.read()).select(*self.columns).write.parquet(saved, "append")
+            rows = rewrite(self.read()).select(*self.columns)
+            rows.write.options(**_MARK_SUCCESS).parquet(saved, "append")
             self._publish_saved(saved)
 
     def recover(self) -> None:
@@ -114,4 +124,4 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.partitionBy(*self.partition_by)
+        return rows.write.options(**_MARK_SUCCESS).partitionBy(*self.partition_by)

@@ -17,7 +17,7 @@ from ticketmart.streaming.tables import LiveTables
 
 
 def start_file_ingest(files: DataFrame, tables: LiveTables, interval: str | None = None) -> StreamingQuery:
-    """Load a stream of downloaded files, each judged on its own and loaded exactly once."""
+    """Load a stream of downloaded files, each assessed on its own and loaded exactly once."""
     writer = files.writeStream.foreachBatch(lambda batch, batch_id: ingest_files(tables, batch, batch_id))
     return start(writer, tables.raw, interval)
 
