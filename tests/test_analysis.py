@@ -169,6 +169,27 @@ def test_a_run_crosses_midnight_and_ends_at_a_pause_of_over_thirty_minutes(spark
     assert spans == [("10 2315", "11 0015", 3), ("11 0046", "11 0046", 1)]
 
 
+def test_a_shared_tag_with_one_endless_run_links_only_streets_that_two_other_runs_share(spark):
+    endless = [
+        ticket(f"T{n}", time=f"{1 + n % 23:02d}{n % 60:02d}", address=f"1 STREET {n}", officer="shared")
+        for n in range(20_000)
+    ]
+    patrols_of_two = {"A": (1, 2), "B": (1, 2), "C": (2, 3), "D": (2, 3), "E": (4, 5)}
+    others = [
+        ticket(officer, address=f"9 STREET {n}", officer=officer)
+        for officer, streets in patrols_of_two.items()
+        for n in streets
+    ]
+    zones = patrols.patrol_zones(fact_frame(spark, endless + others))
+
+    assert zones.count() == 20_000
+    assert values(zones.where("zone_streets > 1"), "street", "zone_name", "links") == [
+        ("STREET 1", "STREET 1", 1),
+        ("STREET 2", "STREET 1", 2),
+        ("STREET 3", "STREET 1", 1),
+    ]
+
+
 def test_a_fine_that_returns_starts_a_new_period(spark):
     fines = {"01": "30", "04": "30", "05": "40", "09": "30"}
     fact = fact_frame(spark, [ticket(day=f"2023-{month}-09", fine=fine) for month, fine in fines.items()])

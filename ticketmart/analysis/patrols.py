@@ -7,6 +7,7 @@ from ticketmart.functions.addresses import address_or_null, street_of
 from ticketmart.functions.calendar import epoch_minute, minute_to_timestamp
 from ticketmart.functions.measures import money_sum
 from ticketmart.operators.components import connected_components
+from ticketmart.operators.lookup import salted_lookup
 from ticketmart.operators.pairs import frequent_pairs
 from ticketmart.storage.scratch import materialize
 
@@ -59,7 +60,7 @@ def patrol_zones(
         F.count("*").alias("zone_streets"),
         F.sum("tickets").alias("zone_tickets"),
     )
-    return members.join(zones, "zone").select(
+    return salted_lookup(members, materialize(zones), ["zone"], "zone_streets", ["street"]).select(
         "street", "zone_name", "zone_streets", "zone_tickets", "links"
     )
 

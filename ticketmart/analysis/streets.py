@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketmart.functions.addresses import has_address, house_number, street_of
 from ticketmart.functions.measures import heaviest, money_sum
 from ticketmart.operators.components import connected_components
+from ticketmart.operators.lookup import salted_lookup
 from ticketmart.operators.pairs import frequent_pairs
 from ticketmart.operators.ranking import numbered
 from ticketmart.operators.spelling import one_edit_links
@@ -136,4 +137,5 @@ def address_spelling_clusters(fact: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.sum("tickets").alias("cluster_tickets"),
     )
-    return members.join(clusters, "cluster").drop("cluster")
+    described = salted_lookup(members, materialize(clusters), ["cluster"], "cluster_size", ["street_address"])
+    return described.drop("cluster")

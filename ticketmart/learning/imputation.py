@@ -42,7 +42,7 @@ def impute_missing_codes(fact: DataFrame, train_before: date) -> ModelResult:
     )
     training, held_out = cells.where("trains"), cells.where("NOT trains")
     cases = held_out.groupBy(*_FEATURES).agg(F.sum("tickets").alias("cases"))
-    predictions = materialize(_predict(cases, _votes(training)))
+    predictions = materialize(_predict(cases, materialize(_votes(training))))
 
     rows = salted_lookup(fact.where(~trains), predictions, _FEATURES, "cases", IDENTITY).select(
         *IDENTITY,

@@ -42,17 +42,17 @@ def high_water_mark(fact: Table) -> date | None:
     return None
 
 
-def merge_into_fact(fact: Table, batch: DataFrame) -> None:
+def merge_into_fact(fact: Table, batch: DataFrame) -> list[int]:
     """Replace the stored tickets whose ``ticket_id`` is in the batch, and add the rest of it.
 
-    The date is part of the key. So only the batch's years are rewritten, and only the stored
-    tickets within its span of dates are joined to it. The batch is read three times.
+    The date is part of the key. So only the batch's years, which are returned, are rewritten, and
+    only the stored tickets within its span of dates are joined to it. The batch is read three times.
     """
     years, first, last = batch.agg(
         F.collect_set("infraction_year"), F.min("infraction_date"), F.max("infraction_date")
     ).first()
     if not years:
-        return
+        return []
     in_span = F.col("infraction_date").between(first, last)
 
     def merged(stored: DataFrame) -> DataFrame:
@@ -61,6 +61,7 @@ def merge_into_fact(fact: Table, batch: DataFrame) -> None:
         return changed.unionByName(touched.where(~in_span))
 
     fact.update(merged)
+    return sorted(years)
 
 
 def merge_outcomes(fact: Table, batch: DataFrame) -> DataFrame:

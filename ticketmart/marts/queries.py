@@ -68,9 +68,10 @@ def fact_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(fact.fact_tickets(corrections)),
     )
     origins = materialize(maintenance.merge_outcomes(table, batch))
-    maintenance.merge_into_fact(table, batch)
-    merged = table.read().join(origins, "ticket_id", "left")
-    return merged.select("ticket_id", *STAGED_COLUMNS, F.coalesce("origin", F.lit("kept")).alias("origin"))
+    rewritten = F.col("infraction_year").isin(maintenance.merge_into_fact(table, batch))
+    labelled = table.read().where(rewritten).join(origins, "ticket_id", "left")
+    merged = labelled.unionByName(table.read().where(~rewritten), allowMissingColumns=True)
+    return merged.select("ticket_id", *STAGED_COLUMNS, "origin").fillna({"origin": "kept"})
 
 
 def dim_infraction_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """A many-to-one join that does not pile a popular key into one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POPULAR_KEYS = 1000
@@ -21,24 +22,31 @@ def salted_lookup(
 
     The dimension may be of any size. Its ``frequency`` column estimates how many rows each key
     has. The most popular keys are split into as many salts as that calls for, their rows dealt
-    out by a hash of ``spread_by``; only the hashes of these keys are collected. The dimension is
-    read twice, so it should be stored or materialized.
+    out by a hash of ``spread_by``. The dimension is read twice, so it should be stored or
+    materialized.
     """
     key_hash = F.xxhash64(*keys)
-    popular = (
-        dimension.where(F.col(frequency) > rows_per_salt)
-        .orderBy(F.desc(frequency))
-        .select(key_hash, F.ceil(F.col(frequency) / rows_per_salt))
-        .take(POPULAR_KEYS)
-    )
     # Nulls inside a struct compare equal, and a leading hash makes the join's sort cheap.
     join_keys = {"_hash": key_hash, "_key": F.struct(*keys)}
     left, right = rows.withColumns(join_keys), dimension.withColumns(join_keys)
     join_columns = list(join_keys)
-    if popular:
-        salts_by_hash = F.create_map(*[F.lit(part) for item in dict(popular).items() for part in item])
-        salts = F.coalesce(salts_by_hash[key_hash], F.lit(1)).cast("bigint")
+    if popular := _salts_by_hash(dimension, key_hash, frequency, rows_per_salt):
+        salts_of = F.map_from_arrays(F.lit(list(popular)), F.lit(list(popular.values())))
+        salts = F.coalesce(salts_of[F.col("_hash")], F.lit(1)).cast("bigint")
         left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         join_columns.append("_salt")
     return left.join(right.drop(*keys), join_columns, "left").drop(*join_columns)
+
+
+def _salts_by_hash(dimension: DataFrame, key_hash: Column, frequency: str, min_rows: int) -> dict[int, int]:
+    """The number of salts for each key that needs several.
+
+    All keys together get about four per shuffle partition at most. More would spread nothing
+    further, and would let the salted dimension grow with the number of rows.
+    """
+    frequent = dimension.where(F.col(frequency) > min_rows).orderBy(F.desc(frequency))
+    counts = dict(frequent.select(key_hash, frequency).take(POPULAR_KEYS))
+    partitions = int(dimension.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_salt = max(min_rows, sum(counts.values()) / (4 * partitions))
+    return {key: math.ceil(count / per_salt) for key, count in counts.items() if count > per_salt}

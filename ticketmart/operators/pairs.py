@@ -16,15 +16,17 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, tile_items: int = TI
     A large group is not expanded into its pairs. By the prefix-filter principle, each item can
     sit out its ``min_groups - 1`` largest groups and still meet every frequent partner in another
     one; the groups it sat out are added afterwards by looking up only the partners it has met.
-    What then remains of a large group is cut into tiles, so that no task holds more than about
-    ``tile_items`` of its items. Pairs are summed up inside each task before they are shuffled.
+    What then remains of a large group is cut into tiles, so that its work is spread and no array holds
+    much more than ``tile_items``. Pairs are summed up inside each task before they are shuffled.
     """
     sizes = materialize(_sizes(memberships).where(F.col("size") > 1))
     large = sizes.where(F.col("size") > tile_items)
-    small = memberships.join(sizes.where(F.col("size") <= tile_items), "group", "left_semi")
     if large.isEmpty():
-        return _count_pairs(_whole_groups(small)).where(F.col("groups") >= min_groups)
+        shared = memberships.join(sizes, "group", "left_semi")
+        return _count_pairs(_whole_groups(shared)).where(F.col("groups") >= min_groups)
 
+    large = materialize(large)
+    small = memberships.join(large, "group", "left_anti")
     in_large = materialize(memberships.join(large, "group"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
     sat_out = materialize(

@@ -53,10 +53,10 @@ class Warehouse:
             "fact_tickets", FACT_SCHEMA, ("infraction_year",), ("infraction_date", "ticket_id")
         )
         self.codes = self.table("dim_infraction_codes", CODES_SCHEMA, (), ("infraction_code",))
-        self.locations = self.table("dim_locations", LOCATIONS_SCHEMA, (), ("location2",))
+        self.locations = self.table("dim_locations", LOCATIONS_SCHEMA, (), ("location_key",))
         self.monthly = self.table("rpt_tickets_monthly", MONTHLY_SCHEMA, ("year",), ("month",))
         self.top_streets = self.table("rpt_top_streets", TOP_STREETS_SCHEMA)
-        self.cube = self.table("ticket_cube", CUBE_SCHEMA, (), ("rolled_up", "year_month"))
+        self.cube = self.table("ticket_cube", CUBE_SCHEMA, (), ("rolled_up",))
         self.load_log = self.table("load_log", LOAD_LOG_SCHEMA)
         self.check_results = self.table("check_results", CHECK_RESULTS_SCHEMA)
 
