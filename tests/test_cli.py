@@ -79,12 +79,14 @@ def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path, job
 
 
 def test_one_command_runs_all_streams_on_raw_rows(spark, warehouse, tmp_path):
-    raw_frame(spark, [ticket(f"T{n}") for n in range(5)]).write.parquet(str(tmp_path / "inbox"))
+    inbox = str(tmp_path / "inbox")
+    raw_frame(spark, [ticket(f"T{n}") for n in range(5)]).coalesce(2).write.parquet(inbox)
 
-    assert main(["stream-rows", warehouse.root, "--inbox", str(tmp_path / "inbox")], spark) == 0
+    assert main(["stream-rows", warehouse.root, "--inbox", inbox, "--max-batch-bytes=1"], spark) == 0
 
     tables = LiveTables(warehouse)
     assert values(tables.monthly.read(), "ticket_count") == [5]
     assert values(tables.codes.read(), "total_tickets") == [5]
+    assert set(values(tables.tickets.read(), "last_batch_id")) == {0, 1}
     assert values(tables.bursts.read(), "tickets") == [5, 5]
     assert values(tables.loads.read(), "load_date", "late_rows") == [(date(2024, 1, 1), 5)]

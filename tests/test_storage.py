@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_same_rows, frame, raw_frame, text_ticket, ticket, values
-from ticketmart.marts.maintenance import high_water_mark, refresh_fact
+from tests.support import NOON, assert_same_rows, fact_frame, frame, raw_frame, text_ticket, ticket, values
+from ticketmart.marts.maintenance import high_water_mark, merge_into_fact, refresh_fact
 from ticketmart.sources.cleaning import prepare_raw
 from ticketmart.storage import files, scratch
 from ticketmart.storage.tables import Table
@@ -93,6 +93,12 @@ def test_a_look_back_catches_late_rows_and_a_full_refresh_also_deletes(stored_fa
     assert values(stored_fact.read(), "tag_number_masked") == ["last", "late", "new"]
 
 
+def test_a_correction_with_a_mistyped_year_can_be_merged(spark, stored_fact):
+    batch = fact_frame(spark, [ticket("ancient", "0223-01-05"), ticket("distant", "9999-12-31")])
+    assert merge_into_fact(stored_fact, batch) == [223, 9999]
+    assert values(stored_fact.read(), "tag_number_masked") == ["ancient", "distant", "early", "last", "old"]
+
+
 def test_a_year_lost_in_the_middle_of_a_commit_is_restored(stored_fact, later_raw, monkeypatch):
     def drop_the_old_year_and_die(table, rows):
         rows.limit(0).drop("infraction_year").write.parquet(f"{table.path}/infraction_year=2023", "overwrite")

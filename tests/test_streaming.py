@@ -13,7 +13,7 @@ from ticketmart.streaming.aggregates import start_code_dimension
 from ticketmart.streaming.file_ingest import start_file_ingest
 from ticketmart.streaming.runner import read_inbox
 from ticketmart.streaming.tables import LiveTables
-from ticketmart.streaming.tickets import start_ticket_upsert, update_monthly_rollup
+from ticketmart.streaming.tickets import start_ticket_upsert, update_address_bursts, update_monthly_rollup
 
 
 @pytest.fixture
@@ -58,6 +58,16 @@ def test_a_replayed_batch_adds_no_copies_and_a_better_copy_takes_over(spark, tab
     assert april and april < set(tables.tickets.read().inputFiles())
 
 
+def test_a_burst_is_completed_by_late_tickets_from_the_year_before(spark, tables, deliver):
+    after_midnight = [ticket(f"T{n}", "2024-01-01", time="0010") for n in range(3)]
+    before_midnight = [ticket(f"T{n}", "2023-12-31", time="2350") for n in range(2)]
+    for rows in (after_midnight, [*before_midnight, ticket("mistyped year", "0223-01-05")]):
+        deliver(raw_frame(spark, rows), lambda raw: start_ticket_upsert(raw, tables, [update_address_bursts]))
+
+    [(start, tickets)] = values(tables.bursts.read(), "window_start", "tickets")
+    assert (f"{start:%F %R}", tickets) == ("2023-12-31 23:30", 5)
+
+
 def test_the_usual_description_need_not_lead_in_any_batch(spark, tables, deliver):
     for descriptions, die_after in [("AAABB", None), ("CCCBB", "overwrite")]:
         rows = raw_frame(spark, [ticket(description=text) for text in descriptions])

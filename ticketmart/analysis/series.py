@@ -11,12 +11,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmart.functions.calendar import month_number
+
 _POLISH_STEPS = 5
 
 
 def monthly_counts(fact: DataFrame, *keys: Column | str) -> DataFrame:
-    """Tickets per ``keys`` and month. ``month_no`` is twelve times the year plus 0 to 11."""
-    month_no = (F.col("infraction_year") * 12 + F.col("infraction_month") - 1).alias("month_no")
+    """Tickets per ``keys`` and ``month_no``, a :func:`month_number`."""
+    month_no = month_number(F.col("infraction_year"), F.col("infraction_month")).alias("month_no")
     return fact.groupBy(*keys, month_no).agg(
         F.count("*").alias("tickets"),
         F.min("infraction_day").alias("first_day"),

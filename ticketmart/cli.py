@@ -37,6 +37,7 @@ _OPTIONS = {
     "--lookback-days": {"type": int, "default": 0, "help": "days before the fact's end to process again"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--interval": {"help": "such as '5 minutes', to keep running; by default, catch up and stop"},
+    "--max-batch-bytes": {"type": int, "help": "most input to take in one batch; by default, all there is"},
     "--full-refresh": {"action": "store_true", "help": "redo everything, not just the latest data"},
 }
 
@@ -87,7 +88,8 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 def _stream_rows(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Keep the live tickets, rollup, bursts, codes and load figures current from arriving raw rows."""
-    raw, tables = read_inbox(warehouse.spark, args.inbox, RAW_SCHEMA), LiveTables(warehouse)
+    raw = read_inbox(warehouse.spark, args.inbox, RAW_SCHEMA, args.max_batch_bytes)
+    tables = LiveTables(warehouse)
     followers = [update_monthly_rollup, update_address_bursts]
     await_all(
         start_ticket_upsert(raw, tables, followers, args.interval),
@@ -99,7 +101,7 @@ def _stream_rows(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 def _stream_files(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Load arriving rows of downloaded files, each file once."""
-    files = read_inbox(warehouse.spark, args.inbox, INPUT_SCHEMAS["source_files"])
+    files = read_inbox(warehouse.spark, args.inbox, INPUT_SCHEMAS["source_files"], args.max_batch_bytes)
     await_all(start_file_ingest(files, LiveTables(warehouse), args.interval))
     return True
 
@@ -117,8 +119,8 @@ _JOBS = {
     "export": (_export, ["--exports"]),
     "dashboard": (_dashboard, ["--exports"]),
     "refresh": (_refresh, ["--downloads", "--exports", "--run-date", "--full-refresh"]),
-    "stream-rows": (_stream_rows, ["--inbox", "--interval"]),
-    "stream-files": (_stream_files, ["--inbox", "--interval"]),
+    "stream-rows": (_stream_rows, ["--inbox", "--interval", "--max-batch-bytes"]),
+    "stream-files": (_stream_files, ["--inbox", "--interval", "--max-batch-bytes"]),
 }
 
 

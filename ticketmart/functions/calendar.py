@@ -1,5 +1,7 @@
 """Calendar attributes of dates and clock attributes of ``HHMM`` times."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,21 @@ def year_month(year: Column | str, month: Column | str) -> Column:
     return F.format_string("%04d-%02d", year, month)
 
 
+def month_number(year: Column, month: Column) -> Column:
+    """Months counted from January of year 0, so that neighbouring months differ by 1."""
+    return year * 12 + month - 1
+
+
+def month_number_of(date: Column | str) -> Column:
+    """The :func:`month_number` of a date."""
+    return month_number(F.year(date), F.month(date))
+
+
+def date_literal(day: datetime.date) -> Column:
+    """A constant date. ``lit`` fails before the year 1000, which one mistyped digit can lead to."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def hour_of(time: Column) -> Column:
     """The first two digits of a four-digit time, even above 23; null for any other text."""
     return F.when(is_digits(time, 4, 4), F.substring(time, 1, 2).cast("int"))

@@ -1,11 +1,11 @@
 """Changes to the stored fact and monthly rollup that stop short of a rebuild."""
 
-from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmart.functions.calendar import date_literal, month_number, month_number_of
 from ticketmart.marts.fact import fact_tickets
 from ticketmart.marts.rollups import rpt_tickets_monthly
 from ticketmart.marts.staging import stage_tickets
@@ -53,7 +53,7 @@ def merge_into_fact(fact: Table, batch: DataFrame) -> list[int]:
     ).first()
     if not years:
         return []
-    in_span = F.col("infraction_date").between(first, last)
+    in_span = F.col("infraction_date").between(date_literal(first), date_literal(last))
 
     def merged(stored: DataFrame) -> DataFrame:
         touched = stored.where(F.col("infraction_year").isin(years))
@@ -75,24 +75,30 @@ def merge_outcomes(fact: Table, batch: DataFrame) -> DataFrame:
     return sightings.groupBy("ticket_id").agg(origin.alias("origin")).where(F.isnotnull("origin"))
 
 
-def touched_months(staged: DataFrame) -> list[date]:
-    """The first day of each month that the staged rows are dated in."""
-    months = staged.select(F.trunc("infraction_date", "month")).distinct()
+def touched_months(staged: DataFrame) -> list[int]:
+    """The months that the staged rows are dated in, each as its :func:`month_number`."""
+    months = staged.select(month_number_of("infraction_date")).distinct()
     return sorted(month for (month,) in months.collect())
 
 
-def refresh_months(rollup: Table, raw: DataFrame, months: Collection[date]) -> None:
+def refresh_months(rollup: Table, raw: DataFrame, months: list[int]) -> None:
     """Recompute some months of the stored rollup from all their raw rows, old and new."""
-    rows = dated_in_years(raw, sorted({month.year for month in months})).where(
-        F.trunc("date_of_infraction", "month").isin(list(months))
-    )
+    rows = dated_in_years(raw, years_of(months)).where(month_number_of("date_of_infraction").isin(months))
     replace_months(rollup, rpt_tickets_monthly(fact_tickets(stage_tickets(rows), ["location1"])), months)
 
 
-def replace_months(rollup: Table, fresh: DataFrame, months: Collection[date]) -> None:
+def replace_months(rollup: Table, fresh: DataFrame, months: list[int]) -> None:
     """Put ``fresh`` in the place of the given months of the stored rollup."""
-    if not months:
-        return
-    same_year = F.col("year").isin(sorted({month.year for month in months}))
-    other_month = ~F.make_date("year", "month", F.lit(1)).isin(list(months))
-    rollup.update(lambda stored: stored.where(same_year & other_month).unionByName(fresh))
+    if months:
+        kept = F.col("year").isin(years_of(months)) & ~is_rollup_month(months)
+        rollup.update(lambda stored: stored.where(kept).unionByName(fresh))
+
+
+def is_rollup_month(months: list[int]) -> Column:
+    """Whether a row of the rollup is for one of the months."""
+    return month_number(F.col("year"), F.col("month")).isin(months)
+
+
+def years_of(months: list[int]) -> list[int]:
+    """The years that the months fall in."""
+    return sorted({month // 12 for month in months})

@@ -119,7 +119,7 @@ def rollup_refresh_touched_months(
     arrivals = raw.where(F.col("loaded_at") >= F.lit(previous_run))
     months = maintenance.touched_months(staging.stage_tickets(arrivals))
     maintenance.refresh_months(table, raw, months)
-    return table.read().withColumn("refreshed", F.make_date("year", "month", F.lit(1)).isin(months))
+    return table.read().withColumn("refreshed", maintenance.is_rollup_month(months))
 
 
 def rpt_top_streets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ SELECT
     count(*) AS row_count,
     min(date_of_infraction) AS first_date,
     max(date_of_infraction) AS last_date,
-    max(loaded_at) AS last_loaded_at
+    make_timestamp(epoch_us(max(loaded_at))) AS last_loaded_at
 FROM parking_tickets_raw
 GROUP BY ALL
 ORDER BY partition_year

@@ -2,7 +2,7 @@
 WITH assessed AS (
     SELECT
         response_id,
-        fetched_at,
+        make_timestamp(epoch_us(fetched_at)) AS fetched_at,
         CASE
             WHEN body IS NULL THEN 'no_body'
             WHEN NOT json_valid(body) THEN 'malformed'

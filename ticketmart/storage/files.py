@@ -13,12 +13,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path as a full URI, on the cluster's default file system unless it names another."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

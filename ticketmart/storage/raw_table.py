@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketmart.functions.calendar import date_literal
 from ticketmart.schemas import RAW_SCHEMA, TICKET_COLUMNS
 from ticketmart.storage.tables import Table
 
@@ -124,7 +125,7 @@ def dated_from(raw: DataFrame, first: date) -> DataFrame:
     """The raw rows dated on or after a day. A stored table's earlier years are not opened."""
     if YEAR in raw.columns:
         raw = raw.where(F.col(YEAR) >= first.year)
-    return raw.where(F.col("date_of_infraction") >= F.lit(first))
+    return raw.where(F.col("date_of_infraction") >= date_literal(first))
 
 
 def dated_in_years(raw: DataFrame, years: list[int]) -> DataFrame:

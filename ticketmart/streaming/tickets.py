@@ -5,24 +5,29 @@ whole fact there for ever. The stored table serves as the state instead. It is p
 and month, and a batch reads and rewrites only the months that it has rows for.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmart.analysis.streets import addressed
-from ticketmart.functions.calendar import epoch_minute, minute_to_timestamp, utc_date
+from ticketmart.functions.calendar import (
+    epoch_minute,
+    minute_to_timestamp,
+    month_number,
+    month_number_of,
+    utc_date,
+)
 from ticketmart.marts.fact import ticket_id
-from ticketmart.marts.maintenance import replace_months, touched_months
+from ticketmart.marts.maintenance import replace_months, touched_months, years_of
 from ticketmart.marts.rollups import rpt_tickets_monthly
 from ticketmart.marts.staging import enrich_tickets, stage_tickets
 from ticketmart.schemas import IDENTITY, SURVIVOR_ORDER
 from ticketmart.streaming.runner import start
 from ticketmart.streaming.tables import LiveTables
 
-Follower = Callable[[LiveTables, list[date]], None]
+Follower = Callable[[LiveTables, list[int]], None]
 
 BURST_WINDOW, BURST_SLIDE = "60 minutes", "30 minutes"
 BURST_TICKETS = 5
@@ -44,7 +49,7 @@ def start_ticket_upsert(
     return start(raw.writeStream.foreachBatch(apply), tables.tickets, interval)
 
 
-def upsert_tickets(tables: LiveTables, raw: DataFrame, batch_id: int) -> list[date]:
+def upsert_tickets(tables: LiveTables, raw: DataFrame, batch_id: int) -> list[int]:
     """Merge one batch of raw rows into the ticket table, and return the months it touched.
 
     Every ticket remembers the last batch that added to it, so a replay adds no copies.
@@ -79,28 +84,28 @@ def upsert_tickets(tables: LiveTables, raw: DataFrame, batch_id: int) -> list[da
     return months
 
 
-def update_monthly_rollup(tables: LiveTables, months: list[date]) -> None:
+def update_monthly_rollup(tables: LiveTables, months: list[int]) -> None:
     """Follower: recompute the changed months of the monthly rollup."""
     tickets = enrich_tickets(tables.tickets.read().where(_in_months(months)))
     replace_months(tables.monthly, rpt_tickets_monthly(tickets), months)
 
 
-def update_address_bursts(tables: LiveTables, months: list[date]) -> None:
+def update_address_bursts(tables: LiveTables, months: list[int]) -> None:
     """Follower: recompute the bursts whose window overlaps a changed month."""
     # The windows around midnight reach into the day before and the day after a month.
-    days_before = [month - timedelta(days=1) for month in months]
-    days_after = [(month + timedelta(days=31)).replace(day=1) for month in months]
-    edge_days = days_before + days_after
-    nearby = _in_months(months) | (_in_months(edge_days) & F.col("infraction_date").isin(edge_days))
+    day, months_before = F.col("infraction_date"), [month - 1 for month in months]
+    day_before = _in_months(months_before) & (day == F.last_day(day))
+    day_after = _in_months([month + 1 for month in months]) & (F.dayofmonth(day) == 1)
+    nearby = day_before | _in_months(months) | day_after
 
     def in_changed_month(instant: Column) -> Column:
-        return F.trunc(utc_date(instant), "month").isin(months)
+        return month_number_of(utc_date(instant)).isin(months)
 
     last_minute = F.timestamp_seconds(F.unix_seconds("window_end") - 60)
     overlaps = in_changed_month(F.col("window_start")) | in_changed_month(last_minute)
     fresh = address_bursts(tables.tickets.read().where(nearby)).where(overlaps)
     fresh = fresh.withColumn("year", F.year(utc_date("window_start")))
-    same_year = F.col("year").isin(sorted({day.year for day in months + days_before}))
+    same_year = F.col("year").isin(years_of(months_before + months))
     tables.bursts.update(lambda stored: stored.where(same_year & ~overlaps).unionByName(fresh))
 
 
@@ -118,7 +123,6 @@ def address_bursts(tickets: DataFrame, min_tickets: int = BURST_TICKETS) -> Data
     )
 
 
-def _in_months(days: Collection[date]) -> Column:
-    """Filter on the partition columns for the months that the days fall in."""
-    month = F.col("infraction_year") * 100 + F.col("infraction_month")
-    return month.isin(sorted({day.year * 100 + day.month for day in days}))
+def _in_months(months: list[int]) -> Column:
+    """Filter for some months, on the partition columns of the ticket table."""
+    return month_number(F.col("infraction_year"), F.col("infraction_month")).isin(months)
