@@ -25,6 +25,7 @@ from ticketmart.learning.change_points import enforcement_change_points, find_sh
 from ticketmart.learning.forecast import forecast_monthly_tickets
 from ticketmart.learning.hotspots import predict_address_hotspots
 from ticketmart.learning.imputation import impute_missing_codes
+from ticketmart.learning.profiles import cluster_address_profiles
 from ticketmart.marts.dimensions import dim_infraction_codes
 from ticketmart.marts.queries import read_tickets
 from ticketmart.marts.staging import stage_tickets
@@ -139,6 +140,13 @@ def test_address_profiles_are_exact_and_their_clusters_tight(result_of, tickets)
         assert ((points - centres[labels]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_equal_profiles_share_a_cluster_even_if_there_are_fewer_than_clusters(spark):
+    times = {"1 ELM ST": "0930", "2 ELM ST": "0930", "3 ELM ST": "2330"}
+    rows = [ticket(f"T{n}", time=time, address=address) for address, time in times.items() for n in range(20)]
+    clusters = cluster_address_profiles(fact_frame(spark, rows)).summary
+    assert values(clusters, "addresses", "morning_share", "night_share") == [(1, 0, 1), (2, 1, 0)]
+
+
 def test_every_known_address_gets_a_probability(result_of, tickets):
     addresses = grouped([row for row in tickets if row["street_address"]], itemgetter("street_address"))
     expected = [

@@ -38,8 +38,9 @@ def cluster_address_profiles(
         rows = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = VectorAssembler(inputCols=list(conditions), outputCol="features").transform(profiles)
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
-        rows = model.transform(points).drop("features")
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
+        rows = k_means.fit(points).setPredictionCol("cluster_id").transform(points).drop("features")
     summary = rows.groupBy("cluster_id").agg(
         F.count("*").alias("addresses"), *[F.avg(name).alias(name) for name in conditions]
     )

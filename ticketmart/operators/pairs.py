@@ -13,11 +13,12 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, tile_items: int = TI
 
     ``memberships`` holds distinct rows of ``group`` and ``item``, and should be materialized.
 
-    A large group is not expanded into its pairs. By the prefix-filter principle, each item can
-    sit out its ``min_groups - 1`` largest groups and still meet every frequent partner in another
-    one; the groups it sat out are added afterwards by looking up only the partners it has met.
-    What then remains of a large group is cut into tiles, so that its work is spread and no array holds
-    much more than ``tile_items``. Pairs are summed up inside each task before they are shuffled.
+    Only a group of up to ``tile_items`` items is expanded into pairs as it is, and the pairs are
+    summed up inside each task before they are shuffled. Larger groups are first thinned out by
+    the prefix-filter principle: each item can sit out its ``min_groups - 1`` largest groups and
+    still meet every frequent partner in another one. The groups it sat out are added afterwards,
+    by looking up only the partners it has met. Whatever remains of a large group is cut into
+    tiles of about ``tile_items``, which spreads its work over many tasks.
     """
     sizes = materialize(_sizes(memberships).where(F.col("size") > 1))
     large = sizes.where(F.col("size") > tile_items)
