@@ -55,12 +55,11 @@ def test_a_salted_lookup_neither_loses_nor_multiplies_rows(spark, rows_per_salt)
     assert values(joined, "n", "key", "label") == [(n, key, labels.get(key)) for n, key in enumerate(keys)]
 
 
-@pytest.mark.parametrize("final_edges", [0, 60, 10_000])
-def test_components_of_chains_stars_and_cycles(spark, final_edges):
+def test_components_of_chains_stars_and_cycles(spark):
     chain = [(n, n + 1) for n in range(150)]
     star = [(200, n) for n in range(201, 260)]
     edges = chain + star + [(300, 301), (301, 302), (302, 300), (301, 300), (300, 300), (400, 401)]
-    labels = dicts(connected_components(spark.createDataFrame(edges, "a long, b long"), final_edges))
+    labels = dicts(connected_components(spark.createDataFrame(edges, "a long, b long")))
 
     found = grouped(labels, lambda row: row["component"])
     assert sorted(sorted(row["node"] for row in rows) for rows in found.values()) == components([], edges)

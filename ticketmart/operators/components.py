@@ -1,45 +1,49 @@
-"""Connected components of an undirected graph."""
+"""Connected components of an undirected graph, in DataFrame operations alone."""
 
-from collections.abc import Iterator
+from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmart.storage.scratch import materialize
+from ticketmart.storage.scratch import materialize, temporary_table
 
-# A graph that has been contracted to this many edges is finished by one task.
-FINAL_EDGES = 500_000
+# A shallow cluster collapses into its lowest node within a few passes of one order. Only long
+# chains need a fresh one.
+PASSES_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``, ``b`` with a ``component``, one of its own nodes.
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): in every pass each node merges
-    into the neighbour with the lowest hash, which removes a fixed share of the nodes whatever
-    the shape of the graph. Long chains therefore take only logarithmically many passes.
+    into the neighbour with the lowest hash, until no edge is left. That removes a fixed share of
+    the nodes whatever the shape of the graph, so long chains take logarithmically many passes.
+    Loops and edges with a null end are ignored. The tables of the passes are removed at the end.
     """
-    merges = []
-    edges = _simple_graph(edges)
-    while edges.count() > final_edges:
-        merges.append(_lowest_neighbours(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            renamed = edges.withColumnRenamed(end, "node").join(merges[-1], "node")
-            edges = renamed.drop("node").withColumnRenamed("into", end)
-        edges = _simple_graph(edges)
+    with ExitStack() as scratch:
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInArrow(_label_small_graph, f"node {node_type}, component {node_type}")
-    for merge in reversed(merges):
-        joined = merge.join(labels.withColumnRenamed("node", "into"), "into", "left")
-        labels = materialize(joined.select("node", F.coalesce("component", "into").alias("component")))
-    return labels
+        def stored(frame: DataFrame) -> DataFrame:
+            return scratch.enter_context(temporary_table(frame))
+
+        merges = []
+        edges = stored(_simple_graph(edges))
+        while not edges.isEmpty():
+            merges.append(stored(_lowest_neighbours(edges, seed=len(merges) // PASSES_PER_ORDER)))
+            for end in ("a", "b"):
+                renamed = edges.withColumnRenamed(end, "node").join(merges[-1], "node")
+                edges = renamed.drop("node").withColumnRenamed("into", end)
+            edges = stored(_simple_graph(edges))
+
+        labels = edges.toDF("node", "component").limit(0)
+        for merge in reversed(merges):
+            joined = merge.join(labels.withColumnRenamed("node", "into"), "into", "left")
+            labels = joined.select("node", F.coalesce("component", "into").alias("component"))
+        return materialize(labels)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a != b").distinct())
+    return ordered.where("a != b").distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -49,20 +53,4 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("a", "b")).alias("node"),
         F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("lower"),
     )
-    lowest = F.min_by("lower", F.xxhash64("lower", F.lit(seed)))
-    return materialize(ends.groupBy("node").agg(lowest.alias("into")))
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectorised union-find: hook each root to its lowest neighbouring root, then flatten."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+    return ends.groupBy("node").agg(F.min_by("lower", F.xxhash64("lower", F.lit(seed))).alias("into"))
