@@ -99,7 +99,9 @@ class _BlockReader(HTMLParser):
             while self.open_paths[-1].tag == "p" or self.open_paths[-1].tag in CLOSED_BY.get(tag, ()):
                 self._close_innermost()
         step = self.open_paths[-1], tag, unseen or self.open_paths[-1].unseen, furniture
-        self.open_paths.append(self.paths.setdefault((*step, names), TagPath(*step)))
+        # One form may wrap the whole page while the next takes comments, so forms never share a path.
+        identity = self.getpos() if tag == "form" else names
+        self.open_paths.append(self.paths.setdefault((*step, identity), TagPath(*step)))
         self.open_counts[tag] += 1
 
     def handle_endtag(self, tag):
