@@ -43,7 +43,12 @@ def test_the_monthly_run_merges_only_from_the_mark_onward(spark, sample_dir, tmp
     as_raw = [row | {"date_of_infraction": row["infraction_date"], "loaded_at": NOON} for row in merged]
 
     rollup = queries.monthly_refresh_end_to_end(spark, sample_dir)
-    assert_same_rows(rollup, from_raw(as_raw, "rpt_tickets_monthly"))
+    months = from_raw(as_raw, "rpt_tickets_monthly")
+    assert_same_rows(rollup, months)
+
+    document = queries.refresh_dashboard_document(spark, sample_dir)
+    trend = document.where("section = 'monthly_trend' AND field = 'tickets'")
+    assert values(trend, "item_no", "number_value") == [(n, row["ticket_count"]) for n, row in enumerate(months, 1)]
 
 
 def test_from_downloads_to_dashboard(spark, warehouse, tmp_path):
@@ -60,11 +65,14 @@ def test_from_downloads_to_dashboard(spark, warehouse, tmp_path):
     assert run("ingest", "--downloads", downloads, "--full-refresh") == 1
     assert run("refresh", "--downloads", downloads, "--exports", str(exports), "--run-date=2023-06-01") == 0
     assert (exports / "annual_trend.csv").read_text() == "year,tickets,revenue_cad\n2023,2,60.00\n"
+    assert json.loads((exports / "dashboard.json").read_text())["kpi"]["total_tickets"] == 2
 
     warehouse.raw.import_rows(raw_frame(spark, [ticket(code=None), ticket(code=0)]))
     assert [run("build"), run("check"), run("dashboard", "--exports", str(exports))] == [0, 1, 0]
     assert json.loads((exports / "dashboard.json").read_text())["kpi"]["total_tickets"] == 4
-    assert spark.table("enrich_tickets").count() == 4
+    assert spark.table("enrich_tickets").count() == spark.table("fact_tickets").count() == 4
+    assert [run("compact"), run("query", "--sql", "SELECT * FROM parking_staging.stage_tickets")] == [0, 0]
+    assert values(warehouse.summaries.read().select("figures.overall"), "overall") == ["fail", "pass"]
     history = warehouse.check_results.read()
     assert history.count() == 44
     assert values(history.where("NOT passed"), "column_name", "check_name") == [("ticket_id", "unique")]

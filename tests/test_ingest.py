@@ -33,6 +33,7 @@ QUERIES = [
     queries.ingest_monthly_run,
     queries.ingest_selected_years,
     queries.ingest_resume_after_stop,
+    queries.ingest_request_after_stop,
 ]
 AWKWARD_FILES = {
     "2014 undated": b"province\nLK",
@@ -120,6 +121,25 @@ def test_a_resumed_run_equals_one_that_never_stopped(result_of, data_dir, batche
     assert_same_rows(result_of(queries.ingest_resume_after_stop), expected)
 
 
+def test_a_request_after_a_stop_loads_exactly_its_own_years(result_of, data_dir, batches):
+    early = [row for row in read_rows(data_dir, "catalog_responses") if row["fetched_at"] < queries.FIRST_REQUEST]
+    first = plain_loader.yearly_batches(early, read_rows(data_dir, "source_files"))
+    stopped = table_after(data_dir, {year: first[year] for year in (2020, 2022) if year in first})
+    second = {year: batches[year] for year in (2018, 2022, 2024)}
+    stored = grouped(plain_loader.apply_batches(stopped, second), year_of)
+    expected = [
+        {
+            "year": year,
+            "status": second[year].status if year in second else None,
+            "rows_loaded": len(second[year].rows) if year in second else None,
+            "partition_rows": len(stored.get(year, [])),
+            "total_fines_cad": plain_loader.summarize(stored.get(year, []))["total_fines_cad"],
+        }
+        for year in {*second, *stored}
+    ]
+    assert_same_rows(result_of(queries.ingest_request_after_stop), expected)
+
+
 @pytest.fixture
 def downloads(spark):
     contents = {"2021": csv_bytes("20210101", "20201231"), "2022": csv_bytes("20220101", "20201230")}
@@ -138,15 +158,15 @@ def test_the_first_run_loads_every_year_and_later_ones_the_latest(warehouse, dow
 
 def test_a_year_that_keeps_failing_is_given_up_and_leaves_no_trace(spark, warehouse, downloads, monkeypatch):
     warehouse.raw.import_rows(raw_frame(spark, [ticket(day="2020-05-05"), ticket(day="2021-05-05")]))
-    replace_years, attempts = RawTable.replace_years, []
+    stage, attempts = RawTable.stage, []
 
-    def fail_for_2021(self, batches, loaded_at):
-        if 2021 in values(batches, "source_year"):
-            attempts.append(self.append(batches, loaded_at))
+    def fail_for_2021(self, batches, years, *rest):
+        stage(self, batches, years, *rest)
+        if 2021 in years:
+            attempts.append(years)
             raise OSError("disk full")
-        return replace_years(self, batches, loaded_at)
 
-    monkeypatch.setattr(RawTable, "replace_years", fail_for_2021)
+    monkeypatch.setattr(RawTable, "stage", fail_for_2021)
     report = ingest(warehouse, *downloads, full_refresh=True)
 
     assert len(attempts) == MAX_ATTEMPTS
@@ -155,26 +175,53 @@ def test_a_year_that_keeps_failing_is_given_up_and_leaves_no_trace(spark, wareho
     assert values(warehouse.load_log.read().where("year IS NULL"), "status") == ["failed"]
 
 
-def test_the_next_run_finishes_one_that_was_killed(warehouse, downloads, monkeypatch):
-    replace_years = RawTable.replace_years
+def stop_after(monkeypatch, step: str, run, error=SystemExit):
+    real = getattr(RawTable, step)
+
+    def act_and_die(*arguments):
+        real(*arguments)
+        raise error
 
-    def die_after_writing(*arguments):
-        replace_years(*arguments)
-        raise SystemExit
+    with monkeypatch.context() as patch, pytest.raises(error):
+        patch.setattr(RawTable, step, act_and_die)
+        run()
 
-    with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(RawTable, "replace_years", die_after_writing)
-        ingest(warehouse, *downloads)
+
+@pytest.mark.parametrize(("step", "attempts"), [("stage", 2), ("publish", 1)])
+def test_the_next_run_finishes_one_that_was_killed(warehouse, downloads, monkeypatch, step, attempts):
+    stop_after(monkeypatch, step, lambda: ingest(warehouse, *downloads))
     resumed = ingest(warehouse, *downloads)
 
-    assert [(load.year, load.attempt) for load in resumed.years] == [(2021, 2), (2022, 2)]
+    assert [(load.year, load.attempt) for load in resumed.years] == [(2021, attempts), (2022, attempts)]
     assert stored_days(warehouse) == ["2020-12-30", "2020-12-31", "2021-01-01", "2022-01-01"]
     assert set(values(warehouse.load_log.read(), "run_id")) == {resumed.run_id}
 
 
+@pytest.mark.parametrize("error", [SystemExit, OSError])
+def test_a_replaced_year_survives_although_its_files_go_bad(spark, warehouse, downloads, monkeypatch, error):
+    warehouse.raw.import_rows(raw_frame(spark, [ticket(day="2021-05-05")]))
+    stop_after(monkeypatch, "publish", lambda: ingest(warehouse, *downloads, years="2021"), error)
+    assert stored_days(warehouse) == ["2020-12-31", "2021-01-01"]
+
+    incomplete = frame(spark, "catalog_responses", response_rows(listing("2021", "2021 never downloaded")))
+    assert not ingest(warehouse, incomplete, downloads[1], years="2021").failures
+    assert stored_days(warehouse) == ["2020-12-31", "2021-01-01"]
+
+
+def test_a_new_request_is_not_swallowed_by_an_unfinished_run(spark, warehouse, downloads):
+    LoadRun(warehouse, resource_catalog(downloads[0]), downloads[1], [2021, 2022]).attempt([2021])
+    corrected = frame(spark, "source_files", file_rows({"2021": csv_bytes("20210707"), "2022": csv_bytes("20220101")}))
+
+    report = ingest(warehouse, downloads[0], corrected, years="2021")
+
+    assert [(load.year, load.status, load.rows_loaded) for load in report.years] == [(2021, "ok", 1)]
+    assert stored_days(warehouse) == ["2020-12-31", "2021-07-07"]
+    assert values(warehouse.load_log.read().where("year IS NULL"), "status") == ["failed", "succeeded"]
+
+
 def test_a_resumed_run_leaves_finished_years_alone(warehouse, downloads):
     stopped = LoadRun(warehouse, resource_catalog(downloads[0]), downloads[1], [2021, 2022])
-    stopped.log.record(stopped.attempt([2021]))
+    stopped.attempt([2021])
     written = set(warehouse.raw.read().inputFiles())
 
     assert ingest(warehouse, *downloads, full_refresh=True).rows_loaded == 4
@@ -200,7 +247,7 @@ def test_a_landing_folder_loads_what_it_can_and_names_the_rest(warehouse, tmp_pa
         "two years 100%.csv": csv_bytes("20220101", "20230101", "20230102"),
         "partly.ZIP": zip_bytes({"a.csv": csv_bytes("20210101"), "b.csv": b""}),
         "cut.zip": b"PK",
-        "empty.csv": b"",
+        "empty +1.csv": b"",
         "header.csv": HEADER.encode(),
         "junk dates.csv": csv_bytes("never"),
     }
@@ -216,7 +263,7 @@ def test_a_landing_folder_loads_what_it_can_and_names_the_rest(warehouse, tmp_pa
     ]
     assert values(unloaded_files(warehouse).read(), "file_name", "reason") == [
         ("cut.zip", "an archive cannot be unpacked"),
-        ("empty.csv", "the file is empty"),
+        ("empty +1.csv", "the file is empty"),
         ("header.csv", "the file holds no rows"),
         ("junk dates.csv", "no row has a valid date"),
     ]

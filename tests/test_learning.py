@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import date
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from tests.support import (
     ticket,
     values,
 )
+from ticketmart.analysis.places import resolve_addresses
 from ticketmart.learning import queries
 from ticketmart.learning.change_points import enforcement_change_points, find_shifts
 from ticketmart.learning.forecast import forecast_monthly_tickets
@@ -29,7 +31,9 @@ from ticketmart.learning.profiles import cluster_address_profiles
 from ticketmart.marts.dimensions import dim_infraction_codes
 from ticketmart.marts.queries import read_tickets
 from ticketmart.marts.staging import stage_tickets
+from ticketmart.operators.ranking import top_k
 from ticketmart.schemas import IDENTITY
+from ticketmart.sources.inputs import read_raw
 
 QUERIES = [
     queries.impute_missing_codes,
@@ -215,4 +219,46 @@ def test_change_points_are_large_and_lasting(result_of):
     for shift in records(result_of(queries.enforcement_change_points)):
         low, high = sorted([shift.monthly_before, shift.monthly_after])
         assert high >= 1.5 * low
-        assert min(shift.months_before, shift.months_after) >= (3 if shift.scope == "city" else 9)
+        assert min(shift.months_before, shift.months_after) >= 3
+    series = grouped(dicts(result_of(queries.enforcement_change_points)), itemgetter("scope", "violation", "street"))
+    for (scope, *_), shifts in series.items():
+        between_two = sorted(shifts, key=itemgetter("changed_in"))[:-1]
+        assert scope == "city" or all(shift["months_after"] >= 9 for shift in between_two)
+
+
+@pytest.mark.parametrize("months", [3, 6, 8])
+def test_a_stop_or_start_is_found_near_either_end(months):
+    tickets = np.repeat([200, 0], [84 - months, months])
+    assert list(find_shifts(tickets, np.ones(84))) == [84 - months]
+    assert list(find_shifts(tickets[::-1], np.ones(84))) == [months]
+
+
+@pytest.mark.parametrize("busy_months", [3, 6, 9])
+def test_a_season_of_its_own_is_no_shift_even_at_the_end(busy_months):
+    tickets = np.random.default_rng(1).poisson(np.tile(np.repeat([10, 80], [12 - busy_months, busy_months]), 7))
+    assert find_shifts(tickets, np.ones(84)) == {}
+
+
+def test_halved_streets_are_found_and_the_others_left_alone(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    fact, codes = read_tickets(spark, larger), dim_infraction_codes(stage_tickets(read_raw(spark, larger)))
+    fact = fact.join(resolve_addresses(fact).select("location2", "street"), "location2", "left")
+    busiest = values(top_k(fact.dropna(subset="street").groupBy("street").count(), "count", 30, "street"), "street")
+    halved = F.col("street").isin(busiest) & F.expr("infraction_date >= '2020-07-01' AND crc32(ticket_id) % 2 = 0")
+
+    shifts = records(enforcement_change_points(fact.where(~halved.eqNullSafe(True)), codes))
+
+    in_time = [shift for shift in shifts if shift.direction == "down" and shift.changed_in.year == 2020]
+    assert len({shift.street for shift in in_time if shift.scope == "street"} & set(busiest)) >= 24
+    assert len([shift for shift in shifts if shift.scope != "city" and shift.street not in busiest]) <= 5
+
+
+def test_nine_months_of_history_are_enough_to_learn_from(spark):
+    days = [date(2023, month, 5) for month in range(4, 13)]
+    rows = [ticket(day=day, address=f"{n} BUSY ST") for day in days for n in range(5)]
+    rows += [ticket(day=days[n % 9], address=f"{n} QUIET ST") for n in range(45)]
+    result = predict_address_hotspots(fact_frame(spark, rows), NEW_YEAR)
+
+    assert result.summary.first().trained_on == date(2023, 10, 1)
+    for address, chance in values(result.rows, "street_address", "probability"):
+        assert chance > 0.9 if "BUSY" in address else chance < 0.1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import components, one_edit_apart
 from tests.support import dicts, grouped, values
+from ticketmart.operators import pairs
 from ticketmart.operators.components import connected_components
 from ticketmart.operators.lookup import salted_lookup
 from ticketmart.operators.merge import delete_insert
@@ -100,6 +101,14 @@ def test_frequent_pairs_are_exact_with_giant_groups(spark, min_groups, tile_item
     memberships = [(group, item) for group, items in enumerate(groups) for item in items]
     counts = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
 
-    pairs = frequent_pairs(spark.createDataFrame(memberships, "group int, item int"), min_groups, tile_items)
+    found = frequent_pairs(spark.createDataFrame(memberships, "group int, item int"), min_groups, tile_items)
 
-    assert values(pairs, "a", "b", "groups") == sorted((*p, n) for p, n in counts.items() if n >= min_groups)
+    assert values(found, "a", "b", "groups") == sorted((*p, n) for p, n in counts.items() if n >= min_groups)
+
+
+@pytest.mark.parametrize("visits", [1, 2])
+def test_items_in_too_few_groups_generate_no_pairs(spark, monkeypatch, visits):
+    meet, present = pairs._meetings, []
+    monkeypatch.setattr(pairs, "_meetings", lambda rows, tile: present.append(rows.count()) or meet(rows, tile))
+    memberships = spark.range(20_000 * visits).selectExpr("id div 1000 AS group", "string(id % 20000) AS item")
+    assert (frequent_pairs(memberships, 3).count(), present) == (0, [0])

@@ -1,5 +1,7 @@
 """Resolution of free-text locations. The misspelt addresses are made up for the tests."""
 
+import random
+import string
 from collections import Counter
 
 from tests.support import defined, dicts, fact_frame, ticket
@@ -24,8 +26,33 @@ CASES = {
     "72 FRIARFELL AVE": (8, "72 FRIARFELL AVE", "exact"),
     "68 BRIARFELL AVE W": (1, "68 BRIARFELL AVE W", "exact"),
     "68 BRIARFELL RD": (1, "68 BRIARFELL RD", "exact"),
-    "BRIARFELL AVE / OAKHOLT": (1, "BRIARFELL / OAKHOLT", "normalized"),
-    "OAKHOLT ST & BRIARFELL AVENUE": (1, "BRIARFELL / OAKHOLT", "normalized"),
+    "REAR, 68 BRIARFELL AVE": (1, "68 BRIARFELL AVE", "normalized"),
+    "(REAR) 68 BRIARFELL AVE": (1, "68 BRIARFELL AVE", "normalized"),
+    "IN THE REAR LANE OF 68 BRIARFELL AVE": (1, "68 BRIARFELL AVE", "normalized"),
+    "68 BRIARFELL AVE NEAR OAKHOLT RD": (1, "68 BRIARFELL AVE", "normalized"),
+    "68 BRIARFELL AVE REAR LANE": (1, "68 BRIARFELL AVE", "normalized"),
+    "68 BRIARFELL AVE NORTH SIDE": (1, "68 BRIARFELL AVE", "normalized"),
+    "68BRIARFELL AVE": (1, "68 BRIARFELL AVE", "normalized"),
+    "68, BRIARFELL AVE": (1, "68 BRIARFELL AVE", "normalized"),
+    "68 BRIARFELL AVF": (1, "68 BRIARFELL AVE", "corrected"),
+    "68 BRIARFELL AVENEU": (1, "68 BRIARFELL AVE", "corrected"),
+    "68 BRIARFELL": (2, "68 BRIARFELL AVE", "corrected"),
+    "68 BRIARFELLAVE": (1, "68 BRIARFELL AVE", "corrected"),
+    "1 OAKHOLT RD": (9, "1 OAKHOLT RD", "exact"),
+    "BRIARFELL AVE / OAKHOLT RD": (1, "BRIARFELL AVE / OAKHOLT RD", "exact"),
+    "BRIARFELL AVE / OAKHOLT": (1, "BRIARFELL AVE / OAKHOLT RD", "corrected"),
+    "BRIARFELL AVE / OAKHOLY RD": (1, "BRIARFELL AVE / OAKHOLT RD", "corrected"),
+    "OAKHOLT ROAD & BRIARFELL AVENUE": (1, "BRIARFELL AVE / OAKHOLT RD", "normalized"),
+    "OAKHOLT ST & BRIARFELL AVENUE": (1, "BRIARFELL AVE / OAKHOLT ST", "normalized"),
+    "BRIARFELL CRES / OAKHOLT DR": (1, "BRIARFELL CRES / OAKHOLT DR", "exact"),
+    "1 DR MARTIN LUTHER KING JR BLVD": (50, "1 DR MARTIN LUTHER KING JR BLVD", "exact"),
+    "1 DR MARTIN LUTHER KNIG JR BLVD": (1, "1 DR MARTIN LUTHER KING JR BLVD", "corrected"),
+    "2 PARK LANE CIR": (1, "2 PARK LANE CIR", "exact"),
+    "4 BROADWAY": (3, "4 BROADWAY", "exact"),
+    "5TH AVE": (1, "5TH AVE", "exact"),
+    "1 MARLOWE ST": (90, "1 MARLOWE ST", "exact"),
+    "500 HARLOWE ST": (9, "500 HARLOWE ST", "exact"),
+    "500 XARLOWE ST": (1, "500 HARLOWE ST", "corrected"),
     "3 ST. D’ÉLOI STREET WEST": (1, "3 ST DELOI ST W", "normalized"),
     "9 AVENUE ROAD": (1, "9 AVENUE RD", "normalized"),
     "12A MARKET PLATZ": (1, "12A MARKET PLATZ", "exact"),
@@ -44,6 +71,35 @@ def test_locations_resolve_to_their_places(spark):
     assert {row["location2"]: (row["tickets"], row["place"], row["resolution"]) for row in resolved} == CASES
 
 
+def test_seeded_corruptions_are_traced_to_their_places(spark):
+    chance = random.Random(3)
+
+    def mistyped(text):
+        place = chance.randrange(text.index(" ") + 1, len(text))
+        return text[:place] + chance.choice(["", "X", text[place] * 2]) + text[place + 1 :]
+
+    corruptions = [
+        mistyped,
+        lambda text: f"{mistyped(text)}, BY THE GATE",
+        lambda text: text.replace(" ", "", 1),
+        lambda text: "".join(text.rsplit(" ", 1)),
+        lambda text: text.rsplit(" ", 1)[0],
+        "SIDE DOOR - {}".format,
+        "{} OPPOSITE FIRE LANE".format,
+    ]
+    names = ["".join(chance.choices(string.ascii_uppercase, k=chance.randint(6, 11))) for _ in range(60)]
+    places = [f"{house} {name} {chance.choice(['AVE', 'BLVD', 'CRES'])}" for name in names for house in (3, 80)]
+    truth = {chance.choice(corruptions)(place): place for place in places for _ in range(3)}
+    rows = [ticket(f"T{n}", address=place) for place in places for n in range(10)]
+    resolved = dicts(resolve_addresses(fact_frame(spark, rows + [ticket(address=text) for text in truth])))
+
+    answers = {row["location2"]: row["place"] for row in resolved}
+    right = sum(answers[text] == place for text, place in truth.items())
+    assert right >= 0.99 * sum(answers[text] in places for text in truth)
+    assert right >= 0.97 * len(truth)
+    assert all(answers[place] == place for place in places)
+
+
 def test_every_location_appears_once_and_places_are_ranked_by_their_tickets(spark, data_dir):
     addresses = Counter(defined(data_dir, "placed_tickets")["street_address"].drop_null().to_pylist())
     resolved = dicts(queries.resolve_addresses(spark, data_dir))

@@ -5,11 +5,14 @@ from datetime import date
 
 import pytest
 
-from tests.support import raw_frame, ticket
+from tests.support import raw_frame, ticket, values
 from ticketmart.marts import queries as marts
 from ticketmart.marts.rollups import rpt_tickets_monthly
+from ticketmart.operators.prefilter import possibly_among
 from ticketmart.reports import queries as reports
 from ticketmart.sources import queries as sources
+from ticketmart.sources.archives import files_among
+from ticketmart.sources.inputs import read_input
 from ticketmart.storage.raw_table import dated_from
 
 
@@ -49,3 +52,13 @@ def test_an_incremental_run_skips_earlier_years(spark, warehouse):
     warehouse.raw.import_rows(raw_frame(spark, [ticket()]))
     plan = executed_plan(dated_from(warehouse.raw.read(), date(2023, 2, 1)))
     assert re.search(r"PartitionFilters: \[[^\]]*partition_year#\d+ >= 2023", plan)
+
+
+def test_unwanted_files_are_dropped_before_their_bytes_are_shuffled(spark, sample_dir):
+    files = read_input(spark, sample_dir, "source_files")
+    wanted = values(files, "file_id")[5:50:7]
+    ids = spark.createDataFrame([(file_id,) for file_id in wanted], "file_id long").hint("merge")
+    plan = executed_plan(files_among(files, ids))
+
+    assert re.search(r"Exchange .*\n.*Filter .*substring.*\n.*\n.*PushedFilters: .*LessThanOrEqual\(file_id", plan)
+    assert values(files.where(possibly_among("file_id", ids)), "file_id") == wanted

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, fact_frame, frame, raw_frame, text_ticket, ticket, values
 from ticketmart.marts.maintenance import high_water_mark, merge_into_fact, refresh_fact
+from ticketmart.plans.compaction import compact, file_inventory
 from ticketmart.sources.cleaning import prepare_raw
 from ticketmart.storage import files, scratch
 from ticketmart.storage.tables import Table
@@ -100,7 +101,7 @@ def test_a_correction_with_a_mistyped_year_can_be_merged(spark, stored_fact):
 
 
 def test_a_year_lost_in_the_middle_of_a_commit_is_restored(stored_fact, later_raw, monkeypatch):
-    def drop_the_old_year_and_die(table, rows):
+    def drop_the_old_year_and_die(table, rows, **_):
         rows.limit(0).drop("infraction_year").write.parquet(f"{table.path}/infraction_year=2023", "overwrite")
         raise SystemExit
 
@@ -139,3 +140,43 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     assert scratch.shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_compaction_keeps_every_value_across_a_stop_and_then_rests(spark, warehouse, monkeypatch):
+    raw = warehouse.raw.with_columns("file_name string")
+    for load in range(3):
+        raw.append(raw_frame(spark, [ticket(day=date(2023, 9 - load, 1))] * 2).withColumn("file_name", F.lit("a.csv")))
+    warehouse.raw.import_rows(raw_frame(spark, [ticket(day="2022-01-01"), ticket(None)]))
+    rows, compact_year = raw.read().toArrow(), files_of_year(raw.table, 2022)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_publish", lambda *_, **__: 1 / 0)
+        compact(warehouse.raw)
+    assert values(compact(warehouse.raw), "partition_year", "row_count", "files_after") == [(2022, 1, 1), (2023, 7, 1)]
+    assert_same_rows(raw.read(), rows)
+    assert files_of_year(raw.table, 2022) == compact_year
+
+    merged = files_of_year(raw.table, 2023)
+    compact(warehouse.raw)
+    assert files_of_year(raw.table, 2023) == merged
+
+
+def test_a_large_year_is_compacted_into_several_ranges_of_dates(spark, warehouse):
+    for load in range(8):
+        rows = [ticket(f"T{load}-{n}", date(2023, 1 + n % 12, 1 + n % 28)) for n in range(2000)]
+        warehouse.raw.import_rows(raw_frame(spark, rows))
+    size = file_inventory(warehouse.raw).first()["bytes"]
+
+    assert values(compact(warehouse.raw, size // 2 + 1), "row_count", "files_before", "files_after") == [(16000, 8, 2)]
+    paths = [urlparse(uri).path for uri in warehouse.raw.read().inputFiles()]
+    first, second = sorted(pq.ParquetFile(path).read()["date_of_infraction"].to_pylist() for path in paths)
+    assert first + second == sorted(first + second)
+
+
+def test_a_file_stays_whole_if_its_replacement_fails(spark, tmp_path):
+    target = tmp_path / "report.csv"
+    for content in (b"older", b"old"):
+        files.concatenate(spark, content, [], str(target))
+    with pytest.raises(Exception, match="missing"):
+        files.concatenate(spark, b"new", [str(tmp_path / "missing")], str(target))
+    assert target.read_bytes() == b"old" and files.list_names(spark, str(tmp_path)) == ["report.csv"]

@@ -5,10 +5,9 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import plain_loader
-from tests.support import assert_same_rows, csv_bytes, file_rows, frame, raw_frame, read_rows, ticket, values
+from tests.support import csv_bytes, file_rows, frame, raw_frame, ticket, values
+from ticketmart.plans.build import build_marts
 from ticketmart.storage.tables import Table
-from ticketmart.streaming import queries
 from ticketmart.streaming.aggregates import start_code_dimension
 from ticketmart.streaming.file_ingest import start_file_ingest
 from ticketmart.streaming.runner import read_inbox
@@ -75,9 +74,10 @@ def test_the_usual_description_need_not_lead_in_any_batch(spark, tables, deliver
     assert values(tables.codes.read(), "infraction_description", "total_tickets") == [("B", 10)]
 
 
-def test_files_are_loaded_once_and_faulty_ones_set_aside(spark, tables, deliver):
+@pytest.mark.parametrize("step", ["replace_partitions", "stage", "publish"])
+def test_files_are_loaded_once_and_faulty_ones_set_aside(spark, tables, deliver, step):
     files = file_rows({"a.csv": csv_bytes("20230101"), "b.csv": csv_bytes("20230102"), "cut.zip": b"PK"})
-    for rows, die_after in [(files[:1], None), (files[1:], "replace_partitions")]:
+    for rows, die_after in [(files[:1], None), (files[1:], step)]:
         arrivals = frame(spark, "source_files", rows)
         deliver(arrivals, lambda stream: start_file_ingest(stream, tables), die_after)
 
@@ -86,11 +86,34 @@ def test_files_are_loaded_once_and_faulty_ones_set_aside(spark, tables, deliver)
     assert values(tables.quarantine.read(), "content", "reason") == [(b"PK", "an archive cannot be unpacked")]
 
 
-def test_streamed_files_match_the_plain_loader(spark, sample_dir):
-    expected = []
-    for file in read_rows(sample_dir, "source_files"):
-        batch = plain_loader.read_batch([file])
-        summary = plain_loader.summarize(batch.rows)
-        summary["rows_loaded"] = summary.pop("row_count")
-        expected.append({"file_id": file["file_id"], "status": batch.status, **summary})
-    assert_same_rows(queries.stream_file_ingest(spark, sample_dir), expected)
+def test_streamed_files_join_the_batch_loads_and_reach_the_marts(spark, warehouse, tables, deliver):
+    warehouse.raw.import_rows(raw_frame(spark, [ticket("T0", "2023-01-01"), ticket("batch only")]))
+    arrivals = frame(spark, "source_files", file_rows({"a.csv": csv_bytes("20230101", "20240101")}))
+    deliver(arrivals, lambda stream: start_file_ingest(stream, tables))
+
+    assert warehouse.raw.read().count() == 4
+    assert values(build_marts(warehouse)["fact_tickets"], "tag_number_masked") == ["T0", "T1", "batch only"]
+
+
+def test_a_late_row_rewrites_only_its_own_day(spark, tables, deliver):
+    def start(stream):
+        return start_ticket_upsert(stream, tables, [update_monthly_rollup])
+
+    deliver(raw_frame(spark, [ticket(day=f"2023-03-{day}", code=day % 2) for day in range(10, 20)]), start)
+    before = set(tables.tickets.read().inputFiles())
+    deliver(raw_frame(spark, [ticket("late", "2023-03-12", code=1)]), start)
+
+    [rewritten] = before - set(tables.tickets.read().inputFiles())
+    assert "infraction_day=12" in rewritten
+    assert values(tables.monthly.read(), "ticket_count", "unique_infraction_codes", "top_infraction_code") == [(11, 2, 1)]
+
+
+def test_the_number_of_state_stores_is_the_streams_own(spark, tables, tmp_path):
+    rows = raw_frame(spark, [ticket()])
+    rows.write.parquet(str(tmp_path / "inbox"))
+    stream = read_inbox(spark, str(tmp_path / "inbox"), rows.schema, state_partitions=3)
+    query = start_code_dimension(stream, tables)
+    query.awaitTermination()
+
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ticketmart.functions.text import wording
 from ticketmart.schemas import MISSING_DESCRIPTION
 
+STRAY_PERCENT = 0.5
+
 
 def violation_names(codes: DataFrame) -> DataFrame:
     """The infraction dimension with a ``violation``: the description's words, or else the code."""
@@ -15,24 +17,41 @@ def violation_names(codes: DataFrame) -> DataFrame:
     return codes.withColumn("violation", F.when(described, words).otherwise(numbered))
 
 
-def code_successions(codes: DataFrame) -> DataFrame:
+def code_successions(staged: DataFrame, codes: DataFrame) -> DataFrame:
     """The codes that were retired for a new one, which a series by code must treat as one.
 
-    A successor is the next code to appear for the same violation, after the old one's last use.
+    A successor is the next code to come into use for the same violation, no earlier than the month in
+    which the old one goes out of use. Months that hold only the first or last ``STRAY_PERCENT`` of a
+    code's rows do not count as use.
     """
-    in_turn = Window.partitionBy("violation").orderBy("first_seen_date", "infraction_code")
-    following = F.lead(F.struct("infraction_code", "first_seen_date", "standard_fine_amount")).over(in_turn)
+    in_turn = Window.partitionBy("violation").orderBy("used_from", "infraction_code")
+    following = F.lead(F.struct("infraction_code", "used_from", "used_to", "standard_fine_amount")).over(in_turn)
+    takes_over = (F.col("next.used_from") >= F.trunc("used_to", "month")) & (
+        (F.col("next.used_to") > F.last_day("used_to")) | (F.col("next.used_from") > F.col("used_to"))
+    )
     return (
         violation_names(codes)
+        .join(_spans_of_use(staged), "infraction_code")
         .withColumn("next", following)
-        .where("next.first_seen_date > last_seen_date")
+        .where(takes_over)
         .selectExpr(
             "violation",
             "infraction_code AS retired_code",
-            "last_seen_date AS retired_on",
+            "used_to AS retired_on",
             "standard_fine_amount AS retired_fine",
             "next.infraction_code AS successor_code",
-            "next.first_seen_date AS succeeded_on",
+            "next.used_from AS succeeded_on",
             "next.standard_fine_amount AS successor_fine",
         )
     )
+
+
+def _spans_of_use(staged: DataFrame) -> DataFrame:
+    months = staged.groupBy("infraction_code", F.trunc("infraction_date", "month").alias("month")).agg(
+        F.count("*").alias("rows"), F.min("infraction_date").alias("first"), F.max("infraction_date").alias("last")
+    )
+    code = Window.partitionBy("infraction_code")
+    total, so_far = F.sum("rows").over(code), F.sum("rows").over(code.orderBy("month"))
+    in_use = 100 * F.least(so_far, total - so_far + F.col("rows")) > STRAY_PERCENT * total
+    used = months.withColumn("in_use", in_use).where("in_use")
+    return used.groupBy("infraction_code").agg(F.min("first").alias("used_from"), F.max("last").alias("used_to"))

@@ -1,47 +1,19 @@
 """Resolves free-text locations to canonical places."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmart.analysis.street_names import street_dictionary
 from ticketmart.functions.addresses import has_address
 from ticketmart.functions.text import empty_to_null, squeeze, without_accents
-from ticketmart.operators.ranking import first_per_group, numbered
-from ticketmart.operators.repeats import possibly_repeated
-from ticketmart.operators.spelling import without_char
+from ticketmart.operators.ranking import numbered
 from ticketmart.storage.scratch import materialize
 
-# Each street type and compass direction in its canonical form, with the other ways to write it.
-STREET_TYPES = {
-    "AVE": ("AV", "AVENUE"),
-    "BLVD": ("BLV", "BOUL", "BOULEVARD"),
-    "CIR": ("CIRCLE", "CRCL"),
-    "CRES": ("CR", "CRESCENT"),
-    "CRT": ("COURT", "CT"),
-    "DR": ("DRIVE", "DRV"),
-    "GDNS": ("GARDENS",),
-    "HWY": ("HIGHWAY",),
-    "LANE": ("LN",),
-    "PKWY": ("PARKWAY",),
-    "PL": ("PLACE",),
-    "RD": ("ROAD",),
-    "SQ": ("SQUARE",),
-    "ST": ("STR", "STREET"),
-    "TER": ("TERR", "TERRACE"),
-    "TRL": ("TRAIL",),
-    "WAY": (),
-}
-DIRECTIONS = {"E": ("EAST",), "N": ("NORTH",), "S": ("SOUTH",), "W": ("WEST",)}
-
-# Longer text where a street's name should be is a remark, not a name.
-MAX_NAME_WORDS = 4
-MAX_NAME_CHARS = 40
-# A typo is within this many edits of a name that is written this many times as often.
-MAX_TYPO_EDITS = 2
-MIN_DOMINANCE = 3
-# A name needs this many characters for each edit, or short names would all resemble each other.
-CHARS_PER_EDIT = 4
-
-_STREET = ("name", "kind")
+# A remark is set off by punctuation, or ends where a house number and a street begin.
+_SEGMENT_BREAK = r"[,;()#]| - |(?<=\p{L}) (?=[0-9]++[A-Z]? \S++ )"
+_CORNER = " ?[/&@] ?| AND | AT | NEAR "
+# A house number may have a letter and may run into its street, but is no ordinal as in 5TH AVE.
+_HOUSE = r"\A0*([0-9]++)(?!(?:ST|ND|RD|TH)\b)([A-Z](?= ))? ?"
 
 
 def resolve_addresses(fact: DataFrame) -> DataFrame:
@@ -49,140 +21,65 @@ def resolve_addresses(fact: DataFrame) -> DataFrame:
 
     A place is a house on a street, or without a house number a corner or a whole street.
     ``resolution`` is ``exact`` if the text is the place, ``normalized`` if rules lead there,
-    ``corrected`` if a misspelt street was replaced, and ``unresolved``, with a null place, if the
-    text names no street.
+    ``corrected`` if a misspelt or incomplete street was replaced, and ``unresolved``, with a null
+    place, if the text names no street.
     """
     counts = fact.where(has_address()).groupBy("location2").agg(F.count("*").alias("tickets"))
-    parsed = materialize(parse_locations(counts))
-    name = F.coalesce("correct_name", "name")
-    street = F.when(name.isNotNull(), F.trim(F.concat_ws(" ", name, "kind")))
-    corner = F.array_join(F.sort_array(F.array(name, F.col("cross_street"))), " / ")
-    place = (
-        F.when(name.isNull(), None)
-        .when(F.isnull("house_number") & F.isnotnull("cross_street"), corner)
-        .otherwise(F.concat_ws(" ", "house_number", street))
-    )
-    resolution = (
-        F.when(F.isnull("place"), "unresolved")
-        .when(F.isnotnull("correct_name"), "corrected")
-        .when(F.col("place") == F.col("location2"), "exact")
-        .otherwise("normalized")
-    )
-    resolved = materialize(
-        parsed.join(street_corrections(parsed), list(_STREET), "left")
-        .withColumns({"street": street, "place": place})
-        .withColumn("resolution", resolution)
-        .select("location2", "tickets", "resolution", "house_number", "street", "cross_street", "place")
-    )
+    resolved = materialize(resolve_locations(materialize(counts)))
     places = resolved.dropna(subset="place").groupBy("place").agg(F.sum("tickets").alias("place_tickets"))
     ranked = numbered(places, [], [F.desc("place_tickets"), F.col("place")], "place_rank")
     return resolved.join(ranked, "place", "left").select(*resolved.columns, "place_tickets", "place_rank")
 
 
-def parse_locations(locations: DataFrame) -> DataFrame:
-    """Split ``location2`` into ``house_number``, street ``name``, ``kind`` and ``cross_street``.
+def resolve_locations(locations: DataFrame) -> DataFrame:
+    """Add the parts and the ``place`` to a stored table of distinct ``location2`` with their ``tickets``.
 
-    ``kind`` is the canonical street type and direction, as in ``AVE W``. Accents, punctuation and
-    remarks are dropped. ``name`` is null if nothing that could be a street's name is left.
+    Every segment of a text, and every side of a corner, is looked up in the dictionary of streets. The
+    segment with a house number, or else with the best-known street, is the address; others are remarks.
     """
-    unremarked = F.regexp_replace("location2", r"(?s)(?:[,;(#]| - ).*", "")
-    unpunctuated = F.translate(without_accents(unremarked), ".'\N{RIGHT SINGLE QUOTATION MARK}", " ")
-    sides = F.split(squeeze(unpunctuated), " ?[/&@] ?| AND | AT ", 2)
-    house, first_side = r"\A0*([0-9]++[A-Z]?) ", F.get("sides", 0)
-    split = locations.withColumn("sides", sides).withColumns(
-        {
-            "house_number": empty_to_null(F.regexp_extract(first_side, house, 1)),
-            "main": F.regexp_replace(first_side, house, ""),
-            "cross": F.get("sides", 1),
-        }
-    )
-    name, street_type, direction = _street_parts(F.col("main"))
-    kind = F.concat_ws(" ", _canonical(street_type, STREET_TYPES), _canonical(direction, DIRECTIONS))
-    return split.select(
-        *locations.columns,
-        "house_number",
-        name.alias("name"),
-        kind.alias("kind"),
-        _street_parts(F.col("cross"))[0].alias("cross_street"),
+    mentions = materialize(_mentions(locations))
+    side = F.struct(F.isnull("house_number"), "side", "house_number", "street", "corrected")
+    segments = (
+        mentions.join(street_dictionary(mentions), "text")
+        .groupBy("location2", "segment")
+        .agg(
+            F.bool_and(F.isnull("house_number")).alias("unnumbered"),
+            F.max("fame").alias("fame"),
+            F.sort_array(F.collect_list(side)).alias("sides"),
+        )
     )
+    best = F.min(F.struct("unnumbered", -F.col("fame"), "segment", "sides"))["sides"]
+    chosen = segments.groupBy("location2").agg(F.get(best, 0).alias("main"), F.get(best, 1).alias("other"))
 
-
-def street_corrections(parsed: DataFrame) -> DataFrame:
-    """The misspelt streets, by ``name`` and ``kind``, with their ``correct_name``.
-
-    Similar names are not enough, since a city has real streets that differ by one letter. What
-    gives a typo away is that it shadows the street it is a typo of: at least half of its
-    numbered tickets must be matched, house by house, by tickets under the correct name.
-    """
-    named = parsed.where(F.isnotnull("name"))
-    houses = named.groupBy(*_STREET, "house_number").agg(F.sum("tickets").alias("tickets"))
-    streets = materialize(named.groupBy(*_STREET).agg(F.sum("tickets").alias("tickets")))
-    correct_houses = houses.withColumnsRenamed({"name": "correct_name", "tickets": "house_tickets"})
-    matched = F.sum(F.least("tickets", F.zeroifnull("house_tickets")))
-    numbered_tickets = F.sum(F.when(F.isnotnull("house_number"), F.col("tickets")))
-    evidence = (
-        _likely_originals(streets)
-        .join(houses, list(_STREET))
-        .join(correct_houses, ["correct_name", "kind", "house_number"], "left")
-        .groupBy(*_STREET, "correct_name", "edits", "correct_tickets")
-        .agg((matched / numbered_tickets).alias("support"))
+    cross_street = F.nullif("other.street", "main.street")
+    at_corner = F.isnull("main.house_number") & cross_street.isNotNull()
+    corner = F.array_join(F.sort_array(F.array("main.street", "other.street")), " / ")
+    place = F.when(at_corner, corner).otherwise(empty_to_null(F.concat_ws(" ", "main.house_number", "main.street")))
+    resolution = (
+        F.when(F.isnull("main"), "unresolved")
+        .when(F.col("main.corrected") | (at_corner & F.col("other.corrected")), "corrected")
+        .when(place == F.col("location2"), "exact")
+        .otherwise("normalized")
     )
-    convincing = evidence.where(F.coalesce(F.col("support") >= 0.5, F.col("edits") == 1))
-    best_first = [F.desc("support"), F.col("edits"), F.desc("correct_tickets"), F.col("correct_name")]
-    direct = materialize(first_per_group(convincing, _STREET, best_first).select(*_STREET, "correct_name"))
-    # A rare typo may be closest to a commoner one, which is itself corrected.
-    onward = direct.toDF("correct_name", "kind", "final_name")
-    return direct.join(onward, ["correct_name", "kind"], "left").select(
-        *_STREET, F.coalesce("final_name", "correct_name").alias("correct_name")
+    return locations.join(chosen, "location2", "left").select(
+        "location2",
+        "tickets",
+        resolution.alias("resolution"),
+        "main.house_number",
+        "main.street",
+        cross_street.alias("cross_street"),
+        place.alias("place"),
     )
 
 
-def _likely_originals(streets: DataFrame) -> DataFrame:
-    """For each street, the much busier ones of its kind that it could be a misspelling of.
-
-    Names within two edits of each other have a common remainder after deleting up to two
-    characters from each. Every remainder stands for the busiest name that leaves it.
-    """
-    entries = streets.withColumns({"remainder": F.col("name"), "position": F.lit(1)})
-    for _ in range(MAX_TYPO_EDITS):
-        onward = F.sequence(F.least("position", F.length("remainder") + 1), F.length("remainder") + 1)
-        entries = entries.withColumn("position", F.explode(onward))
-        entries = entries.withColumn("remainder", without_char(F.col("remainder"), F.col("position")))
-    entries = possibly_repeated(entries.drop("position"), ["remainder", "kind"])
-
-    busiest = first_per_group(entries, ["remainder", "kind"], [F.desc("tickets"), F.col("name")])
-    originals = busiest.withColumnsRenamed({"name": "correct_name", "tickets": "correct_tickets"})
-    allowed = F.least(F.lit(MAX_TYPO_EDITS), F.floor(F.length("correct_name") / CHARS_PER_EDIT))
+def _mentions(locations: DataFrame) -> DataFrame:
+    """Each ``side`` of each ``segment`` that could name a street, as a ``house_number`` and a plain ``text``."""
+    plain = F.translate(without_accents(F.col("location2")), ".'\N{RIGHT SINGLE QUOTATION MARK}", " ")
+    tidy = squeeze(F.regexp_replace(plain, r"\A([0-9]++),", "$1 "))
+    house = F.concat(*(F.regexp_extract("text", _HOUSE, group) for group in (1, 2)))
     return (
-        entries.join(originals, ["remainder", "kind"])
-        .where(F.col("correct_tickets") >= MIN_DOMINANCE * F.col("tickets"))
-        .select(*_STREET, "correct_name", "correct_tickets")
-        .distinct()
-        .withColumn("edits", F.levenshtein("name", "correct_name"))
-        .where(F.col("edits") <= allowed)
-    )
-
-
-def _street_parts(text: Column) -> tuple[Column, Column, Column]:
-    """The name, type and direction in a street's text. Words after these are a remark."""
-    types, directions = _any_spelling(STREET_TYPES), _any_spelling(DIRECTIONS)
-    name = rf"\S++(?: \S++){{0,{MAX_NAME_WORDS - 1}}}"
-    pattern = rf"\A(?:({name}) ({types})(?: ({directions}))?(?: |\z)|({name})\z)"
-    typed, street_type, direction, untyped = [F.regexp_extract(text, pattern, n) for n in (1, 2, 3, 4)]
-    found = F.concat(typed, untyped)
-    plausible = found.rlike(r"\p{L}") & (F.length(found) <= MAX_NAME_CHARS)
-    return F.when(plausible, found), street_type, direction
-
-
-def _any_spelling(vocabulary: dict[str, tuple[str, ...]]) -> str:
-    return "|".join(word for canonical, others in vocabulary.items() for word in (canonical, *others))
-
-
-def _canonical(word: Column, vocabulary: dict[str, tuple[str, ...]]) -> Column:
-    """The canonical form of a word of the vocabulary; null for any other text."""
-    entries = ",".join(
-        f"{spelling}:{canonical}"
-        for canonical, others in vocabulary.items()
-        for spelling in (canonical, *others)
+        locations.select("*", F.posexplode(F.split(tidy, _SEGMENT_BREAK)).alias("segment", "sides"))
+        .select(*locations.columns, "segment", F.posexplode(F.split(F.trim("sides"), _CORNER)).alias("side", "text"))
+        .withColumns({"house_number": empty_to_null(house), "text": F.regexp_replace("text", _HOUSE, "")})
+        .where(F.col("text").rlike(r"\p{L}"))
     )
-    return F.str_to_map(F.lit(entries))[word]

@@ -26,7 +26,8 @@ def fine_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_successions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that were retired, each with the code that took its place."""
-    return codes.code_successions(dim_infraction_codes(stage_tickets(spark, data_dir)))
+    staged = stage_tickets(spark, data_dir)
+    return codes.code_successions(staged, dim_infraction_codes(staged))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,6 @@ def fit_each_series(
     city: "CityVolume",
     fit: Callable[[np.ndarray], list[dict]],
     fields: str,
-    min_tickets: int = 1,
 ) -> DataFrame:
     """The rows that ``fit`` returns for each series, which it is given on the city's grid."""
 
@@ -40,11 +39,9 @@ def fit_each_series(
     def fitted(months: pd.Series, tickets: pd.Series) -> pd.Series:
         return pd.Series([fit(_grid(city.years, *cells)) for cells in zip(months, tickets)])
 
-    series = counts.groupBy(*keys).agg(
-        F.collect_list(F.struct("month_no", "tickets")).alias("cells"), F.sum("tickets").alias("total")
-    )
+    series = counts.groupBy(*keys).agg(F.collect_list(F.struct("month_no", "tickets")).alias("cells"))
     rows = F.inline(fitted("cells.month_no", "cells.tickets"))
-    return series.where(F.col("total") >= min_tickets).select(*keys, rows)
+    return series.select(*keys, rows)
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketmart.marts.models import published_models
 from ticketmart.plans.build import build_marts, model_inventory
+from ticketmart.plans.compaction import TARGET_FILE_BYTES, compact
 from ticketmart.plans.ingest import ingest
 from ticketmart.plans.landing import ingest_folder
+from ticketmart.plans.publish import publish_names
 from ticketmart.plans.refresh import monthly_refresh
 from ticketmart.quality.checks import record_checks
 from ticketmart.reports.document import write_dashboard_document
@@ -25,6 +27,8 @@ from ticketmart.streaming.runner import await_all, read_inbox
 from ticketmart.streaming.tables import LiveTables
 from ticketmart.streaming.tickets import start_ticket_upsert, update_address_bursts, update_monthly_rollup
 
+SCHEMA_PREFIX = "parking"
+
 _OPTIONS = {
     "--downloads": {
         "required": True,
@@ -38,6 +42,9 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--interval": {"help": "such as '5 minutes', to keep running; by default, catch up and stop"},
     "--max-batch-bytes": {"type": int, "help": "most input to take in one batch; by default, all there is"},
+    "--state-partitions": {"type": int, "help": "of the running counts; fixed at a stream's first start"},
+    "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size of a merged file"},
+    "--sql": {"required": True, "help": f"such as 'SELECT * FROM {SCHEMA_PREFIX}_marts.rpt_top_streets'"},
     "--full-refresh": {"action": "store_true", "help": "redo everything, not just the latest data"},
 }
 
@@ -55,6 +62,19 @@ def _ingest_folder(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     return True
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Merge the raw table's small files."""
+    compact(warehouse.raw, args.target_bytes).show(100, truncate=False)
+    return True
+
+
+def _query(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Show the first hundred rows of a SQL query on the published models."""
+    publish_names(Warehouse(warehouse.spark, warehouse.root, SCHEMA_PREFIX))
+    warehouse.spark.sql(args.sql).show(100, truncate=False)
+    return True
+
+
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Update the fact and rebuild the dimensions and rollups."""
     models = build_marts(warehouse, full_refresh=args.full_refresh, lookback_days=args.lookback_days)
@@ -64,7 +84,7 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 def _check(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Run the not-null and uniqueness checks on the published models."""
-    return record_checks(published_models(warehouse), warehouse.check_results).passed
+    return record_checks(published_models(warehouse), warehouse).passed
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> bool:
@@ -81,7 +101,7 @@ def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> bool:
-    """The monthly run: ingest, build, check and export."""
+    """The monthly run: ingest, build, check, export and the dashboard's document."""
     downloads = _downloads(warehouse, args)
     return monthly_refresh(warehouse, *downloads, args.exports, args.run_date, args.full_refresh).succeeded
 
@@ -89,18 +109,19 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 def _stream_rows(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Keep the live tickets, rollup, bursts, codes and load figures current from arriving raw rows."""
     raw = read_inbox(warehouse.spark, args.inbox, RAW_SCHEMA, args.max_batch_bytes)
+    counted = read_inbox(warehouse.spark, args.inbox, RAW_SCHEMA, args.max_batch_bytes, args.state_partitions)
     tables = LiveTables(warehouse)
     followers = [update_monthly_rollup, update_address_bursts]
     await_all(
         start_ticket_upsert(raw, tables, followers, args.interval),
-        start_code_dimension(raw, tables, args.interval),
-        start_load_monitor(raw, tables, args.interval),
+        start_code_dimension(counted, tables, args.interval),
+        start_load_monitor(counted, tables, args.interval),
     )
     return True
 
 
 def _stream_files(warehouse: Warehouse, args: argparse.Namespace) -> bool:
-    """Load arriving rows of downloaded files, each file once."""
+    """Append arriving rows of downloaded files to the raw table, each file once."""
     files = read_inbox(warehouse.spark, args.inbox, INPUT_SCHEMAS["source_files"], args.max_batch_bytes)
     await_all(start_file_ingest(files, LiveTables(warehouse), args.interval))
     return True
@@ -114,12 +135,14 @@ def _downloads(warehouse: Warehouse, args: argparse.Namespace) -> list[DataFrame
 _JOBS = {
     "ingest": (_ingest, ["--downloads", "--years", "--run-date", "--full-refresh"]),
     "ingest-folder": (_ingest_folder, ["--folder"]),
+    "compact": (_compact, ["--target-bytes"]),
+    "query": (_query, ["--sql"]),
     "build": (_build, ["--lookback-days", "--full-refresh"]),
     "check": (_check, []),
     "export": (_export, ["--exports"]),
     "dashboard": (_dashboard, ["--exports"]),
     "refresh": (_refresh, ["--downloads", "--exports", "--run-date", "--full-refresh"]),
-    "stream-rows": (_stream_rows, ["--inbox", "--interval", "--max-batch-bytes"]),
+    "stream-rows": (_stream_rows, ["--inbox", "--interval", "--max-batch-bytes", "--state-partitions"]),
     "stream-files": (_stream_files, ["--inbox", "--interval", "--max-batch-bytes"]),
 }
 

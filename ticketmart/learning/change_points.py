@@ -1,5 +1,7 @@
 """Detects lasting shifts in the number of tickets written."""
 
+import math
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmart.analysis.codes import violation_names
+from ticketmart.analysis.places import resolve_locations
 from ticketmart.analysis.series import (
     CityVolume,
     divide_or_zero,
@@ -14,20 +17,19 @@ from ticketmart.analysis.series import (
     monthly_counts,
     robust_season,
 )
-from ticketmart.functions.addresses import address_or_null, street_of
+from ticketmart.functions.addresses import has_address
 from ticketmart.session import local_table
 from ticketmart.storage.scratch import materialize
 
-# A level must hold for this many months with data to count as lasting. That is longer than any
-# season a violation or street may have of its own. The city's season is known, so less will do.
+# A level between two others must hold for this many months with data to count as lasting. The first
+# and the last may go on beyond the data, so for them a few months and enough evidence will do. So it
+# is for the city, whose season is known.
 MIN_MONTHS = 9
-MIN_CITY_MONTHS = 3
+MIN_OPEN_MONTHS = 3
 # The higher of two levels must be at least this many times the lower.
 MIN_RATIO = 1.5
-# The deviance that a shift must explain, in units of the series' own noise. Among thousands of
-# series, chance gets further than in the city's single one.
-MIN_SCORE = 30
-MIN_CITY_SCORE = 16
+# The deviance that any shift must explain, in units of the series' own noise.
+MIN_SCORE = 16
 
 _SERIES = ("scope", "violation", "street")
 _FIELDS = (
@@ -41,40 +43,44 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per lasting shift of a ``violation``, a ``street``, both together, or the ``city``.
 
     ``scope`` says which. ``monthly_before`` and ``monthly_after`` are the levels on either side
-    of ``changed_in``, as tickets in an average month. What only looks like a shift is kept out:
-    seasons and partial or missing months are allowed for in the number of tickets expected, codes
-    with the same wording count as one violation so that replacing a code changes nothing, and a
-    shift that the rest of the city shares is reported for the city alone.
+    of ``changed_in``, as tickets in an average month. What only looks like a shift is kept out. A
+    series is tested as a share of the city's tickets, which allows for seasons, for partial and
+    missing months, and for shifts of the whole city; those are reported for the city alone. Codes
+    with the same wording count as one violation, and all spellings of a street as one street.
     """
-    cells = monthly_counts(fact, "infraction_code", street_of(address_or_null()).alias("street"))
-    names = violation_names(codes).select("infraction_code", "violation")
-    counts = materialize(cells.join(materialize(names), "infraction_code", "left"))
-    city = CityVolume.of(counts)
+    cells = materialize(monthly_counts(fact, "infraction_code", "location2"))
+    locations = cells.where(has_address()).groupBy("location2").agg(F.sum("tickets").alias("tickets"))
+    streets = materialize(resolve_locations(materialize(locations)).select("location2", "street"))
+    names = materialize(violation_names(codes).select("infraction_code", "violation"))
+    counts = cells.join(streets, "location2", "left").join(names, "infraction_code", "left")
+    city = CityVolume.of(cells)
     exposure = city.days / _DAYS_PER_MONTH
     exposure = (exposure * robust_season(divide_or_zero(city.tickets, exposure)))[city.covered]
     months = city.month_numbers[city.covered]
+    volume = city.tickets[city.covered] * len(months) / max(city.tickets.sum(), 1)
 
-    def fit(grid: np.ndarray) -> list[dict]:
-        tickets, others = grid[city.covered], (city.tickets - grid)[city.covered]
+    def fit(among: int, grid: np.ndarray) -> list[dict]:
+        tickets = grid[city.covered]
         return [
             {"month_no": months[cut], **shift}
-            for cut, shift in find_shifts(tickets, exposure).items()
-            if _departs_from(others, tickets, cut, shift)
+            for cut, shift in find_shifts(tickets, volume, months, among=among).items()
+            if _moves_itself(tickets, exposure, cut, shift)
         ]
 
     scope = F.lit(["violation_street", "violation", "street"])[F.grouping_id()]
     sets = [["month_no", "violation", "street"], ["month_no", "violation"], ["month_no", "street"]]
-    parts = (
+    parts = materialize(
         counts.groupingSets(sets, *sets[0])
         .agg(scope.alias("scope"), F.sum("tickets").alias("tickets"))
         .where(F.col("scope").contains("violation") == F.isnotnull("violation"))
         .where(F.col("scope").contains("street") == F.isnotnull("street"))
     )
-    city_shifts = find_shifts(city.tickets[city.covered], exposure, MIN_CITY_MONTHS, MIN_CITY_SCORE)
+    city_shifts = find_shifts(city.tickets[city.covered], exposure, months, MIN_OPEN_MONTHS, among=1)
     city_rows = [{"scope": "city", "month_no": months[cut], **shift} for cut, shift in city_shifts.items()]
-    shifts = fit_each_series(parts, _SERIES, city, fit, _FIELDS, min_tickets=MIN_MONTHS).unionByName(
-        local_table(fact.sparkSession, city_rows, f"scope string, {_FIELDS}"), allowMissingColumns=True
-    )
+    shifts = local_table(fact.sparkSession, city_rows, f"scope string, violation string, street string, {_FIELDS}")
+    for name, series in parts.select(*_SERIES).distinct().groupBy("scope").count().collect():
+        in_scope = parts.where(F.col("scope") == name)
+        shifts = shifts.union(fit_each_series(in_scope, _SERIES, city, partial(fit, series), _FIELDS))
     before, after = F.col("monthly_before"), F.col("monthly_after")
     return shifts.select(
         *_SERIES,
@@ -89,82 +95,122 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def find_shifts(
-    tickets: np.ndarray, exposure: np.ndarray, min_months: int = MIN_MONTHS, min_score: float = MIN_SCORE
+    tickets: np.ndarray,
+    exposure: np.ndarray,
+    months: np.ndarray | None = None,
+    min_months: int = MIN_MONTHS,
+    among: int = 10_000,
 ) -> dict[int, dict]:
     """The lasting shifts in one series' rate, by the position of the first month after each.
 
-    Circular binary segmentation (Olshen and others, 2004) under a Poisson likelihood proposes
-    cuts. The least convincing one is then dropped, again and again, until every cut stands up
-    between its two neighbours.
+    ``months`` numbers the positions, which by default are consecutive. Circular binary segmentation
+    (Olshen and others, 2004) under a Poisson likelihood proposes cuts. The least convincing one is
+    then dropped and the others are moved to their best places, again and again, until every cut
+    stands up between its two neighbours. The more series this one is searched ``among``, the further
+    chance gets in one of them, so the evidence that is asked for grows with their logarithm.
     """
-    cuts = _propose_cuts(tickets, exposure, min_months, min_score)
+    min_score = max(MIN_SCORE, 6 + 2 * math.log(among))
+    months = np.arange(len(tickets)) if months is None else months
+    # No cut can gain more than a rate for every single month would, which rules out most small series.
+    expected = exposure * tickets.sum() / (exposure.sum() or 1)
+    seen = tickets > 0
+    if 2 * (tickets[seen] * np.log(tickets[seen] / expected[seen])).sum() < min_score:
+        return {}
+
+    series = _Series(tickets, exposure, months, min_months)
+    cuts = series.propose_cuts(0, len(tickets), min_score)
     while cuts:
-        spans = [slice(*bounds) for bounds in pairwise([0, *cuts, len(tickets)])]
-        shifts = {cut: _compare(tickets, exposure, *sides) for cut, sides in zip(cuts, pairwise(spans))}
-        weakest = min(cuts, key=lambda cut: shifts[cut]["score"])
-        if shifts[weakest]["score"] >= min_score:
-            return shifts
-        cuts.remove(weakest)
+        bounds = [0, *cuts, len(tickets)]
+        for place in range(1, len(cuts) + 1):
+            bounds[place] = series.best_cut(bounds[place - 1], bounds[place + 1])
+        cuts, spans = bounds[1:-1], [slice(*ends) for ends in pairwise(bounds)]
+        shifts = {cut: series.compare(*sides) for cut, sides in zip(cuts, pairwise(spans))}
+        failing = [cut for cut, (lasting, shift) in shifts.items() if not lasting or shift["score"] < min_score]
+        if not failing:
+            return {cut: shift for cut, (_, shift) in shifts.items()}
+        cuts.remove(min(failing, key=lambda cut: shifts[cut][1]["score"]))
     return {}
 
 
-def _propose_cuts(tickets: np.ndarray, exposure: np.ndarray, min_months: int, min_score: float) -> list[int]:
-    """Cut out the span that differs most from the rest, then do the same within each piece."""
-    length = len(tickets)
-    inner = np.arange(min_months, length - min_months + 1)
-    if not inner.size:
-        return []
-    starts, stops = np.meshgrid([0, *inner], inner)
-    starts, stops = starts[stops - starts >= min_months], stops[stops - starts >= min_months]
-    counts, exposures = np.cumsum([0, *tickets]), np.cumsum([0, *exposure])
-    gains = _deviance(
-        counts[stops] - counts[starts], exposures[stops] - exposures[starts], counts[-1], exposures[-1]
-    )
-    best = gains.argmax()
-    if gains[best] < min_score:
-        return []
-    cuts = []
-    for start, stop in pairwise(sorted({0, int(starts[best]), int(stops[best]), length})):
-        within = _propose_cuts(tickets[start:stop], exposure[start:stop], min_months, min_score)
-        cuts += [*(start + cut for cut in within), stop]
-    return cuts[:-1]
-
-
-def _departs_from(others: np.ndarray, tickets: np.ndarray, cut: int, shift: dict) -> bool:
-    """Whether a shift is still large when measured against all other tickets."""
+class _Series:
+    """A series' tickets and the exposure that they are a rate of, with running totals of both."""
+
+    def __init__(self, tickets: np.ndarray, exposure: np.ndarray, months: np.ndarray, min_months: int):
+        self.tickets, self.exposure, self.months, self.min_months = tickets, exposure, months, min_months
+        self.totals = np.cumsum([[0, *tickets], [0, *exposure]], axis=1)
+
+    def propose_cuts(self, first: int, end: int, min_score: float) -> list[int]:
+        """Cut out the span that differs most from the rest, then do the same within each piece."""
+        inner = self._places(first, end)
+        if not inner.size:
+            return []
+        starts, stops = np.meshgrid([first, *inner], inner)
+        allowed = (starts == first) | (stops - starts >= self.min_months)
+        starts, stops = starts[allowed], stops[allowed]
+        gains = self._gain(starts, stops, first, end)
+        if gains.max() < min_score:
+            return []
+        cuts = []
+        for start, stop in pairwise(sorted({first, int(starts[gains.argmax()]), int(stops[gains.argmax()]), end})):
+            cuts += [*self.propose_cuts(start, stop, min_score), stop]
+        return cuts[:-1]
+
+    def best_cut(self, first: int, end: int) -> int:
+        """The single cut that fits a stretch best."""
+        places = self._places(first, end)
+        return int(places[self._gain(np.full_like(places, first), places, first, end).argmax()])
+
+    def compare(self, before: slice, after: slice) -> tuple[bool, dict]:
+        """Whether the shift between two neighbouring spans is large and lasting, and its figures."""
+        spans = before, after
+        levels = [self.level(span) for span in spans]
+        lengths = [span.stop - span.start for span in spans]
+        misfit = sum(self._misfit(span) for span in spans)
+        noise = max(1.0, misfit / max(1, sum(length - 1 for length, level in zip(lengths, levels) if level)))
+
+        # A blitz or an outage moves the mean of a span, but leaves most of its months as they were.
+        low, high = spans if levels[0] < levels[1] else reversed(spans)
+        rates = self.tickets / self.exposure
+        sustained = (rates[high] > min(levels)).mean() > 2 / 3 and (rates[low] < max(levels)).mean() > 2 / 3
+        seasonal = self._recurs(before, *levels) or self._recurs(after, *reversed(levels))
+        return sustained and not seasonal and max(levels) >= MIN_RATIO * min(levels), {
+            "months_before": lengths[0],
+            "months_after": lengths[1],
+            "monthly_before": levels[0],
+            "monthly_after": levels[1],
+            "score": float(self._gain(before.start, before.stop, before.start, after.stop) / noise),
+        }
+
+    def level(self, span: slice | np.ndarray) -> float:
+        """The tickets per unit of exposure."""
+        return self.tickets[span].sum() / self.exposure[span].sum()
+
+    def _places(self, first: int, end: int) -> np.ndarray:
+        lead = self.min_months if first else MIN_OPEN_MONTHS
+        trail = self.min_months if end < len(self.tickets) else MIN_OPEN_MONTHS
+        return np.arange(first + lead, end - trail + 1)
+
+    def _gain(self, starts, stops, first: int, end: int):
+        return _deviance(*(self.totals[:, stops] - self.totals[:, starts]), *(self.totals[:, end] - self.totals[:, first]))
+
+    def _misfit(self, span: slice) -> float:
+        """Pearson's statistic, which is about the span's length unless its tickets come in bursts."""
+        expected = self.exposure[span] * self.level(span)
+        return divide_or_zero((self.tickets[span] - expected) ** 2, expected).sum()
+
+    def _recurs(self, span: slice, own: float, other: float) -> bool:
+        """Whether a short span is a season of the series' own: a year apart, it looks more like itself."""
+        echo = np.isin(self.months, [self.months[span] - 12, self.months[span] + 12])
+        short = span.stop - span.start < 12
+        return short and echo.any() and abs(self.level(echo) - own) < abs(self.level(echo) - other)
+
+
+def _moves_itself(tickets: np.ndarray, exposure: np.ndarray, cut: int, shift: dict) -> bool:
+    """Whether the series' own volume bears a shift out. Its share also moves when all the others do."""
     spans = [slice(cut - shift["months_before"], cut), slice(cut, cut + shift["months_after"])]
-    low, high = spans if shift["monthly_before"] < shift["monthly_after"] else reversed(spans)
-    return tickets[high].sum() * others[low].sum() >= MIN_RATIO * tickets[low].sum() * others[high].sum()
-
-
-def _compare(tickets: np.ndarray, exposure: np.ndarray, before: slice, after: slice) -> dict:
-    """The levels of two neighbouring spans, and a score that is 0 unless the shift is lasting."""
-    both = slice(before.start, after.stop)
-    levels = [tickets[span].sum() / exposure[span].sum() for span in (before, after)]
-    lengths = [span.stop - span.start for span in (before, after)]
-    noise = max(1.0, *(_dispersion(tickets[span], exposure[span]) for span in (before, after)))
-    deviance = _deviance(
-        tickets[before].sum(), exposure[before].sum(), tickets[both].sum(), exposure[both].sum()
-    )
-
-    # A blitz or an outage moves the mean of a span, but leaves most of its months as they were.
-    low, high = (before, after) if levels[0] < levels[1] else (after, before)
-    above = tickets / exposure > np.mean(levels)
-    sustained = above[high].mean() > 0.5 and above[low].mean() < 1 / 3
-    lasting = sustained and max(levels) >= MIN_RATIO * min(levels)
-    return {
-        "months_before": lengths[0],
-        "months_after": lengths[1],
-        "monthly_before": levels[0],
-        "monthly_after": levels[1],
-        "score": float(deviance / noise) if lasting else 0.0,
-    }
-
-
-def _dispersion(tickets: np.ndarray, exposure: np.ndarray) -> float:
-    """How many times more a span varies than a steady Poisson rate would. Tickets come in bursts."""
-    expected = exposure * tickets.sum() / exposure.sum()
-    return divide_or_zero((tickets - expected) ** 2, expected).sum() / (len(tickets) - 1)
+    rising = spans if shift["monthly_before"] < shift["monthly_after"] else reversed(spans)
+    low, high = (tickets[span].sum() / exposure[span].sum() for span in rising)
+    return high >= MIN_RATIO**0.5 * low
 
 
 def _deviance(count, exposure, total_count, total_exposure):

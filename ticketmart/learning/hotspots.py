@@ -1,5 +1,6 @@
 """Predicts which known addresses will be ticketed in a coming quarter."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,8 @@ from ticketmart.analysis.streets import addressed
 from ticketmart.learning.results import ModelResult
 from ticketmart.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 HORIZON_MONTHS = 3
 # An address is described by its tickets over each of these spans of months before the quarter.
 LOOKBACK_MONTHS = (3, 12, 24, 48)
@@ -24,50 +27,63 @@ _COUNTS = [f"last_{months}" for months in LOOKBACK_MONTHS]
 def predict_address_hotspots(fact: DataFrame, quarter_start: date) -> ModelResult:
     """For each address ticketed before the quarter: the chance of a ticket in it, and the outcome.
 
-    A logistic regression learns from the same quarter a year earlier, so that the season is the
-    same and no ticket from ``quarter_start`` onward informs it. The summary sets the area under
-    the ROC curve beside that of ``recent_tickets``, the last twelve months' count, and the mean
-    squared error beside that of the best constant.
+    A logistic regression learns from one earlier quarter, so that no ticket from ``quarter_start``
+    onward informs it. That is the same quarter a year before, for its season, or if that lacks one
+    of the two outcomes, the latest that has both. The summary names it as ``trained_on``, and sets
+    the area under the ROC curve beside that of ``recent_tickets``, the last twelve months' count, and
+    the mean squared error beside that of the best constant. If no quarter has both outcomes,
+    ``trained_on`` is null and every address gets the smoothed share of hits in the latest quarter.
     """
-    start = F.lit(quarter_start)
-    addresses = materialize(
-        addressed(fact)
-        .groupBy("street_address")
-        .agg(_history(F.add_months(start, -12)).alias("then"), _history(start).alias("now"))
-        .where("now.known")
-    )
-    # Most addresses have one of a few short histories, so equal examples are trained on as one.
-    examples = materialize(
-        addresses.select("then.*").where("known").groupBy(*_COUNTS, "was_ticketed").count()
-    )
-    cases = addresses.select("street_address", "now.*")
-
-    outcomes = dict(examples.groupBy("was_ticketed").agg(F.sum("count")).collect())
-    if len(outcomes) == 2:
+    tickets = addressed(fact)
+    age = F.ceil(F.months_between(F.lit(quarter_start), "infraction_date")).alias("age")
+    months = tickets.groupBy("street_address", age).agg(F.count("*").alias("tickets"))
+    months = materialize(months.where(F.col("age") > -HORIZON_MONTHS))
+    cases = _histories(months, 0)
+
+    outcomes = _outcomes_by_age(months)
+    usable = [age for age, (known, hits) in outcomes.items() if 0 < hits < known]
+    trained_age = 12 if 12 in usable else min(usable, default=None)
+    if trained_age is None:
+        logger.warning("No earlier quarter has both outcomes, so all addresses get the same chance")
+        known, hits = outcomes.get(HORIZON_MONTHS, (0, 0))
+        scored = cases.withColumn("probability", F.lit((hits + 1) / (known + 2)))
+    else:
+        # Most addresses have one of a few short histories, so equal examples are trained on as one.
+        examples = materialize(_histories(months, trained_age).groupBy(*_COUNTS, "was_ticketed").count())
         labelled = _with_features(examples).withColumn("label", F.col("was_ticketed").cast("double"))
         model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(labelled)
         scored = model.transform(_with_features(cases))
         scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    else:
-        scored = cases.withColumn("probability", _poisson_chance())
 
     rows = scored.select(
         "street_address", F.col("last_12").alias("recent_tickets"), "probability", "was_ticketed"
     )
-    return ModelResult(rows, _quality(rows))
+    trained_on = F.add_months(F.lit(quarter_start), -F.lit(trained_age).cast("int"))
+    return ModelResult(rows, _quality(rows).withColumn("trained_on", trained_on))
 
 
-def _history(start: Column) -> Column:
-    """Aggregate: what is known of an address when a quarter starts, and how the quarter went."""
-    day = F.col("infraction_date")
+def _histories(months: DataFrame, start_age: int) -> DataFrame:
+    """The addresses known so many months before the quarter, with their past and their next quarter then."""
+    age = F.col("age") - start_age
     counts = [
-        F.count_if((F.add_months(start, -months) <= day) & (day < start)).alias(name)
-        for name, months in zip(_COUNTS, LOOKBACK_MONTHS)
+        F.sum(F.when(age.between(1, span), F.col("tickets")).otherwise(0)).alias(name)
+        for name, span in zip(_COUNTS, LOOKBACK_MONTHS)
     ]
-    in_quarter = (start <= day) & (day < F.add_months(start, HORIZON_MONTHS))
-    return F.struct(
-        F.bool_or(day < start).alias("known"), *counts, F.bool_or(in_quarter).alias("was_ticketed")
-    )
+    ticketed = F.bool_or(age.between(1 - HORIZON_MONTHS, 0)).alias("was_ticketed")
+    return months.groupBy("street_address").agg(F.max(age).alias("oldest"), *counts, ticketed).where("oldest > 0")
+
+
+def _outcomes_by_age(months: DataFrame) -> dict[int, tuple[int, int]]:
+    """For the earlier quarters, by their start's age: how many addresses were known, and how many of them hit."""
+    start_age = (F.ceil(F.col("age") / HORIZON_MONTHS) * HORIZON_MONTHS).alias("start_age")
+    active = months.where("age > 0").groupBy("street_address").agg(F.collect_set(start_age).alias("ages"))
+    quarters = active.select(F.explode("ages").alias("age"), F.array_max("ages").alias("first"))
+    counted = quarters.groupBy("age").agg(F.count("*"), F.count_if(F.col("age") == F.col("first"))).collect()
+    outcomes, known = {}, 0
+    for age, ticketed, new in sorted(counted, reverse=True):
+        outcomes[age] = known, ticketed - new
+        known += new
+    return {HORIZON_MONTHS: (known, 0)} | outcomes
 
 
 def _with_features(histories: DataFrame) -> DataFrame:
@@ -75,11 +91,6 @@ def _with_features(histories: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(logs), outputCol="features").transform(histories.withColumns(logs))
 
 
-def _poisson_chance() -> Column:
-    """The chance of a ticket if last year's rate goes on, for histories too short to learn from."""
-    return 1 - F.exp(-(F.col("last_12") + 0.5) * HORIZON_MONTHS / 12)
-
-
 def _quality(rows: DataFrame) -> DataFrame:
     outcome = F.col("was_ticketed").cast("double")
     return rows.agg(

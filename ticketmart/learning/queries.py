@@ -1,6 +1,5 @@
-"""Ready-made runs of the models on the raw tickets. Each logs its model's summary."""
+"""Ready-made runs of the models on the raw tickets. Each stores its summary in a scratch warehouse."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,7 @@ from ticketmart.learning import change_points, forecast, hotspots, imputation, p
 from ticketmart.learning.results import ModelResult
 from ticketmart.marts.dimensions import dim_infraction_codes
 from ticketmart.marts.queries import read_tickets, stage_tickets
-
-logger = logging.getLogger(__name__)
+from ticketmart.storage.warehouse import Warehouse
 
 
 def impute_missing_codes(
@@ -46,6 +44,6 @@ def enforcement_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(title: str, result: ModelResult) -> DataFrame:
-    for row in result.summary.collect():
-        logger.info("%s: %s", title, row.asDict())
+    figures = [row.asDict() for row in result.summary.collect()]
+    Warehouse.scratch(result.rows.sparkSession).record_summary(title, *figures)
     return result.rows

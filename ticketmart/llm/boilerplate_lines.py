@@ -7,7 +7,7 @@ Only lines whose estimate is too close to the threshold to tell are counted exac
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmart.llm.inputs import document_key
@@ -33,18 +33,20 @@ def remove_boilerplate_lines(
     long ones are read whole. A null site is no evidence, but its rows are cleaned. Repeated rows
     add no sites and are all returned, as are rows with a null or shared ``doc_id``. No rows give none.
     """
-    lines = documents.select(
-        document_key().alias("key"),
-        F.when(F.col(site).isNotNull(), F.concat(F.lit(":"), F.col(site).cast("string"))).alias("site"),
-        F.posexplode(_lines()).alias("number", "content"),
-    ).withColumn("content", F.btrim("content", F.lit(_BLANKS)))
+    # Sketches skip empty strings, hence the colon. The key is made before the split, and so only once.
+    marked_site = F.concat(F.lit(":"), F.col(site).cast("string")).alias("site")
+    lines = (
+        documents.select(document_key().alias("key"), marked_site, "text")
+        .select("key", "site", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        .withColumn("content", F.btrim("content", F.lit(_BLANKS)))
+    )
     hashed = lines.where("content != ''").withColumn("line", F.unhex(F.md5("content"))).drop("content")
     with temporary_table(hashed) as occurrences:
         unwanted = occurrences.join(widespread_lines(occurrences, min_sites, sketch_bits), "line", "left_semi")
         cuts = materialize(unwanted.groupBy("key").agg(F.collect_set("number").alias("numbers")))
 
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
-    joined = rows.join(cuts, "key", "left").withColumn("lines", _lines("row.text"))
+    joined = rows.join(cuts, "key", "left").withColumn("lines", F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
     cleaned = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     changes = {
@@ -68,7 +70,3 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
         counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
         confirmed = counted.where(F.col("sites") >= min_sites)
         return materialize(likely.where(certain).union(confirmed).select("line"))
-
-
-def _lines(text: str = "text") -> Column:
-    return F.split(text, "\n")

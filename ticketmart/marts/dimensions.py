@@ -8,20 +8,22 @@ from ticketmart.operators.lookup import salted_lookup
 from ticketmart.operators.ranking import numbered
 from ticketmart.schemas import IDENTITY
 
-_VARIANT = ("infraction_description", "set_fine_amount")
+VARIANT = ("infraction_description", "set_fine_amount")
 
 
 def count_variants(staged: DataFrame) -> DataFrame:
     """How often, and from when to when, each description and fine was used with each code."""
-    return (
-        staged.where(F.col("infraction_code").isNotNull())
-        .groupBy("infraction_code", *_VARIANT)
-        .agg(
-            F.count("*").alias("occurrence_count"),
-            F.min("infraction_date").alias("first_seen_date"),
-            F.max("infraction_date").alias("last_seen_date"),
-        )
-    )
+    coded = staged.where(F.col("infraction_code").isNotNull())
+    return coded.groupBy("infraction_code", *VARIANT).agg(*variant_measures())
+
+
+def variant_measures() -> list[Column]:
+    """The aggregates of :func:`count_variants`."""
+    return [
+        F.count("*").alias("occurrence_count"),
+        F.min("infraction_date").alias("first_seen_date"),
+        F.max("infraction_date").alias("last_seen_date"),
+    ]
 
 
 def code_variants(staged: DataFrame) -> DataFrame:
@@ -29,14 +31,18 @@ def code_variants(staged: DataFrame) -> DataFrame:
     variants = count_variants(staged).drop("first_seen_date", "last_seen_date")
     ranked = numbered(variants, ["infraction_code"], _variant_order(), "variant_rank")
     rank = F.col("variant_rank").cast("int")
-    return ranked.select("infraction_code", rank, *_VARIANT, "occurrence_count")
+    return ranked.select("infraction_code", rank, *VARIANT, "occurrence_count")
+
 
+def codes_from_variants(variants: DataFrame, total: Column) -> DataFrame:
+    """The infraction dimension from counted variants, with the usual one's ``occurrence_count``.
 
-def codes_from_variants(variants: DataFrame) -> DataFrame:
-    """The infraction dimension, from the output of :func:`count_variants`."""
+    ``total`` is the aggregate that gives a code's number of tickets.
+    """
     codes = variants.groupBy("infraction_code").agg(
         F.min(F.struct(*_variant_order())).alias("usual"),
-        F.sum("occurrence_count").alias("total_tickets"),
+        F.max("occurrence_count").alias("occurrence_count"),
+        total.alias("total_tickets"),
         F.min("first_seen_date").alias("first_seen_date"),
         F.max("last_seen_date").alias("last_seen_date"),
     )
@@ -48,12 +54,13 @@ def codes_from_variants(variants: DataFrame) -> DataFrame:
         "total_tickets",
         "first_seen_date",
         "last_seen_date",
+        "occurrence_count",
     )
 
 
 def dim_infraction_codes(staged: DataFrame) -> DataFrame:
     """Each code with its most frequent pair of description and fine, and its lifetime figures."""
-    return codes_from_variants(count_variants(staged))
+    return codes_from_variants(count_variants(staged), F.sum("occurrence_count")).drop("occurrence_count")
 
 
 def dim_locations(staged: DataFrame) -> DataFrame:
@@ -97,6 +104,6 @@ def ticket_star_view(fact: DataFrame, codes: DataFrame, locations: DataFrame) ->
 def _variant_order() -> list[Column]:
     """Ascending sort keys that put the most frequent variant first and nulls last."""
     keys = [-F.col("occurrence_count")]
-    for name in _VARIANT:
+    for name in VARIANT:
         keys += [F.isnull(name), F.col(name)]
     return keys

@@ -6,6 +6,7 @@ from ticketmart.marts.dimensions import dim_infraction_codes, dim_locations
 from ticketmart.marts.fact import fact_tickets
 from ticketmart.marts.rollups import rpt_tickets_monthly, rpt_top_streets
 from ticketmart.marts.staging import enrich_tickets, stage_tickets
+from ticketmart.storage.tables import Table
 from ticketmart.storage.warehouse import Warehouse
 
 Models = dict[str, DataFrame]
@@ -39,13 +40,18 @@ def derive_models(raw: DataFrame) -> Models:
 
 def published_models(warehouse: Warehouse, raw: DataFrame | None = None) -> Models:
     """The stored tables as they are now, and the views over ``raw`` or the stored raw table."""
+    views = _views(warehouse.raw.table.read_published() if raw is None else raw)
+    return views | {name: table.read_published() for name, table in model_tables(warehouse).items()}
+
+
+def model_tables(warehouse: Warehouse) -> dict[str, Table]:
+    """The five stored models."""
     return {
-        **_views(warehouse.raw.table.read_published() if raw is None else raw),
-        "fact_tickets": warehouse.fact.read_published(),
-        "dim_infraction_codes": warehouse.codes.read_published(),
-        "dim_locations": warehouse.locations.read_published(),
-        "rpt_tickets_monthly": warehouse.monthly.read_published(),
-        "rpt_top_streets": warehouse.top_streets.read_published(),
+        "fact_tickets": warehouse.fact,
+        "dim_infraction_codes": warehouse.codes,
+        "dim_locations": warehouse.locations,
+        "rpt_tickets_monthly": warehouse.monthly,
+        "rpt_top_streets": warehouse.top_streets,
     }
 
 

@@ -1,15 +1,19 @@
 """Pre-aggregated tables that reports and dashboards read instead of the fact."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmart.functions.calendar import TIME_BUCKETS, year_month
 from ticketmart.functions.measures import heaviest, money_sum, rounded_ratio
 from ticketmart.operators.ranking import top_k
+from ticketmart.storage.scratch import materialize
 
 TOP_STREETS = 100
 BUCKET_COUNTS = {bucket: f"{bucket.lower()}_ticket_count" for bucket in TIME_BUCKETS}
 _SPLIT_COUNTS = ("weekend_ticket_count", *BUCKET_COUNTS.values())
+_CELL_COUNTS = ("ticket_count", "fined_count", *_SPLIT_COUNTS)
 
 
 def monthly_totals(fact: DataFrame) -> DataFrame:
@@ -25,19 +29,34 @@ def rpt_tickets_monthly(fact: DataFrame) -> DataFrame:
     each month by code and by qualifier; the exact distinct counts, the top code and the totals
     all follow from those few cells.
     """
-    by_code, by_qualifier = ["year", "month", "infraction_code"], ["year", "month", "location1"]
-    cells = (
+    return months_from_cells(monthly_cells(fact))
+
+
+def monthly_cells(fact: DataFrame, *finer: str) -> DataFrame:
+    """The additive measures of each month, or its ``finer`` parts, once by code and once by qualifier."""
+    by_code, by_qualifier = (["year", "month", *finer, key] for key in ("infraction_code", "location1"))
+    return (
         _by_month(fact)
         .groupingSets([by_code, by_qualifier], *by_code, "location1")
         .agg((F.grouping("location1") == 1).alias("is_code_cell"), *_additive_measures())
     )
 
+
+def summed_cells(finer_cells: DataFrame) -> DataFrame:
+    """The cells of whole months, from those of their parts."""
+    counts = [F.sum(name).alias(name) for name in _CELL_COUNTS]
+    cells = finer_cells.groupBy("year", "month", "is_code_cell", "infraction_code", "location1")
+    return cells.agg(*counts, money_sum("total_fines_cad").alias("total_fines_cad"))
+
+
+def months_from_cells(cells: DataFrame) -> DataFrame:
+    """The monthly rollup, from the output of :func:`monthly_cells`."""
+
     def once(measure: str) -> Column:
         return F.when(F.col("is_code_cell"), F.col(measure))
 
-    counts = ("ticket_count", "fined_count", *_SPLIT_COUNTS)
     months = cells.groupBy("year", "month").agg(
-        *[F.sum(once(name)).alias(name) for name in counts],
+        *[F.sum(once(name)).alias(name) for name in _CELL_COUNTS],
         money_sum(once("total_fines_cad")).alias("total_fines_cad"),
         F.count("infraction_code").alias("unique_infraction_codes"),
         F.count("location1").alias("unique_streets"),
@@ -66,20 +85,26 @@ def month_code_address_cube(fact: DataFrame) -> DataFrame:
     """Tickets and fines by every subset of month, code and address.
 
     ``rolled_up`` tells a subtotal from a missing value: it adds 4 where the month is summed
-    over, 2 for the code and 1 for the address.
+    over, 2 for the code and 1 for the address. Tickets are counted once, at the finest level, and
+    the subtotals without an address come from its much smaller sum over addresses.
     """
-    cube = (
+    sums = F.sum("tickets").alias("tickets"), money_sum("total_fines_cad").alias("total_fines_cad")
+    coarse = ["first_day", "infraction_code"]
+    finest = materialize(
         fact.withColumn("first_day", F.trunc("infraction_date", "month"))
-        .cube("first_day", "infraction_code", "location2")
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("tickets"),
-            money_sum("set_fine_amount").alias("total_fines_cad"),
-        )
+        .groupBy(*coarse, "location2")
+        .agg(F.count("*").alias("tickets"), money_sum("set_fine_amount").alias("total_fines_cad"))
     )
+    by_address = [[*kept, "location2"] for kept in (coarse[:1], coarse[1:], [])]
+    levels = [
+        finest.withColumn("rolled_up", F.lit(0)),
+        finest.groupingSets(by_address, *coarse, "location2").agg(F.grouping_id().alias("rolled_up"), *sums),
+        finest.groupBy(coarse).agg(*sums).cube(coarse).agg((2 * F.grouping_id() + 1).alias("rolled_up"), *sums),
+    ]
+    cube = reduce(DataFrame.unionByName, levels)
     label = year_month(F.year("first_day"), F.month("first_day"))
     return cube.select(
-        "rolled_up",
+        F.col("rolled_up").cast("int"),
         F.when(F.isnotnull("first_day"), label).alias("year_month"),
         "infraction_code",
         "location2",

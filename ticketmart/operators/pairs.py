@@ -13,75 +13,65 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, tile_items: int = TI
 
     ``memberships`` holds distinct rows of ``group`` and ``item``, and should be materialized.
 
-    Only a group of up to ``tile_items`` items is expanded into pairs as it is, and the pairs are
-    summed up inside each task before they are shuffled. Larger groups are first thinned out by
-    the prefix-filter principle: each item can sit out its ``min_groups - 1`` largest groups and
-    still meet every frequent partner in another one. The groups it sat out are added afterwards,
-    by looking up only the partners it has met. Whatever remains of a large group is cut into
-    tiles of about ``tile_items``, which spreads its work over many tasks.
+    Items in too few groups are dropped first, and the rest are numbered. By the prefix-filter
+    principle, each can then sit out its ``min_groups - 1`` largest groups and still meet every
+    frequent partner in another one. The groups it sat out are added afterwards, by looking up only
+    the partners it has met. What remains of a group is cut into tiles of about ``tile_items``, which
+    spreads a large one over many tasks, and meetings are summed up before they are shuffled.
     """
-    sizes = materialize(_sizes(memberships).where(F.col("size") > 1))
-    large = sizes.where(F.col("size") > tile_items)
-    if large.isEmpty():
-        shared = memberships.join(sizes, "group", "left_semi")
-        return _count_pairs(_whole_groups(shared)).where(F.col("groups") >= min_groups)
-
-    large = materialize(large)
-    small = memberships.join(large, "group", "left_anti")
-    in_large = materialize(memberships.join(large, "group"))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
-    sat_out = materialize(
-        in_large.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_groups)
-        .select("group", "item")
+    number = F.monotonically_increasing_id()
+    frequent = memberships.groupBy("item").count().where(F.col("count") >= min_groups)
+    items = materialize(frequent.select("item", number.alias("item_id")))
+    numbered = memberships.join(items, "item")
+    groups = materialize(numbered.groupBy("group").count().where("count > 1").withColumn("group_id", number))
+    members = materialize(
+        numbered.join(groups, "group").select("item_id", F.struct("count", "group_id").alias("rank"))
     )
-    remaining = materialize(in_large.drop("size").join(sat_out, ["group", "item"], "left_anti"))
-    met = materialize(_count_pairs(_whole_groups(small).unionByName(_tiles(remaining, tile_items))))
-
-    def also_shared(absent: str, partner: str) -> DataFrame:
-        candidates = met.drop("groups").join(sat_out.withColumnRenamed("item", absent), absent)
-        return candidates.join(in_large.withColumnRenamed("item", partner), ["group", partner], "left_semi")
 
-    made_up_for = also_shared("a", "b").unionByName(also_shared("b", "a")).distinct()
-    return (
-        met.unionByName(made_up_for.select("a", "b", F.lit(1).alias("groups")))
+    place = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("rank")))
+    largest = members.withColumn("place", place).where(F.col("place") <= min_groups)
+    rests = largest.groupBy("item_id").agg(
+        F.collect_list(F.when(F.col("place") < min_groups, F.col("rank.group_id"))).alias("sat_out"),
+        F.max(F.when(F.col("place") == min_groups, F.col("rank"))).alias("joins_from"),
+    )
+    rests = materialize(rests.where(F.isnotnull("joins_from")))
+    present = members.join(rests, "item_id").where("rank <= joins_from").select("item_id", "rank.*")
+    met = materialize(_meetings(present, tile_items))
+
+    # Any group that two items share but did not meet in was sat out by the one that joins in later.
+    for end in ("a", "b"):
+        met = met.join(rests.toDF(end, f"sat_out_{end}", f"joins_from_{end}"), end)
+    a_is_later = F.col("joins_from_a") < F.col("joins_from_b")
+    missed = met.withColumn("item_id", F.when(a_is_later, F.col("b")).otherwise(F.col("a"))).withColumn(
+        "group_id", F.explode_outer(F.when(a_is_later, F.col("sat_out_a")).otherwise(F.col("sat_out_b")))
+    )
+    pairs = (
+        missed.join(members.withColumn("group_id", F.col("rank.group_id")), ["item_id", "group_id"], "left")
         .groupBy("a", "b")
-        .agg(F.sum("groups").alias("groups"))
+        .agg((F.max("meetings") + F.count("rank")).alias("groups"))
         .where(F.col("groups") >= min_groups)
     )
+    named = pairs.join(items.toDF("x", "a"), "a").join(items.toDF("y", "b"), "b")
+    return named.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "groups")
 
 
-def _sizes(memberships: DataFrame) -> DataFrame:
-    return memberships.groupBy("group").agg(F.count("*").alias("size"))
-
-
-def _whole_groups(memberships: DataFrame) -> DataFrame:
-    """Each group, known to be small, as a single tile that is paired with itself."""
-    groups = memberships.groupBy("group").agg(F.collect_list("item").alias("items"))
-    return groups.selectExpr("items AS left", "items AS right", "true AS same")
-
-
-def _tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
-    """Each group cut into tiles, with one row for every tile and each tile from it onward."""
+def _meetings(present: DataFrame, tile_items: int) -> DataFrame:
+    """How often each two items are present together. Every pair of a group is generated once."""
     tiles = (
-        memberships.join(_sizes(memberships), "group")
-        .withColumn("tiles", F.ceil(F.col("size") / tile_items))
-        .groupBy("group", "tiles", F.pmod(F.xxhash64("item"), F.col("tiles")).alias("tile"))
-        .agg(F.collect_list("item").alias("items"))
+        present.withColumn("tiles", F.ceil(F.col("count") / tile_items))
+        .groupBy("group_id", "tiles", F.pmod(F.xxhash64("item_id"), F.col("tiles")).alias("tile"))
+        .agg(F.collect_list("item_id").alias("items"))
+    )
+    within = tiles.select("items", F.posexplode("items").alias("position", "x")).select(
+        "x", F.explode(F.slice("items", 1, F.col("position"))).alias("y")
     )
-    tile, items = F.col("tile"), F.col("items")
-    onward, so_far = F.sequence(tile, F.col("tiles") - 1), F.sequence(F.lit(0), tile)
-    left = tiles.select("group", tile.alias("i"), F.explode(onward).alias("j"), items.alias("left"))
-    right = tiles.select("group", F.explode(so_far).alias("i"), tile.alias("j"), items.alias("right"))
-    # Spark's size estimates ignore the explode, and must not talk it into a broadcast.
-    paired = left.join(right.hint("merge"), ["group", "i", "j"])
-    return paired.selectExpr("left", "right", "i = j AS same")
 
+    crossing = tiles.where("tiles > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    left = crossing.where("tile < other").selectExpr("group_id", "tile AS i", "other AS j", "items AS left")
+    right = crossing.where("other < tile").selectExpr("group_id", "other AS i", "tile AS j", "items AS right")
+    # Spark's size estimates ignore the explode, and must not talk it into a broadcast.
+    paired = left.join(right.hint("merge"), ["group_id", "i", "j"])
+    between = paired.withColumn("x", F.explode("left")).select("x", F.explode("right").alias("y"))
 
-def _count_pairs(tiles: DataFrame) -> DataFrame:
-    meetings = tiles.withColumn("x", F.explode("left")).withColumn("y", F.explode("right"))
-    return (
-        meetings.where("x < y OR NOT same")
-        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .agg(F.count("*").alias("groups"))
-    )
+    ends = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
+    return within.union(between).groupBy(*ends).agg(F.count("*").alias("meetings"))

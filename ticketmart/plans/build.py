@@ -10,6 +10,7 @@ from ticketmart.marts.maintenance import refresh_fact
 from ticketmart.marts.models import MATERIALIZATIONS, Models, published_models
 from ticketmart.marts.rollups import rpt_tickets_monthly, rpt_top_streets
 from ticketmart.marts.staging import stage_tickets
+from ticketmart.plans.publish import publish_names
 from ticketmart.session import run_together
 from ticketmart.storage.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ _TICKET_COUNTS = {
 def build_marts(
     warehouse: Warehouse, raw: DataFrame | None = None, full_refresh: bool = False, lookback_days: int = 0
 ) -> Models:
-    """Update the fact, rebuild the other tables, register the views, and return all seven.
+    """Update the fact, rebuild the other tables, and return all seven, which SQL now finds by name.
 
     ``raw`` defaults to the warehouse's raw table. The three chains of models that do not depend
     on each other run side by side. Every step can be repeated, so a stopped build is simply
@@ -47,9 +48,10 @@ def build_marts(
 
     run_together(warehouse.spark, fact_then_monthly, locations_then_streets, codes)
     models = published_models(warehouse, raw)
-    for name, materialization in MATERIALIZATIONS.items():
-        if materialization == "view":
-            models[name].createOrReplaceTempView(name)
+    for name, model in models.items():
+        model.createOrReplaceTempView(name)
+    if warehouse.schema_prefix:
+        publish_names(warehouse)
     return models
 
 

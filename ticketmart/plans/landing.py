@@ -1,16 +1,16 @@
 """Loads a folder of CSV and ZIP files that comes without a catalogue."""
 
 import logging
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmart.functions.measures import money_sum
-from ticketmart.session import local_table, run_together
+from ticketmart.session import run_together
 from ticketmart.sources.cleaning import prepare_raw
 from ticketmart.sources.tolerant_csv import assess_loads, parse_lines, ticket_rows
-from ticketmart.storage.raw_table import YEAR, RawTable
+from ticketmart.storage.files import input_paths
+from ticketmart.storage.raw_table import YEAR
 from ticketmart.storage.scratch import temporary_table
 from ticketmart.storage.tables import Table
 from ticketmart.storage.warehouse import Warehouse
@@ -39,12 +39,13 @@ def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     listed with the reason in :func:`unloaded_files`.
     """
     spark = warehouse.spark
-    raw = RawTable(spark, warehouse.raw.table.path, "file_name string")
+    raw = warehouse.raw.with_columns("file_name string")
     if raw.table.partition_values():
         raise FileExistsError(f"{raw.table.path} has been loaded already; a second load would double rows")
     files = read_landing_folder(spark, folder)
     # The scan skips files of no bytes, so only its listing names them all.
-    names = [{"file_name": unquote(path.rsplit("/", 1)[-1])} for path in files.inputFiles()]
+    encoded = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    names = input_paths(files).select(F.url_decode(encoded).alias("file_name"))
 
     with temporary_table(parse_lines(files, ["file_name"])) as lines:
         reason = (
@@ -54,8 +55,7 @@ def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
             .otherwise("no row has a valid date")
         )
         unloaded = (
-            local_table(spark, names, "file_name string")
-            .join(assess_loads(lines, "file_name"), "file_name", "left")
+            names.join(assess_loads(lines, "file_name"), "file_name", "left")
             .where(F.zeroifnull("rows_loaded") == 0)
             .withColumn("reason", reason)
         )

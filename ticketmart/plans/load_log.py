@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from ticketmart.session import local_table
 from ticketmart.storage.tables import Table
 
-STARTED = "started"
+STARTED, STAGED = "started", "staged"
+OPEN = (STARTED, STAGED)
 
 
 @dataclass(frozen=True)
 class YearLoad:
-    """The state of one year in a run: ``started``, and then ``ok``, ``skipped`` or ``error``."""
+    """The state of one year in a run.
+
+    It is ``started``, then ``staged`` once its rows are saved in the folder ``staged_in``, and ends as
+    ``ok``, ``skipped`` or ``error``.
+    """
 
     year: int
     status: str = STARTED
@@ -25,6 +30,7 @@ class YearLoad:
     rows_dropped: int = 0
     rows_loaded: int = 0
     loaded_at: datetime | None = None
+    staged_in: str | None = None
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,7 @@ class LoadReport:
     @property
     def unfinished(self) -> list[YearLoad]:
         """The years that have no outcome yet."""
-        return [load for load in self.years if load.status == STARTED]
+        return [load for load in self.years if load.status in OPEN]
 
     @property
     def rows_loaded(self) -> int:
@@ -56,19 +62,35 @@ class LoadReport:
 
 
 class RunLog:
-    """The log entries of one run: the run that was left unfinished if there is one, or a new one.
+    """The log entries of one run, which serves one ``request``.
 
     When its last year gets an outcome, a run is closed by an entry without a year, whose status
     is ``succeeded`` or ``failed``.
     """
 
-    def __init__(self, table: Table, years: Iterable[int]):
+    def __init__(self, table: Table, request: str, years: Iterable[int], run_id: str | None = None):
+        self.request = request
         self._table = table
-        self._run_id = uuid.uuid4().hex
+        self._run_id = run_id or uuid.uuid4().hex
         self._loads = {year: YearLoad(year) for year in years}
-        for entry in self._entries_of_open_run():
-            self._run_id = entry.pop("run_id")
-            self._loads[entry["year"]] = YearLoad(**entry)
+        # The first entries name all years, so that a resumed run knows those that were never begun.
+        self._unlogged = dict(self._loads)
+
+    @classmethod
+    def left_open(cls, table: Table) -> "RunLog | None":
+        """The run that was never closed, if there is one."""
+        if not table.exists():
+            return None
+        log = table.read()
+        entries = log.join(log.where(F.isnull("year")), "run_id", "left_anti").toArrow().to_pylist()
+        if not entries:
+            return None
+        run = cls(table, entries[0]["request"], [], entries[0]["run_id"])
+        progress = {STARTED: 0, STAGED: 1}
+        for entry in sorted(entries, key=lambda entry: (entry["attempt"], progress.get(entry["status"], 2))):
+            del entry["run_id"], entry["request"]
+            run._loads[entry["year"]] = YearLoad(**entry)
+        return run
 
     def __getitem__(self, year: int) -> YearLoad:
         return self._loads[year]
@@ -83,22 +105,15 @@ class RunLog:
         changed = {load.year: load for load in loads}
         if not changed:
             return
+        changed = self._unlogged | changed
         entries = [asdict(load) for load in changed.values()]
         report = self._report(self._loads | changed)
         if not report.unfinished:
             status = "failed" if report.failures else "succeeded"
             entries.append({"status": status, "rows_loaded": report.rows_loaded})
-        rows = [{"run_id": self._run_id, **entry} for entry in entries]
+        rows = [{"run_id": self._run_id, "request": self.request, **entry} for entry in entries]
         self._table.append(local_table(self._table.spark, rows, self._table.schema).coalesce(1))
-        self._loads |= changed
+        self._loads, self._unlogged = self._loads | changed, {}
 
     def _report(self, loads: dict[int, YearLoad]) -> LoadReport:
         return LoadReport(self._run_id, tuple(loads[year] for year in sorted(loads)))
-
-    def _entries_of_open_run(self) -> list[dict]:
-        """Oldest first."""
-        if not self._table.exists():
-            return []
-        log = self._table.read()
-        entries = log.join(log.where(F.isnull("year")), "run_id", "left_anti").toArrow().to_pylist()
-        return sorted(entries, key=lambda entry: (entry["attempt"], entry["status"] != STARTED))

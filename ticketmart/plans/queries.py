@@ -1,6 +1,8 @@
 """Ready-made runs of the jobs on a new scratch warehouse, each returning what it stored."""
 
-from datetime import date, datetime
+from contextlib import suppress
+from dataclasses import asdict
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +11,13 @@ from ticketmart.functions.measures import money_sum
 from ticketmart.marts.queries import PREVIOUS_RUN, loaded_before
 from ticketmart.plans.build import build_marts, model_inventory
 from ticketmart.plans.ingest import LoadRun, ingest
-from ticketmart.plans.load_log import STARTED
+from ticketmart.plans.load_log import OPEN
+from ticketmart.plans.publish import LAYERS, model_names
 from ticketmart.plans.refresh import monthly_refresh
 from ticketmart.reports import document, export
 from ticketmart.schemas import TICKET_COLUMNS
-from ticketmart.session import run_together
-from ticketmart.sources.catalog import offered_years, resource_catalog
+from ticketmart.session import local_table, run_together
+from ticketmart.sources.catalog import CatalogError, offered_years, resource_catalog
 from ticketmart.sources.cleaning import prepare_raw
 from ticketmart.sources.inputs import read_input, read_raw
 from ticketmart.storage.raw_table import YEAR
@@ -22,6 +25,7 @@ from ticketmart.storage.scratch import materialize
 from ticketmart.storage.warehouse import Warehouse
 
 RUN_DATE = date(2024, 6, 1)
+FIRST_REQUEST = datetime(2024, 6, 1, 4, 30, tzinfo=UTC)
 SELECTED_YEARS = "2014,2015,2016,2018,2019,2021,2022,2023"
 
 
@@ -43,7 +47,7 @@ def ingest_selected_years(spark: SparkSession, data_dir: str, years: str = SELEC
     """Reload the named years in a copy of the raw table, and return each one's logged outcome."""
     warehouse = _warehouse_with_raw(spark, data_dir)
     ingest(warehouse, *_downloads(spark, data_dir), years=years)
-    outcomes = warehouse.load_log.read().where(F.isnotnull("year") & (F.col("status") != STARTED))
+    outcomes = warehouse.load_log.read().where(F.isnotnull("year") & ~F.col("status").isin(*OPEN))
     stored = warehouse.raw.read().groupBy(F.col(YEAR).alias("year")).count()
     return outcomes.join(stored, "year", "left").select(
         "year",
@@ -58,8 +62,8 @@ def ingest_selected_years(spark: SparkSession, data_dir: str, years: str = SELEC
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int = 2020) -> DataFrame:
     """A restart drill: stop a full reload at the worst moment, resume it, and sum up each year.
 
-    The first process finishes the years up to ``stop_after`` and writes the next one without
-    getting to log it. The second knows nothing but what is stored.
+    The first process finishes the years up to ``stop_after`` and replaces the next one without
+    getting to log that. The second knows nothing but what is stored.
     """
     warehouse = _warehouse_with_raw(spark, data_dir)
     responses, files = _downloads(spark, data_dir)
@@ -68,10 +72,14 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int
 
     done = [year for year in years[:-1] if year <= stop_after]
     stopped = LoadRun(warehouse, catalog, files, years)
-    stopped.log.record(stopped.attempt(done))
-    stopped.attempt([years[len(done)]])
+    stopped.attempt(done)
+    with warehouse.raw.table.staging_folder() as folder:
+        [begun] = stopped.stage([years[len(done)]], folder)
+        if begun.staged_in:
+            stopped.log.record([begun])
+            warehouse.raw.publish(folder, [begun.year])
 
-    LoadRun(Warehouse(spark, warehouse.root), catalog, files, years).finish()
+        LoadRun(Warehouse(spark, warehouse.root), catalog, files, years).finish()
 
     return (
         warehouse.raw.read()
@@ -85,6 +93,25 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int
     )
 
 
+def ingest_request_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: leave a request for three years unfinished, then ask for others from a newer catalogue.
+
+    Returns the second request's outcome for each year beside the rows that the table ends up with.
+    """
+    warehouse = _warehouse_with_raw(spark, data_dir)
+    responses, files = _downloads(spark, data_dir)
+    with suppress(CatalogError):
+        earlier = materialize(resource_catalog(responses.where(F.col("fetched_at") < F.lit(FIRST_REQUEST))))
+        LoadRun(warehouse, earlier, files, [2020, 2022, 2023]).attempt([2020, 2022])
+    report = ingest(warehouse, responses, files, years="2018,2022,2024")
+
+    outcomes = local_table(spark, list(map(asdict, report.years)), "year int, status string, rows_loaded bigint")
+    stored = warehouse.raw.read().groupBy(F.col(YEAR).alias("year")).agg(
+        F.count("*").alias("partition_rows"), money_sum("set_fine_amount").alias("total_fines_cad")
+    )
+    return outcomes.join(stored, "year", "full").fillna({"partition_rows": 0})
+
+
 def replace_raw_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace years of a copy of the raw table by the waiting batches, and return its rows."""
     raw = _warehouse_with_raw(spark, data_dir).raw
@@ -117,6 +144,32 @@ def build_marts_incremental(
     )
 
 
+def query_models_by_name(
+    spark: SparkSession, data_dir: str, previous_run: datetime = PREVIOUS_RUN, schema_prefix: str = "scratch"
+) -> DataFrame:
+    """What SQL finds under the models' names after a build, after a further load, and after a rebuild."""
+    raw, warehouse = read_raw(spark, data_dir), Warehouse.scratch(spark, schema_prefix)
+    names = model_names(warehouse)
+
+    def found_by_name(phase: str) -> DataFrame:
+        kinds = {model: spark.catalog.getTable(name).tableType for model, name in names.items()}
+        objects = [
+            {"model": model, "layer": LAYERS[model], "object_type": "view" if kind == "VIEW" else "table"}
+            for model, kind in kinds.items()
+        ]
+        counts = model_inventory({model: spark.sql(f"SELECT * FROM {name}") for model, name in names.items()})
+        described = local_table(spark, objects, "model string, layer string, object_type string")
+        return materialize(described.join(counts, "model").select(F.lit(phase).alias("phase"), "*"))
+
+    warehouse.raw.import_rows(loaded_before(raw, previous_run))
+    build_marts(warehouse)
+    built = found_by_name("built")
+    warehouse.raw.import_rows(raw.where(F.col("loaded_at") >= F.lit(previous_run)))
+    loaded = found_by_name("loaded")
+    build_marts(warehouse, full_refresh=True)
+    return built.union(loaded).union(found_by_name("rebuilt")).drop("materialization")
+
+
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the marts, export the ten reports, and return the records of the files."""
     return export.read_records(spark, _exported(spark, data_dir))
@@ -138,6 +191,17 @@ def monthly_refresh_end_to_end(
     return warehouse.monthly.read().orderBy("year", "month")
 
 
+def refresh_dashboard_document(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Make the monthly run over last month's reports and document, and return the document it leaves."""
+    raw, warehouse = read_raw(spark, data_dir), Warehouse.scratch(spark)
+    folder = f"{warehouse.root}/exports"
+    _, models = run_together(spark, lambda: warehouse.raw.import_rows(raw), lambda: build_marts(warehouse, raw))
+    export.export_reports(models, folder)
+    path = document.write_dashboard_document(spark, folder)
+    monthly_refresh(warehouse, *_downloads(spark, data_dir), folder, run_date)
+    return document.read_dashboard_document(spark, path)
+
+
 def _downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "catalog_responses"), read_input(spark, data_dir, "source_files")
 

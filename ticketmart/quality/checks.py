@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmart.marts.models import Models
-from ticketmart.session import local_table
-from ticketmart.storage.tables import Table
+from ticketmart.session import local_table, run_together
+from ticketmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -86,14 +86,20 @@ def run_checks(
                     }
                 )
     passed = all(result["passed"] for result in results)
-    logger.info("%d checks ran; overall they %s", len(results), "pass" if passed else "fail")
+    level = logging.INFO if passed else logging.WARNING
+    logger.log(level, "%d checks ran; overall they %s", len(results), "pass" if passed else "fail")
     return QualityReport(local_table(tallies[0].sparkSession, results, _RESULT_SCHEMA), passed)
 
 
-def record_checks(models: Models, history: Table) -> QualityReport:
-    """Run the declared checks and add their results to a table, stamped with the time."""
+def record_checks(models: Models, warehouse: Warehouse) -> QualityReport:
+    """Run the declared checks, and store their results and the overall outcome, stamped with the time."""
     report = run_checks(models)
-    history.append(report.results.withColumn("checked_at", F.current_timestamp()).coalesce(1))
+    stamped = report.results.withColumn("checked_at", F.current_timestamp()).coalesce(1)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.check_results.append(stamped),
+        lambda: warehouse.record_summary("checks", {"overall": "pass" if report.passed else "fail"}),
+    )
     return report
 
 

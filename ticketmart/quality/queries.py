@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from ticketmart.marts.models import derive_models
 from ticketmart.marts.queries import read_tickets, stage_tickets
-from ticketmart.quality import checks, load_audits, ticket_audits
+from ticketmart.quality import checks, load_audits, profiles, ticket_audits
 from ticketmart.schemas import IDENTITY
 from ticketmart.sources.cleaning import prepare_raw
 from ticketmart.sources.inputs import read_input, read_raw
+from ticketmart.storage.warehouse import Warehouse
 
 # A ticket with a null in one of these columns is missing from at least one report.
 REPORTED_COLUMNS = ("infraction_code", "set_fine_amount", "location1", "location2", "infraction_hour")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of every declared check on the seven models. The overall result is logged."""
-    return checks.run_checks(derive_models(read_raw(spark, data_dir))).results
+    """The result of every declared check on the seven models. The overall result is stored too."""
+    return checks.record_checks(derive_models(read_raw(spark, data_dir)), Warehouse.scratch(spark)).results
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +74,13 @@ def incremental_missed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late tickets each length of look-back would let incremental runs pick up."""
     return ticket_audits.lookback_coverage(incremental_missed_tickets(spark, data_dir))
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw column's values year by year, and how far they drift."""
+    return profiles.raw_column_profile(read_raw(spark, data_dir))
+
+
+def monthly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows and corrections restated each month, load by load."""
+    return profiles.monthly_revisions(read_raw(spark, data_dir))

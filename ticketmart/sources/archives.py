@@ -3,7 +3,7 @@
 ``files`` always has ``url``, ``file_format`` and ``content``, plus whatever identifies a file.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ticketmart.operators.prefilter import possibly_among
 from ticketmart.sources import members
 
 _ARROW_BATCH_CHARS = 16 * 1024 * 1024
@@ -24,6 +25,11 @@ def is_archive() -> Column:
     )
 
 
+def files_among(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join downloaded files to a stored list of ``file_id``. The bytes of other files reach no shuffle."""
+    return files.where(possibly_among("file_id", wanted)).join(wanted, "file_id")
+
+
 def archive_members(files: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
     """Each file's tabular members with size and checksum.
 
@@ -56,7 +62,7 @@ def text_blocks(
 def _map_members(
     files: DataFrame,
     keys: Sequence[str],
-    describe: Callable[[members.Opener], Iterator[dict]],
+    describe: members.Describer,
     fields: str,
 ) -> DataFrame:
     """The rows that ``describe`` gives for each member, behind the file's ``keys``."""
@@ -66,11 +72,11 @@ def _map_members(
     arrow_schema = to_arrow_schema(schema)
 
     def rows_of(file: dict) -> Iterator[dict]:
-        status, found = members.unpack(file.pop("content"), file.pop("is_archive"))
+        status, found = members.unpack(file.pop("content"), file.pop("is_archive"), describe)
         if not found:
             yield {**file, "member_no": 0, "status": status}
-        for number, (name, member) in enumerate(found, start=1):
-            for values in describe(member):
+        for number, (name, description) in enumerate(found, start=1):
+            for values in description:
                 yield {**file, "member_no": number, "member_name": name, "status": status, **values}
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

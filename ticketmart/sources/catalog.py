@@ -8,17 +8,9 @@ from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
-# Resources are read one at a time, so that an entry that is no object spoils only itself.
-_ENVELOPE_SCHEMA = (
-    "response struct<success boolean, result struct<resources array<string>>>, "
-    "closed boolean, damaged string"
-)
+_ENVELOPE_SCHEMA = "bodies array<string>, seal string"
 _RESOURCE_SCHEMA = "name string, url string, format string"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A year from 2000 to 2099 that stands as a word of its own.
 _YEAR_IN_NAME = r"(?<![\p{L}\p{N}_])20[0-9]{2}(?![\p{L}\p{N}_])"
@@ -29,18 +21,32 @@ class CatalogError(RuntimeError):
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Saved responses with their ``resources`` as JSON texts and a ``problem``, null if good."""
-    # from_json stops at the end of the first value. A field placed after the body is only
-    # reached if the body is one complete value with nothing behind it.
-    envelope = F.concat(F.lit('{"response":'), "body", F.lit(',"closed":true}'))
-    parsed = responses.withColumn("json", F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
+    """Saved responses with their resource objects as JSON texts and a ``problem``, null if good."""
+    # from_json stops at the end of the first value. A field placed after the body is only reached if
+    # nothing is amiss before it, and no body can forge it, since it holds the body's own digest.
+    seal = F.md5("body")
+    text = F.concat(F.lit('{"bodies":['), "body", F.lit('],"seal":"'), seal, F.lit('"}'))
+    envelope = F.from_json(text, _ENVELOPE_SCHEMA, _STRICT_JSON)
+    well_formed = (envelope["seal"] == seal) & (F.array_size(envelope["bodies"]) == 1)
     problem = (
         F.when(F.isnull("body"), "no_body")
-        .when(F.isnotnull("json.damaged") | F.isnull("json.closed"), "malformed")
-        .when(~F.col("json.response.success").eqNullSafe(True), "unsuccessful")
+        .when(~well_formed.eqNullSafe(True), "malformed")
+        .when(~F.from_json("body", "success boolean")["success"].eqNullSafe(True), "unsuccessful")
     )
-    return parsed.select(
-        "response_id", "fetched_at", problem.alias("problem"), "json.response.result.resources"
+
+    # Entries are read as texts, so that one that is no object spoils only itself. As a text, though,
+    # a string that holds JSON looks like an object, so their types are read too.
+    texts, typed = (
+        F.from_json("body", f"result struct<resources array<{kind}>>")["result"]["resources"]
+        for kind in ("string", "variant")
+    )
+    objects = F.zip_with(
+        texts,
+        F.coalesce(typed, F.array()),
+        lambda text, value: F.when(text.startswith("{") & ~F.schema_of_variant(value).eqNullSafe("STRING"), text),
+    )
+    return responses.select(
+        "response_id", "fetched_at", problem.alias("problem"), F.array_compact(objects).alias("resources")
     )
 
 
@@ -62,11 +68,8 @@ def resource_catalog(responses: DataFrame) -> DataFrame:
     if not good:
         raise CatalogError("No catalogue response reports success")
 
-    entries = (
-        parsed.select(F.explode(F.when(F.isnull("problem"), F.col("resources"))).alias("text"))
-        .where(F.col("text").startswith("{"))
-        .select(F.from_json("text", _RESOURCE_SCHEMA).alias("entry"))
-    )
+    texts = parsed.select(F.explode(F.when(F.isnull("problem"), F.col("resources"))).alias("text"))
+    entries = texts.select(F.from_json("text", _RESOURCE_SCHEMA).alias("entry"))
     listed = entries.groupBy("entry.name", "entry.url", "entry.format").count()
     return listed.select(
         F.col("name").alias("resource_name"),

@@ -11,11 +11,13 @@ import re
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
-from typing import IO
+from typing import IO, Any
 
 Opener = Callable[[], IO[bytes]]
+Describer = Callable[[Opener], Iterable[dict]]
 
 BLOCK_CHARS = 256 * 1024
 
@@ -58,53 +60,62 @@ QUOTED_RECORD = _RECORD.format(*_QUOTING)
 ESCAPED_RECORD = _RECORD.format(*_ESCAPING)
 
 
-def unpack(content: bytes, is_archive: bool) -> tuple[str, list[tuple[str, Opener]]]:
-    """A file's status and its tabular members by name. A plain file is its own only member."""
+def unpack(content: bytes, is_archive: bool, describe: Describer) -> tuple[str, list[tuple[str, Iterable[dict]]]]:
+    """A file's status, and its tabular members' names and descriptions. A plain file is its only member.
+
+    ``describe`` reads its member to the end before it returns, which also proves an archive sound.
+    """
     if not is_archive:
-        return "ok", [("", partial(io.BytesIO, content))]
+        return "ok", [("", describe(partial(io.BytesIO, content)))]
+    members = []
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        for entry in archive.infolist():
-            deque(_chunks(archive.open(entry)), maxlen=0)
+        for entry in sorted(archive.infolist(), key=lambda entry: entry.filename):
+            if _TABULAR_NAME.search(entry.filename) and not entry.filename.startswith(_METADATA_PREFIX):
+                members.append((entry.filename, describe(partial(archive.open, entry))))
+            else:
+                deque(_chunks(archive.open(entry)), maxlen=0)
     except _ARCHIVE_ERRORS:
         return "unreadable", []
-    members = [
-        (entry.filename, partial(archive.open, entry))
-        for entry in sorted(archive.infolist(), key=lambda entry: entry.filename)
-        if _TABULAR_NAME.search(entry.filename) and not entry.filename.startswith(_METADATA_PREFIX)
-    ]
     return "ok" if members else "no_member", members
 
 
-def describe_bytes(member: Opener) -> Iterator[dict]:
+def describe_bytes(member: Opener) -> list[dict]:
     """The size and checksum of a member's unpacked bytes."""
     size, digest = 0, hashlib.md5(usedforsecurity=False)
     for chunk in _chunks(member()):
         size += len(chunk)
         digest.update(chunk)
-    yield {"size_bytes": size, "content_md5": digest.hexdigest()}
+    return [{"size_bytes": size, "content_md5": digest.hexdigest()}]
 
 
-def describe_text(member: Opener) -> Iterator[dict]:
+def describe_text(member: Opener) -> list[dict]:
     """The encoding of a member, and the length and checksum of its decoded text."""
-    encoding, text = _decoder(member)
-    length, digest = 0, hashlib.md5(usedforsecurity=False)
-    for chunk in _chunks(text()):
-        length += len(chunk)
-        digest.update(chunk.encode())
-    yield {"encoding": encoding, "char_count": length, "text_md5": digest.hexdigest()}
+
+    def measure(text: IO[str]) -> dict:
+        length, digest = 0, hashlib.md5(usedforsecurity=False)
+        for chunk in _chunks(text):
+            length += len(chunk)
+            digest.update(chunk.encode())
+        return {"char_count": length, "text_md5": digest.hexdigest()}
+
+    encoding, _, measures = _decode(member, measure)
+    return [{"encoding": encoding, **measures}]
 
 
 def cut_into_blocks(member: Opener, block_chars: int = BLOCK_CHARS) -> Iterator[dict]:
     """A member's text as blocks of whole records, each with the header and so parseable alone.
 
     Block 0 has no body and stands for the header itself, which is null if the text has none.
+    A first pass settles the encoding and the quoting together, and the second cuts.
     """
-    _, text = _decoder(member)
-    [unended] = deque(_whole_lines(text(), _QUOTING, block_chars), maxlen=1)
+    _, text, [unended] = _decode(member, lambda stream: deque(_whole_lines(stream, _QUOTING, block_chars), 1))
     quoting_off = '"' in unended and not re.fullmatch(QUOTED_RECORD, unended)
-    dialect = _ESCAPING if quoting_off else _QUOTING
+    return _blocks(text, quoting_off, block_chars)
 
+
+def _blocks(text: Callable[[], IO[str]], quoting_off: bool, block_chars: int) -> Iterator[dict]:
+    dialect = _ESCAPING if quoting_off else _QUOTING
     header = None
     for number, body in enumerate(filter(None, _whole_lines(text(), dialect, block_chars)), start=1):
         if header is None:
@@ -116,8 +127,11 @@ def cut_into_blocks(member: Opener, block_chars: int = BLOCK_CHARS) -> Iterator[
     yield {"block_no": 0, "quoting_off": quoting_off, "header": header}
 
 
-def _decoder(member: Opener) -> tuple[str, Callable[[], IO[str]]]:
-    """The first encoding that reads the whole member, and a way to open it as text."""
+def _decode(member: Opener, read: Callable[[IO[str]], Any]) -> tuple[str, Callable[[], IO[str]], Any]:
+    """The first encoding in which ``read`` gets through the member, a way to open it so, and the result.
+
+    A wrong encoding is given up at the first byte that it cannot read.
+    """
 
     def as_text(codec: str, mark: bytes) -> IO[str]:
         stream = member()
@@ -126,12 +140,9 @@ def _decoder(member: Opener) -> tuple[str, Callable[[], IO[str]]]:
         return io.TextIOWrapper(stream, codec, newline="")
 
     for name, codec, mark in _ENCODINGS:
-        try:
-            deque(_chunks(as_text(codec, mark)), maxlen=0)
-        except UnicodeError:
-            continue
-        return name, partial(as_text, codec, mark)
-    return "latin-1", partial(as_text, "latin-1", b"")
+        with suppress(UnicodeError):
+            return name, partial(as_text, codec, mark), read(as_text(codec, mark))
+    return "latin-1", partial(as_text, "latin-1", b""), read(as_text("latin-1", b""))
 
 
 def _whole_lines(text: IO[str], dialect: tuple[str, str], block_chars: int) -> Iterator[str]:

@@ -9,23 +9,26 @@ statement ``b`` with the rows of ``c`` in place of the raw tickets.
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
-
-def sql_definition(name: str) -> str:
+def sql_definition(name: str, *further_folders: Path) -> str:
     """The named statement, made self-contained by prepending those it uses."""
-    steps = [f"{table} AS (\n{text})" for table, text in _steps(name).items()]
+    folders = [*Path(__file__).parent.glob("*/sql"), *further_folders]
+    return _assembled(name, {path.stem: path for folder in folders for path in folder.glob("*.sql")})
+
+
+def _assembled(name: str, paths: dict[str, Path]) -> str:
+    steps = [f"{table} AS (\n{text})" for table, text in _steps(name, paths).items()]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}\n"
 
 
-def _steps(name: str) -> dict[str, str]:
+def _steps(name: str, paths: dict[str, Path]) -> dict[str, str]:
     statement, _, raw = name.partition(" of ")
     if raw:
-        rebased = sql_definition(statement).replace("parking_tickets_raw", raw)
-        return {**_steps(raw), f"{statement}_of_{raw}": rebased}
-    text = _FILES[name].read_text(encoding="utf-8")
+        rebased = _assembled(statement, paths).replace("parking_tickets_raw", raw)
+        return {**_steps(raw, paths), f"{statement}_of_{raw}": rebased}
+    text = paths[name].read_text(encoding="utf-8")
     header = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     steps = {}
     for used in header.group(1).split(", ") if header else []:
-        steps |= _steps(used)
+        steps |= _steps(used, paths)
     return steps | {name: text}

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,14 +36,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def concatenate(spark: SparkSession, prefix: bytes, sources: Iterable[str], target: str) -> None:
-    """Stream a prefix and the content of some files into one file, which may exist already."""
+    """Stream a prefix and the content of some files into one file, which may exist already.
+
+    The file is written under a hidden name and then renamed, so it is always either old or new.
+    """
     file_system, location = _resolve(spark, target)
-    with closing(file_system.create(location)) as output:
-        output.write(prefix)
-        for source in sources:
-            file_system, location = _resolve(spark, source)
-            with closing(file_system.open(location)) as content:
-                content.transferTo(output)
+    _, draft = _resolve(spark, f"{location.getParent()}/.{location.getName()}.{uuid.uuid4().hex}")
+    try:
+        with closing(file_system.create(draft)) as output:
+            output.write(prefix)
+            for source in sources:
+                source_system, part = _resolve(spark, source)
+                with closing(source_system.open(part)) as content:
+                    content.transferTo(output)
+        if not file_system.rename(draft, location):
+            _rename_over(spark, file_system, draft, location)
+    finally:
+        file_system.delete(draft, False)
+
+
+def input_paths(frame: DataFrame) -> DataFrame:
+    """The ``path`` of every file that a scan has listed, as a URI, without passing them through Python."""
+    spark = frame.sparkSession
+    paths = spark._jvm.java.util.Arrays.asList(frame._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
 
 
 @contextmanager
@@ -73,6 +90,15 @@ def _make_folder(spark: SparkSession, parent: str):
     return path, file_system, location
 
 
+def _rename_over(spark: SparkSession, file_system, source, target) -> None:
+    """For file systems such as HDFS, whose plain rename refuses to replace a file."""
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

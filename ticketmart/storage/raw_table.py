@@ -1,5 +1,6 @@
 """The raw ticket table: typed source rows, partitioned by year and sorted by date."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketmart.functions.calendar import date_literal
 from ticketmart.schemas import RAW_SCHEMA, TICKET_COLUMNS
+from ticketmart.storage.names import refresh_name
 from ticketmart.storage.tables import Table
 
 YEAR = "partition_year"
@@ -29,12 +31,10 @@ class YearReplacement:
     @classmethod
     def of(cls, batches: DataFrame) -> "YearReplacement":
         """Work out the effect of cleaned rows that carry their batch's ``source_year``."""
-        year = F.year("date_of_infraction")
-        spans = batches.select("source_year", year).distinct().collect()
+        spans = batches.select("source_year", F.year("date_of_infraction")).distinct().collect()
         replaced = frozenset(source for source, _ in spans)
-        overtaken = (year > F.col("source_year")) & year.isin(sorted(replaced))
         return cls(
-            incoming=batches.where(~overtaken).select(*TICKET_COLUMNS),
+            incoming=lasting_rows(batches, replaced),
             replaced_years=replaced,
             incoming_years=frozenset(
                 dated for source, dated in spans if dated <= source or dated not in replaced
@@ -55,10 +55,18 @@ class YearReplacement:
 class RawTable:
     """Loads into the stored raw table. All rows of one load carry the same ``loaded_at``."""
 
-    def __init__(self, spark: SparkSession, path: str, extra_columns: str = ""):
-        """``extra_columns`` declares provenance to store with each row, as in ``file_name string``."""
+    def __init__(self, spark: SparkSession, path: str, extra_columns: str = "", name: str | None = None):
+        """``extra_columns`` declares provenance to store with each row, as in ``file_name string``.
+
+        If the session knows the table by a ``name``, every load shows under that at once.
+        """
         schema = ", ".join(filter(None, [RAW_SCHEMA, extra_columns, f"{YEAR} int"]))
         self.table = Table(spark, path, schema, (YEAR,), ("date_of_infraction",))
+        self.name = name
+
+    def with_columns(self, extra_columns: str) -> "RawTable":
+        """The same table with provenance columns, which are null in rows stored without them."""
+        return RawTable(self.table.spark, self.table.path, extra_columns, self.name)
 
     def read(self) -> DataFrame:
         """The stored rows with their ``partition_year``."""
@@ -71,6 +79,7 @@ class RawTable:
     def import_rows(self, raw: DataFrame) -> None:
         """Take over rows from another raw table, keeping their ``loaded_at``."""
         self.table.append(raw.withColumn(YEAR, F.year("date_of_infraction")))
+        self.refresh_name()
 
     def create(self) -> None:
         """Create the table, without rows, if it is absent."""
@@ -81,39 +90,38 @@ class RawTable:
         """Add cleaned rows under the years of their dates, and return their ``loaded_at``."""
         loaded_at = loaded_at or datetime.now(UTC)
         self.table.append(stamped(rows, loaded_at))
+        self.refresh_name()
         return loaded_at
 
     def replace_years(self, batches: DataFrame, loaded_at: datetime | None = None) -> datetime:
         """Apply yearly batches as :class:`YearReplacement` says, and return their ``loaded_at``."""
         loaded_at = loaded_at or datetime.now(UTC)
-        change = YearReplacement.of(batches)
-        rows = stamped(change.incoming, loaded_at)
-        in_replaced_year = F.col(YEAR).isin(sorted(change.replaced_years))
-        # Appending can be undone and replacing cannot, so the append goes first.
-        if change.incoming_years - change.replaced_years:
-            self.table.append(rows.where(~in_replaced_year))
-        if change.incoming_years & change.replaced_years:
-            self.table.replace_partitions(rows.where(in_replaced_year))
-        for year in change.replaced_years - change.incoming_years:
-            self.table.empty_partition(year)
+        years = [year for (year,) in batches.select("source_year").distinct().collect()]
+        with self.table.staging_folder() as folder:
+            self.stage(batches, years, loaded_at, folder)
+            self.publish(folder, years)
         return loaded_at
 
-    def discard_load(self, loaded_at: datetime) -> None:
-        """Take the rows of one load out again, rewriting only the years that hold some."""
-        in_load = F.col("loaded_at") == F.lit(loaded_at)
-        years = (
-            self.read()
-            .groupBy(YEAR)
-            .agg(F.bool_or(in_load).alias("affected"), F.bool_and(in_load).alias("entirely"))
-            .where("affected")
-            .collect()
-        )
-        shared = [row[YEAR] for row in years if not row.entirely]
-        if shared:
-            self.table.update(lambda stored: stored.where(F.col(YEAR).isin(shared) & ~in_load))
-        for row in years:
-            if row.entirely:
-                self.table.empty_partition(row[YEAR])
+    def stage(self, batches: DataFrame, years: Collection[int], loaded_at: datetime, folder: str) -> None:
+        """Save what the batches of these years will add, without changing the table."""
+        self.table.stage(stamped(lasting_rows(batches, years), loaded_at), folder)
+
+    def publish(self, folder: str, years: Collection[int] = ()) -> None:
+        """Add staged rows, in place of the stored rows of these years. Safe to repeat."""
+        self.table.publish(folder, years)
+        self.refresh_name()
+
+    def refresh_name(self) -> None:
+        """Let the views over the table see what has been written."""
+        if self.name:
+            refresh_name(self.table, self.name)
+
+
+def lasting_rows(batches: DataFrame, years: Collection[int]) -> DataFrame:
+    """The rows of these years' batches, but for those that a later one of the batches would remove."""
+    year = F.year("date_of_infraction")
+    overtaken = (year > F.col("source_year")) & year.isin(sorted(years))
+    return batches.where(~overtaken).select(*TICKET_COLUMNS)
 
 
 def stamped(rows: DataFrame, loaded_at: datetime) -> DataFrame:

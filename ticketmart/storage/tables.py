@@ -1,11 +1,13 @@
 """A Parquet folder with a declared schema and layout."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketmart.session import local_table
@@ -48,6 +50,15 @@ class Table:
             return self._no_rows()
         return self._scan(self.path).select(*self.columns)
 
+    def read_partitions(self, partitions: Iterable[tuple]) -> DataFrame:
+        """The rows under some values of the leading partition columns. No other folder is even listed."""
+        names = ("/".join(map("{}={}".format, self.partition_by, values)) for values in set(partitions))
+        folders = [folder for name in sorted(names) if files.exists(self.spark, folder := f"{self.path}/{name}")]
+        if not folders:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.columns)
+
     def read_published(self) -> DataFrame:
         """Like :meth:`read`, for callers that must not take an absent table for an empty one."""
         if not self.exists():
@@ -68,15 +79,48 @@ class Table:
         self.recover()
         self._publish(rows)
 
-    def empty_partition(self, value: int) -> None:
-        """Replace one top-level partition by no rows."""
-        self.recover()
-        nothing = self._no_rows().drop(*self.partition_by)
-        nothing.write.parquet(f"{self.path}/{self.partition_by[0]}={value}", "overwrite")
+    def staging_folder(self) -> AbstractContextManager[str]:
+        """A new folder for :meth:`stage` beside the table. It is removed unless the block fails."""
+        return files.own_folder(self.spark, self.staging_area, keep_on_error=True)
+
+    def stage(self, rows: DataFrame, folder: str) -> None:
+        """Save rows in the table's layout without changing the table, unless they are saved already."""
+        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
+            self._writer(rows).option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
+
+    def publish(self, folder: str, replaced: Collection[int] = ()) -> None:
+        """Add staged rows to a table with one partition column, in place of the ``replaced`` partitions.
 
-    def update(self, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        This can be repeated after a stop at any point. A replacement is copied and so can be copied
+        again, while added files are moved and so arrive only once.
+        """
+        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
+            raise FileNotFoundError(f"No complete rows are staged in {folder}")
+        self.recover()
+        [column] = self.partition_by
+        staged = [name for name in files.list_names(self.spark, folder) if name.startswith(f"{column}=")]
+        replacing = {f"{column}={value}" for value in replaced}
+        if replacing.intersection(staged):
+            self._publish(self._scan(folder).where(F.col(column).isin(list(replaced))), rebalance=False)
+        for partition in replacing.difference(staged):
+            self._no_rows().drop(column).write.parquet(f"{self.path}/{partition}", "overwrite")
+        for partition in set(staged) - replacing:
+            arrived = files.list_names(self.spark, f"{self.path}/{partition}")
+            for name in set(files.list_names(self.spark, f"{folder}/{partition}")).difference(arrived):
+                files.move(self.spark, f"{folder}/{partition}/{name}", f"{self.path}/{partition}/{name}")
+        files.touch(self.spark, f"{self.path}/_SUCCESS")
+
+    def update(
+        self,
+        rewrite: Callable[[DataFrame], DataFrame],
+        partitions: Iterable[tuple] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Replace some partitions by the rows that ``rewrite`` derives from the stored ones.
 
+        ``rewrite`` sees only the given ``partitions``, if any are given. ``arrange`` may deal the new
+        rows out to their files.
+
         Spark swaps partitions one by one, so a job that dies while committing could lose rows
         that exist nowhere else. The new rows are therefore saved beside the table first, from
         where :meth:`recover` can publish them again.
@@ -86,9 +130,9 @@ class Table:
             return
         self.recover()
         with files.own_folder(self.spark, self._updates, keep_on_error=True) as saved:
-            rows = rewrite(self.read()).select(*self.columns)
-            rows.write.options(**_MARK_SUCCESS).parquet(saved, "append")
-            self._publish_saved(saved)
+            stored = self.read() if partitions is None else self.read_partitions(partitions)
+            rewrite(stored).select(*self.columns).write.options(**_MARK_SUCCESS).parquet(saved, "append")
+            self._publish_saved(saved, arrange)
 
     def recover(self) -> None:
         """Finish an update that was stopped after its rows had been saved."""
@@ -99,6 +143,11 @@ class Table:
                 self._publish_saved(saved)
                 logger.warning("Finished an interrupted update; %s is no longer needed", saved)
 
+    @property
+    def staging_area(self) -> str:
+        """The hidden folder in which rows wait between :meth:`stage` and :meth:`publish`."""
+        return f"{self.path}/_staged"
+
     @property
     def _updates(self) -> str:
         return f"{self.path}/_updates"
@@ -109,16 +158,20 @@ class Table:
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def _publish_saved(self, saved: str) -> None:
-        self._publish(self._scan(saved))
+    def _publish_saved(self, saved: str, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        # Whoever saved the rows may have declared more columns than this instance does.
+        rows = self.spark.read.parquet(saved)
+        table = replace(self, schema=rows.schema.toDDL())
+        table._publish(arrange(rows) if arrange else rows, rebalance=not arrange)
         files.touch(self.spark, f"{saved}/_PUBLISHED")
 
-    def _publish(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+    def _publish(self, rows: DataFrame, rebalance: bool = True) -> None:
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         rows = rows.select(*self.columns)
-        if self.partition_by:
+        if self.partition_by and rebalance:
             # Unlike repartition, rebalance splits a large partition over as many tasks as its
             # size calls for, and still gives a small one a single file.
             rows = rows.hint("rebalance", *self.partition_by)

@@ -1,12 +1,19 @@
 """Where each table lives under a warehouse folder, and how it is laid out."""
 
+import logging
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 from ticketmart.schemas import STAGED_SCHEMA
+from ticketmart.session import local_table
 from ticketmart.storage.raw_table import RawTable
 from ticketmart.storage.scratch import new_folder
 from ticketmart.storage.tables import Table
 
+logger = logging.getLogger(__name__)
+
 FACT_SCHEMA = (
     f"ticket_id string, {STAGED_SCHEMA}, infraction_year int, infraction_month int, "
     "infraction_day int, day_of_week_num int, day_of_week_name string, iso_week int, "
@@ -34,21 +41,27 @@ CUBE_SCHEMA = (
 )
 LOAD_LOG_SCHEMA = (
     "run_id string, year int, attempt int, status string, reason string, rows_read bigint, "
-    "rows_dropped bigint, rows_loaded bigint, loaded_at timestamp"
+    "rows_dropped bigint, rows_loaded bigint, loaded_at timestamp, staged_in string, request string"
 )
 CHECK_RESULTS_SCHEMA = (
     "model string, column_name string, check_name string, failures bigint, passed boolean, "
     "checked_at timestamp"
 )
+SUMMARIES_SCHEMA = "job string, figures map<string,string>, reported_at timestamp"
 
 
 class Warehouse:
     """The tables under one root folder. Nothing is written until a job writes it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema_prefix: str | None = None):
+        """With a ``schema_prefix``, builds name the models in the schemas ``<prefix>_<layer>``."""
+        if schema_prefix and not schema_prefix.isidentifier():
+            raise ValueError(f"Not a plain name: {schema_prefix!r}")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.raw = RawTable(spark, f"{self.root}/parking_tickets_raw")
+        self.schema_prefix = schema_prefix
+        raw_name = schema_prefix and f"{schema_prefix}_raw.parking_tickets_raw"
+        self.raw = RawTable(spark, f"{self.root}/parking_tickets_raw", name=raw_name)
         self.fact = self.table(
             "fact_tickets", FACT_SCHEMA, ("infraction_year",), ("infraction_date", "ticket_id")
         )
@@ -59,11 +72,19 @@ class Warehouse:
         self.cube = self.table("ticket_cube", CUBE_SCHEMA, (), ("rolled_up",))
         self.load_log = self.table("load_log", LOAD_LOG_SCHEMA)
         self.check_results = self.table("check_results", CHECK_RESULTS_SCHEMA)
+        self.summaries = self.table("job_summaries", SUMMARIES_SCHEMA)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, schema_prefix: str | None = None) -> "Warehouse":
         """A new, empty warehouse in the session's shared scratch folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, new_folder(spark, "warehouse"), schema_prefix)
+
+    def record_summary(self, job: str, *summary: Mapping[str, object]) -> None:
+        """Add a job's few rows of figures to ``job_summaries``, and log them."""
+        texts = [{name: str(value) for name, value in figures.items()} for figures in summary]
+        rows = [{"job": job, "figures": figures, "reported_at": datetime.now(UTC)} for figures in texts]
+        self.summaries.append(local_table(self.spark, rows, SUMMARIES_SCHEMA).coalesce(1))
+        logger.info("Summary of %s, also in %s: %s", job, self.summaries.path, texts)
 
     def table(
         self,

@@ -1,13 +1,13 @@
-"""Streams over raw rows whose state is a small aggregate, so earlier rows are never read again."""
+"""Streams over raw rows whose state is an aggregate, so earlier rows are never read again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmart.functions.calendar import is_clock_time, utc_date
-from ticketmart.marts.dimensions import codes_from_variants, count_variants
+from ticketmart.marts.dimensions import VARIANT, codes_from_variants, variant_measures
 from ticketmart.marts.staging import stage_tickets
-from ticketmart.streaming.runner import start_aggregate
+from ticketmart.streaming.runner import start
 from ticketmart.streaming.tables import LiveTables
 
 # A row is late if it is loaded more than this many days after its date.
@@ -15,13 +15,33 @@ LATE_AFTER_DAYS = 31
 
 
 def start_code_dimension(raw: DataFrame, tables: LiveTables, interval: str | None = None) -> StreamingQuery:
-    """Keep the infraction dimension current from running counts of each code's variants."""
-    return start_aggregate(count_variants(stage_tickets(raw)), tables.codes, interval, codes_from_variants)
+    """Keep the infraction dimension current from running counts of each code and each of its variants.
+
+    A batch emits only the counts that it changed. Counts only grow, so a code's usual variant is
+    either one of those or the one that is stored already.
+    """
+    code, coded = ["infraction_code"], stage_tickets(raw).where(F.isnotnull("infraction_code"))
+    counts = coded.groupingSets([[*code, *VARIANT], code], *code, *VARIANT).agg(
+        (F.grouping_id() == 0).alias("is_variant"), *variant_measures()
+    )
+
+    def merged(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        count = F.col("occurrence_count")
+        changed = changed.withColumns({"total_tickets": count, "occurrence_count": count * F.expr("int(is_variant)")})
+        leaders = stored.withColumnRenamed("standard_fine_amount", "set_fine_amount")
+        contenders = changed.unionByName(leaders, allowMissingColumns=True)
+        return codes_from_variants(contenders, total=F.max("total_tickets"))
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        lambda changed, _: tables.codes.update(lambda stored: merged(stored, changed))
+    )
+    return start(writer, tables.codes, interval)
 
 
 def start_load_monitor(raw: DataFrame, tables: LiveTables, interval: str | None = None) -> StreamingQuery:
-    """Keep the figures of :func:`load_figures` current."""
-    return start_aggregate(load_figures(raw), tables.loads, interval)
+    """Keep the figures of :func:`load_figures`, one row for each day, current."""
+    writer = load_figures(raw).writeStream.outputMode("complete")
+    return start(writer.foreachBatch(lambda days, _: tables.loads.overwrite(days)), tables.loads, interval)
 
 
 def load_figures(raw: DataFrame) -> DataFrame:

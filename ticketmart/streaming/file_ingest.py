@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmart.session import run_together
+from ticketmart.sources.archives import files_among
 from ticketmart.sources.cleaning import prepare_raw
 from ticketmart.sources.tolerant_csv import assess_loads, parse_lines, ticket_rows
 from ticketmart.storage.raw_table import stamped
@@ -17,27 +18,34 @@ from ticketmart.streaming.tables import LiveTables
 
 
 def start_file_ingest(files: DataFrame, tables: LiveTables, interval: str | None = None) -> StreamingQuery:
-    """Load a stream of downloaded files, each assessed on its own and loaded exactly once."""
+    """Append a stream of downloaded files to the raw table, each assessed on its own and loaded exactly once."""
     writer = files.writeStream.foreachBatch(lambda batch, batch_id: ingest_files(tables, batch, batch_id))
-    return start(writer, tables.raw, interval)
+    return start(writer, tables.files, interval)
 
 
 def ingest_files(tables: LiveTables, files: DataFrame, batch_id: int) -> None:
-    """Record each file's status, store the rows of the sound ones and quarantine the faulty ones.
+    """Record each file's status, append the rows of the sound ones and quarantine the faulty ones.
 
-    Everything goes to partitions of this batch alone, which a replay simply writes again.
+    The rows are staged once under the batch's name and then moved into the table, so a replay only
+    moves what is left. The findings go to partitions of this batch, which a replay writes again.
     """
+    raw, spark = tables.raw, files.sparkSession
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    folder = f"{raw.table.staging_area}/{stream_id}-{batch_id}"
 
     def store(table: Table, rows: DataFrame) -> None:
         table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
-    with temporary_table(parse_lines(files, ["file_id", "url"])) as lines:
-        store(tables.files, assess_loads(lines, "file_id", "url"))
-        findings = tables.files.read().where(F.col("batch_id") == batch_id)
+    with (
+        temporary_table(parse_lines(files, ["file_id", "url"])) as lines,
+        temporary_table(assess_loads(lines, "file_id", "url")) as findings,
+    ):
         faulty = findings.where("status = 'error'").select("file_id", "reason")
         rows = prepare_raw(ticket_rows(lines).join(faulty, "file_id", "left_anti"))
         run_together(
-            files.sparkSession,
-            lambda: store(tables.raw, stamped(rows, datetime.now(UTC))),
-            lambda: store(tables.quarantine, files.join(faulty, "file_id")),
+            spark,
+            lambda: raw.table.stage(stamped(rows, datetime.now(UTC)), folder),
+            lambda: store(tables.files, findings),
+            lambda: store(tables.quarantine, files_among(files, faulty)),
         )
+    raw.publish(folder)

@@ -1,25 +1,27 @@
-"""Reading an inbox as a stream, starting streams, and replaying a table through one."""
+"""Reading an inbox as a stream, and starting streams."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ticketmart.storage import files
-from ticketmart.storage.scratch import temporary_folder
 from ticketmart.storage.tables import Table
 
-REPLAY_DELIVERIES = 3
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: str | StructType, max_batch_bytes: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str | StructType,
+    max_batch_bytes: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder or below it, as a stream."""
+    """The Parquet files that arrive in a folder or below it, as a stream.
+
+    An aggregate keeps one state store per shuffle partition, and the number that it first started with
+    stays for good. ``state_partitions`` sets it for this stream alone, in a session of its own.
+    """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
@@ -36,27 +38,6 @@ def start(writer: DataStreamWriter, target: Table, interval: str | None) -> Stre
     return writer.option("checkpointLocation", f"{target.path}.progress").trigger(**trigger).start()
 
 
-def start_aggregate(
-    totals: DataFrame,
-    target: Table,
-    interval: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-) -> StreamingQuery:
-    """Keep a small streaming aggregate in Spark's state, and rebuild a table from it per batch."""
-    spark = totals.sparkSession
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda state, _: target.overwrite(finish(state))
-    )
-    # A stream keeps one state store per shuffle partition and commits them all in every batch.
-    # The session's setting is sized for the tickets; for these totals, one per core is plenty.
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        return start(writer, target, interval)
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
-
-
 def await_all(*streams: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:
@@ -66,25 +47,3 @@ def await_all(*streams: StreamingQuery) -> None:
     finally:
         for stream in streams:
             stream.stop()
-
-
-def replay(
-    rows: DataFrame,
-    arrival: Column,
-    start_stream: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = REPLAY_DELIVERIES,
-) -> None:
-    """Feed a table to a stream in deliveries of similar size, in the order of a numeric ``arrival``.
-
-    The stream stops after each delivery and is started anew from its saved progress.
-    """
-    spark = rows.sparkSession
-    shares = [step / deliveries for step in range(1, deliveries + 1)]
-    limits = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = sum(((arrival > limit).cast("int") for limit in limits[:-1]), F.lit(0))
-    with temporary_folder(spark) as folder:
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        for number in range(deliveries):
-            if files.exists(spark, waiting := f"{folder}/waiting/delivery={number}"):
-                files.move(spark, waiting, f"{folder}/inbox/{number}")
-                start_stream(read_inbox(spark, f"{folder}/inbox", rows.schema)).awaitTermination()

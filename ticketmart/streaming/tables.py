@@ -1,23 +1,28 @@
-"""The tables that streams write. They are apart from the batch tables, which have their own writer."""
+"""The tables that streams write. Only the raw table is shared with the batch jobs."""
 
-from ticketmart.schemas import RAW_SCHEMA, STAGED_SCHEMA
-from ticketmart.storage.raw_table import YEAR
+from ticketmart.schemas import STAGED_SCHEMA
 from ticketmart.storage.warehouse import CODES_SCHEMA, MONTHLY_SCHEMA, Warehouse
 
-BY_MONTH = ("infraction_year", "infraction_month")
+BY_DAY = ("infraction_year", "infraction_month", "infraction_day")
 
 TICKETS_SCHEMA = (
     f"ticket_id string, {STAGED_SCHEMA}, copies bigint, first_loaded_at timestamp, "
-    "last_loaded_at timestamp, last_batch_id bigint, infraction_year int, infraction_month int"
+    "last_loaded_at timestamp, last_batch_id bigint, infraction_year int, infraction_month int, "
+    "infraction_day int"
+)
+CELLS_SCHEMA = (
+    "infraction_date date, is_code_cell boolean, infraction_code int, location1 string, "
+    "ticket_count bigint, fined_count bigint, total_fines_cad decimal(20,2), weekend_ticket_count bigint, "
+    "morning_ticket_count bigint, afternoon_ticket_count bigint, evening_ticket_count bigint, "
+    "night_ticket_count bigint, year int, month int"
 )
 BURSTS_SCHEMA = (
-    "street_address string, window_start timestamp, window_end timestamp, tickets bigint, year int"
+    "street_address string, window_start timestamp, window_end timestamp, tickets bigint, year int, month int"
 )
 LOADS_SCHEMA = (
     "load_date date, row_count bigint, null_tags bigint, null_codes bigint, null_fines bigint, "
     "bad_times bigint, late_rows bigint, max_delay_days int"
 )
-FILE_ROWS_SCHEMA = f"{RAW_SCHEMA}, file_id bigint, {YEAR} int, batch_id bigint"
 FILES_SCHEMA = "file_id bigint, url string, status string, reason string, batch_id bigint"
 QUARANTINE_SCHEMA = (
     "file_id bigint, url string, file_format string, content binary, reason string, batch_id bigint"
@@ -29,11 +34,12 @@ class LiveTables:
 
     def __init__(self, warehouse: Warehouse):
         table = warehouse.table
-        self.tickets = table("live_tickets", TICKETS_SCHEMA, BY_MONTH, ("infraction_date",))
+        self.tickets = table("live_tickets", TICKETS_SCHEMA, BY_DAY)
+        self.cells = table("live_daily_cells", CELLS_SCHEMA, ("year", "month"))
         self.monthly = table("live_tickets_monthly", MONTHLY_SCHEMA, ("year",), ("month",))
-        self.bursts = table("live_address_bursts", BURSTS_SCHEMA, ("year",), ("window_start",))
-        self.codes = table("live_infraction_codes", CODES_SCHEMA)
+        self.bursts = table("live_address_bursts", BURSTS_SCHEMA, ("year", "month"), ("window_start",))
+        self.codes = table("live_infraction_codes", f"{CODES_SCHEMA}, occurrence_count bigint")
         self.loads = table("live_load_figures", LOADS_SCHEMA)
-        self.raw = table("live_tickets_raw", FILE_ROWS_SCHEMA, (YEAR, "batch_id"), ("date_of_infraction",))
+        self.raw = warehouse.raw.with_columns("file_id bigint")
         self.files = table("live_files", FILES_SCHEMA, ("batch_id",))
         self.quarantine = table("live_quarantined_files", QUARANTINE_SCHEMA, ("batch_id",))

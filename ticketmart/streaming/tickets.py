@@ -1,33 +1,29 @@
 """The stream that deduplicates raw rows into a ticket table, and the tables that follow from it.
 
 Any ticket may yet get another copy, so remembering tickets in Spark's state store would hold the
-whole fact there for ever. The stored table serves as the state instead. It is partitioned by year
-and month, and a batch reads and rewrites only the months that it has rows for.
+whole fact there for ever. The stored table serves as the state instead. It is partitioned by year,
+month and day, and a batch reads and rewrites only the days that it has rows for.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmart.analysis.streets import addressed
-from ticketmart.functions.calendar import (
-    epoch_minute,
-    minute_to_timestamp,
-    month_number,
-    month_number_of,
-    utc_date,
-)
+from ticketmart.functions.calendar import calendar_attributes, epoch_minute, minute_to_timestamp, utc_date
 from ticketmart.marts.fact import ticket_id
-from ticketmart.marts.maintenance import replace_months, touched_months, years_of
-from ticketmart.marts.rollups import rpt_tickets_monthly
+from ticketmart.marts.maintenance import replace_months
+from ticketmart.marts.rollups import monthly_cells, months_from_cells, summed_cells
 from ticketmart.marts.staging import enrich_tickets, stage_tickets
 from ticketmart.schemas import IDENTITY, SURVIVOR_ORDER
+from ticketmart.storage.scratch import temporary_table
 from ticketmart.streaming.runner import start
-from ticketmart.streaming.tables import LiveTables
+from ticketmart.streaming.tables import BY_DAY, LiveTables
 
-Follower = Callable[[LiveTables, list[int]], None]
+Follower = Callable[[LiveTables, list[date]], None]
 
 BURST_WINDOW, BURST_SLIDE = "60 minutes", "30 minutes"
 BURST_TICKETS = 5
@@ -38,75 +34,59 @@ def start_ticket_upsert(
 ) -> StreamingQuery:
     """Upsert a stream of raw rows into the ticket table.
 
-    After each batch, every follower brings its own table up to date for the months that changed.
+    After each batch, every follower brings its own table up to date for the days that changed.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if months := upsert_tickets(tables, batch, batch_id):
+        if days := upsert_tickets(tables, batch, batch_id):
             for follow in followers:
-                follow(tables, months)
+                follow(tables, days)
 
     return start(raw.writeStream.foreachBatch(apply), tables.tickets, interval)
 
 
-def upsert_tickets(tables: LiveTables, raw: DataFrame, batch_id: int) -> list[int]:
-    """Merge one batch of raw rows into the ticket table, and return the months it touched.
+def upsert_tickets(tables: LiveTables, raw: DataFrame, batch_id: int) -> list[date]:
+    """Merge one batch of raw rows into the ticket table, and return the days it touched.
 
-    Every ticket remembers the last batch that added to it, so a replay adds no copies.
+    Only the stored tickets that get another copy are grouped anew. Every ticket remembers the last
+    batch that added to it, so a replay adds no copies.
     """
-    staged = stage_tickets(raw, "loaded_at")
-    months = touched_months(staged)
-    arrivals = staged.withColumns(
+    staged = stage_tickets(raw, "loaded_at").withColumns(
         {"arrived": F.lit(1), "first_loaded_at": F.col("loaded_at"), "last_loaded_at": F.col("loaded_at")}
     )
-    survivor = F.struct(*[key for name in SURVIVOR_ORDER for key in (F.isnull(name), F.col(name))])
-    new_copies = F.when(F.max("last_batch_id") == batch_id, 0).otherwise(F.count("arrived"))
+    with temporary_table(staged) as arrivals:
+        days = sorted(day for (day,) in arrivals.select("infraction_date").distinct().collect())
+        keys = arrivals.select(F.struct(*IDENTITY).alias("arriving")).distinct()
+        arrives_again = F.struct(*IDENTITY) == F.col("arriving")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            touched = stored.where(_is_among(F.make_date(*BY_DAY), days))
+            copies = touched.join(keys, arrives_again, "left_semi").unionByName(arrivals, allowMissingColumns=True)
+            tickets = _merge_copies(copies, batch_id).select(stored.columns)
+            return touched.join(keys, arrives_again, "left_anti").union(tickets)
+
+        if days:
+            tables.tickets.update(merged, _months(days))
+    return days
+
 
-    def merged(stored: DataFrame) -> DataFrame:
-        copies = stored.where(_in_months(months)).unionByName(arrivals, allowMissingColumns=True)
-        tickets = copies.groupBy(*IDENTITY).agg(
-            F.min(survivor).alias("survivor"),
-            (F.zeroifnull(F.sum("copies")) + new_copies).alias("copies"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-            F.max(F.coalesce("last_batch_id", F.lit(batch_id))).alias("last_batch_id"),
-        )
-        return tickets.select(
-            "*",
-            *[f"survivor.{name}" for name in SURVIVOR_ORDER],
-            ticket_id(),
-            F.year("infraction_date").alias("infraction_year"),
-            F.month("infraction_date").alias("infraction_month"),
-        )
-
-    if months:
-        tables.tickets.update(merged)
-    return months
-
-
-def update_monthly_rollup(tables: LiveTables, months: list[int]) -> None:
-    """Follower: recompute the changed months of the monthly rollup."""
-    tickets = enrich_tickets(tables.tickets.read().where(_in_months(months)))
-    replace_months(tables.monthly, rpt_tickets_monthly(tickets), months)
-
-
-def update_address_bursts(tables: LiveTables, months: list[int]) -> None:
-    """Follower: recompute the bursts whose window overlaps a changed month."""
-    # The windows around midnight reach into the day before and the day after a month.
-    day, months_before = F.col("infraction_date"), [month - 1 for month in months]
-    day_before = _in_months(months_before) & (day == F.last_day(day))
-    day_after = _in_months([month + 1 for month in months]) & (F.dayofmonth(day) == 1)
-    nearby = day_before | _in_months(months) | day_after
-
-    def in_changed_month(instant: Column) -> Column:
-        return month_number_of(utc_date(instant)).isin(months)
-
-    last_minute = F.timestamp_seconds(F.unix_seconds("window_end") - 60)
-    overlaps = in_changed_month(F.col("window_start")) | in_changed_month(last_minute)
-    fresh = address_bursts(tables.tickets.read().where(nearby)).where(overlaps)
-    fresh = fresh.withColumn("year", F.year(utc_date("window_start")))
-    same_year = F.col("year").isin(years_of(months_before + months))
-    tables.bursts.update(lambda stored: stored.where(same_year & ~overlaps).unionByName(fresh))
+def update_monthly_rollup(tables: LiveTables, days: list[date]) -> None:
+    """Follower: count the changed days anew, and sum their months from the stored counts of each day."""
+    fresh = monthly_cells(enrich_tickets(_tickets_of(tables, days)), "infraction_date")
+    unchanged, months = ~_is_among(F.col("infraction_date"), days), _months(days)
+    tables.cells.update(lambda stored: stored.where(unchanged).unionByName(fresh), months)
+    rollup = months_from_cells(summed_cells(tables.cells.read_partitions(months)))
+    replace_months(tables.monthly, rollup, [year * 12 + month - 1 for year, month in months])
+
+
+def update_address_bursts(tables: LiveTables, days: list[date]) -> None:
+    """Follower: recompute the bursts that start on a changed day or, reaching past midnight, the day before."""
+    starts = _with_neighbours(days, -1)
+    start_day = utc_date("window_start")
+    fresh = address_bursts(_tickets_of(tables, _with_neighbours(starts, 1))).where(_is_among(start_day, starts))
+    fresh = fresh.withColumns({"year": F.year(start_day), "month": F.month(start_day)})
+    unchanged = ~_is_among(start_day, starts)
+    tables.bursts.update(lambda stored: stored.where(unchanged).unionByName(fresh), _months(starts))
 
 
 def address_bursts(tickets: DataFrame, min_tickets: int = BURST_TICKETS) -> DataFrame:
@@ -123,6 +103,32 @@ def address_bursts(tickets: DataFrame, min_tickets: int = BURST_TICKETS) -> Data
     )
 
 
-def _in_months(months: list[int]) -> Column:
-    """Filter for some months, on the partition columns of the ticket table."""
-    return month_number(F.col("infraction_year"), F.col("infraction_month")).isin(months)
+def _merge_copies(copies: DataFrame, batch_id: int) -> DataFrame:
+    survivor = F.struct(*[key for name in SURVIVOR_ORDER for key in (F.isnull(name), F.col(name))])
+    new_copies = F.when(F.max("last_batch_id") == batch_id, 0).otherwise(F.count("arrived"))
+    tickets = copies.groupBy(*IDENTITY).agg(
+        F.min(survivor).alias("survivor"),
+        (F.zeroifnull(F.sum("copies")) + new_copies).alias("copies"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.lit(batch_id).cast("bigint").alias("last_batch_id"),
+    )
+    attributes = [f"survivor.{name}" for name in SURVIVOR_ORDER]
+    return tickets.select("*", *attributes, ticket_id()).withColumns(calendar_attributes(F.col("infraction_date")))
+
+
+def _tickets_of(tables: LiveTables, days: Collection[date]) -> DataFrame:
+    return tables.tickets.read_partitions(_months(days)).where(_is_among(F.make_date(*BY_DAY), days))
+
+
+def _months(days: Collection[date]) -> set[tuple[int, int]]:
+    return {(day.year, day.month) for day in days}
+
+
+def _with_neighbours(days: Collection[date], step: int) -> set[date]:
+    ordinals = {day.toordinal() + shift for day in days for shift in (0, step)}
+    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
+
+
+def _is_among(day: Column, days: Collection[date]) -> Column:
+    return F.unix_date(day).isin([(each - date(1970, 1, 1)).days for each in days])
