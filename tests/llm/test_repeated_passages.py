@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, prose, unrepeated_words, words
 from tests.support import assert_same_rows, defined, dicts, values
-from ticketmart.llm import queries
+from ticketmart.llm import buckets, queries
 from ticketmart.llm.repeated_passages import remove_repeated_passages
 
 
@@ -12,8 +12,9 @@ def test_the_sample(spark, sample_dir):
     assert_same_rows(queries.repeated_passages(spark, sample_dir), defined(sample_dir, "repeated_passages"))
 
 
-@pytest.mark.parametrize("length", [1, 3, 20])
-def test_hot_passages_loops_and_long_texts(spark, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(1, 1024), (3, 1024), (20, 4)])
+def test_hot_passages_loops_and_long_texts(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(buckets, "FAN_OUT", fan_out)
     passage, line = prose("passage", 40), prose("line", 6)
     texts = [f"{prose(n, n % 30)} {passage}\n{prose(-n, n % 7)}" for n in range(4000)]
     texts += [f"{prose(n, 15)}\t{line}  {prose(-n, 15)}" for n in range(4000, 7000)]

@@ -1,6 +1,8 @@
 """The vectorised routines against their one-at-a-time meaning."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,8 +53,16 @@ def test_slices_take_every_row_once_and_a_heavy_row_whole():
     assert list(weighted_slices(np.array([], np.int64), 10)) == []
 
 
-def test_parcels_come_back_as_they_were_packed():
-    parcels = buckets.pack(np.array([7, 2, 7]), number=np.array([1, -2, 3]), text=[b"a b", b"", b""])
-    assert parcels["bucket"].to_pylist() == [2, 7]
-    assert buckets.unpack_integers(parcels["number"]).tolist() == [-2, 1, 3]
-    assert buckets.unpack_strings(parcels["text"]) == [b"", b"a b", b""]
+@pytest.mark.parametrize(("span", "addresses"), [(1, [2, 6, 7]), (4, [0, 1])])
+def test_parcels_come_back_as_they_were_packed(span, addresses):
+    records = pa.table({"bucket": [7, 2, 7, 6], "number": [1, -2, 3, 4], "text": [b"a\nb", b"", b"", b"\xff"]})
+    parcels = buckets.pack(records, span)
+    assert parcels["address"].to_pylist() == addresses
+    assert buckets.unpack(parcels["content"]).sort_by("number") == records.sort_by("number")
+
+
+@pytest.mark.parametrize("count", [1, 1024, 1025, 2**20, 2**20 + 1, 10**9])
+def test_no_hop_divides_a_chunk_between_too_many_addresses(count):
+    spans = buckets.hop_spans(count)
+    assert spans[-1] == 1 and buckets.FAN_OUT ** (len(spans) - 1) <= count
+    assert all(wide <= narrow * buckets.FAN_OUT for wide, narrow in zip([count, *spans], spans))

@@ -1,16 +1,25 @@
-"""Sending one record per word of a corpus through a shuffle, as compressed parcels for even buckets."""
+"""Bringing together the records of a corpus that share a key, when there is a record for every word.
+
+A shuffled row per word would be many times the size of the text. So keys are hashed into buckets of
+even size, and the records that a chunk of text has for one address travel as one compressed parcel.
+With more buckets than ``FAN_OUT``, parcels would be too small to be worth it. An address then stands
+for a range of buckets, and each further hop narrows the range, as in a radix sort.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmart.llm.arrays import HashSet, mix, run_heads
+from ticketmart.llm.arrays import HashSet, mix, run_heads, text_chunks, text_slices
+
+# The most addresses that one chunk is divided between.
+FAN_OUT = 1024
 
 # Loads are gauged from one key in so many. That steers where records go, and never a result.
 PROBE_STEP = 251
@@ -19,6 +28,9 @@ MIN_HOT_PROBES = 8
 HOT_SHARE_OF_BUCKET = 1 / 16
 MIN_BUCKET_RECORDS = 10_000
 
+ZSTD_LEVEL = 3
+_PARCEL_SCHEMA = "address long, content binary"
+
 
 @dataclass(frozen=True)
 class BucketPlan:
@@ -36,7 +48,8 @@ class BucketPlan:
 def plan_buckets(probes: DataFrame, capacity: int) -> BucketPlan:
     """Plan buckets of about ``capacity`` records from the stored ``key`` of every ``PROBE_STEP``-th one.
 
-    The plan holds ``MAX_HOT_KEYS`` keys at most, so it can be broadcast whatever the corpus.
+    The plan holds the ``MAX_HOT_KEYS`` most frequent keys at most, so it can go to every task whatever
+    the corpus. A frequent key that is left out makes its bucket larger, and changes nothing else.
     """
     records = probes.count() * PROBE_STEP
     partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -47,39 +60,66 @@ def plan_buckets(probes: DataFrame, capacity: int) -> BucketPlan:
     return BucketPlan(count, HashSet(hot["key"].to_numpy()), hot["count"].to_numpy() * PROBE_STEP)
 
 
-def parcel_schema(*columns: str) -> str:
-    """The schema of what :func:`pack` returns for these columns."""
-    return ", ".join(["bucket long", *(f"{column} binary" for column in columns)])
+def apply_in_buckets(
+    texts: DataFrame,
+    plan: BucketPlan,
+    records_of: Callable[[pa.RecordBatch], dict],
+    apply: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Turn chunks of texts into records, and call ``apply`` once with all records of each bucket.
 
-
-def pack(buckets: np.ndarray, **columns: np.ndarray | Sequence[bytes]) -> pa.RecordBatch:
-    """One row per bucket, with its records' values of each column compressed together.
-
-    A column holds 64-bit integers, or byte strings without a line feed.
+    ``records_of`` returns columns by name, one of which is the ``bucket``. ``apply`` returns rows of
+    the ``schema``, and must not depend on the order of its records.
     """
-    order = np.argsort(buckets, kind="stable")
-    heads = np.flatnonzero(run_heads(buckets[order]))
-    members = np.split(order, heads)[1:]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = {"bucket": pa.array(buckets[order[heads]], pa.int64())}
-    for name, values in columns.items():
-        if isinstance(values, np.ndarray):
-            contents = (values[rows].astype(np.int64, copy=False).tobytes() for rows in members)
-        else:
-            contents = (b"\n".join([values[row] for row in rows.tolist()]) for rows in members)
-        parcels[name] = pa.array([compress(content) for content in contents], pa.binary())
-    return pa.record_batch(parcels)
-
-
-def unpack_integers(parcels: pa.ChunkedArray) -> np.ndarray:
-    """All values in a column of packed integers."""
-    return np.frombuffer(b"".join(_contents(parcels)), np.int64)
-
-
-def unpack_strings(parcels: pa.ChunkedArray) -> list[bytes]:
-    """All values in a column of packed byte strings."""
-    return [value for content in _contents(parcels) for value in content.split(b"\n")]
-
-
-def _contents(parcels: pa.ChunkedArray):
-    return map(zstandard.ZstdDecompressor().decompress, parcels.to_pylist())
+    first_span, *further_spans = hop_spans(plan.count)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield pack(pa.table(records_of(chunk)), first_span)
+
+    def forward(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["content"]):
+                yield pack(unpack(batch["content"][rows]), span)
+
+    parcels = texts.mapInArrow(send, _PARCEL_SCHEMA)
+    for span in further_spans:
+        # Unlike grouping, rebalancing shares a wide range of buckets among as many tasks as it needs.
+        by_address = parcels.hint("rebalance", "address").sortWithinPartitions("address")
+        parcels = by_address.mapInArrow(partial(forward, span), _PARCEL_SCHEMA)
+    return parcels.groupBy("address").applyInArrow(lambda bucket: apply(unpack(bucket["content"])), schema)
+
+
+def hop_spans(buckets: int) -> list[int]:
+    """For each hop, how many neighbouring buckets share an address. On the last, each has its own."""
+    hops = 1
+    while FAN_OUT**hops < buckets:
+        hops += 1
+    addresses = math.ceil(buckets ** (1 / hops))
+    return [addresses**hop for hop in reversed(range(hops))]
+
+
+def pack(records: pa.Table, span: int) -> pa.RecordBatch:
+    """One parcel for each ``span`` of neighbouring buckets that has records."""
+    addresses = records["bucket"].to_numpy() // span
+    order = np.argsort(addresses, kind="stable")
+    records, addresses = records.take(order), addresses[order]
+    heads = np.flatnonzero(run_heads(addresses))
+    parts = map(records.slice, heads, np.diff(heads, append=len(order)))
+    contents = pa.array(map(_compressed, parts), pa.binary())
+    return pa.record_batch({"address": addresses[heads], "content": contents})
+
+
+def unpack(contents: pa.Array | pa.ChunkedArray) -> pa.Table:
+    """The records of one or more parcels."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.concat_tables(pa.ipc.open_stream(each.as_py(), options=options).read_all() for each in contents)
+
+
+def _compressed(records: pa.Table) -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", ZSTD_LEVEL), use_threads=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
+        writer.write_table(records)
+    return sink.getvalue().to_pybytes()

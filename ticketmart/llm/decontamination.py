@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,25 +169,22 @@ def _search_block(texts: DataFrame, block: pa.Table, window_words: int, containm
         rarity = frequencies[vocabulary.find(shingles.ravel())].reshape(shingles.shape)
         family.index_prefixes(shingles, rarity, containment)
 
-    index = texts.sparkSession.sparkContext.broadcast(
-        (families, words.to_arrow(), block["item_id"].combine_chunks())
-    )
+    match = partial(_match, families, words.to_arrow(), block["item_id"].combine_chunks())
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, n_words long, hit_words array<long>, item_ids array<string>"
-    return texts.mapInArrow(partial(_match, index), schema)
+    return texts.mapInArrow(match, schema)
 
 
 def _corpus_frequencies(texts: DataFrame, hashes: np.ndarray, sizes: set[int]) -> tuple[HashSet, np.ndarray]:
     """The items' shingles of these sizes, and how often each occurs in all the texts."""
     vocabulary = HashSet(np.concatenate([hashes[:0], *(ngram_hashes(hashes, size) for size in sizes)]))
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value.members), np.int64)
+        counts = np.zeros(len(vocabulary.members), np.int64)
         for chunk in text_chunks(batches):
             word_hashes = _split(chunk["text"]).hashes()
             for size in sizes:
-                found = shared.value.find(ngram_hashes(word_hashes, size))
+                found = vocabulary.find(ngram_hashes(word_hashes, size))
                 counts += np.bincount(found[found >= 0], minlength=len(counts))
         yield pa.record_batch({"shingle": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -199,8 +195,9 @@ def _corpus_frequencies(texts: DataFrame, hashes: np.ndarray, sizes: set[int]) -
     return vocabulary, frequencies
 
 
-def _match(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    families, item_words, item_ids = index.value
+def _match(
+    families: list[_Windows], item_words: pa.Array, item_ids: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words = _split(chunk["text"])
         hashes, spelt = words.hashes(), words.to_arrow()

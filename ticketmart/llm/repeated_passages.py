@@ -11,12 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmart.llm import buckets
 from ticketmart.llm.arrays import lists, merge_spans, offsets, recurring, run_heads, text_chunks, utf8
+from ticketmart.llm.buckets import PROBE_STEP, BucketPlan, apply_in_buckets, plan_buckets
 from ticketmart.llm.inputs import ids_and_texts
 from ticketmart.llm.words import Words, ngram_hashes
 from ticketmart.storage.scratch import temporary_table
@@ -57,54 +57,51 @@ def repeated_spans(documents: DataFrame, window_words: int, bucket_windows: int)
     texts = ids_and_texts(documents).where("doc_id is not null")
     phrase_words = min(MINIMISER_WORDS, window_words)
     with temporary_table(texts.mapInArrow(partial(_probe_phrases, phrase_words), "key long")) as probes:
-        plan = texts.sparkSession.sparkContext.broadcast(buckets.plan_buckets(probes, bucket_windows))
+        plan = plan_buckets(probes, bucket_windows)
 
     # A task that is run again must form the same chunks, since it settles repeats within each.
-    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        partial(_pack_super_kmers, window_words, phrase_words, plan),
-        buckets.parcel_schema("doc_id", "start", "length", "text"),
-    )
-    return parcels.groupBy("bucket").applyInArrow(
-        lambda bucket: _repeats_in_bucket(window_words, bucket), "doc_id long, start long, end long"
+    return apply_in_buckets(
+        texts.sortWithinPartitions("doc_id", "text"),
+        plan,
+        records_of=partial(_super_kmers, window_words, phrase_words, plan),
+        apply=partial(_repeats_in_bucket, window_words),
+        schema="doc_id long, start long, end long",
     )
 
 
 def _probe_phrases(phrase_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         phrases = ngram_hashes(Words.split(utf8(chunk["text"])).hashes(), phrase_words)
-        yield pa.record_batch({"key": phrases[:: buckets.PROBE_STEP]})
+        yield pa.record_batch({"key": phrases[::PROBE_STEP]})
 
 
-def _pack_super_kmers(
-    window_words: int, phrase_words: int, plan: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each super-k-mer to its bucket.
+def _super_kmers(window_words: int, phrase_words: int, plan: BucketPlan, chunk: pa.RecordBatch) -> dict:
+    """Each run of windows with one minimiser, as a string for the bucket of that minimiser.
 
     One that repeats within its chunk is settled already. It goes without its text to a bucket
     chosen by its document, so a passage that is everywhere reaches its own bucket once per chunk.
     """
-    for chunk in text_chunks(batches):
-        words = Words.split([b" ".join(text.split()) for text in utf8(chunk["text"])])
-        rows, firsts = words.windows(window_words)
-        keys = _minimisers(words.hashes(), firsts, window_words, phrase_words, plan.value)
-        heads = np.flatnonzero(run_heads(rows, keys))
-        lengths = np.diff(heads, append=len(keys)) + window_words - 1
-        rows, firsts, keys = rows[heads], firsts[heads], keys[heads]
-
-        doc_ids, starts = chunk["doc_id"].to_numpy()[rows], firsts - words.bounds[rows]
-        strings = words.passages(firsts, lengths)
-        settled = _occur_earlier(strings, doc_ids, starts)
-        yield buckets.pack(
-            plan.value.bucket_of(np.where(settled, doc_ids, keys)),
-            doc_id=doc_ids,
-            start=starts,
-            length=lengths,
-            text=[b"" if known else string for string, known in zip(strings, settled.tolist())],
-        )
+    words = Words.split([b" ".join(text.split()) for text in utf8(chunk["text"])])
+    rows, firsts = words.windows(window_words)
+    keys = _minimisers(words.hashes(), firsts, window_words, phrase_words, plan)
+    heads = np.flatnonzero(run_heads(rows, keys))
+    lengths = np.diff(heads, append=len(keys)) + window_words - 1
+    rows, firsts, keys = rows[heads], firsts[heads], keys[heads]
+
+    doc_ids, starts = chunk["doc_id"].to_numpy()[rows], firsts - words.bounds[rows]
+    strings = pa.array(words.passages(firsts, lengths), pa.binary())
+    settled = _occur_earlier(strings, doc_ids, starts)
+    return {
+        "bucket": plan.bucket_of(np.where(settled, doc_ids, keys)),
+        "doc_id": doc_ids,
+        "start": starts.astype(np.int32),
+        "length": lengths.astype(np.int32),
+        "text": pc.if_else(settled, b"", strings),
+    }
 
 
 def _minimisers(
-    hashes: np.ndarray, firsts: np.ndarray, window_words: int, phrase_words: int, plan: buckets.BucketPlan
+    hashes: np.ndarray, firsts: np.ndarray, window_words: int, phrase_words: int, plan: BucketPlan
 ) -> np.ndarray:
     """The routing key of each window. Hot phrases never serve: with no other, its own hash does."""
     lowest = ngram_hashes(hashes, phrase_words)
@@ -120,9 +117,9 @@ def _minimisers(
     return keys
 
 
-def _occur_earlier(strings: list[bytes], doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _occur_earlier(strings: pa.Array, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which strings have the very same bytes at an earlier place, found by sorting them by place."""
-    identities = pa.array(strings, pa.large_binary()).dictionary_encode().indices.to_numpy()
+    identities = strings.dictionary_encode().indices.to_numpy()
     order = np.lexsort((starts, doc_ids, identities))
     earliest = order[run_heads(identities[order])][identities]
     return (doc_ids != doc_ids[earliest]) | (starts != starts[earliest])
@@ -130,13 +127,14 @@ def _occur_earlier(strings: list[bytes], doc_ids: np.ndarray, starts: np.ndarray
 
 def _repeats_in_bucket(window_words: int, bucket: pa.Table) -> pa.Table:
     """Sort the windows by hash to set aside those that occur once, and compare the rest in full."""
-    doc_ids, starts, lengths = (buckets.unpack_integers(bucket[c]) for c in ("doc_id", "start", "length"))
-    words = Words.split(buckets.unpack_strings(bucket["text"]))
+    doc_ids, starts, lengths = (bucket[column].to_numpy() for column in ("doc_id", "start", "length"))
+    words = Words.split(utf8(bucket["text"]))
     rows, firsts = words.windows(window_words)
     suspects = recurring(ngram_hashes(words.hashes(), window_words)[firsts])
     rows, firsts = rows[suspects], firsts[suspects]
     places = starts[rows] + firsts - words.bounds[rows]
-    repeats = _occur_earlier(words.passages(firsts, window_words), doc_ids[rows], places)
+    windows = pa.array(words.passages(firsts, window_words), pa.large_binary())
+    repeats = _occur_earlier(windows, doc_ids[rows], places)
 
     settled = words.counts == 0
     spans = merge_spans(

@@ -13,12 +13,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmart.llm import buckets
 from ticketmart.llm.arrays import lists, mix, offsets, recurring, run_heads, sorted_distinct, text_chunks, utf8
+from ticketmart.llm.buckets import PROBE_STEP, BucketPlan, apply_in_buckets, plan_buckets
 from ticketmart.llm.words import Words, ngram_hashes
 
 
@@ -35,14 +34,13 @@ def shared_tokens(
 
     Of documents with equal sets, only the one with the smallest id is sure to be there.
     """
-    plan = buckets.plan_buckets(summaries.select(F.explode("probes").alias("key")), bucket_shingles)
-    shared_plan = texts.sparkSession.sparkContext.broadcast(plan)
-    parcels = texts.mapInArrow(
-        partial(_pack_shingles, shingle_words, shared_plan), buckets.parcel_schema("doc_id", "shingle")
-    )
-    tokens = parcels.groupBy("bucket").applyInArrow(
-        lambda bucket: _tokens_in_bucket(shared_plan.value, bucket),
-        "doc_id long, token long, frequency long, weight long",
+    plan = plan_buckets(summaries.select(F.explode("probes").alias("key")), bucket_shingles)
+    tokens = apply_in_buckets(
+        texts,
+        plan,
+        records_of=partial(_postings, shingle_words, plan),
+        apply=partial(_tokens_in_bucket, plan),
+        schema="doc_id long, token long, frequency long, weight long",
     )
     by_document = tokens.repartition("doc_id")
     return by_document.groupBy("doc_id", "token", "frequency").agg(F.sum("weight").alias("weight"))
@@ -64,34 +62,31 @@ def _summarise(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     for chunk in text_chunks(batches):
         sets = _shingle_sets(chunk["text"], shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
-        probe_bounds = -(-offsets(sizes) // buckets.PROBE_STEP)
+        probe_bounds = -(-offsets(sizes) // PROBE_STEP)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "size": sizes,
                 "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
-                "probes": lists(probe_bounds, np.concatenate(sets)[:: buckets.PROBE_STEP]),
+                "probes": lists(probe_bounds, np.concatenate(sets)[::PROBE_STEP]),
             }
         )
 
 
-def _pack_shingles(
-    shingle_words: int, plan: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each distinct set of a chunk once. Hot shingles are dealt out by document instead."""
-    for chunk in text_chunks(batches):
-        chunk = chunk.sort_by([("doc_id", "descending")])
-        sets = (shingles.tobytes() for shingles in _shingle_sets(chunk["text"], shingle_words))
-        lowest_ids = dict(zip(sets, chunk["doc_id"].to_pylist()))
-        shingles = np.frombuffer(b"".join(lowest_ids), np.int64)
-        doc_ids = np.repeat(list(lowest_ids.values()), [len(packed) // 8 for packed in lowest_ids])
-        route = np.where(plan.value.hot.find(shingles) >= 0, doc_ids, shingles)
-        yield buckets.pack(plan.value.bucket_of(route), doc_id=doc_ids, shingle=shingles)
+def _postings(shingle_words: int, plan: BucketPlan, chunk: pa.RecordBatch) -> dict:
+    """The shingles of each distinct set in a chunk. Hot shingles are dealt out by document instead."""
+    chunk = chunk.sort_by([("doc_id", "descending")])
+    sets = (shingles.tobytes() for shingles in _shingle_sets(chunk["text"], shingle_words))
+    lowest_ids = dict(zip(sets, chunk["doc_id"].to_pylist()))
+    shingles = np.frombuffer(b"".join(lowest_ids), np.int64)
+    doc_ids = np.repeat(list(lowest_ids.values()), [len(packed) // 8 for packed in lowest_ids])
+    route = np.where(plan.hot.find(shingles) >= 0, doc_ids, shingles)
+    return {"bucket": plan.bucket_of(route), "doc_id": doc_ids, "shingle": shingles}
 
 
-def _tokens_in_bucket(plan: buckets.BucketPlan, bucket: pa.Table) -> pa.Table:
+def _tokens_in_bucket(plan: BucketPlan, bucket: pa.Table) -> pa.Table:
     """Name each shared shingle after its documents. A hot one, seen only in part, is its own token."""
-    doc_ids, shingles = (buckets.unpack_integers(bucket[column]) for column in ("doc_id", "shingle"))
+    doc_ids, shingles = bucket["doc_id"].to_numpy(), bucket["shingle"].to_numpy()
     rows = np.flatnonzero(recurring(shingles) | (plan.hot.find(shingles) >= 0))
     rows = rows[np.lexsort((doc_ids[rows], shingles[rows]))]
     rows = rows[run_heads(shingles[rows], doc_ids[rows])]
