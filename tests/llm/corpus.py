@@ -11,7 +11,7 @@ from ticketmart.session import local_table
 # Names that the operators use for columns of their own, inside or in their results.
 CLASHING_NAMES = (
     "key row size lane line lines numbers site node component label score n_words n_lines bucket "
-    "digest stream target weight spans host rule"
+    "digest stream target weight spans host rule team word"
 ).split()
 
 
@@ -60,12 +60,14 @@ def windows(parts, length):
     return [tuple(parts[start : start + length]) for start in range(len(parts) - length + 1)]
 
 
+def shingle_sets(texts: dict, length=5):
+    split = {doc_id: words(ascii_lower(text)) for doc_id, text in texts.items()}
+    return {doc_id: frozenset(windows(parts, min(length, len(parts)) or 1)) for doc_id, parts in split.items()}
+
+
 def near_classes(texts: dict, length=5, percent=75):
     """Per id, the size of its set and its component, from comparing all pairs."""
-    sets = {}
-    for doc_id, text in texts.items():
-        parts = words(ascii_lower(text))
-        sets[doc_id] = set(windows(parts, min(length, len(parts)))) if parts else set()
+    sets = shingle_sets(texts, length)
     members = {doc_id: {doc_id} for doc_id in sets}
     for (a, one), (b, other) in combinations(sets.items(), 2):
         shared = members[a] is not members[b] and len(one & other)

@@ -1,10 +1,13 @@
 """The grouped prefix join against a comparison of all pairs."""
 
+from itertools import combinations
+
 import pytest
 
-from tests.llm.corpus import documents, edited, near_classes, prose
+from tests.llm.corpus import documents, edited, near_classes, prose, shingle_sets
 from tests.support import read_rows, values
-from ticketmart.llm import near_duplicates, queries
+from ticketmart.llm import buckets, queries
+from ticketmart.llm.jaccard_join import JaccardJoin, jaccard_join
 from ticketmart.llm.near_duplicates import near_duplicate_classes
 
 COLUMNS = "doc_id", "n_shingles", "component_id"
@@ -15,8 +18,9 @@ def test_the_sample(spark, sample_dir):
     assert values(queries.near_duplicates(spark, sample_dir), *COLUMNS) == near_classes(texts)
 
 
-@pytest.mark.parametrize(("length", "percent"), [(5, 75), (1, 60)])
-def test_families_chains_and_a_passage_that_most_share(spark, length, percent):
+@pytest.mark.parametrize(("length", "percent", "fan_out"), [(5, 75, 3), (1, 60, 1024)])
+def test_families_chains_and_a_passage_that_most_share(spark, monkeypatch, length, percent, fan_out):
+    monkeypatch.setattr(buckets, "FAN_OUT", fan_out)
     shared, drifting = prose("shared", 12), [prose("chain", 90)]
     for step in range(40):
         drifting.append(edited(drifting[-1], step, 3))
@@ -25,10 +29,25 @@ def test_families_chains_and_a_passage_that_most_share(spark, length, percent):
     texts = drifting + tiny_vocabulary + [f"{text} {shared}" for text in families]
     texts += [f"{shared} {prose(n, n % 5, vocabulary=300)}" for n in range(1500)]
 
-    found = near_duplicate_classes(documents(spark, texts), length, percent / 100, bucket_shingles=3000)
+    found = near_duplicate_classes(
+        documents(spark, texts), shingle_words=length, threshold=percent / 100, bucket_shingles=3000
+    )
     assert values(found, *COLUMNS) == near_classes(dict(enumerate(texts)), length, percent)
 
 
+def test_every_link_between_distinct_sets_is_listed_with_its_exact_overlap(spark):
+    texts = [edited(prose(n % 5, 60), n, n % 4) for n in range(120)] + [None, ""]
+    texts += [f"{prose('one large group', 30)} own{n}" for n in range(300)]
+    sets = shingle_sets(dict(enumerate(texts)))
+    nodes = {shingles: doc_id for doc_id, shingles in reversed(sets.items()) if shingles}
+    pairs = combinations(sorted(nodes.values()), 2)
+    overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
+
+    join = jaccard_join(documents(spark, texts))
+    assert values(join.links(), "a", "b", "shared", "united") == [row for row in overlaps if 4 * row[2] >= 3 * row[3]]
+    assert values(join.membership(), "doc_id", "representative") == [(n, nodes.get(sets[n], n)) for n in sets]
+
+
 def test_odd_rows(spark):
     long = prose("long", 400_000)
     cases = [
@@ -58,10 +77,13 @@ def test_no_documents(spark):
 
 
 def test_a_large_family_is_connected_without_its_pairs(spark, monkeypatch):
-    verify, verified = near_duplicates._verified, []
-    monkeypatch.setattr(
-        near_duplicates, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest)
-    )
+    verify, verified = JaccardJoin.verified, []
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "verified", counting)
     original = prose("family", 150).split()
     texts = [" ".join([*original[: n % 150], f"own{n}", *original[n % 150 + 1 :]]) for n in range(6000)]
     assert set(values(near_duplicate_classes(documents(spark, texts)), "component_id")) == {0}

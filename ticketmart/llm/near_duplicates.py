@@ -1,39 +1,21 @@
-"""Near-duplicate classes from an exact Jaccard self-join: the grouped prefix join.
+"""Classes of near duplicates: the connected components of the Jaccard join.
 
-With shingles ordered rarest first, two similar sets share one in their prefixes. Sets with the same
-size and prefix pass and fail every filter together, so they are filtered as one group, and only
-surviving group pairs are expanded and verified (Bouros, Ge and Mamoulis, 2012).
-
-A large family of near copies would still give all its pairs. So the join runs in two steps: each
-group first meets only the pivots of its prefix tokens, which connects a family in linear work, and
-then every remaining candidate pair between *different* components is verified. No link that could
-change a class is left out.
+A large family of near copies has too many links to list. So the join runs in two steps: each group
+first meets only the pivots of its prefix tokens, which connects a family in linear work, and then
+every remaining candidate pair between *different* components is verified. No link that could change
+a class is left out.
 """
 
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmart.llm.inputs import ids_and_texts
-from ticketmart.llm.shingle_sets import shared_tokens, summarise_sets
+from ticketmart.llm.jaccard_join import candidate_pairs, jaccard_join, within_reach
 from ticketmart.operators.components import connected_components
 from ticketmart.storage.scratch import materialize
 
-# The groups of one prefix token are dealt over tasks in lanes of about this many.
-LANE_GROUPS = 256
-
 
-def near_duplicate_classes(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75, bucket_shingles: int = 1_500_000
-) -> DataFrame:
-    """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
-
-    Words are runs without ASCII white space, with A-Z lower-cased. A text of fewer than
-    ``shingle_words`` words is one shingle. ``bucket_shingles`` is about the number of shingles
-    that a task holds at a time.
+def near_duplicate_classes(documents: DataFrame, **options) -> DataFrame:
+    """The classes that the links of :func:`jaccard_join` form, which takes the ``options``.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest
     id that links lead to, its own included. A similarity exactly at the threshold links.
@@ -42,32 +24,15 @@ def near_duplicate_classes(
     answer. A row whose id is null, or also stands for another set, links with nothing and is its
     own component. Other columns are ignored. No rows give none.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(1_000_000)
-    texts = ids_and_texts(documents)
-    summaries = materialize(summarise_sets(texts, shingle_words))
-    ambiguous = materialize(
-        summaries.groupBy("doc_id").agg((F.min("digest") != F.max("digest")).alias("unfit")).where("unfit")
-    )
-    takes_part = F.expr("doc_id is not null and unfit is null and size > 0")
-    rows = summaries.join(ambiguous, "doc_id", "left").withColumn("takes_part", takes_part)
-    originals = materialize(
-        rows.where("takes_part").groupBy("digest", "size").agg(F.min("doc_id").alias("node"))
-    )
-
-    texts = texts.where("doc_id is not null").join(ambiguous, "doc_id", "left_anti")
-    tokens = shared_tokens(texts, summaries, shingle_words, bucket_shingles)
-    sets = materialize(_grouped_sets(tokens, originals, similarity))
-    smallest = _smallest_linked(sets, similarity)
+    join = jaccard_join(documents, **options)
+    members = join.sets.drop("content").withColumn("team", F.col("node"))
+    members = materialize(_merged(members, join.verified(_pivot_pairs(members))))
+    bridges = join.verified(candidate_pairs(members))
+    members = _merged(members, bridges.select("team_a", "team_b").toDF("a", "b"))
 
-    classes = originals.join(smallest, "node", "left").select(
-        "digest", F.coalesce("smallest", "node").alias("smallest")
-    )
-    component = F.when(F.col("takes_part"), F.col("smallest")).otherwise(F.col("doc_id"))
-    return rows.join(classes, "digest", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
-    )
+    smallest = materialize(members.groupBy("team").agg(F.min("node").alias("label")))
+    labels = members.join(smallest, "team").select("node", "label")
+    return join.membership(labels).withColumnRenamed("representative", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -77,46 +42,10 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
-def _grouped_sets(tokens: DataFrame, originals: DataFrame, similarity: Fraction) -> DataFrame:
-    """The sets that share part of their prefix: ``node``, ``size``, ``content``, ``prefix``, ``group``.
-
-    If a token is the first that two sets share, they overlap by at most what is left of either from
-    there on. Its ``reach`` is the size of the largest partner for which that is enough, and so
-    expresses the length filter and the positional filter in one number.
-    """
-    part, whole = similarity.as_integer_ratio()
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("token"))
-    sized = tokens.withColumnRenamed("doc_id", "node").join(originals.select("node", "size"), "node")
-    ranked = sized.withColumn("rest", F.sum("weight").over(commonest_first))
-    entry = F.struct("token", F.expr(f"rest * {part + whole} div {part} - size").alias("reach"))
-    in_prefix = F.col("rest") * whole >= F.col("size") * part
-    sets = ranked.groupBy("node", "size").agg(
-        F.collect_list(F.struct("token", "weight")).alias("content"),
-        F.sort_array(F.collect_list(F.when(in_prefix, entry))).alias("prefix"),
-    )
-    group = F.unhex(F.md5(F.to_json(F.struct("size", "prefix"))))
-    return sets.where(F.size("prefix") > 0).withColumn("group", group)
-
-
-def _smallest_linked(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each ``node`` with the ``smallest`` node of its component."""
-    members = sets.select("node", "group", "size", "prefix", F.col("node").alias("component"))
-    members = materialize(_merged(members, _verified(_pivot_pairs(members), sets, similarity)))
-    links = _verified(_remaining_pairs(members), sets, similarity)
-    members = _merged(members, links.select("component_a", "component_b").toDF("a", "b"))
-    smallest = materialize(members.groupBy("component").agg(F.min("node").alias("smallest")))
-    return members.join(smallest, "component").select("node", "smallest")
-
-
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Give one label to the components that the links ``a``, ``b`` connect."""
-    labels = connected_components(links).toDF("component", "merged")
-    joined = members.join(labels, "component", "left")
-    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
-
-
-def _within_reach(one: str, other: str) -> Column:
-    return F.expr(f"{one}.size <= {other}.reach and {other}.size <= {one}.reach")
+    """Make one team of the teams that the links ``a``, ``b`` connect."""
+    joined = members.join(connected_components(links).toDF("team", "merged"), "team", "left")
+    return joined.withColumn("team", F.coalesce("merged", "team")).drop("merged")
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
@@ -132,76 +61,7 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     chosen = F.array(F.max("own"), F.min_by("own", F.xxhash64("group")))
     pivots = materialize(postings.groupBy("token").agg(F.array_distinct(chosen).alias("pivots")))
     met = postings.join(pivots, "token").withColumn("pivot", F.explode("pivots"))
-    partners = met.where(_within_reach("own", "pivot")).select("group", "pivot.leader")
+    partners = met.where(within_reach("own", "pivot")).select("group", "pivot.leader")
     partners = partners.union(groups.select("group", "leader")).distinct()
     pairs = members.join(partners, "group").where("node != leader")
     return pairs.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
-
-
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` from different components whose groups pass the filters.
-
-    A token's largest component is never joined with itself: only the outsiders probe.
-    """
-    cells = members.select("group", "component", "size", "prefix").distinct()
-    postings = cells.select("group", "component", "size", F.inline("prefix"))
-    postings = materialize(
-        postings.join(materialize(_contested_tokens(postings)), "token")
-        .where("size <= longest_reach and reach >= least_size")
-        .select("token", "lanes", "largest", F.struct("group", "component", "size", "reach").alias("cell"))
-    )
-    outsiders = postings.where("cell.component != largest").select(
-        "token", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), F.col("cell").alias("probe")
-    )
-    dealt = postings.withColumn("lane", F.pmod(F.xxhash64("cell"), "lanes"))
-    pairs = (
-        outsiders.join(dealt, ["token", "lane"])
-        .where("cell.component = largest or probe.component < cell.component")
-        .where(_within_reach("probe", "cell"))
-        .select("probe.group", "probe.component", "cell.group", "cell.component")
-        .toDF("group_a", "component_a", "group_b", "component_b")
-        .distinct()
-    )
-    for end in ("a", "b"):
-        cell = [f"group_{end}", f"component_{end}"]
-        pairs = pairs.join(members.select("group", "component", "node").toDF(*cell, end), cell)
-    return pairs.select("a", "b", "component_a", "component_b")
-
-
-def _contested_tokens(postings: DataFrame) -> DataFrame:
-    """The tokens in the prefixes of several components, with the ``largest`` and bounds on them all."""
-    shares = postings.groupBy("token", "component").agg(
-        F.count("*").alias("cells"), F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
-    tokens = shares.groupBy("token").agg(
-        F.count("*").alias("components"),
-        F.max_by("component", "cells").alias("largest"),
-        F.ceil(F.sum("cells") / LANE_GROUPS).alias("lanes"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("longest_reach"),
-    )
-    return tokens.where("components > 1")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
-    part, whole = similarity.as_integer_ratio()
-    joined = pairs
-    for end in ("b", "a"):
-        joined = joined.join(sets.select("node", "size", "content").toDF(end, f"size_{end}", f"set_{end}"), end)
-    overlap = F.arrow_udf(_overlaps, "long")("set_a", "set_b")
-    union = F.col("size_a") + F.col("size_b") - F.col("overlap")
-    return joined.withColumn("overlap", overlap).where(F.col("overlap") * whole >= union * part)[pairs.columns]
-
-
-def _overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
-    sides = []
-    for contents in (left, right):
-        tokens, weights = (field.to_numpy() for field in contents.flatten().flatten())
-        cuts = np.cumsum(contents.value_lengths().to_numpy())
-        sides.append(zip(np.split(tokens, cuts)[:-1], np.split(weights, cuts)))
-    shared = [
-        weights[np.isin(tokens, others, assume_unique=True, kind="sort")].sum()
-        for (tokens, weights), (others, _) in zip(*sides)
-    ]
-    return pa.array(shared, pa.int64())
