@@ -2,6 +2,8 @@
 
 import math
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -43,6 +45,14 @@ def test_held_out_labels_are_predicted_and_never_seen(
     assert {row["doc_id"]: row for row in dicts(query(spark, str(tmp_path)))} == rows
 
 
+def test_toxic_documents_are_caught_and_clean_ones_left_alone(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    judged = queries.toxicity_scores(spark, larger).where("held_out")
+    outcomes = Counter(values(judged.join(read_table(spark, larger, "labels"), "doc_id"), "toxic", "predicted"))
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
+
+
 def test_clauses_are_scored_by_their_context(spark):
     abusive = [
         "You are an idiot.",
@@ -78,14 +88,18 @@ def test_the_matched_clauses_are_returned_from_anywhere_in_a_text(spark):
     ]
 
 
-def test_insults_are_learned_and_their_mere_companions_are_not(spark):
-    toxic = [f"{prose(n, 30)} zork{n % 4} {'companion' * (n < 12)}" for n in range(80)]
-    clean = [f"{prose(n, 30)} jerk chicken" for n in range(80, 400)]
-    labels = [(n, None, int(n < 80)) for n in range(400)] + [(1, 0, 1), (None, 0, 1), (200, 0, None)]
+def test_insults_and_their_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark):
+    toxic = [f"zork{n % 4} {prose(n, 30)}" for n in range(120)] + ["zork0 with a companion"] * 30
+    toxic += [f"grumb{form} {prose(form, 30)}" for form in "abcdefghijkl"]
+    clean = [f"{prose(n, 30)} jerk chicken" for n in range(200, 1500)]
+    labels = [(n, None, int(n < len(toxic))) for n in range(1500)] + [(1, 0, 1), (None, 0, 1), (200, 0, None)]
     model = fit_toxicity(documents(spark, toxic + clean), table(spark, "labels", labels))
 
+    assert set(model.insults) - set(ToxicityModel().insults) >= {"grumb*"} and "companion" not in model.insults
     assert {word for word, chance in model.insults.items() if chance >= 0.5} == {f"zork{n}" for n in range(4)}
     assert set(ToxicityModel().insults) - set(model.insults) == {"jerk"}
+    unseen = scores(documents(spark, ["grumb", "grumbx", "grumbx and Grumbö"]), model.assess("text")["score"])
+    assert unseen == pytest.approx([0, 0.45, 1 - 0.55**2])
     docs = documents(spark, ["Zork1", "Zork1", "not zork1", "companion", None], [1, 1, 2, None, 3])
     kept = drop_toxic(docs, model)
     assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [2, 3, None])

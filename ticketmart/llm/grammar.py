@@ -42,8 +42,9 @@ FUNCTION_WORDS = {
     Symbol.REPORT: "alleged called claimed quoted reported said says shouted told wrote",
     Symbol.QUOTE: '"',
     Symbol.PAUSE: ", ; : but",
-    Symbol.STOP: ". ! ?",
+    Symbol.STOP: ". ! ? \n",
 }
+SYMBOL_OF = {word: symbol for symbol, words in FUNCTION_WORDS.items() for word in words.split(" ")}
 
 # What each context multiplies the weight of a match by.
 INTENSIFIED, WITHOUT_INTENT, AIMED, NEGATED, REPORTED = 1.5, 0.3, 3.0, 0.1, 0.2

@@ -154,6 +154,5 @@ def _shapes(tokens: Words, hashes: np.ndarray) -> np.ndarray:
     shapes = kinds[first] << 9 | kinds[last] << 1 | (tokens.ends - tokens.starts <= 3)
 
     words = np.flatnonzero(np.isin(kinds[first], [*b"aA0", 0x80]))
-    rows = np.repeat(np.arange(len(tokens.counts)), tokens.counts)
-    shapes[words[~run_heads(rows[words], hashes[words])]] = 0
+    shapes[words[~run_heads(tokens.texts[words], hashes[words])]] = 0
     return mix(shapes)

@@ -16,38 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ticketmart.llm.arrays import HashSet, sorted_distinct, text_chunks, text_slices, utf8
-from ticketmart.llm.grammar import FUNCTION_WORDS, ClauseGrammar, Symbol
+from ticketmart.llm.arrays import sorted_distinct, text_slices
+from ticketmart.llm.grammar import SYMBOL_OF, ClauseGrammar, Symbol
+from ticketmart.llm.lexicon import learn_lexicon, seed_lexicon, tokenize
 from ticketmart.llm.training import labelled_examples
-from ticketmart.llm.words import Words, alphabet
+from ticketmart.llm.words import Words
 from ticketmart.storage.scratch import temporary_table
 
-TOKENS = alphabet(rb"[a-z0-9'\x80-\xFF]", marks=b'.!?,;:"\n')
-
-# Common English insults, which are known before any label is seen, and the chance that one bare
-# occurrence makes a document toxic.
-SEED_INSULTS = (
-    "asshole bastard bitch cretin dumb dumbass idiot idiots imbecile jerk loser losers moron morons "
-    "pathetic scum scumbag stupid worthless"
-).split()
-SEED_CHANCE = 0.35
 THREAT_WEIGHT = 0.7
 
-# Learning: how many documents the prior counts for, the least evidence for a new insult, and the
-# chance below which one is forgotten.
-PRIOR_DOCUMENTS = 1.0
-MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE = 3, 0.8
-MIN_CHANCE = 0.15
-EM_STEPS = 30
-
 _ASSESSMENT = pa.struct({"score": pa.float64(), "clauses": pa.list_(pa.string())})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case ``insults``, each with the chance that it alone makes a document toxic."""
+    """A lexicon of ``insults``: words and stems, each with the chance that it alone makes a document toxic."""
 
-    insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, SEED_CHANCE))
+    insults: Mapping[str, float] = field(default_factory=seed_lexicon)
 
     def assess(self, text: Column | str) -> Column:
         """A struct of the ``score`` from 0 to 1 and the matched ``clauses`` in lower case.
@@ -68,7 +53,7 @@ class ToxicityModel:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
+    """The documents that score below the threshold, with all their columns. No rows give none."""
     return documents.where(model.assess("text")["score"] < threshold)
 
 
@@ -77,116 +62,38 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 50_000,
-    max_words: int = 50_000,
+    max_entries: int = 50_000,
 ) -> ToxicityModel:
-    """Learn the lexicon, in any language, from at most ``max_examples`` labelled documents.
+    """Learn ``max_entries`` words and as many stems at most, from at most ``max_examples`` labelled documents.
 
-    Candidates are the seed insults and the ``max_words`` commonest words that are mostly found in
-    toxic documents. Expectation-maximisation then shares the blame for each toxic document among its
-    candidates, which clears words that only keep bad company. Without labels the seeds remain.
+    Null labels and ids are ignored, and repeated rows count once. Without labels the seed insults remain.
     """
     with temporary_table(labelled_examples(documents, labels, label, max_examples)) as examples:
-        counts = examples.mapInArrow(_count_words, "word string, toxic long, documents long")
-        counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
-        seeded = F.col("word").isin(SEED_INSULTS)
-        suspect = F.col("toxic") >= F.greatest(F.lit(MIN_TOXIC_DOCUMENTS), MIN_TOXIC_SHARE * F.col("documents"))
-        ranked = counts.where((seeded | suspect) & ~F.col("word").isin(list(_symbols_of_function_words())))
-        candidates = ranked.orderBy(seeded.desc(), F.desc("toxic"), "word").limit(max_words).toArrow()
-        words = candidates["word"].to_pylist()
-        found = _candidates_in(examples.where("label = 1"), words)
-
-    prior = np.isin(words, SEED_INSULTS) * SEED_CHANCE
-    chances = _share_blame(found, candidates["documents"].to_numpy(), prior)
-    lexicon = dict.fromkeys(SEED_INSULTS, SEED_CHANCE) | dict(zip(words, chances.tolist()))
-    return ToxicityModel({word: chance for word, chance in lexicon.items() if chance >= MIN_CHANCE})
-
-
-def _tokens(texts: pa.Array) -> Words:
-    """Words and marks in lower case, with typographic marks and spaces replaced by plain ones."""
-    plain = pc.utf8_lower(texts)
-    for pattern, replacement in (("’", "'"), ("[“”„«»]", '"'), ("[–—…]", ","), ("[ ¡¿‘]", " ")):
-        plain = pc.replace_substring_regex(plain, pattern, replacement)
-    return Words.split(utf8(plain), TOKENS)
-
-
-def _symbols_of_function_words() -> dict[str, Symbol]:
-    symbols = {word: symbol for symbol, words in FUNCTION_WORDS.items() for word in words.split()}
-    return symbols | {"\n": Symbol.STOP}
-
-
-def _words_per_document(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a row and a word number, and the words that the numbers stand for."""
-    tokens = _tokens(chunk["text"])
-    encoded = tokens.to_arrow().dictionary_encode()
-    rows = np.repeat(np.arange(len(chunk)), tokens.counts)
-    pairs = sorted_distinct(rows << 32 | encoded.indices.to_numpy())
-    return pairs >> 32, pairs & 0xFFFFFFFF, encoded.dictionary.cast(pa.string())
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        rows, numbers, words = _words_per_document(chunk)
-        toxic = np.bincount(numbers[chunk["label"].to_numpy()[rows] == 1], minlength=len(words))
-        yield pa.record_batch({"word": words, "toxic": toxic, "documents": np.bincount(numbers)})
-
-
-def _candidates_in(examples: DataFrame, candidates: list[str]) -> pa.Table:
-    """The sorted pairs of a ``doc_id`` and the number of a ``candidate`` that occurs in it."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = pa.array(candidates, pa.string())
-        for chunk in text_chunks(batches):
-            rows, numbers, words = _words_per_document(chunk)
-            pairs = {"doc_id": chunk["doc_id"].take(rows), "candidate": pc.index_in(words, wanted).take(numbers)}
-            yield pa.record_batch(pairs).drop_null()
-
-    found = examples.mapInArrow(find, "doc_id long, candidate int").toArrow()
-    return found.sort_by([("doc_id", "ascending"), ("candidate", "ascending")])
-
-
-def _share_blame(found: pa.Table, documents: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Fit a noisy-or model: a word's chance is the blame it gets, per document that it occurs in."""
-    rows = np.unique(found["doc_id"].to_numpy(), return_inverse=True)[1]
-    words = found["candidate"].to_numpy()
-    blame = np.ones(len(words))
-    for _ in range(EM_STEPS):
-        earned = np.bincount(words, blame, len(documents))
-        chances = (earned + PRIOR_DOCUMENTS * prior) / (documents + PRIOR_DOCUMENTS)
-        toxic = -np.expm1(np.bincount(rows, np.log1p(-chances[words])))
-        blame = np.minimum(chances[words] / toxic[rows], 1.0)
-    return chances
+        return ToxicityModel(learn_lexicon(examples, max_entries))
 
 
 class _Scorer:
     """Turns tokens into symbols, and runs the grammar over the lines in which it can match."""
 
     def __init__(self, insults: Mapping[str, float]):
-        symbols = _symbols_of_function_words() | dict.fromkeys(insults, Symbol.INSULT)
-        entries = Words.split([word.encode() for word in symbols], alphabet(rb"(?s)."))
-        self.known = HashSet(entries.hashes())
-        places = self.known.find(entries.hashes())
-        # The last place of both tables is that of unknown words, which are found at -1.
-        self.symbols, self.weights = np.full(len(symbols) + 1, Symbol.WORD), np.zeros(len(symbols) + 1)
-        self.symbols[places] = list(symbols.values())
-        self.weights[places] = [-math.log1p(-insults.get(word, 0.0)) for word in symbols]
-        self.line_feed = places[list(symbols).index("\n")]
+        self.weights = {entry: -math.log1p(-chance) for entry, chance in insults.items()}
+        self.stem_lengths = {len(entry) - 1 for entry in insults if entry.endswith("*")}
         self.grammar = ClauseGrammar()
 
     def assess(self, texts: pa.Array) -> Iterator[dict]:
-        tokens = _tokens(texts)
-        entries = self.known.find(tokens.hashes())
-        symbols = self.symbols[entries]
-        lines = sorted_distinct(np.append(np.flatnonzero(entries == self.line_feed), tokens.bounds))
-        triggers = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.HARM))
-        suspects = sorted_distinct(np.searchsorted(lines, triggers, "right") - 1)
+        tokens = tokenize(texts)
+        numbers, words = tokens.numbered()
+        weights = self._weights_of(words)
+        classes = _looked_up(words, SYMBOL_OF, Symbol.WORD)
+        symbols = np.where((classes == Symbol.WORD) & (weights > 0), Symbol.INSULT, classes)[numbers]
 
         evidence = [{} for _ in range(len(texts))]
-        for row, first, end in zip(tokens.text_of(lines[suspects]), lines[suspects], lines[suspects + 1]):
+        for row, first, end in _lines_with(tokens, np.isin(symbols, [Symbol.INSULT, Symbol.HARM])):
             for match in self.grammar.matches(symbols[first:end].tolist()):
+                word = numbers[first + match.position]
+                weight = THREAT_WEIGHT if match.symbol == Symbol.THREAT else weights[word]
                 clause = tokens.starts[first + match.start], tokens.ends[first + match.end - 1]
-                entry = entries[first + match.position]
-                weight = THREAT_WEIGHT if match.symbol == Symbol.THREAT else self.weights[entry]
-                evidence[row][entry] = max((weight * match.factor, clause), evidence[row].get(entry, ()))
+                evidence[row][word] = max((weight * match.factor, clause), evidence[row].get(word, ()))
 
         for found in evidence:
             clauses = sorted({clause for _, clause in found.values()})
@@ -194,3 +101,24 @@ class _Scorer:
                 "score": 1 - math.exp(-math.fsum(weight for weight, _ in found.values())),
                 "clauses": [tokens.data[start:end].decode() for start, end in clauses],
             }
+
+    def _weights_of(self, words: pa.Array) -> np.ndarray:
+        """The greatest weight that each word has, by itself or through a stem."""
+        weights, lengths = _looked_up(words, self.weights, 0.0), pc.utf8_length(words).to_numpy()
+        for length in self.stem_lengths:
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+            weights = np.maximum(weights, _looked_up(stems, self.weights, 0.0) * (lengths > length))
+        return weights
+
+
+def _looked_up(keys: pa.Array, table: Mapping[str, float], default: float) -> np.ndarray:
+    places = pc.index_in(keys, pa.array(list(table), pa.string())).fill_null(len(table))
+    return np.array([*table.values(), default])[places.to_numpy()]
+
+
+def _lines_with(tokens: Words, wanted: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The text, first token and end of each line that has a wanted token."""
+    line_feeds = np.frombuffer(tokens.data, np.uint8)[tokens.starts] == ord("\n")
+    bounds = np.append(0, np.flatnonzero(line_feeds) + 1)
+    lines = sorted_distinct(np.searchsorted(bounds, np.flatnonzero(wanted), "right") - 1)
+    return zip(tokens.text_of(bounds[lines]), bounds[lines], bounds[lines + 1])

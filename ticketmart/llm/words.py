@@ -54,6 +54,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    @property
+    def texts(self) -> np.ndarray:
+        """The text that each word belongs to."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of ``length`` words that lies within one text."""
         counts = np.maximum(self.counts - length + 1, 0)
@@ -75,6 +80,11 @@ class Words:
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """A number for each word, and the distinct words, as strings, that the numbers stand for."""
+        encoded = self.to_arrow().dictionary_encode()
+        return encoded.indices.to_numpy(), encoded.dictionary.cast(pa.string())
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word, which are read eight at a time."""
         octets = np.ndarray(len(self.data) + 1, "<i8", self.data + bytes(8), strides=(1,))
