@@ -109,10 +109,10 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
 
     cap = F.col("source_size") * max_epochs
     soonest_full = Window.orderBy(cap / F.col("weight"), "stream")
-    onwards = soonest_full.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    from_the_end = Window.orderBy(F.desc(cap / F.col("weight")), F.desc("stream"))
     everything = soonest_full.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     capped = _sum_before(F.when(F.col("weight").isNotNull(), cap), soonest_full)
-    level = (budget * F.sum("source_size").over(everything) - capped) / F.sum("weight").over(onwards)
+    level = (budget * F.sum("source_size").over(everything) - capped) / F.sum("weight").over(from_the_end)
     share = F.max("level").over(everything) * F.col("weight")
     return (
         sources.withColumn("level", level)
