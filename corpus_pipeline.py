@@ -2,9 +2,11 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where the folder ``sf_dir`` holds the ``labels``
 and ``benchmark`` tables. It works on all that the stage before it kept. All but the last return the
-columns of ``documents``.
+columns of ``documents``. As a script, it takes the input folder and a new folder for the mix.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ticketmart.llm.inputs import read_table
 from ticketmart.llm.near_duplicates import drop_near_duplicates
 from ticketmart.llm.queries import TOXIC_SCORE, toxicity_model, training_mix
 from ticketmart.llm.toxicity import drop_toxic
+from ticketmart.session import build_session
 from ticketmart.storage.scratch import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -82,3 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages and write the mix, sorted into the order in which it is to be read."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and mix a corpus for training.")
+    parser.add_argument("inputs", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the mix, which must not exist yet")
+    args = parser.parse_args(arguments)
+    run(build_session("corpus pipeline"), args.inputs).orderBy("slot", "offset").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
