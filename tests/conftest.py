@@ -10,7 +10,10 @@ from ticketmart.storage.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A plain session in a time zone far from UTC, on which no result may depend."""
+    """A session in a time zone far from UTC, whose workers cannot import the library from this folder.
+
+    No result may depend on either. The JVM skips its slower compiler, which tiny tables do not repay.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -18,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Pacific/Marquesas")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
