@@ -37,6 +37,24 @@ def test_replacing_years_writes_only_those_that_change(spark, warehouse):
     assert files_of_year(raw.table, 2020) > added_to
 
 
+def test_a_new_year_that_was_half_moved_in_is_completed_and_not_replaced(spark, warehouse, monkeypatch):
+    table = warehouse.table("years", "n long, year int", ("year",))
+    move = files.move
+
+    def move_once(*arguments):
+        move(*arguments)
+        raise OSError("stopped")
+
+    with table.staging_folder() as folder:
+        spark.range(0, 3, 1, 3).selectExpr("id AS n", "2020 AS year").write.parquet(folder, "append", "year")
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(files, "move", move_once)
+            table.publish(folder, [2020])
+        table.publish(folder, [2020])
+        table.publish(folder, [2020])
+    assert values(table.read_published(), "n") == [0, 1, 2]
+
+
 def test_stored_files_are_sorted(spark, warehouse):
     rows = raw_frame(spark, [ticket(f"T{n}", date(2022 + n % 2, 12 - n % 12, 1)) for n in range(100)])
     warehouse.raw.import_rows(rows)

@@ -68,7 +68,7 @@ def test_a_burst_is_completed_by_late_tickets_from_the_year_before(spark, tables
 
 
 def test_the_usual_description_need_not_lead_in_any_batch(spark, tables, deliver):
-    for descriptions, die_after in [("AAABB", None), ("CCCBB", "overwrite")]:
+    for descriptions, die_after in [("AAABB", None), ("CCCBB", "update")]:
         rows = raw_frame(spark, [ticket(description=text) for text in descriptions])
         deliver(rows, lambda stream: start_code_dimension(stream, tables), die_after)
     assert values(tables.codes.read(), "infraction_description", "total_tickets") == [("B", 10)]
@@ -105,7 +105,8 @@ def test_a_late_row_rewrites_only_its_own_day(spark, tables, deliver):
 
     [rewritten] = before - set(tables.tickets.read().inputFiles())
     assert "infraction_day=12" in rewritten
-    assert values(tables.monthly.read(), "ticket_count", "unique_infraction_codes", "top_infraction_code") == [(11, 2, 1)]
+    figures = "ticket_count", "unique_infraction_codes", "top_infraction_code"
+    assert values(tables.monthly.read(), *figures) == [(11, 2, 1)]
 
 
 def test_the_number_of_state_stores_is_the_streams_own(spark, tables, tmp_path):

@@ -65,9 +65,13 @@ class Table:
             raise FileNotFoundError(f"{self.path} has not been built, or its last rebuild was stopped")
         return self.read()
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Rebuild the whole table from ``rows``."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Rebuild the whole table from ``rows``.
+
+        Rows that a shuffle has just spread evenly need no ``rebalance``. Each task then writes a file
+        for every partition that it has rows of.
+        """
+        self._writer(rows, rebalance).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
@@ -91,17 +95,22 @@ class Table:
     def publish(self, folder: str, replaced: Collection[int] = ()) -> None:
         """Add staged rows to a table with one partition column, in place of the ``replaced`` partitions.
 
-        This can be repeated after a stop at any point. A replacement is copied and so can be copied
-        again, while added files are moved and so arrive only once.
+        This can be repeated after a stop at any point. What replaces stored rows is copied and so can
+        be copied again, while all other files are moved and so arrive only once.
         """
         if not files.exists(self.spark, f"{folder}/_SUCCESS"):
             raise FileNotFoundError(f"No complete rows are staged in {folder}")
         self.recover()
         [column] = self.partition_by
-        staged = [name for name in files.list_names(self.spark, folder) if name.startswith(f"{column}=")]
+        # A partition that has received some of its files must not be taken for one to be replaced.
+        for value in set(replaced).difference(self.partition_values()):
+            files.touch(self.spark, f"{folder}/_NEW_{value}")
+        names = files.list_names(self.spark, folder)
+        staged = [name for name in names if name.startswith(f"{column}=")]
+        replaced = [value for value in replaced if f"_NEW_{value}" not in names]
         replacing = {f"{column}={value}" for value in replaced}
         if replacing.intersection(staged):
-            self._publish(self._scan(folder).where(F.col(column).isin(list(replaced))), rebalance=False)
+            self._publish(self._scan(folder).where(F.col(column).isin(replaced)), rebalance=False)
         for partition in replacing.difference(staged):
             self._no_rows().drop(column).write.parquet(f"{self.path}/{partition}", "overwrite")
         for partition in set(staged) - replacing:
@@ -125,10 +134,10 @@ class Table:
         that exist nowhere else. The new rows are therefore saved beside the table first, from
         where :meth:`recover` can publish them again.
         """
+        self.recover()
         if not files.exists(self.spark, self.path):
             self._publish(rewrite(self._no_rows()))
             return
-        self.recover()
         with files.own_folder(self.spark, self._updates, keep_on_error=True) as saved:
             stored = self.read() if partitions is None else self.read_partitions(partitions)
             rewrite(stored).select(*self.columns).write.options(**_MARK_SUCCESS).parquet(saved, "append")
@@ -150,7 +159,8 @@ class Table:
 
     @property
     def _updates(self) -> str:
-        return f"{self.path}/_updates"
+        # Outside the table's folder, all of which Spark replaces if the table has no partitions.
+        return f"{self.path}.updates"
 
     def _no_rows(self) -> DataFrame:
         return local_table(self.spark, [], self.schema)
