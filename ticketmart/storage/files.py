@@ -58,7 +58,7 @@ def concatenate(spark: SparkSession, prefix: bytes, sources: Iterable[str], targ
 def input_paths(frame: DataFrame) -> DataFrame:
     """The ``path`` of every file that a scan has listed, as a URI, without passing them through Python."""
     spark = frame.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(frame._jdf.inputFiles())
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(frame._jdf.inputFiles())
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
 
