@@ -25,7 +25,7 @@ def refresh_fact(fact: Table, raw: DataFrame, full_refresh: bool = False, lookba
     """
     mark = None if full_refresh or not fact.exists() else high_water_mark(fact)
     if mark is None:
-        fact.overwrite(fact_tickets(stage_tickets(raw)))
+        fact.overwrite(fact_tickets(stage_tickets(raw)), rebalance=False)
         return
     recent = dated_from(raw, mark - timedelta(days=lookback_days))
     with temporary_table(fact_tickets(stage_tickets(recent))) as batch:
