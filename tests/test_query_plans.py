@@ -38,7 +38,9 @@ def test_reports_read_only_what_identifies_and_prices_a_ticket(spark, sample_dir
     assert not re.search("infraction_description|location1|province|Window", plan)
 
 
-@pytest.mark.parametrize("query", [reports.year_kpis, reports.time_of_day_share, reports.dense_heatmap])
+@pytest.mark.parametrize(
+    "query", [reports.kpi_summary, reports.year_kpis, reports.time_of_day_share, reports.dense_heatmap]
+)
 def test_totals_beside_details_cost_no_second_scan(spark, sample_dir, query):
     assert executed_plan(query(spark, sample_dir)).count("FileScan") == 1
 

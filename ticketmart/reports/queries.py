@@ -11,7 +11,7 @@ from ticketmart.sources.inputs import read_input
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total tickets and revenue, the average fine and the number of violation types."""
-    return summaries.kpi_summary(_monthly(spark, data_dir), _codes(spark, data_dir))
+    return summaries.kpi_summary_of_fact(read_tickets(spark, data_dir))
 
 
 def annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:

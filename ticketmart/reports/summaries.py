@@ -16,12 +16,24 @@ VIOLATION_COLUMNS = ("infraction_description", "standard_fine_amount", "total_ti
 
 def kpi_summary(monthly: DataFrame, codes: DataFrame) -> DataFrame:
     """One row of headline figures. The average is per ticket, whether it has a fine or not."""
+    return monthly.agg(*_headline_figures()).withColumn("unique_violation_types", codes.agg(F.count("*")).scalar())
+
+
+def kpi_summary_of_fact(fact: DataFrame) -> DataFrame:
+    """The :func:`kpi_summary` of a fully refreshed fact, in one pass and without the other models."""
+    by_code = fact.groupBy("infraction_code").agg(
+        F.count("*").alias("ticket_count"), money_sum("set_fine_amount").alias("total_fines_cad")
+    )
+    return by_code.agg(*_headline_figures(), F.count("infraction_code").alias("unique_violation_types"))
+
+
+def _headline_figures() -> list[Column]:
     tickets, revenue = F.sum("ticket_count"), money_sum("total_fines_cad")
-    return monthly.agg(
+    return [
         F.zeroifnull(tickets).alias("total_tickets"),
         whole_amount(revenue).alias("total_revenue_cad"),
         rounded_ratio(revenue, tickets, 2).alias("avg_fine_cad"),
-    ).withColumn("unique_violation_types", codes.agg(F.count("*")).scalar())
+    ]
 
 
 def annual_trend(monthly: DataFrame) -> DataFrame:
