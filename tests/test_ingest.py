@@ -220,7 +220,7 @@ def test_a_new_request_is_not_swallowed_by_an_unfinished_run(spark, warehouse, d
 
 
 def test_a_resumed_run_leaves_finished_years_alone(warehouse, downloads):
-    stopped = LoadRun(warehouse, resource_catalog(downloads[0]), downloads[1], [2021, 2022])
+    stopped = LoadRun(warehouse, resource_catalog(downloads[0]), downloads[1], [2021, 2022], "full refresh")
     stopped.attempt([2021])
     written = set(warehouse.raw.read().inputFiles())
 

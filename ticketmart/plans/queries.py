@@ -67,7 +67,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int
     """
     warehouse = _warehouse_with_raw(spark, data_dir)
     responses, files = _downloads(spark, data_dir)
-    catalog = materialize(resource_catalog(responses))
+    catalog = resource_catalog(responses)
     years = list(offered_years(catalog))
 
     done = [year for year in years[:-1] if year <= stop_after]
@@ -101,7 +101,7 @@ def ingest_request_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_raw(spark, data_dir)
     responses, files = _downloads(spark, data_dir)
     with suppress(CatalogError):
-        earlier = materialize(resource_catalog(responses.where(F.col("fetched_at") < F.lit(FIRST_REQUEST))))
+        earlier = resource_catalog(responses.where(F.col("fetched_at") < F.lit(FIRST_REQUEST)))
         LoadRun(warehouse, earlier, files, [2020, 2022, 2023]).attempt([2020, 2022])
     report = ingest(warehouse, responses, files, years="2018,2022,2024")
 

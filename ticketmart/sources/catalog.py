@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmart.storage.scratch import materialize
+
 logger = logging.getLogger(__name__)
 
 _ENVELOPE_SCHEMA = "bodies array<string>, seal string"
@@ -58,20 +60,27 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 def resource_catalog(responses: DataFrame) -> DataFrame:
     """The distinct resources that good responses list, each with the year in its name.
 
-    Logs how many responses were rejected, and raises :class:`CatalogError` if all were.
+    The responses are parsed once, into a stored table. Logs how many were rejected, and raises
+    :class:`CatalogError` if all were.
     """
-    parsed = parse_responses(responses)
-    outcomes = dict(parsed.groupBy("problem").count().collect())
+    # Each response also gets one entry without a text, by which the responses are counted.
+    resources = F.when(F.isnull("problem"), F.col("resources"))
+    texts = F.array_prepend(F.coalesce(resources, F.array()), F.lit(None).cast("string"))
+    counts = materialize(
+        parse_responses(responses)
+        .select("problem", F.explode(texts).alias("text"))
+        .withColumn("entry", F.from_json("text", _RESOURCE_SCHEMA))
+        .groupBy("problem", F.isnotnull("text").alias("is_resource"), "entry.name", "entry.url", "entry.format")
+        .count()
+    )
+    outcomes = dict(counts.where("NOT is_resource").select("problem", "count").collect())
     good = outcomes.pop(None, 0)
     if outcomes:
         logger.warning("Rejected catalogue responses, by problem: %s", outcomes)
     if not good:
         raise CatalogError("No catalogue response reports success")
 
-    texts = parsed.select(F.explode(F.when(F.isnull("problem"), F.col("resources"))).alias("text"))
-    entries = texts.select(F.from_json("text", _RESOURCE_SCHEMA).alias("entry"))
-    listed = entries.groupBy("entry.name", "entry.url", "entry.format").count()
-    return listed.select(
+    return counts.where("is_resource").select(
         F.col("name").alias("resource_name"),
         "url",
         F.col("format").alias("file_format"),
