@@ -2,6 +2,7 @@
 
 import logging
 import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -29,6 +30,9 @@ DECLARED_CHECKS = {
     "rpt_top_streets": {"street_address": _KEY, "ticket_count": _REQUIRED},
 }
 
+# A view that only adds columns to another has the same rows, so one pass over it serves both.
+_CHECKED_WITHIN = {"stage_tickets": "enrich_tickets"}
+
 _RESULT_SCHEMA = "model string, column_name string, check_name string, failures bigint, passed boolean"
 
 
@@ -62,12 +66,16 @@ def check_unique(frame: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
 def run_checks(
     models: Models, checks: Mapping[str, Mapping[str, Sequence[str]]] = DECLARED_CHECKS
 ) -> QualityReport:
-    """Evaluate all checks, with one pass over each model, and log those that fail.
+    """Evaluate all checks, with at most one pass over each model, and log those that fail.
 
     ``failures`` counts the null rows of a not-null check, and the repeated values of a
     uniqueness check.
     """
-    tallies = [_tally(models[model], model, columns) for model, columns in checks.items()]
+    cells = defaultdict(list)
+    for model, columns in checks.items():
+        wider = _CHECKED_WITHIN.get(model)
+        cells[wider if wider in checks else model] += [_cell(model, *column) for column in columns.items()]
+    tallies = [_tally(models[model], own) for model, own in cells.items()]
     found = {(row.model, row.column_name): row for row in reduce(DataFrame.union, tallies).collect()}
     results = []
     for model, columns in checks.items():
@@ -103,18 +111,21 @@ def record_checks(models: Models, warehouse: Warehouse) -> QualityReport:
     return report
 
 
-def _tally(frame: DataFrame, model: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Both kinds of failure per column. Only values that must be unique are shuffled."""
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.isnull(name).alias("is_null"),
-            (F.col(name) if UNIQUE in checks else F.lit(None)).cast("string").alias("key_value"),
-        )
-        for name, checks in columns.items()
-    ]
-    values = frame.select(F.inline(F.array(*cells))).groupBy("column_name", "is_null", "key_value").count()
-    return values.groupBy(F.lit(model).alias("model"), "column_name").agg(
+def _cell(model: str, column: str, checks: Sequence[str]) -> Column:
+    """What the checks of one column need to know of a row. Only values that must be unique are kept."""
+    return F.struct(
+        F.lit(model).alias("model"),
+        F.lit(column).alias("column_name"),
+        F.isnull(column).alias("is_null"),
+        (F.col(column) if UNIQUE in checks else F.lit(None)).cast("string").alias("key_value"),
+    )
+
+
+def _tally(frame: DataFrame, cells: list[Column]) -> DataFrame:
+    """Both kinds of failure per model and column."""
+    values = frame.select(F.inline(F.array(*cells)))
+    counts = values.groupBy(values.columns).count()
+    return counts.groupBy("model", "column_name").agg(
         F.sum(F.when(F.col("is_null"), F.col("count")).otherwise(0)).alias(NOT_NULL),
         F.count_if(F.isnotnull("key_value") & (F.col("count") > 1)).alias(UNIQUE),
     )
