@@ -20,14 +20,16 @@ from tests.support import (
     records,
     ticket,
     values,
+    write_inputs,
 )
 from ticketmart.analysis.places import resolve_addresses
 from ticketmart.learning import queries
-from ticketmart.learning.change_points import enforcement_change_points, find_shifts
+from ticketmart.learning.change_points import enforcement_change_points
 from ticketmart.learning.forecast import forecast_monthly_tickets
 from ticketmart.learning.hotspots import predict_address_hotspots
 from ticketmart.learning.imputation import impute_missing_codes
 from ticketmart.learning.profiles import cluster_address_profiles
+from ticketmart.learning.segmentation import find_shifts
 from ticketmart.marts.dimensions import dim_infraction_codes
 from ticketmart.marts.queries import read_tickets
 from ticketmart.marts.staging import stage_tickets
@@ -206,6 +208,19 @@ def test_only_the_planted_shifts_are_change_points(spark):
     ]
 
 
+def test_a_campaign_shows_as_a_start_and_an_end_on_top_of_routine_tickets(spark, tmp_path):
+    days = [date(year, month, day) for year in range(2018, 2024) for month in range(1, 13) for day in range(1, 29)]
+    routine = [ticket(f"T{n}", day, address=f"{n} ELM ST") for day in days for n in range(4)]
+    campaign = [ticket(day=day, address="2 OAK RD") for day in days if date(2020, 3, 1) <= day < date(2021, 9, 1)]
+    data_dir = write_inputs(tmp_path, parking_tickets_raw=routine, campaign_tickets=campaign)
+
+    assert values(queries.campaign_change_points(spark, data_dir), "scope", "street", "changed_in", "direction") == [
+        (scope, "OAK RD", *shift)
+        for scope in ("street", "violation_street")
+        for shift in ((date(2020, 3, 1), "up"), (date(2021, 9, 1), "down"))
+    ]
+
+
 def test_shifts_are_found_in_noise_and_rarely_invented():
     chance, exposure = np.random.default_rng(5), np.ones(84)
     assert sum(bool(find_shifts(chance.poisson(6, 84), exposure)) for _ in range(2000)) <= 1

@@ -17,12 +17,13 @@ _POLISH_STEPS = 5
 
 
 def monthly_counts(fact: DataFrame, *keys: Column | str) -> DataFrame:
-    """Tickets per ``keys`` and ``month_no``, a :func:`month_number`."""
+    """Tickets per ``keys`` and ``month_no``, a :func:`month_number`, and a bit for each day that has any."""
     month_no = month_number(F.col("infraction_year"), F.col("infraction_month")).alias("month_no")
     return fact.groupBy(*keys, month_no).agg(
         F.count("*").alias("tickets"),
         F.min("infraction_day").alias("first_day"),
         F.max("infraction_day").alias("last_day"),
+        F.bit_or(F.expr("shiftleft(1L, infraction_day)")).alias("day_bits"),
     )
 
 
@@ -30,18 +31,19 @@ def fit_each_series(
     counts: DataFrame,
     keys: Sequence[str],
     city: "CityVolume",
-    fit: Callable[[np.ndarray], list[dict]],
+    fit: Callable[..., list[dict]],
     fields: str,
+    measures: Sequence[str] = ("tickets",),
 ) -> DataFrame:
-    """The rows that ``fit`` returns for each series, which it is given on the city's grid."""
+    """The rows that ``fit`` returns for each series, whose ``measures`` it is given on the city's grid."""
 
     @F.pandas_udf(f"array<struct<{fields}>>")
-    def fitted(months: pd.Series, tickets: pd.Series) -> pd.Series:
-        return pd.Series([fit(_grid(city.years, *cells)) for cells in zip(months, tickets)])
+    def fitted(*columns: pd.Series) -> pd.Series:
+        grids = ([_grid(city.years, months, each) for each in cells] for months, *cells in zip(*columns))
+        return pd.Series([fit(*of_series) for of_series in grids])
 
-    series = counts.groupBy(*keys).agg(F.collect_list(F.struct("month_no", "tickets")).alias("cells"))
-    rows = F.inline(fitted("cells.month_no", "cells.tickets"))
-    return series.select(*keys, rows)
+    series = counts.groupBy(*keys).agg(F.collect_list(F.struct("month_no", *measures)).alias("cells"))
+    return series.select(*keys, F.inline(fitted(*(f"cells.{name}" for name in ["month_no", *measures]))))
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,6 @@
 """Detects lasting shifts in the number of tickets written."""
 
-import math
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,27 +8,12 @@ from pyspark.sql import functions as F
 
 from ticketmart.analysis.codes import violation_names
 from ticketmart.analysis.places import resolve_locations
-from ticketmart.analysis.series import (
-    CityVolume,
-    divide_or_zero,
-    fit_each_series,
-    monthly_counts,
-    robust_season,
-)
+from ticketmart.analysis.series import CityVolume, divide_or_zero, fit_each_series, monthly_counts, robust_season
 from ticketmart.functions.addresses import has_address
+from ticketmart.learning.segmentation import MIN_OPEN_MONTHS, MIN_RATIO, find_shifts
 from ticketmart.session import local_table
 from ticketmart.storage.scratch import materialize
 
-# A level between two others must hold for this many months with data to count as lasting. The first
-# and the last may go on beyond the data, so for them a few months and enough evidence will do. So it
-# is for the city, whose season is known.
-MIN_MONTHS = 9
-MIN_OPEN_MONTHS = 3
-# The higher of two levels must be at least this many times the lower.
-MIN_RATIO = 1.5
-# The deviance that any shift must explain, in units of the series' own noise.
-MIN_SCORE = 16
-
 _SERIES = ("scope", "violation", "street")
 _FIELDS = (
     "month_no int, months_before int, months_after int, monthly_before double, "
@@ -54,33 +37,20 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     names = materialize(violation_names(codes).select("infraction_code", "violation"))
     counts = cells.join(streets, "location2", "left").join(names, "infraction_code", "left")
     city = CityVolume.of(cells)
-    exposure = city.days / _DAYS_PER_MONTH
-    exposure = (exposure * robust_season(divide_or_zero(city.tickets, exposure)))[city.covered]
-    months = city.month_numbers[city.covered]
-    volume = city.tickets[city.covered] * len(months) / max(city.tickets.sum(), 1)
-
-    def fit(among: int, grid: np.ndarray) -> list[dict]:
-        tickets = grid[city.covered]
-        return [
-            {"month_no": months[cut], **shift}
-            for cut, shift in find_shifts(tickets, volume, months, among=among).items()
-            if _moves_itself(tickets, exposure, cut, shift)
-        ]
+    baseline = _Baseline.of(city)
 
     scope = F.lit(["violation_street", "violation", "street"])[F.grouping_id()]
     sets = [["month_no", "violation", "street"], ["month_no", "violation"], ["month_no", "street"]]
-    parts = materialize(
+    active_days = F.bit_count(F.bit_or("day_bits"))
+    parts = (
         counts.groupingSets(sets, *sets[0])
-        .agg(scope.alias("scope"), F.sum("tickets").alias("tickets"))
+        .agg(scope.alias("scope"), F.sum("tickets").alias("tickets"), active_days.alias("active_days"))
         .where(F.col("scope").contains("violation") == F.isnotnull("violation"))
         .where(F.col("scope").contains("street") == F.isnotnull("street"))
     )
-    city_shifts = find_shifts(city.tickets[city.covered], exposure, months, MIN_OPEN_MONTHS, among=1)
-    city_rows = [{"scope": "city", "month_no": months[cut], **shift} for cut, shift in city_shifts.items()]
-    shifts = local_table(fact.sparkSession, city_rows, f"scope string, violation string, street string, {_FIELDS}")
-    for name, series in parts.select(*_SERIES).distinct().groupBy("scope").count().collect():
-        in_scope = parts.where(F.col("scope") == name)
-        shifts = shifts.union(fit_each_series(in_scope, _SERIES, city, partial(fit, series), _FIELDS))
+    found = fit_each_series(parts, _SERIES, city, baseline.shifts_of_part, _FIELDS, ["tickets", "active_days"])
+    city_rows = [{"scope": "city", **shift} for shift in baseline.shifts_of_city()]
+    shifts = found.union(local_table(fact.sparkSession, city_rows, found.schema.toNullable().toDDL()))
     before, after = F.col("monthly_before"), F.col("monthly_after")
     return shifts.select(
         *_SERIES,
@@ -94,130 +64,49 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def find_shifts(
-    tickets: np.ndarray,
-    exposure: np.ndarray,
-    months: np.ndarray | None = None,
-    min_months: int = MIN_MONTHS,
-    among: int = 10_000,
-) -> dict[int, dict]:
-    """The lasting shifts in one series' rate, by the position of the first month after each.
-
-    ``months`` numbers the positions, which by default are consecutive. Circular binary segmentation
-    (Olshen and others, 2004) under a Poisson likelihood proposes cuts. The least convincing one is
-    then dropped and the others are moved to their best places, again and again, until every cut
-    stands up between its two neighbours. The more series this one is searched ``among``, the further
-    chance gets in one of them, so the evidence that is asked for grows with their logarithm.
-    """
-    min_score = max(MIN_SCORE, 6 + 2 * math.log(among))
-    months = np.arange(len(tickets)) if months is None else months
-    # No cut can gain more than a rate for every single month would, which rules out most small series.
-    expected = exposure * tickets.sum() / (exposure.sum() or 1)
-    seen = tickets > 0
-    if 2 * (tickets[seen] * np.log(tickets[seen] / expected[seen])).sum() < min_score:
-        return {}
-
-    series = _Series(tickets, exposure, months, min_months)
-    cuts = series.propose_cuts(0, len(tickets), min_score)
-    while cuts:
-        bounds = [0, *cuts, len(tickets)]
-        for place in range(1, len(cuts) + 1):
-            bounds[place] = series.best_cut(bounds[place - 1], bounds[place + 1])
-        cuts, spans = bounds[1:-1], [slice(*ends) for ends in pairwise(bounds)]
-        shifts = {cut: series.compare(*sides) for cut, sides in zip(cuts, pairwise(spans))}
-        failing = [cut for cut, (lasting, shift) in shifts.items() if not lasting or shift["score"] < min_score]
-        if not failing:
-            return {cut: shift for cut, (_, shift) in shifts.items()}
-        cuts.remove(min(failing, key=lambda cut: shifts[cut][1]["score"]))
-    return {}
-
-
-class _Series:
-    """A series' tickets and the exposure that they are a rate of, with running totals of both."""
-
-    def __init__(self, tickets: np.ndarray, exposure: np.ndarray, months: np.ndarray, min_months: int):
-        self.tickets, self.exposure, self.months, self.min_months = tickets, exposure, months, min_months
-        self.totals = np.cumsum([[0, *tickets], [0, *exposure]], axis=1)
-
-    def propose_cuts(self, first: int, end: int, min_score: float) -> list[int]:
-        """Cut out the span that differs most from the rest, then do the same within each piece."""
-        inner = self._places(first, end)
-        if not inner.size:
-            return []
-        starts, stops = np.meshgrid([first, *inner], inner)
-        allowed = (starts == first) | (stops - starts >= self.min_months)
-        starts, stops = starts[allowed], stops[allowed]
-        gains = self._gain(starts, stops, first, end)
-        if gains.max() < min_score:
-            return []
-        cuts = []
-        for start, stop in pairwise(sorted({first, int(starts[gains.argmax()]), int(stops[gains.argmax()]), end})):
-            cuts += [*self.propose_cuts(start, stop, min_score), stop]
-        return cuts[:-1]
-
-    def best_cut(self, first: int, end: int) -> int:
-        """The single cut that fits a stretch best."""
-        places = self._places(first, end)
-        return int(places[self._gain(np.full_like(places, first), places, first, end).argmax()])
-
-    def compare(self, before: slice, after: slice) -> tuple[bool, dict]:
-        """Whether the shift between two neighbouring spans is large and lasting, and its figures."""
-        spans = before, after
-        levels = [self.level(span) for span in spans]
-        lengths = [span.stop - span.start for span in spans]
-        misfit = sum(self._misfit(span) for span in spans)
-        noise = max(1.0, misfit / max(1, sum(length - 1 for length, level in zip(lengths, levels) if level)))
-
-        # A blitz or an outage moves the mean of a span, but leaves most of its months as they were.
-        low, high = spans if levels[0] < levels[1] else reversed(spans)
-        rates = self.tickets / self.exposure
-        sustained = (rates[high] > min(levels)).mean() > 2 / 3 and (rates[low] < max(levels)).mean() > 2 / 3
-        seasonal = self._recurs(before, *levels) or self._recurs(after, *reversed(levels))
-        return sustained and not seasonal and max(levels) >= MIN_RATIO * min(levels), {
-            "months_before": lengths[0],
-            "months_after": lengths[1],
-            "monthly_before": levels[0],
-            "monthly_after": levels[1],
-            "score": float(self._gain(before.start, before.stop, before.start, after.stop) / noise),
-        }
-
-    def level(self, span: slice | np.ndarray) -> float:
-        """The tickets per unit of exposure."""
-        return self.tickets[span].sum() / self.exposure[span].sum()
-
-    def _places(self, first: int, end: int) -> np.ndarray:
-        lead = self.min_months if first else MIN_OPEN_MONTHS
-        trail = self.min_months if end < len(self.tickets) else MIN_OPEN_MONTHS
-        return np.arange(first + lead, end - trail + 1)
-
-    def _gain(self, starts, stops, first: int, end: int):
-        return _deviance(*(self.totals[:, stops] - self.totals[:, starts]), *(self.totals[:, end] - self.totals[:, first]))
-
-    def _misfit(self, span: slice) -> float:
-        """Pearson's statistic, which is about the span's length unless its tickets come in bursts."""
-        expected = self.exposure[span] * self.level(span)
-        return divide_or_zero((self.tickets[span] - expected) ** 2, expected).sum()
-
-    def _recurs(self, span: slice, own: float, other: float) -> bool:
-        """Whether a short span is a season of the series' own: a year apart, it looks more like itself."""
-        echo = np.isin(self.months, [self.months[span] - 12, self.months[span] + 12])
-        short = span.stop - span.start < 12
-        return short and echo.any() and abs(self.level(echo) - own) < abs(self.level(echo) - other)
-
-
-def _moves_itself(tickets: np.ndarray, exposure: np.ndarray, cut: int, shift: dict) -> bool:
-    """Whether the series' own volume bears a shift out. Its share also moves when all the others do."""
-    spans = [slice(cut - shift["months_before"], cut), slice(cut, cut + shift["months_after"])]
-    rising = spans if shift["monthly_before"] < shift["monthly_after"] else reversed(spans)
-    low, high = (tickets[span].sum() / exposure[span].sum() for span in rising)
-    return high >= MIN_RATIO**0.5 * low
-
-
-def _deviance(count, exposure, total_count, total_exposure):
-    """Twice the log-likelihood gained by giving a part of a series a rate of its own."""
-
-    def fit(tickets, months):
-        return tickets * np.log(np.maximum(tickets, 1) / months)
-
-    rest = fit(total_count - count, total_exposure - exposure)
-    return 2 * (fit(count, exposure) + rest - fit(total_count, total_exposure))
+@dataclass(frozen=True)
+class _Baseline:
+    """The city's months with data: their ``tickets``, their ``days``, and their size by days and season."""
+
+    covered: np.ndarray
+    months: np.ndarray
+    tickets: np.ndarray
+    days: np.ndarray
+    seasonal: np.ndarray
+
+    @classmethod
+    def of(cls, city: CityVolume) -> "_Baseline":
+        length = city.days / _DAYS_PER_MONTH
+        seasonal = length * robust_season(divide_or_zero(city.tickets, length))
+        grids = city.month_numbers, city.tickets, city.days, seasonal
+        return cls(city.covered, *(grid[city.covered] for grid in grids))
+
+    def shifts_of_city(self) -> list[dict]:
+        """The city's season is known, so a few months are enough to make a level of its own."""
+        shifts = find_shifts(self.tickets, self.seasonal, self.months, MIN_OPEN_MONTHS, among=1)
+        return [{"month_no": self.months[cut], **shift} for cut, shift in shifts.items()]
+
+    def shifts_of_part(self, tickets: np.ndarray, active_days: np.ndarray) -> list[dict]:
+        """Shifts in a series' share of the city. Series share the risk of a false alarm by their tickets."""
+        tickets, volume = tickets[self.covered], self.tickets / self.tickets.mean()
+        factors = self._factors(tickets, active_days[self.covered])
+        shifts = find_shifts(tickets, volume, self.months, among=self.tickets.sum() / tickets.sum(), factors=factors)
+        own = {cut: shift for cut, shift in shifts.items() if self._moves_itself(tickets, cut, shift)}
+        return [{"month_no": self.months[cut], **shift} for cut, shift in own.items()]
+
+    def _factors(self, tickets: np.ndarray, active_days: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """On how many days a series has tickets, and how many it has then, against a steady share of the city.
+
+        Officers write tickets in bursts, so each of the two is far less noisy than their product.
+        """
+        pace = self.tickets / self.days
+        idle_share = 1 - active_days.sum() / self.days.sum()
+        usual_days = self.days * (1 - idle_share ** (pace / pace.mean()))
+        return [(active_days, usual_days), (tickets, active_days * self.tickets / usual_days)]
+
+    def _moves_itself(self, tickets: np.ndarray, cut: int, shift: dict) -> bool:
+        """Whether the series' own volume bears a shift out. Its share also moves when all the others do."""
+        spans = [slice(cut - shift["months_before"], cut), slice(cut, cut + shift["months_after"])]
+        rising = spans if shift["monthly_before"] < shift["monthly_after"] else reversed(spans)
+        low, high = (tickets[span].sum() / self.seasonal[span].sum() for span in rising)
+        return high >= MIN_RATIO**0.5 * low

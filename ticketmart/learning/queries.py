@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketmart.learning import change_points, forecast, hotspots, imputation, profiles
 from ticketmart.learning.results import ModelResult
+from ticketmart.marts import staging
 from ticketmart.marts.dimensions import dim_infraction_codes
+from ticketmart.marts.fact import fact_tickets
 from ticketmart.marts.queries import read_tickets, stage_tickets
+from ticketmart.sources.inputs import read_input, read_raw
 from ticketmart.storage.warehouse import Warehouse
 
 
@@ -43,6 +46,13 @@ def enforcement_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_points.enforcement_change_points(read_tickets(spark, data_dir), codes)
 
 
+def campaign_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting shifts in all enforcement, routine and campaigns together: where a campaign began or ended."""
+    campaigns = read_input(spark, data_dir, "campaign_tickets")
+    staged = staging.stage_tickets(read_raw(spark, data_dir).union(campaigns))
+    return change_points.enforcement_change_points(fact_tickets(staged, ()), dim_infraction_codes(staged))
+
+
 def _reported(title: str, result: ModelResult) -> DataFrame:
     figures = [row.asDict() for row in result.summary.collect()]
     Warehouse.scratch(result.rows.sparkSession).record_summary(title, *figures)

@@ -6,6 +6,7 @@ from ticketmart.schemas import RAW_SCHEMA, TICKET_COLUMNS
 
 INPUT_SCHEMAS = {
     "parking_tickets_raw": RAW_SCHEMA,
+    "campaign_tickets": RAW_SCHEMA,
     "ticket_batches": ", ".join(["source_year int", *[f"{name} string" for name in TICKET_COLUMNS]]),
     "source_files": (
         "file_id bigint, url string, file_format string, fetched_at timestamp, content binary"
