@@ -1,7 +1,5 @@
 """Pre-aggregated tables that reports and dashboards read instead of the fact."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,13 +93,14 @@ def month_code_address_cube(fact: DataFrame) -> DataFrame:
         .groupBy(*coarse, "location2")
         .agg(F.count("*").alias("tickets"), money_sum("set_fine_amount").alias("total_fines_cad"))
     )
-    by_address = [[*kept, "location2"] for kept in (coarse[:1], coarse[1:], [])]
-    levels = [
-        finest.withColumn("rolled_up", F.lit(0)),
-        finest.groupingSets(by_address, *coarse, "location2").agg(F.grouping_id().alias("rolled_up"), *sums),
-        finest.groupBy(coarse).agg(*sums).cube(coarse).agg((2 * F.grouping_id() + 1).alias("rolled_up"), *sums),
-    ]
-    cube = reduce(DataFrame.unionByName, levels)
+    address_sets = [[*kept, "location2"] for kept in (coarse[:1], coarse[1:], [])]
+    by_address = finest.groupingSets(address_sets, *coarse, "location2").agg(F.grouping_id().alias("rolled_up"), *sums)
+    all_addresses = finest.groupBy(coarse).agg(*sums).cube(coarse)
+    cube = (
+        finest.withColumn("rolled_up", F.lit(0))
+        .unionByName(by_address)
+        .unionByName(all_addresses.agg((2 * F.grouping_id() + 1).alias("rolled_up"), *sums), allowMissingColumns=True)
+    )
     label = year_month(F.year("first_day"), F.month("first_day"))
     return cube.select(
         F.col("rolled_up").cast("int"),
