@@ -146,6 +146,11 @@ def values(rows: DataFrame | pa.Table, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
+    """All rows as sorted tuples."""
+    return values(rows, *rows.schema.names)
+
+
 def grouped(rows, key) -> dict:
     groups = {}
     for row in rows:
