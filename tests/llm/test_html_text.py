@@ -40,6 +40,11 @@ PAGES = {
         f"<form><div><h1>Title</h1><p>{STORY}</p><button>Send</button></div></form><form><p>{CHATTER}</form>",
         f"Title {STORY}",
     ),
+    "wrapper named like furniture": (
+        f"<div class='layout sidebar-right'><article><h1>Title</h1><p>{STORY}</article>"
+        f"<div class=comments><article><p>{CHATTER}</article></div></div>",
+        f"Title {STORY}",
+    ),
     "inline markup": (
         "<article><p>Un<b>broken</b> <a href=/x>link</a>,&#32;&lt;p&gt; &amp;amp;\n\t caf&eacute;<!-- <p>no -->"
         "<script>s = '</p>'</script><span style='display: none'>x<span>y</span>z</span>s.<p>Next</article>",

@@ -60,7 +60,8 @@ def test_no_words_give_an_empty_mix(spark, texts):
 @pytest.fixture(scope="module")
 def corpus(spark):
     texts = [" ".join(f"{n}:{place}" for place in range(n % 60)) for n in range(900)]
-    return documents(spark, texts, sources=[("big", "big", "big", "mid", "small", "off")[n % 7 % 6] for n in range(900)])
+    sources = [("big", "big", "big", "mid", "small", "off")[n % 7 % 6] for n in range(900)]
+    return documents(spark, texts, sources=sources)
 
 
 def planned(docs, **options):

@@ -8,6 +8,7 @@ threshold. Each page stands alone, so the job is a single pass without a shuffle
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -85,27 +86,38 @@ class _PathTotals:
 def _priors(paths: list[TagPath]) -> dict[TagPath, float]:
     """What the markup says of each path: 0 within furniture, and little outside a marked article.
 
-    An element around the main part is a wrapper, whatever it is called, and so is a form around the
-    headline. The heading in an article's own header belongs to the article.
+    The heading in an article's own header belongs to the article.
     """
-    in_article, in_furniture, around_main, around_headline = {None: False}, {None: False}, set(), set()
-    for path in reversed(paths):
-        if path.tag == "main" or path in around_main:
-            around_main.add(path.parent)
-        if path.tag in ("h1", "article") or path in around_headline:
-            around_headline.add(path.parent)
-
+    wrappers, in_article, in_furniture = _wrappers(paths), {None: False}, {None: False}
     for path in paths:
         parent = path.parent
-        wrapper = path in around_main or (path.tag == "form" and path in around_headline)
         if path.tag in HEADING_TAGS and parent.tag == "header" and in_article[parent]:
             parent = parent.parent
-        in_furniture[path] = in_furniture[parent] or (path.furniture and not wrapper)
+        in_furniture[path] = in_furniture[parent] or (path.furniture and path not in wrappers)
         opens_article = path.tag in ("article", "main") and not (in_furniture[path] or path.unseen)
         in_article[path] = in_article[parent] or opens_article
     return {path: 0.0 if in_furniture[path] else 1.0 if in_article[path] else OUTSIDE_ARTICLE for path in paths}
 
 
+def _wrappers(paths: list[TagPath]) -> set[TagPath]:
+    """The elements that hold the content, and so are no furniture whatever they are called."""
+    around_headline = _ancestors(path for path in paths if path.tag in ("h1", "article"))
+    around_story = _ancestors(path for path in around_headline if path.tag == "article")
+    return (
+        _ancestors(path for path in paths if path.tag == "main")
+        | {path for path in around_headline if path.tag == "form"}
+        | {path for path in around_story if path.tag == "div"}
+    )
+
+
+def _ancestors(paths: Iterable[TagPath]) -> set[TagPath]:
+    found = set()
+    for path in paths:
+        while (path := path.parent) and path not in found:
+            found.add(path)
+    return found
+
+
 def _smoothed(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Let each path borrow the best score near it, so that headings and lists go with their paragraphs.
 
