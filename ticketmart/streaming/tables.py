@@ -3,7 +3,8 @@
 from ticketmart.schemas import STAGED_SCHEMA
 from ticketmart.storage.warehouse import CODES_SCHEMA, MONTHLY_SCHEMA, Warehouse
 
-BY_DAY = ("infraction_year", "infraction_month", "infraction_day")
+BY_MONTH = ("infraction_year", "infraction_month")
+BY_DAY = (*BY_MONTH, "infraction_day")
 
 TICKETS_SCHEMA = (
     f"ticket_id string, {STAGED_SCHEMA}, copies bigint, first_loaded_at timestamp, "
@@ -32,9 +33,10 @@ QUARANTINE_SCHEMA = (
 class LiveTables:
     """The streamed tables of a warehouse."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, ticket_partitions: tuple[str, ...] = BY_DAY):
+        """Choose ``BY_MONTH`` where a day has too few tickets for a file. The choice holds for good."""
         table = warehouse.table
-        self.tickets = table("live_tickets", TICKETS_SCHEMA, BY_DAY)
+        self.tickets = table("live_tickets", TICKETS_SCHEMA, ticket_partitions)
         self.cells = table("live_daily_cells", CELLS_SCHEMA, ("year", "month"))
         self.monthly = table("live_tickets_monthly", MONTHLY_SCHEMA, ("year",), ("month",))
         self.bursts = table("live_address_bursts", BURSTS_SCHEMA, ("year", "month"), ("window_start",))

@@ -1,8 +1,8 @@
 """The stream that deduplicates raw rows into a ticket table, and the tables that follow from it.
 
 Any ticket may yet get another copy, so remembering tickets in Spark's state store would hold the
-whole fact there for ever. The stored table serves as the state instead. It is partitioned by year,
-month and day, and a batch reads and rewrites only the days that it has rows for.
+whole fact there for ever. The stored table serves as the state instead. A batch reads and rewrites
+only the partitions that it has rows for, which by default are days.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -60,7 +60,8 @@ def upsert_tickets(tables: LiveTables, raw: DataFrame, batch_id: int) -> list[da
         arrives_again = F.struct(*IDENTITY) == F.col("arriving")
 
         def merged(stored: DataFrame) -> DataFrame:
-            touched = stored.where(_is_among(F.make_date(*BY_DAY), days))
+            daily = tables.tickets.partition_by == BY_DAY
+            touched = stored.where(_is_among(F.make_date(*BY_DAY), days)) if daily else stored
             copies = touched.join(keys, arrives_again, "left_semi").unionByName(arrivals, allowMissingColumns=True)
             tickets = _merge_copies(copies, batch_id).select(stored.columns)
             return touched.join(keys, arrives_again, "left_anti").union(tickets)
