@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, defined, grouped, values
-from ticketmart.llm import queries
+from ticketmart.llm import exact_duplicates, queries
 from ticketmart.llm.exact_duplicates import Bucket, Directory, TextIndex, exact_duplicate_groups
 from ticketmart.storage import files
 
@@ -40,6 +40,19 @@ def test_splits_collisions_and_a_text_that_holds_half_of_the_rows(spark, tmp_pat
     assert stored.selectExpr("max(size(doc_ids))").first()[0] < 300
 
 
+def test_beyond_the_deepest_directory_a_bucket_gets_more_owners(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "MAX_DEPTH", 1)
+    texts = [prose(n % 400, 20) for n in range(410)]
+    index = TextIndex(spark, str(tmp_path), bucket_bytes=4000)
+    index.add(documents(spark, texts[:400]))
+
+    later = index.add(documents(spark, texts[400:], range(400, 410)))
+    assert values(later, *COLUMNS, "text_sha256") == expected_rows(texts)[400:]
+    assert index.directory().depth == 1
+    for pages in (tmp_path / "pages").iterdir():
+        assert max(values(spark.read.parquet(str(pages)).groupBy("bucket", "lane").count(), "count")) < 70
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     found = exact_duplicate_groups(documents(spark, list("aaaabc"), [2, 2, 3, None, None, 2]))
     assert values(found, *COLUMNS) == [

@@ -7,7 +7,6 @@ compares their bytes, so a collision of hashes never makes a duplicate.
 """
 
 import hashlib
-import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
@@ -30,6 +29,8 @@ from ticketmart.storage.scratch import shared_folder, temporary_table
 
 KEY_BITS = 63
 ENTRY_OVERHEAD_BYTES = 128
+# The directory stops doubling here, at 32 MB, so that it can be broadcast whatever the index holds.
+MAX_DEPTH = 22
 
 # A text, the batch that first had it, its smallest id there, its number of rows in all batches,
 # and its rows in the batch that is being added.
@@ -92,9 +93,8 @@ class Directory:
 class TextIndex:
     """The distinct texts of all batches added so far, in a folder that all executors share.
 
-    A bucket splits beyond ``bucket_bytes`` of distinct text, so the directory, which is broadcast,
-    has a few entries for every ``bucket_bytes`` of the index. ``hash_bits`` of each key are used;
-    fewer only make longer chains. The index takes one writer at a time.
+    A bucket splits beyond ``bucket_bytes`` of distinct text. ``hash_bits`` of each key are used; fewer
+    only make longer chains. The index takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = 16 << 20, hash_bits: int = KEY_BITS):
@@ -162,15 +162,15 @@ class TextIndex:
     def _make_room(self, directory: Directory, texts: DataFrame) -> np.ndarray:
         """Split the buckets that the texts would overfill, and return each bucket's number of lanes.
 
-        No split divides the copies of one text. A bucket that receives too many is dealt over
-        several owners, its lanes. One that receives nothing has no lane.
+        No split divides the copies of one text, or goes beyond ``MAX_DEPTH``. A bucket that is still too
+        much for a task is dealt over several owners, its lanes. One that receives nothing has no lane.
         """
         arriving = texts.mapInArrow(partial(_keys_and_sizes, self.hash_bits), "key long, bytes long")
         resident = self._read({bucket.path for bucket in directory.buckets}).select("key", "bytes", F.lit(0))
         sizes = arriving.withColumn("arriving", F.col("bytes")).union(resident).groupBy("key")
         with temporary_table(sizes.agg(F.max("bytes").alias("bytes"), F.sum("arriving").alias("arriving"))) as keys:
             total = keys.agg(F.sum("bytes")).first()[0] or 0
-            finest = max(directory.depth, (total // self.bucket_bytes).bit_length() + 1)
+            finest = max(directory.depth, min((total // self.bucket_bytes).bit_length() + 1, MAX_DEPTH))
             by_prefix = keys.groupBy(F.shiftright("key", KEY_BITS - finest))
             prefixes, *sums = by_prefix.agg(F.sum("bytes"), F.sum("arriving")).toArrow().columns
         histogram = np.zeros((2, 1 << finest), np.int64)
@@ -187,8 +187,9 @@ class TextIndex:
                 directory.split(number)
             else:
                 number += 1
-        lane_bytes = 2 * self.bucket_bytes
-        return np.array([math.ceil(load(bucket, arriving_below) / lane_bytes) for bucket in directory.buckets])
+        loads = np.array([(load(bucket, stored_below), load(bucket, arriving_below)) for bucket in directory.buckets])
+        lanes = np.ceil(loads.max(axis=1) / (2 * self.bucket_bytes)).astype(np.int64)
+        return np.where(loads[:, 1] > 0, lanes, 0)
 
 
 def _keyed_texts(texts: pa.Array, hash_bits: int) -> tuple[list[bytes], np.ndarray]:
