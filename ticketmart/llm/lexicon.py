@@ -10,6 +10,7 @@ Copies of a toxic document must not make all its words look like insults. So evi
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ MIN_CHANCE = 0.15
 # that are well known by themselves say nothing about those.
 MAX_STEM_CHANCE, WELL_KNOWN_CHANCE = 0.45, 0.75
 STEM_LENGTHS = range(3, 11)
+COMMON_WORDS = 10_000
 
 
 def tokenize(texts: pa.Array) -> Words:
@@ -93,10 +95,16 @@ class _Odds:
 
 
 def _witnesses(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each ``witness`` of each ``word`` that is mostly found in toxic documents."""
-    pairs = examples.where("label = 1").mapInArrow(_word_pairs, "doc_id long, word string, next string")
+    """Each ``witness`` of each ``word`` that is mostly found in toxic documents.
+
+    The commonest of the other words would swamp the join, so tasks drop those before the shuffle.
+    """
+    suspect = F.col("toxic") >= 4 * F.col("clean")
+    common = top_k(vocabulary.where(~suspect), "toxic", COMMON_WORDS, "word").toArrow()["word"].combine_chunks()
+    schema = "doc_id long, word string, next string"
+    pairs = examples.where("label = 1").mapInArrow(partial(_word_pairs, common), schema)
     firsts = pairs.groupBy("word", "next").agg(F.min("doc_id").alias("witness"))
-    return firsts.join(vocabulary.where("toxic >= 4 * clean"), "word", "left_semi").drop("next").distinct()
+    return firsts.join(vocabulary.where(suspect), "word", "left_semi").drop("next").distinct()
 
 
 def _likely_words(vocabulary: DataFrame, witnesses: DataFrame, odds: _Odds, limit: int) -> dict[str, float]:
@@ -150,10 +158,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "toxic": toxic, "clean": clean})
 
 
-def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each token with the next. Only a line feed is ever followed by another document's."""
+def _word_pairs(common: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with the token after it, but for the common words and those of the grammar."""
+    skipped = pa.concat_arrays([common, pa.array(list(SYMBOL_OF))])
     for chunk in text_chunks(batches):
         tokens = tokenize(chunk["text"])
         words, doc_ids = tokens.to_arrow().cast(pa.string()), chunk["doc_id"].take(tokens.texts)
-        pairs = pa.table({"doc_id": doc_ids[:-1], "word": words[:-1], "next": words[1:]})
-        yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+        pairs = pa.record_batch({"doc_id": doc_ids[:-1], "word": words[:-1], "next": words[1:]})
+        yield pairs.filter(pc.invert(pc.is_in(pairs["word"], skipped)))
