@@ -41,7 +41,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 20-word windows, with a digest of those it keeps."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents")).fillna({"text": ""})
     # Lone spaces are left alone, which spares the pattern nearly all of its matches.
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
