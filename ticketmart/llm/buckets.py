@@ -83,12 +83,18 @@ def apply_in_buckets(
             for rows in text_slices(batch["content"]):
                 yield pack(unpack(batch["content"][rows]), span)
 
+    def deliver(bucket: pa.Table) -> pa.Table:
+        result = apply(unpack(bucket["content"]))
+        # Workers are reused, and would otherwise keep the memory of their largest bucket.
+        pa.default_memory_pool().release_unused()
+        return result
+
     parcels = texts.mapInArrow(send, _PARCEL_SCHEMA)
     for span in further_spans:
         # Unlike grouping, rebalancing shares a wide range of buckets among as many tasks as it needs.
         by_address = parcels.hint("rebalance", "address").sortWithinPartitions("address")
         parcels = by_address.mapInArrow(partial(forward, span), _PARCEL_SCHEMA)
-    return parcels.groupBy("address").applyInArrow(lambda bucket: apply(unpack(bucket["content"])), schema)
+    return parcels.groupBy("address").applyInArrow(deliver, schema)
 
 
 def hop_spans(buckets: int) -> list[int]:
