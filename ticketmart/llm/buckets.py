@@ -28,7 +28,7 @@ MIN_HOT_PROBES = 8
 HOT_SHARE_OF_BUCKET = 1 / 16
 MIN_BUCKET_RECORDS = 10_000
 
-ZSTD_LEVEL = 3
+ZSTD_LEVEL = 6
 _PARCEL_SCHEMA = "address long, content binary"
 
 
