@@ -21,7 +21,8 @@ from ticketmart.llm.words import Words, alphabet, ngram_hashes
 from ticketmart.storage.scratch import temporary_table
 
 TOKENS = alphabet(rb"[A-Za-z0-9\x80-\xFF]", marks=bytes([0x0A, *range(0x21, 0x7F)]))
-SHARD_EXAMPLES = 2000
+# A task holds the features of its shard, which ends at whichever of these it reaches first.
+SHARD_EXAMPLES, SHARD_BYTES = 2000, 16 << 20
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,8 @@ def fit_quality(
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     with temporary_table(labelled_examples(documents, labels, label, max_examples)) as examples:
-        shards = max(1, math.ceil(examples.count() / SHARD_EXAMPLES))
+        count, size = examples.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+        shards = max(1, math.ceil(count / SHARD_EXAMPLES), math.ceil(size / SHARD_BYTES))
         dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).groupBy("shard")
         trained = dealt.applyInArrow(train, "feature long, weight double")
         # Decimals add up to the same in any order.
