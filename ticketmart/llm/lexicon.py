@@ -41,7 +41,10 @@ MIN_CHANCE = 0.15
 # A stem is a guess at words that were never seen, so one alone does not condemn a document. Words
 # that are well known by themselves say nothing about those.
 MAX_STEM_CHANCE, WELL_KNOWN_CHANCE = 0.45, 0.75
-STEM_LENGTHS = range(3, 11)
+STEM_LENGTHS, MIN_STEM_FORMS = range(3, 11), 3
+# To be considered at all, an entry needs so many toxic documents for each clean one.
+MIN_WORD_ODDS, MIN_STEM_ODDS = 4, 2
+# The number of ordinary words that tasks are told to skip.
 COMMON_WORDS = 10_000
 
 
@@ -99,7 +102,7 @@ def _witnesses(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     The commonest of the other words would swamp the join, so tasks drop those before the shuffle.
     """
-    suspect = F.col("toxic") >= 4 * F.col("clean")
+    suspect = F.col("toxic") >= MIN_WORD_ODDS * F.col("clean")
     common = top_k(vocabulary.where(~suspect), "toxic", COMMON_WORDS, "word").toArrow()["word"].combine_chunks()
     schema = "doc_id long, word string, next string"
     pairs = examples.where("label = 1").mapInArrow(partial(_word_pairs, common), schema)
@@ -129,10 +132,10 @@ def _likely_stems(vocabulary: DataFrame, witnesses: DataFrame, odds: _Odds, limi
     # The forms in one document are neither independent nor a single piece of evidence.
     evidence = F.sqrt(F.count_distinct("word") * F.count_distinct("witness")).alias("evidence")
     supported = by_stem(witnesses).groupBy("stem").agg(F.count_distinct("word").alias("forms"), evidence)
-    candidates = top_k(supported.where("forms >= 3"), "evidence", limit, "stem")
+    candidates = top_k(supported.where(forms >= MIN_STEM_FORMS), "evidence", limit, "stem")
     records = by_stem(vocabulary).join(F.broadcast(candidates), "stem").groupBy(candidates.columns)
     chance = odds.of_insult(F.col("evidence"), clean) * forms / (forms + clean + PRIOR_WITNESSES)
-    likely = records.agg(*_document_sums()).where((F.col("toxic") >= 2 * clean) & (chance >= MIN_CHANCE))
+    likely = records.agg(*_document_sums()).where((F.col("toxic") >= MIN_STEM_ODDS * clean) & (chance >= MIN_CHANCE))
     return _best_of_each_family(dict(likely.select("stem", chance).collect()))
 
 
