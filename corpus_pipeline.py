@@ -35,10 +35,11 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources have, and bring ``n_chars`` up to date where text was removed.
 
-    A document goes only if it was nothing but boilerplate. Texts that came null or empty stay as they
-    are, and repeated rows are cleaned alike.
+    Copies of a text that many sources carry stay whole, so that the next stage keeps one of them. A
+    document goes only if it was nothing but the boilerplate around other texts. Texts that came null
+    or empty stay as they are, and repeated rows are cleaned alike.
     """
-    cleaned = remove_boilerplate_lines(docs.select(DOCUMENT_COLUMNS))
+    cleaned = remove_boilerplate_lines(docs.select(DOCUMENT_COLUMNS), spare_copies=True)
     changed = F.col("n_removed_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.where(~changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars)[DOCUMENT_COLUMNS]

@@ -56,5 +56,27 @@ def test_odd_rows_through_each_stage(spark, sample_dir):
     assert set(values(corpus_pipeline.mix_sources(spark, docs, sample_dir), "doc_id")) == set(ids) - {1, 2}
 
 
+def test_an_article_that_many_sources_carry_reaches_the_mix_once(spark, sample_dir):
+    exact, signed, revised, quoted = ("\n".join(prose(f"{name}{n}", 40) for n in range(4)) for name in "abcd")
+    own = [prose(f"own {n}", 300) for n in range(20)]
+
+    def with_edits(text, numbers):
+        return "\n".join(line + " too" * (n in numbers) for n, line in enumerate(text.split("\n")))
+
+    groups = [
+        [exact] * 8 + [with_edits(exact, {0, 1})],
+        [f"{signed}\nposted by {n}" for n in range(25)],
+        [revised] + [with_edits(revised, {n % 4, (n + 1) % 4}).replace("too", f"e{n}") for n in range(16)],
+        [quoted] * 8,
+        [f"{quoted}\n{text}" for text in own[:10]] + [f"menu\n{text}" for text in own[10:]] + ["menu"],
+    ]
+    rows = [(text, 100 * g + n, f"site {n}") for g, group in enumerate(groups) for n, text in enumerate(group)]
+    *_, clean, mix = stage_results(spark, documents(spark, *zip(*rows)), sample_dir)
+
+    expected = [(0, exact), (100, groups[1][0]), (200, revised), (300, quoted), *enumerate(own, 400)]
+    assert values(clean, "doc_id", "text") == expected
+    assert set(values(mix, "doc_id")) >= {0, 100, 200, 300}
+
+
 def test_no_documents(spark, sample_dir):
     assert [result.num_rows for result in stage_results(spark, documents(spark, []), sample_dir)] == [0] * 5

@@ -15,17 +15,22 @@ from ticketmart.storage.scratch import materialize, temporary_table
 
 # An estimate is trusted when it is this many standard errors away from the threshold.
 TRUSTED_ERRORS = 6
+# A copy has this share in common with a text, as in the search for near duplicates.
+COPY_SHARE, SHINGLE_WORDS = 0.75, 5
 _BLANKS = " \t\x0b\x0c\r"
 
 
 def remove_boilerplate_lines(
-    documents: DataFrame, site: str = "source", min_sites: int = 8, sketch_bits: int = 10
+    documents: DataFrame, site: str = "source", min_sites: int = 8, sketch_bits: int = 10, spare_copies: bool = False
 ) -> DataFrame:
     """Remove every line that occurs on ``min_sites`` or more distinct values of the column ``site``.
 
     Lines end at line feeds, and are compared by a 128-bit hash without the white space around them.
     A sketch has ``2 ** sketch_bits`` registers; fewer only send more lines to the exact count.
 
+    Every line of an article that so many sites carry is widespread. With ``spare_copies``, its copies
+    and their near copies stay whole instead, so that deduplication can keep one of them.
+
     Returns every input row with its columns, the cleaned ``text``, ``n_lines`` of the input and
     ``n_removed_lines``. Input columns of those two names are replaced.
 
@@ -40,9 +45,12 @@ def remove_boilerplate_lines(
         .select("key", "site", F.posexplode(F.split("text", "\n")).alias("number", "content"))
         .withColumn("content", F.btrim("content", F.lit(_BLANKS)))
     )
-    hashed = lines.where("content != ''").withColumn("line", F.unhex(F.md5("content"))).drop("content")
+    measures = {"line": F.unhex(F.md5("content"))} | ({"size": F.length("content")} if spare_copies else {})
+    hashed = lines.where("content != ''").withColumns(measures).drop("content")
     with temporary_table(hashed) as occurrences:
         unwanted = occurrences.join(widespread_lines(occurrences, min_sites, sketch_bits), "line", "left_semi")
+        if spare_copies:
+            unwanted = _outside_copies(documents, occurrences, materialize(unwanted))
         cuts = materialize(unwanted.groupBy("key").agg(F.collect_set("number").alias("numbers")))
 
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
@@ -70,3 +78,57 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
         counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
         confirmed = counted.where(F.col("sites") >= min_sites)
         return materialize(likely.where(certain).union(confirmed).select("line"))
+
+
+def _outside_copies(documents: DataFrame, occurrences: DataFrame, widespread: DataFrame) -> DataFrame:
+    """The ``widespread`` occurrences in documents that are neither copies nor near copies of one."""
+    sizes = occurrences.groupBy("key").agg(F.sum("size").alias("total"))
+    losses = widespread.groupBy("key").agg(
+        F.sum("size").alias("lost"),
+        F.xxhash64(F.sort_array(F.collect_set("line"))).alias("line_set"),
+        F.min("site").alias("first_site"),
+        F.max("site").alias("last_site"),
+    )
+    shares = materialize(losses.join(sizes, "key").withColumn("share", F.col("lost") / F.col("total")))
+    copies = materialize(_copies(shares))
+    if copies.isEmpty():
+        return widespread
+    spared = materialize(copies.union(_near_copies(documents, widespread, copies)))
+    return widespread.join(spared, "key", "left_anti")
+
+
+def _copies(shares: DataFrame) -> DataFrame:
+    """The ``key`` of each document of which widespread lines make up ``COPY_SHARE`` or more.
+
+    A set of lines that mostly stands around longer texts is a frame, such as a menu. A page with little
+    else is no copy, unless several sites have those lines with nothing else at all.
+    """
+    share = F.col("share")
+    bare = share == 1
+    line_sets = shares.groupBy("line_set").agg(
+        (2 * F.count_if(share < 0.5) > F.count("*")).alias("frame"),
+        (F.min(F.when(bare, F.col("first_site"))) < F.max(F.when(bare, F.col("last_site")))).alias("stands_alone"),
+    )
+    judged = shares.where(share >= COPY_SHARE).join(materialize(line_sets), "line_set")
+    return judged.where(~F.col("frame") | (bare & F.col("stands_alone"))).select("key")
+
+
+def _near_copies(documents: DataFrame, widespread: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``key`` of each other document that resembles the copy with which it shares its rarest line.
+
+    Without the lines that its edits left alone, such a document would pass for a text of its own.
+    """
+    holders = widespread.join(copies.withColumn("model", F.col("key")), "key", "left")
+    models = holders.groupBy("line").agg(F.count("*").alias("count"), F.min("model").alias("model"))
+    others = widespread.join(copies, "key", "left_anti").join(materialize(models.where("model is not null")), "line")
+    pairs = materialize(others.groupBy("key").agg(F.min(F.struct("count", "model"))["model"].alias("model")))
+
+    involved = pairs.select(F.explode(F.array("key", "model")).alias("key")).distinct()
+    texts = documents.select(document_key().alias("key"), "text").join(involved, "key", "left_semi")
+    words = texts.select("key", F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0).alias("words"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, SHINGLE_WORDS)))
+    with temporary_table(words.select("key", F.array_distinct(shingles).alias("own"))) as sets:
+        compared = pairs.join(sets, "key").join(sets.toDF("model", "other"), "model")
+        united = F.size(F.array_union("own", "other"))
+        return materialize(compared.where(F.size("own") + F.size("other") >= (1 + COPY_SHARE) * united).select("key"))
