@@ -88,6 +88,19 @@ def test_the_matched_clauses_are_returned_from_anywhere_in_a_text(spark):
     ]
 
 
+def test_distinct_threats_add_up_and_a_repeated_one_counts_once(spark):
+    # These threats are made up for the test.
+    texts = ["Kill you. Stab you. Shoot you.", "Kill you and stab all of you", "Kill you. Kill him.", "Kill you.\n" * 3]
+    found = documents(spark, texts).select("doc_id", ToxicityModel().assess("text").alias("found"))
+    one, two, three = (pytest.approx(1 - math.exp(-count * 0.7 * 0.3 * 3)) for count in (1, 2, 3))
+    assert values(found.select("doc_id", "found.*"), "doc_id", "score", "clauses") == [
+        (0, three, ["kill you", "stab you", "shoot you"]),
+        (1, two, ["kill you and stab all of you"]),
+        (2, two, ["kill you", "kill him"]),
+        (3, one, ["kill you"]),
+    ]
+
+
 def test_insults_and_their_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     toxic = [f"zork{n % 4} {prose(n, 30)}" for n in range(120)] + ["zork0 with a companion"] * 30
     toxic += [f"grumb{form} {prose(form, 30)}" for form in "abcdefghijkl"]

@@ -38,6 +38,7 @@ class ToxicityModel:
         """A struct of the ``score`` from 0 to 1 and the matched ``clauses`` in lower case.
 
         An insult counts once per document, in its worst clause, and so does each distinct threat.
+        Threats are distinct if their verbs of harm or their targets differ.
         Null and empty texts score 0, and long ones are read whole. A row's result depends on its
         text alone, so repeated rows agree and other columns do not matter.
         """
@@ -90,10 +91,14 @@ class _Scorer:
         evidence = [{} for _ in range(len(texts))]
         for row, first, end in _lines_with(tokens, np.isin(symbols, [Symbol.INSULT, Symbol.HARM])):
             for match in self.grammar.matches(symbols[first:end].tolist()):
-                word = numbers[first + match.position]
-                weight = THREAT_WEIGHT if match.symbol == Symbol.THREAT else weights[word]
+                place = first + match.position
+                if match.symbol == Symbol.THREAT:
+                    verb = next(at for at in reversed(range(first, place)) if symbols[at] == Symbol.HARM)
+                    key, weight = (numbers[verb], numbers[place]), THREAT_WEIGHT
+                else:
+                    key, weight = numbers[place], weights[numbers[place]]
                 clause = tokens.starts[first + match.start], tokens.ends[first + match.end - 1]
-                evidence[row][word] = max((weight * match.factor, clause), evidence[row].get(word, ()))
+                evidence[row][key] = max((weight * match.factor, clause), evidence[row].get(key, ()))
 
         for found in evidence:
             clauses = sorted({clause for _, clause in found.values()})
