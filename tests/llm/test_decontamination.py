@@ -37,6 +37,33 @@ def test_short_repeated_and_overlapping_items(spark, block_bytes):
     assert values(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
 
 
+def test_a_large_benchmark_is_never_collected_and_needs_no_more_passes(spark, monkeypatch):
+    items = [(n, prose(n, 60)) for n in range(100)]
+    texts = [f"{prose(-n, 20)} {edited(prose(n, 60), n, 2)}" for n in range(1, 11)]
+    reads, collected = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def measured(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    docs = documents(spark, texts)
+    to_arrow = type(docs).toArrow
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", measured)
+        benchmark = table(spark, "benchmark", items)
+        found = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark, block_bytes=4096)
+
+    assert sum(part.nbytes for part in collected) < 5 * 4096 < sum(len(text) for _, text in items)
+    expected = [(doc_id, *row) for doc_id, row in enumerate(benchmark_hits(texts, items))]
+    assert values(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
+    assert reads.value == 2 * len(texts)
+
+
 def test_a_twentieth_is_enough_and_each_row_is_judged_alone(spark):
     texts = ["hit " + "clean " * 19, "hit " + "clean " * 20, "hit", "hit", "clean", None]
     docs = documents(spark, texts, [1, 1, None, None, None, 2])

@@ -4,28 +4,28 @@ Each window of a benchmark item is a set of shingles at known offsets. A stretch
 contains enough of that set must contain one of its rarest few shingles, its prefix (Chaudhuri,
 Ganti and Kaushik, 2006). So documents are joined with prefix shingles only. The offset of a match
 fixes where the window would lie; if it fits into the document there, the words are compared.
+
+Windows, frequencies and prefixes are tables on the executors. Only Bloom filters of a bounded size
+are sent to every task, to keep most shingles of the documents out of the joins.
 """
 
-import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmart.llm import arrays
-from ticketmart.llm.arrays import HashSet, text_chunks, utf8
+from ticketmart.llm.arrays import text_chunks, utf8
 from ticketmart.llm.inputs import document_key, ids_and_texts
 from ticketmart.llm.words import Words, alphabet, ngram_hashes
-from ticketmart.storage.scratch import materialize
+from ticketmart.storage.scratch import materialize, temporary_table
 
 ALPHANUMERIC = alphabet(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 SHINGLE_WORDS = 3
-CANDIDATES_AT_ONCE = 100_000
+ROWS_AT_ONCE = 20_000
 
 
 def find_contamination(
@@ -41,8 +41,8 @@ def find_contamination(
     Words are runs of ASCII letters, digits and other than ASCII characters, with A-Z lower-cased.
     A window is ``window_words`` consecutive words of an item (``item_id``, ``text``), or all words
     of a shorter one. It occurs where at least the share ``containment`` of its shingles stands in
-    place; at 1 that is word for word. The benchmark is measured and broadcast in blocks of about
-    ``block_bytes``, and each block meets all documents, which are never shuffled.
+    place; at 1 that is word for word. The documents are read twice, however large the benchmark is.
+    A filter is a block of at most ``block_bytes``; a smaller one only lets more shingles into the joins.
 
     Returns one row per input row: ``doc_id``, the ``fingerprint`` of its text, ``n_words``, ``n_hit``,
     the ``hit_words`` numbered from 0, the sorted ``item_ids`` as strings, and ``contaminated``: whether
@@ -55,11 +55,19 @@ def find_contamination(
     if not 0 < containment <= 1:
         raise ValueError("The containment must be above 0 and at most 1")
     texts = ids_and_texts(documents).select(document_key().alias("key"), "text")
-    findings = [
-        materialize(_search_block(texts, block, window_words, containment))
-        for block in _blocks(benchmark, block_bytes)
-    ]
-    found = findings[0] if len(findings) == 1 else _combined(findings)
+    windows = materialize(_windows(benchmark, window_words, containment))
+    counts = dict(windows.groupBy("shingle_words").agg(F.sum(F.size("shingles"))).collect())
+    sizes, filter_bytes = list(counts), min(block_bytes, 2 * sum(counts.values()))
+
+    shingles = windows.select("window", "width", F.posexplode("shingles").alias("offset", "shingle"))
+    frequencies = _corpus_frequencies(texts, _ShingleFilter(shingles, filter_bytes), sizes)
+    postings = materialize(_prefixes(shingles, frequencies).join(windows.drop("shingles", "item_ids"), "window"))
+    with temporary_table(_probes(texts, _ShingleFilter(postings, filter_bytes), sizes, window_words)) as probes:
+        hits = materialize(_hits(materialize(_occurrences(probes, postings)), windows))
+        rows = materialize(probes.where("n_words is not null").select("key", "n_words"))
+
+    lists = {column: F.coalesce(column, F.array()) for column in ("hit_words", "item_ids")}
+    found = rows.join(hits, "key", "left").withColumns(lists)
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
     return found.select(
@@ -67,7 +75,7 @@ def find_contamination(
         "n_words",
         n_hit.alias("n_hit"),
         F.sort_array("hit_words").alias("hit_words"),
-        F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
+        F.sort_array("item_ids").alias("item_ids"),
         contaminated.alias("contaminated"),
     )
 
@@ -79,155 +87,156 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return documents.join(unwanted, document_key() == unwanted["key"], "left_anti")
 
 
-class _Windows:
-    """The distinct windows of one length in a block of items, with the index of their prefixes."""
-
-    def __init__(self, words: Words, items: np.ndarray, firsts: np.ndarray, length: int):
-        self.length, self.shingle_words = length, min(SHINGLE_WORDS, length)
-        strings = pa.array(words.passages(firsts, length), pa.large_binary())
-        windows = strings.dictionary_encode().indices.to_numpy()
-        order = np.lexsort((items, windows))
-        order = order[arrays.run_heads(windows[order], items[order])]
-        heads = np.flatnonzero(arrays.run_heads(windows[order]))
-        self.firsts, self.items = firsts[order[heads]], items[order]
-        self.item_bounds = np.append(heads, len(order))
-
-    def shingles(self, hashes: np.ndarray) -> np.ndarray:
-        """The shingles of each window, by offset."""
-        places = self.firsts[:, None] + np.arange(self.length - self.shingle_words + 1)
-        return ngram_hashes(hashes, self.shingle_words)[places]
-
-    def index_prefixes(self, shingles: np.ndarray, frequencies: np.ndarray, containment: float) -> None:
-        """Index just enough of each window's rarest shingles that no occurrence can lack them all."""
-        self.needed = max(1, math.ceil(round(containment * shingles.shape[1], 9)))
-        width = shingles.shape[1] - self.needed + 1
-        rarest = np.argsort(frequencies, axis=1, kind="stable")[:, :width]
-        prefixes = np.take_along_axis(shingles, rarest, axis=1).ravel()
-        order = np.argsort(prefixes)
-        self.prefixes = HashSet(prefixes)
-        self.posting_bounds = np.append(np.flatnonzero(arrays.run_heads(prefixes[order])), len(order))
-        self.posted_windows, self.posted_offsets = order // width, rarest.ravel()[order]
-
-    def candidates(self, words: Words, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The text, first word and window of each prefix match that leaves room for the window."""
-        tokens = self.prefixes.find(shingles)
-        places = np.flatnonzero(tokens >= 0)
-        lows, highs = (self.posting_bounds[tokens[places] + end] for end in (0, 1))
-        for part in arrays.weighted_slices(highs - lows, CANDIDATES_AT_ONCE):
-            counts = highs[part] - lows[part]
-            postings, matched = arrays.ranges(lows[part], counts), places[part].repeat(counts)
-            rows, firsts = words.text_of(matched), matched - self.posted_offsets[postings]
-            fits = (firsts >= words.bounds[rows]) & (firsts + self.length <= words.bounds[rows + 1])
-            yield rows[fits], firsts[fits], self.posted_windows[postings[fits]]
-
-    def contained(self, spelt: pa.Array, firsts: np.ndarray, items: pa.Array, windows: np.ndarray):
-        """Which candidates hold, by the very bytes of the words of the texts and of the items."""
-        steps = np.arange(self.length)
-        found = spelt.take((firsts[:, None] + steps).ravel())
-        wanted = items.take((self.firsts[windows, None] + steps).ravel())
-        equal = pc.equal(found, wanted).to_numpy(zero_copy_only=False).reshape(-1, self.length)
-        return sliding_window_view(equal, self.shingle_words, axis=1).all(axis=2).sum(axis=1) >= self.needed
-
-    def items_of(self, rows: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Distinct pairs of a text and an item, for pairs of a text and a window."""
-        rows, windows = _distinct_pairs(np.stack([rows, windows]))
-        counts = self.item_bounds[windows + 1] - self.item_bounds[windows]
-        items = self.items[arrays.ranges(self.item_bounds[windows], counts)]
-        return _distinct_pairs(np.stack([rows.repeat(counts), items]))
-
-
-def _distinct_pairs(pairs: np.ndarray) -> np.ndarray:
-    pairs = pairs[:, np.lexsort(pairs[::-1])]
-    return pairs[:, arrays.run_heads(*pairs)]
+class _ShingleFilter:
+    """A Bloom filter of the column ``shingle``. Each sets three bits, all in one 64-bit cell."""
+
+    SHIFTS = (40, 46, 52)
+
+    def __init__(self, shingles: DataFrame, max_bytes: int):
+        self.cells = np.zeros(1 << max(max_bytes.bit_length() - 4, 0), np.int64)
+        cell = F.col("shingle").bitwiseAND(len(self.cells) - 1).alias("cell")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in self.SHIFTS))
+        filled = shingles.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow()
+        self.cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+
+    def passing(self, shingles: np.ndarray) -> np.ndarray:
+        """The places of all shingles that are in the filter, and of a few others."""
+        places, cells = np.arange(len(shingles)), self.cells[shingles & (len(self.cells) - 1)]
+        for shift in self.SHIFTS:
+            passed = np.flatnonzero((cells >> ((shingles >> shift) & 63)) & 1)
+            places, cells, shingles = places[passed], cells[passed], shingles[passed]
+        return places
 
 
 def _split(texts: pa.Array) -> Words:
     return Words.split([text.lower() for text in utf8(texts)], ALPHANUMERIC)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _in_parts(*columns: np.ndarray) -> Iterator[list[np.ndarray]]:
+    for start in range(0, len(columns[0]), ROWS_AT_ONCE):
+        yield [column[start : start + ROWS_AT_ONCE] for column in columns]
+
+
+def _runs(values: pa.Array, firsts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return arrays.lists(arrays.offsets(ends - firsts), values.take(arrays.ranges(firsts, ends - firsts)))
+
+
+def _windows(benchmark: DataFrame, window_words: int, containment: float) -> DataFrame:
+    """Each distinct ``window``, with its items, the shingles ``needed`` and the ``width`` of its prefix."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words = _split(chunk["text"])
+            hashes, spelt = words.hashes(), words.to_arrow().cast(pa.binary())
+            lengths = np.minimum(words.counts, window_words)
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                size = min(SHINGLE_WORDS, length)
+                shingles = pa.array(ngram_hashes(hashes, size))
+                owners, starts = words.windows(length)
+                own = lengths[owners] == length
+                for rows, firsts in _in_parts(owners[own], starts[own]):
+                    yield pa.record_batch(
+                        {
+                            "item_id": chunk["item_id"].take(rows),
+                            "words": _runs(spelt, firsts, firsts + length),
+                            "shingles": _runs(shingles, firsts, firsts + length - size + 1),
+                        }
+                    )
+
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    count = math.ceil(size / block_bytes)
-    for number in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
-
-
-def _search_block(texts: DataFrame, block: pa.Table, window_words: int, containment: float) -> DataFrame:
-    words = _split(block["text"])
-    lengths = np.minimum(words.counts, window_words)
-    families = []
-    for length in np.unique(lengths[lengths > 0]).tolist():
-        items, firsts = words.windows(length)
-        own = lengths[items] == length
-        families.append(_Windows(words, items[own], firsts[own], length))
-
-    hashes = words.hashes()
-    vocabulary, frequencies = _corpus_frequencies(texts, hashes, {family.shingle_words for family in families})
-    for family in families:
-        shingles = family.shingles(hashes)
-        rarity = frequencies[vocabulary.find(shingles.ravel())].reshape(shingles.shape)
-        family.index_prefixes(shingles, rarity, containment)
-
-    match = partial(_match, families, words.to_arrow(), block["item_id"].combine_chunks())
-    key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, n_words long, hit_words array<long>, item_ids array<string>"
-    return texts.mapInArrow(match, schema)
+    windows = items.mapInArrow(cut, "item_id string, words array<binary>, shingles array<long>")
+    needed = F.greatest(F.lit(1), F.ceil(F.round(F.size("shingles") * float(containment), 9))).cast("int")
+    measures = {
+        "window": F.monotonically_increasing_id(),
+        "shingle_words": F.size("words") - F.size("shingles") + 1,
+        "needed": needed,
+        "width": F.size("shingles") - needed + 1,
+    }
+    return windows.groupBy("words", "shingles").agg(F.collect_set("item_id").alias("item_ids")).withColumns(measures)
 
 
-def _corpus_frequencies(texts: DataFrame, hashes: np.ndarray, sizes: set[int]) -> tuple[HashSet, np.ndarray]:
-    """The items' shingles of these sizes, and how often each occurs in all the texts."""
-    vocabulary = HashSet(np.concatenate([hashes[:0], *(ngram_hashes(hashes, size) for size in sizes)]))
+def _corpus_frequencies(texts: DataFrame, vocabulary: _ShingleFilter, sizes: list[int]) -> DataFrame:
+    """The ``frequency`` in all the texts of each ``shingle`` of these sizes that passes the filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary.members), np.int64)
         for chunk in text_chunks(batches):
-            word_hashes = _split(chunk["text"]).hashes()
+            hashes = _split(chunk["text"]).hashes()
             for size in sizes:
-                found = vocabulary.find(ngram_hashes(word_hashes, size))
-                counts += np.bincount(found[found >= 0], minlength=len(counts))
-        yield pa.record_batch({"shingle": np.flatnonzero(counts), "count": counts[counts > 0]})
+                shingles = ngram_hashes(hashes, size)
+                found, counts = np.unique(shingles[vocabulary.passing(shingles)], return_counts=True)
+                yield pa.record_batch({"shingle": found, "count": counts})
 
     partial_counts = texts.select("text").mapInArrow(count, "shingle long, count long")
-    totals = partial_counts.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
-    frequencies = np.zeros(len(vocabulary.members), np.int64)
-    frequencies[totals["shingle"].to_numpy()] = totals["count"].to_numpy()
-    return vocabulary, frequencies
-
-
-def _match(
-    families: list[_Windows], item_words: pa.Array, item_ids: pa.Array, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words = _split(chunk["text"])
-        hashes, spelt = words.hashes(), words.to_arrow()
-        shingles = {size: ngram_hashes(hashes, size) for size in {each.shingle_words for each in families}}
-        hit, sources = np.zeros(len(hashes), bool), [np.empty((2, 0), np.int64)]
-        for family in families:
-            for rows, firsts, windows in family.candidates(words, shingles[family.shingle_words]):
-                holds = family.contained(spelt, firsts, item_words, windows)
-                hit[firsts[holds, None] + np.arange(family.length)] = True
-                sources.append(family.items_of(rows[holds], windows[holds]))
-
-        hits = np.flatnonzero(hit)
-        numbers = hits - words.bounds[words.text_of(hits)]
-        rows, items = _distinct_pairs(np.hstack(sources))
-        yield pa.record_batch(
-            {
-                "key": chunk["key"],
-                "n_words": words.counts,
-                "hit_words": arrays.lists(np.searchsorted(hits, words.bounds), numbers),
-                "item_ids": arrays.lists(np.searchsorted(rows, range(len(chunk) + 1)), item_ids.take(items)),
-            }
-        )
-
-
-def _combined(findings: list[DataFrame]) -> DataFrame:
-    """Unite what the blocks found in each document."""
-    hits = reduce(DataFrame.union, findings).where(F.size("hit_words") > 0).distinct()
-    columns = ("hit_words", "item_ids")
-    united = hits.groupBy("key").agg(
-        *(F.array_distinct(F.flatten(F.collect_list(column))).alias(f"all_{column}") for column in columns)
+    return partial_counts.groupBy("shingle").agg(F.sum("count").alias("frequency"))
+
+
+def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Just enough of each window's rarest shingles that no occurrence can lack them all."""
+    counted = shingles.join(frequencies, "shingle", "left").fillna({"frequency": 0})
+    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "shingle")))
+    ranked = counted.groupBy("window", "width").agg(by_rarity.alias("ranked"))
+    return ranked.select("window", F.inline(F.slice("ranked", 1, F.col("width")))).drop("frequency")
+
+
+def _probes(texts: DataFrame, prefixes: _ShingleFilter, sizes: list[int], window_words: int) -> DataFrame:
+    """From one pass, a row with ``n_words`` for each text, and one for each ``shingle`` that passes the filter.
+
+    A shingle comes with its ``place`` in the text, and with the words ``around`` it that a window
+    could cover, which begin at the word ``start``.
+    """
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = dict.fromkeys(["n_words", "shingle", "place", "start"], pa.int64()) | {"around": pa.list_(pa.binary())}
+
+        def batch(keys: pa.Array, **columns) -> pa.RecordBatch:
+            nulls = {name: pa.nulls(len(keys), kind) for name, kind in kinds.items()}
+            return pa.record_batch({"key": keys} | nulls | columns)
+
+        for chunk in text_chunks(batches):
+            words = _split(chunk["text"])
+            hashes, spelt = words.hashes(), words.to_arrow().cast(pa.binary())
+            yield batch(chunk["key"], n_words=words.counts)
+            for size in sizes:
+                shingles = ngram_hashes(hashes, size)
+                passed = prefixes.passing(shingles)
+                for rows, places in _in_parts(words.text_of(passed), passed):
+                    origins = words.bounds[rows]
+                    starts = np.maximum(places + size - window_words, origins)
+                    ends = np.minimum(places + window_words, words.bounds[rows + 1])
+                    yield batch(
+                        chunk["key"].take(rows),
+                        shingle=shingles[places],
+                        place=places - origins,
+                        start=starts - origins,
+                        around=_runs(spelt, starts, ends),
+                    )
+
+    key_type = texts.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, n_words long, shingle long, place long, start long, around array<binary>"
+    return texts.mapInArrow(probe, schema)
+
+
+def _occurrences(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` word of each prefix match that holds, by the very bytes of the words."""
+    first, length, size = F.col("place") - F.col("offset"), F.size("words"), F.col("shingle_words")
+    skipped = (first - F.col("start")).cast("int")
+    fits = (skipped >= 0) & (skipped + length <= F.size("around"))
+    in_place = F.filter(
+        F.sequence(F.lit(1), length - size + 1),
+        lambda at: F.slice("around", skipped + at, size) == F.slice("words", at, size),
     )
-    joined = findings[0].join(materialize(united), "key", "left")
-    return joined.select("key", "n_words", *(F.coalesce(f"all_{c}", c).alias(c) for c in columns))
+    holds = (
+        F.when(~fits, False)
+        .when(F.col("width") == 1, F.slice("around", skipped + 1, length) == F.col("words"))
+        .otherwise(F.size(in_place) >= F.col("needed"))
+    )
+    matches = probes.join(postings, "shingle").where(holds)
+    return matches.select("key", "window", first.alias("first"), (first + length - 1).alias("last"))
+
+
+def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``hit_words`` and ``item_ids`` of each text that has an occurrence."""
+    words = occurrences.select("key", F.explode(F.sequence("first", "last")).alias("word"))
+    quoted = occurrences.select("key", "window").distinct().join(windows, "window")
+    both = words.unionByName(quoted.select("key", F.explode("item_ids").alias("item_id")), allowMissingColumns=True)
+    return both.groupBy("key").agg(F.collect_set("word").alias("hit_words"), F.collect_set("item_id").alias("item_ids"))
