@@ -1,11 +1,14 @@
 """Finds texts that are one edit apart without comparing any two of them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmart.operators.repeats import possibly_repeated
-
 PIECE_CHARS = 48
+# A task sorts an entry for each character, and so many fit in its memory.
+CHARS_PER_TASK = 1_000_000
+_DIGEST_CHARS = 64
 
 
 def without_char(text: Column, position: Column) -> Column:
@@ -22,37 +25,55 @@ def one_edit_links(texts: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFram
     together by an edge from each member to one hub, so the edges grow with the characters, not
     with the pairs, and still connect exactly what all the pairs would.
 
-    A long text is worked through in pieces, with what comes before and after the piece reduced
-    to a digest, which keeps the entries short however long the text is.
+    A text is worked through in halves, or a long one in more pieces, and an edit in a piece leaves
+    what comes before and after it alone. So only the pieces are shuffled, by that context, and the
+    deletions are made afterwards, of the pieces that share theirs. ``texts`` is read twice.
     """
-    text, start = F.col("text"), F.col("start")
-
-    def piece_of(length: int, positions: Column) -> Column:
-        after = F.substr(text, start + length)
-        context = F.concat(_digest(F.left(text, start - 1)), F.lit("|"), _digest(after))
-        piece = F.substr(text, start, F.lit(length))
-        return F.struct(context.alias("context"), piece.alias("piece"), positions.alias("positions"))
-
-    characters = F.least(F.lit(piece_chars), F.length(text) - start + 1)
-    deleting = piece_of(piece_chars, F.when(characters > 0, F.sequence(F.lit(1), characters)))
-    # A position past the piece's end deletes nothing.
-    intact = piece_of(piece_chars - 1, F.lit([piece_chars + 1]))
-    starts = F.sequence(F.lit(1), F.length(text) + 1, F.lit(piece_chars))
-    entries = (
-        texts.withColumn("start", F.explode(starts))
-        .select("id", "block", F.inline(F.array(deleting, intact)))
-        .withColumn("position", F.explode("positions"))
-        .withColumn("rest", without_char(F.col("piece"), F.col("position")))
+    text, start, width = F.col("text"), F.col("start"), F.col("width")
+    # An intact text is cut as the texts are that are one character longer.
+    missing = F.col("intact").cast("int")
+    length = F.length(text) + missing
+    pieces = (
+        texts.withColumn("intact", F.explode(F.lit([False, True])))
+        .where(length > 0)
+        .withColumn("width", F.least(F.lit(piece_chars), F.ceil(length / 2).cast("int")))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), length, width)))
+        .select(
+            "id",
+            "block",
+            "intact",
+            length.alias("length"),
+            _shortened(F.left(text, start - 1)).alias("before"),
+            F.substr(text, start, width - missing).alias("piece"),
+            _shortened(F.substr(text, start + width - missing)).alias("after"),
+        )
     )
 
-    key = ("rest", "block", "context")
-    shorter_text = F.min(F.when(F.col("position") > piece_chars, F.col("id")))
-    hub = F.coalesce(
-        shorter_text.over(Window.partitionBy(*key)),
-        F.min("id").over(Window.partitionBy(*key, "position")),
+    characters = texts.agg(F.sum(F.length(text))).first()[0] or 0
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(characters / CHARS_PER_TASK))
+    context = ["block", "length", "before", "after"]
+    # Position 0 stands for the piece as it is.
+    positions = F.when(F.col("intact"), F.lit([0])).otherwise(F.sequence(F.lit(1), F.length("piece")))
+    rest = F.when(F.col("intact"), F.col("piece")).otherwise(without_char(F.col("piece"), F.col("position")))
+    # A leading hash makes each sort cheap.
+    same_context = Window.partitionBy("hash", *context)
+    entries = (
+        pieces.repartition(tasks, *context)
+        .withColumn("hash", F.xxhash64(*context))
+        .withColumn("shared", (F.count("*").over(same_context) > 1) & ~F.min("intact").over(same_context))
+        .where("shared")
+        .withColumn("position", F.explode(positions))
+        .withColumn("rest", rest)
+        .withColumn("hash", F.xxhash64("hash", "rest"))
     )
-    return possibly_repeated(entries, key).select(F.col("id").alias("a"), hub.alias("b")).where("a != b")
+
+    in_order = Window.partitionBy("hash", *context, "rest").orderBy("position", "id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shorter_text = F.min(F.when(F.col("intact"), F.col("id"))).over(so_far)
+    same_deletion = F.min("id").over(Window.partitionBy("hash", *context, "rest", "position"))
+    hubs = entries.withColumn("b", shorter_text).withColumn("b", F.coalesce("b", same_deletion))
+    return hubs.select(F.col("id").alias("a"), "b").where("a != b")
 
 
-def _digest(text: Column) -> Column:
-    return F.when(text == "", "").otherwise(F.sha2(text, 256))
+def _shortened(text: Column) -> Column:
+    return F.when(F.length(text) < _DIGEST_CHARS, text).otherwise(F.sha2(text, 256))
