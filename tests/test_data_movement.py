@@ -1,7 +1,13 @@
 """How often the jobs shuffle, sort and write their rows, which decides their traffic on large tables."""
 
-from tests.support import values
+import pytest
+
+from tests.support import raw_frame, ticket, values
+from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
+from ticketmart.storage import files
+from ticketmart.storage.tables import Table
+from ticketmart.streaming.tickets import address_bursts
 
 
 def plan_of(rows) -> str:
@@ -22,3 +28,43 @@ def test_deletions_are_made_after_the_only_shuffle(spark):
     plan = plan_of(links)
     assert shuffles(plan) == 1 and "overlay" not in before_first_shuffle(plan)
     assert values(links, "a", "b") == [(2, 1)]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all writes so far, by the path of their table."""
+    make_writer, plans = Table._writer, {}
+
+    def recorded(table, *arguments):
+        writer = make_writer(table, *arguments)
+        plans[table.path] = plans.get(table.path, "") + plan_of(writer._df)
+        return writer
+
+    monkeypatch.setattr(Table, "_writer", recorded)
+    return plans
+
+
+def test_a_ticket_is_copied_to_its_hours_after_the_shuffle(spark):
+    bursts = address_bursts(stage_tickets(raw_frame(spark, [ticket(time="0010"), ticket(time="")])), min_tickets=1)
+    plan = plan_of(bursts)
+    assert shuffles(plan) == 1 and "Expand" not in plan
+    assert [f"{start:%d %R}" for start in values(bursts, "window_start")] == ["09 23:30", "10 00:00"]
+
+
+@pytest.mark.parametrize("rebuilt", [False, True])
+def test_an_update_that_stops_between_two_moves_loses_and_doubles_nothing(spark, warehouse, monkeypatch, rebuilt):
+    table, move = warehouse.table("years", "n long, year int", ("year",)), files.move
+    rows = spark.range(0, 4, 1, 4).selectExpr("id AS n", "2020 AS year")
+    table.overwrite(rows.selectExpr("n + 10 AS n", "year"))
+
+    def move_once(*arguments):
+        move(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "move", move_once)
+        table.update(lambda _: rows, rebalance=False)
+    if rebuilt:
+        table.overwrite(rows)
+    table.recover()
+    assert values(table.read(), "n") == [0, 1, 2, 3]

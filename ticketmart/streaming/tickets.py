@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmart.analysis.streets import addressed
-from ticketmart.functions.calendar import calendar_attributes, epoch_minute, minute_to_timestamp, utc_date
-from ticketmart.marts.fact import ticket_id
+from ticketmart.functions.calendar import (
+    MINUTES_PER_DAY,
+    calendar_attributes,
+    epoch_minute,
+    minute_to_timestamp,
+    utc_date,
+)
+from ticketmart.marts.fact import by_date, ticket_id
 from ticketmart.marts.maintenance import replace_months
 from ticketmart.marts.rollups import monthly_cells, months_from_cells, summed_cells
 from ticketmart.marts.staging import enrich_tickets, stage_tickets
 from ticketmart.schemas import IDENTITY, SURVIVOR_ORDER
-from ticketmart.storage.scratch import temporary_table
 from ticketmart.streaming.runner import start
 from ticketmart.streaming.tables import BY_DAY, LiveTables
 
 Follower = Callable[[LiveTables, list[date]], None]
 
-BURST_WINDOW, BURST_SLIDE = "60 minutes", "30 minutes"
+BURST_MINUTES, SLIDE_MINUTES = 60, 30
 BURST_TICKETS = 5
 
 
@@ -48,26 +53,19 @@ def start_ticket_upsert(
 def upsert_tickets(tables: LiveTables, raw: DataFrame, batch_id: int) -> list[date]:
     """Merge one batch of raw rows into the ticket table, and return the days it touched.
 
-    Only the stored tickets that get another copy are grouped anew. Every ticket remembers the last
-    batch that added to it, so a replay adds no copies.
+    The batch and the stored tickets of its partitions are shuffled once, without their derived columns.
+    Every ticket remembers the last batch that added to it, so a replay adds no copies.
     """
-    staged = stage_tickets(raw, "loaded_at").withColumns(
-        {"arrived": F.lit(1), "first_loaded_at": F.col("loaded_at"), "last_loaded_at": F.col("loaded_at")}
-    )
-    with temporary_table(staged) as arrivals:
-        days = sorted(day for (day,) in arrivals.select("infraction_date").distinct().collect())
-        keys = arrivals.select(F.struct(*IDENTITY).alias("arriving")).distinct()
-        arrives_again = F.struct(*IDENTITY) == F.col("arriving")
-
-        def merged(stored: DataFrame) -> DataFrame:
-            daily = tables.tickets.partition_by == BY_DAY
-            touched = stored.where(_is_among(F.make_date(*BY_DAY), days)) if daily else stored
-            copies = touched.join(keys, arrives_again, "left_semi").unionByName(arrivals, allowMissingColumns=True)
-            tickets = _merge_copies(copies, batch_id).select(stored.columns)
-            return touched.join(keys, arrives_again, "left_anti").union(tickets)
-
-        if days:
-            tables.tickets.update(merged, _months(days))
+    arrivals = stage_tickets(raw, "loaded_at")
+    days = sorted(day for (day,) in arrivals.select("infraction_date").distinct().collect())
+
+    def merged(stored: DataFrame) -> DataFrame:
+        daily = tables.tickets.partition_by == BY_DAY
+        touched = stored.where(_is_among(F.make_date(*BY_DAY), days)) if daily else stored
+        return _merge_copies(by_date(touched.unionByName(arrivals, allowMissingColumns=True)), batch_id)
+
+    if days:
+        tables.tickets.update(merged, _months(days), None, False)
     return days
 
 
@@ -91,28 +89,42 @@ def update_address_bursts(tables: LiveTables, days: list[date]) -> None:
 
 
 def address_bursts(tickets: DataFrame, min_tickets: int = BURST_TICKETS) -> DataFrame:
-    """The addresses and sliding hours in which at least ``min_tickets`` were written."""
-    moment = minute_to_timestamp(epoch_minute(F.col("infraction_date"), F.col("time_of_infraction")))
+    """The addresses and sliding hours in which at least ``min_tickets`` were written.
+
+    A ticket is shuffled once for each day on which one of its hours starts, and only then copied to those hours.
+    """
+    latest = F.col("minute") - F.pmod("minute", F.lit(SLIDE_MINUTES))
+    starts = [latest - earlier for earlier in range(0, BURST_MINUTES, SLIDE_MINUTES)]
+    start_days = F.array_distinct(F.array(*[F.floor(start / MINUTES_PER_DAY) for start in starts]))
     windows = (
         addressed(tickets)
-        .withColumn("moment", moment)
-        .groupBy("street_address", F.window("moment", BURST_WINDOW, BURST_SLIDE))
+        .select("street_address", epoch_minute(F.col("infraction_date"), F.col("time_of_infraction")).alias("minute"))
+        .withColumn("day", F.explode(start_days))
+        .where(F.isnotnull("day"))
+        .repartition("street_address", "day")
+        .withColumn("start", F.explode(F.array(*starts)))
+        .where(F.floor(F.col("start") / MINUTES_PER_DAY) == F.col("day"))
+        .groupBy("street_address", "day", "start")
         .count()
     )
-    return windows.where(F.col("count") >= min_tickets).selectExpr(
-        "street_address", "window.start AS window_start", "window.end AS window_end", "count AS tickets"
+    return windows.where(F.col("count") >= min_tickets).select(
+        "street_address",
+        minute_to_timestamp(F.col("start")).alias("window_start"),
+        minute_to_timestamp(F.col("start") + BURST_MINUTES).alias("window_end"),
+        F.col("count").alias("tickets"),
     )
 
 
 def _merge_copies(copies: DataFrame, batch_id: int) -> DataFrame:
     survivor = F.struct(*[key for name in SURVIVOR_ORDER for key in (F.isnull(name), F.col(name))])
-    new_copies = F.when(F.max("last_batch_id") == batch_id, 0).otherwise(F.count("arrived"))
+    arrived, last_batch = F.count_if(F.isnull("copies")), F.max("last_batch_id")
+    new_copies = F.when(last_batch == batch_id, 0).otherwise(arrived)
     tickets = copies.groupBy(*IDENTITY).agg(
         F.min(survivor).alias("survivor"),
         (F.zeroifnull(F.sum("copies")) + new_copies).alias("copies"),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-        F.lit(batch_id).cast("bigint").alias("last_batch_id"),
+        F.min(F.coalesce("first_loaded_at", "loaded_at")).alias("first_loaded_at"),
+        F.max(F.coalesce("last_loaded_at", "loaded_at")).alias("last_loaded_at"),
+        F.when(arrived > 0, batch_id).otherwise(last_batch).alias("last_batch_id"),
     )
     attributes = [f"survivor.{name}" for name in SURVIVOR_ORDER]
     return tickets.select("*", *attributes, ticket_id()).withColumns(calendar_attributes(F.col("infraction_date")))
