@@ -1,5 +1,7 @@
 """How often the jobs shuffle, sort and write their rows, which decides their traffic on large tables."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import raw_frame, ticket, values
@@ -68,3 +70,9 @@ def test_an_update_that_stops_between_two_moves_loses_and_doubles_nothing(spark,
         table.overwrite(rows)
     table.recover()
     assert values(table.read(), "n") == [0, 1, 2, 3]
+
+
+def test_a_stored_key_takes_fewer_bytes_than_it_has_digits(spark, warehouse):
+    table = warehouse.table("keys", "key string")
+    table.overwrite(spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS key"))
+    assert sum(path.stat().st_size for path in Path(table.path).glob("*.parquet")) < 20_000 * 22
