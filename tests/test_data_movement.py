@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import raw_frame, ticket, values
+from tests.support import fact_frame, raw_frame, ticket, values
+from ticketmart.marts.maintenance import merge_into_fact, merge_outcomes, refresh_fact
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
 from ticketmart.storage import files
@@ -76,3 +77,13 @@ def test_a_stored_key_takes_fewer_bytes_than_it_has_digits(spark, warehouse):
     table = warehouse.table("keys", "key string")
     table.overwrite(spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS key"))
     assert sum(path.stat().st_size for path in Path(table.path).glob("*.parquet")) < 20_000 * 22
+
+
+def test_one_shuffle_merges_corrections_and_tells_their_origin(spark, warehouse, written):
+    refresh_fact(warehouse.fact, raw_frame(spark, [ticket("A"), ticket("B", code=None), ticket("B", code=0)]))
+    written.clear()
+    merged = merge_outcomes(warehouse.fact)
+    merge_into_fact(merged, spark.createDataFrame(fact_frame(spark, [ticket("B", code=0), ticket("C")]).toArrow()))
+
+    assert shuffles(written[merged.path]) == 1
+    assert values(merged.read(), "tag_number_masked", "origin") == [("A", "kept"), ("B", "replaced"), ("C", "inserted")]

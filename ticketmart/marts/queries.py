@@ -65,13 +65,11 @@ def fact_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     _, batch = run_together(
         spark,
         lambda: maintenance.refresh_fact(table, read_raw(spark, data_dir)),
-        lambda: materialize(fact.fact_tickets(corrections)),
+        lambda: materialize(fact.fact_tickets(fact.by_date(corrections)).select(*STAGED_COLUMNS)),
     )
-    origins = materialize(maintenance.merge_outcomes(table, batch))
-    rewritten = F.col("infraction_year").isin(maintenance.merge_into_fact(table, batch))
-    labelled = table.read().where(rewritten).join(origins, "ticket_id", "left")
-    merged = labelled.unionByName(table.read().where(~rewritten), allowMissingColumns=True)
-    return merged.select("ticket_id", *STAGED_COLUMNS, "origin").fillna({"origin": "kept"})
+    merged = maintenance.merge_outcomes(table)
+    maintenance.merge_into_fact(merged, batch)
+    return merged.read().select("ticket_id", *STAGED_COLUMNS, "origin").fillna({"origin": "kept"})
 
 
 def dim_infraction_codes(spark: SparkSession, data_dir: str) -> DataFrame:
