@@ -10,7 +10,8 @@ from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
 from ticketmart.storage import files
 from ticketmart.storage.tables import Table
-from ticketmart.streaming.tickets import address_bursts
+from ticketmart.streaming.tables import BY_MONTH, LiveTables
+from ticketmart.streaming.tickets import address_bursts, update_monthly_rollup, upsert_tickets
 
 
 def plan_of(rows) -> str:
@@ -87,3 +88,15 @@ def test_one_shuffle_merges_corrections_and_tells_their_origin(spark, warehouse,
 
     assert shuffles(written[merged.path]) == 1
     assert values(merged.read(), "tag_number_masked", "origin") == [("A", "kept"), ("B", "replaced"), ("C", "inserted")]
+
+
+def test_a_batch_shuffles_its_month_once_and_counts_no_stored_ticket_again(spark, warehouse, written):
+    tables = LiveTables(warehouse, BY_MONTH)
+    for batch_id, tags in [(0, "AB"), (1, "BC"), (1, "BC")]:
+        written.clear()
+        update_monthly_rollup(tables, upsert_tickets(tables, raw_frame(spark, list(map(ticket, tags))), batch_id))
+        assert shuffles(written[tables.tickets.path]) == 1
+
+    stored = values(tables.tickets.read(), "tag_number_masked", "copies", "last_batch_id")
+    assert stored == [("A", 1, 0), ("B", 2, 1), ("C", 1, 1)]
+    assert values(tables.monthly.read(), "ticket_count") == [3]
