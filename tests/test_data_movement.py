@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import fact_frame, raw_frame, ticket, values
+from ticketmart.learning import change_points
 from ticketmart.marts.maintenance import merge_into_fact, merge_outcomes, refresh_fact
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
@@ -100,3 +101,18 @@ def test_a_batch_shuffles_its_month_once_and_counts_no_stored_ticket_again(spark
     stored = values(tables.tickets.read(), "tag_number_masked", "copies", "last_batch_id")
     assert stored == [("A", 1, 0), ("B", 2, 1), ("C", 1, 1)]
     assert values(tables.monthly.read(), "ticket_count") == [3]
+
+
+def test_cells_are_copied_to_their_series_after_the_shuffle(spark):
+    columns = "infraction_code int, location2 string, month_no int, tickets long, day_bits long"
+    cells = spark.createDataFrame([(5, "1 ELM", 1, 2, 6), (None, "1 ELM", 1, 1, 8), (5, None, 1, 4, 2)], columns)
+    streets = spark.createDataFrame([("1 ELM", "ELM")], ["location2", "street"])
+    names = spark.createDataFrame([(5, "IDLING")], "infraction_code int, violation string")
+    parts = change_points._series_counts(cells, streets, names)
+
+    assert "Expand" not in plan_of(parts)
+    assert values(parts, "scope", "violation", "street", "tickets", "active_days") == [
+        ("street", None, "ELM", 3, 3),
+        ("violation", "IDLING", None, 6, 2),
+        ("violation_street", "IDLING", "ELM", 2, 2),
+    ]

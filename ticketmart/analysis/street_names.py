@@ -129,25 +129,32 @@ def _likely_originals(streets: DataFrame, readings: DataFrame) -> DataFrame:
     """
     correct, untyped = F.struct(*_STREET).alias("correct"), F.lit("")
     spelt = readings.where("whole").join(streets, _STREET)
-    forms = (
+    forms = materialize(
         streets.select(correct, "tickets", "kind", "name")
         .union(streets.select(correct, "tickets", untyped, "name"))
         .union(spelt.select(correct, "tickets", untyped, "text"))
         .toDF("correct", "correct_tickets", "kind", "form")
+        .withColumn("form_id", F.monotonically_increasing_id())
     )
     form, name = (F.replace(F.col(column), F.lit(" ")) for column in ("form", "name"))
     can_dominate = F.col("correct_tickets") >= MIN_DOMINANCE
     allowed = F.when(can_dominate, F.least(F.lit(MAX_TYPO_EDITS), F.floor(F.length(form) / CHARS_PER_EDIT)))
     allowed = allowed.otherwise(0)
-    originals = _with_remainders(forms, form, allowed)
+    # A form has dozens of remainders, which carry its number through the shuffle in place of its texts.
+    originals = _with_remainders(forms, form, allowed).select("remainder", "kind", "form_id", "correct_tickets")
     suspects = _with_remainders(streets, name, F.lit(MAX_TYPO_EDITS))
-
-    completes = (F.col("kind") == "") & (F.col("correct.kind") != "") & (name == form)
-    return (
+    dominated = (
         suspects.join(originals.hint("shuffle_hash"), ["remainder", "kind"])
-        .where(completes | (F.col("correct_tickets") >= MIN_DOMINANCE * F.col("tickets")))
-        .select(*_STREET, "correct", "correct_tickets", "form")
+        .where(F.col("correct_tickets") >= MIN_DOMINANCE * F.col("tickets"))
+        .select(*_STREET, "form_id")
         .distinct()
+        .join(forms.drop("kind"), "form_id")
+    )
+
+    typed = forms.where("kind = '' AND correct.kind != ''").drop("kind")
+    completed = streets.where("kind = ''").select(*_STREET).join(typed, name == form)
+    return (
+        dominated.unionByName(completed)
         .withColumn("edits", F.levenshtein(name, form, MAX_TYPO_EDITS))
         .where(F.col("edits").between(0, allowed))
         .groupBy(*_STREET, "correct", "correct_tickets")

@@ -35,19 +35,10 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     locations = cells.where(has_address()).groupBy("location2").agg(F.sum("tickets").alias("tickets"))
     streets = materialize(resolve_locations(materialize(locations)).select("location2", "street"))
     names = materialize(violation_names(codes).select("infraction_code", "violation"))
-    counts = cells.join(streets, "location2", "left").join(names, "infraction_code", "left")
     city = CityVolume.of(cells)
     baseline = _Baseline.of(city)
 
-    scope = F.lit(["violation_street", "violation", "street"])[F.grouping_id()]
-    sets = [["month_no", "violation", "street"], ["month_no", "violation"], ["month_no", "street"]]
-    active_days = F.bit_count(F.bit_or("day_bits"))
-    parts = (
-        counts.groupingSets(sets, *sets[0])
-        .agg(scope.alias("scope"), F.sum("tickets").alias("tickets"), active_days.alias("active_days"))
-        .where(F.col("scope").contains("violation") == F.isnotnull("violation"))
-        .where(F.col("scope").contains("street") == F.isnotnull("street"))
-    )
+    parts = _series_counts(cells, streets, names)
     found = fit_each_series(parts, _SERIES, city, baseline.shifts_of_part, _FIELDS, ["tickets", "active_days"])
     city_rows = [{"scope": "city", **shift} for shift in baseline.shifts_of_city()]
     shifts = found.union(local_table(fact.sparkSession, city_rows, found.schema.toNullable().toDDL()))
@@ -64,6 +55,26 @@ def enforcement_change_points(fact: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def _series_counts(cells: DataFrame, streets: DataFrame, names: DataFrame) -> DataFrame:
+    """The tickets and active days of every series and month, with all months of a series in one task."""
+    sums = F.sum("tickets").alias("tickets"), F.bit_or("day_bits").alias("day_bits")
+    everywhere = cells.groupBy("infraction_code", "month_no").agg(*sums)
+    # There is a street for every address, which is too many to broadcast.
+    on_streets = cells.join(streets.dropna(subset="street").hint("shuffle_hash"), "location2")
+    counts = on_streets.select("street", *everywhere.columns).unionByName(everywhere, allowMissingColumns=True)
+    scopes = F.when(F.isnull("street"), F.lit(["violation"])).otherwise(F.lit(["violation_street", "street"]))
+    return (
+        counts.repartition("street")
+        .join(names, "infraction_code", "left")
+        .withColumn("scope", F.explode(scopes))
+        .withColumn("violation", F.when(F.col("scope") != "street", F.col("violation")))
+        .where((F.col("scope") == "street") | F.isnotnull("violation"))
+        .groupBy(*_SERIES, "month_no")
+        .agg(*sums)
+        .withColumn("active_days", F.bit_count("day_bits"))
+    )
+
+
 @dataclass(frozen=True)
 class _Baseline:
     """The city's months with data: their ``tickets``, their ``days``, and their size by days and season."""

@@ -8,7 +8,7 @@ from ticketmart.learning import change_points, forecast, hotspots, imputation, p
 from ticketmart.learning.results import ModelResult
 from ticketmart.marts import staging
 from ticketmart.marts.dimensions import dim_infraction_codes
-from ticketmart.marts.fact import fact_tickets
+from ticketmart.marts.fact import by_address_and_code, fact_tickets
 from ticketmart.marts.queries import read_tickets, stage_tickets
 from ticketmart.sources.inputs import read_input, read_raw
 from ticketmart.storage.warehouse import Warehouse
@@ -50,7 +50,8 @@ def campaign_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasting shifts in all enforcement, routine and campaigns together: where a campaign began or ended."""
     campaigns = read_input(spark, data_dir, "campaign_tickets")
     staged = staging.stage_tickets(read_raw(spark, data_dir).union(campaigns))
-    return change_points.enforcement_change_points(fact_tickets(staged, ()), dim_infraction_codes(staged))
+    tickets = fact_tickets(by_address_and_code(staged), ())
+    return change_points.enforcement_change_points(tickets, dim_infraction_codes(staged))
 
 
 def _reported(title: str, result: ModelResult) -> DataFrame:
