@@ -116,3 +116,13 @@ def test_cells_are_copied_to_their_series_after_the_shuffle(spark):
         ("violation", "IDLING", None, 6, 2),
         ("violation_street", "IDLING", "ELM", 2, 2),
     ]
+
+
+def shuffled_last(plan: str) -> str:
+    """The last column of the rows that enter the first shuffle."""
+    return before_first_shuffle(plan).splitlines()[0].rpartition(" ")[2].partition("#")[0]
+
+
+def test_a_rebuild_shuffles_the_long_texts_last(spark, warehouse, written):
+    refresh_fact(warehouse.fact, raw_frame(spark, [ticket(), ticket("T2")]))
+    assert shuffled_last(written[warehouse.fact.path]) == "location2"
