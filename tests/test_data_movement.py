@@ -1,5 +1,8 @@
 """How often the jobs shuffle, sort and write their rows, which decides their traffic on large tables."""
 
+import tracemalloc
+from functools import partial
+from io import BytesIO
 from pathlib import Path
 
 import pytest
@@ -9,6 +12,7 @@ from ticketmart.learning import change_points
 from ticketmart.marts.maintenance import merge_into_fact, merge_outcomes, refresh_fact
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
+from ticketmart.sources.members import cut_into_blocks
 from ticketmart.storage import files
 from ticketmart.storage.tables import Table
 from ticketmart.streaming.tables import BY_MONTH, LiveTables
@@ -126,3 +130,21 @@ def shuffled_last(plan: str) -> str:
 def test_a_rebuild_shuffles_the_long_texts_last(spark, warehouse, written):
     refresh_fact(warehouse.fact, raw_frame(spark, [ticket(), ticket("T2")]))
     assert shuffled_last(written[warehouse.fact.path]) == "location2"
+
+
+def test_an_unclosed_quote_does_not_keep_the_rest_of_a_file_in_memory():
+    # The damaged file is made up for the test.
+    content = b'a,b\n"open,1\n' + b"some text,2\n" * 500_000
+    tracemalloc.start()
+    try:
+        assert all(block["quoting_off"] for block in cut_into_blocks(partial(BytesIO, content), 4096))
+        assert tracemalloc.get_traced_memory()[1] < len(content) / 10
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize(("text", "unclosed"), [('"a""b"', False), ('a"b,c""', False), ('"a""', True), ('a,"', True)])
+def test_quoting_is_judged_alike_wherever_a_read_ends(text, unclosed):
+    for size in range(1, 10):
+        blocks = cut_into_blocks(partial(BytesIO, f"h\n{text}".encode()), size)
+        assert {block["quoting_off"] for block in blocks} == {unclosed}
