@@ -12,6 +12,7 @@ from ticketmart.learning import change_points
 from ticketmart.marts.maintenance import merge_into_fact, merge_outcomes, refresh_fact
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
+from ticketmart.quality import checks
 from ticketmart.sources.members import cut_into_blocks
 from ticketmart.storage import files
 from ticketmart.storage.tables import Table
@@ -148,3 +149,12 @@ def test_quoting_is_judged_alike_wherever_a_read_ends(text, unclosed):
     for size in range(1, 10):
         blocks = cut_into_blocks(partial(BytesIO, f"h\n{text}".encode()), size)
         assert {block["quoting_off"] for block in blocks} == {unclosed}
+
+
+def test_only_keys_with_a_repeated_hash_are_compared(spark, monkeypatch):
+    compare, compared = checks.check_unique, []
+    monkeypatch.setattr(checks, "check_unique", lambda rows, keys: compared.append(rows.count()) or compare(rows, keys))
+    model = spark.range(1000).selectExpr("if(id BETWEEN 10 AND 12, NULL, id % 998) AS key")
+    report = checks.run_checks({"model": model}, {"model": {"key": ["not_null", "unique"]}})
+    assert values(report.results, "check_name", "failures") == [("not_null", 3), ("unique", 2)]
+    assert compared == [4]
