@@ -158,3 +158,10 @@ def test_only_keys_with_a_repeated_hash_are_compared(spark, monkeypatch):
     report = checks.run_checks({"model": model}, {"model": {"key": ["not_null", "unique"]}})
     assert values(report.results, "check_name", "failures") == [("not_null", 3), ("unique", 2)]
     assert compared == [4]
+
+
+def test_a_load_shuffles_the_long_texts_last_and_stores_the_declared_order(spark, warehouse, written):
+    table = warehouse.raw.table
+    warehouse.raw.import_rows(raw_frame(spark, [ticket(), ticket("T2")]))
+    assert shuffled_last(written[table.path]) == "location2"
+    assert spark.read.parquet(table.path).columns == table.columns
