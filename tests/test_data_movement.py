@@ -165,3 +165,10 @@ def test_a_load_shuffles_the_long_texts_last_and_stores_the_declared_order(spark
     warehouse.raw.import_rows(raw_frame(spark, [ticket(), ticket("T2")]))
     assert shuffled_last(written[table.path]) == "location2"
     assert spark.read.parquet(table.path).columns == table.columns
+
+
+def test_a_year_that_one_task_reads_is_imported_by_several(spark, warehouse):
+    tags = spark.range(0, 200_000, 1, 1).selectExpr("md5(string(id)) AS tag_number_masked")
+    warehouse.raw.import_rows(tags.crossJoin(raw_frame(spark, [ticket()]).drop("tag_number_masked")))
+    assert len(warehouse.raw.read().inputFiles()) > 1
+    assert warehouse.raw.read().count() == 200_000
