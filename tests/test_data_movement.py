@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import fact_frame, raw_frame, ticket, values
+from tests.support import fact_frame, raw_frame, ticket, values, write_inputs
+from ticketmart.analysis.series import monthly_counts
 from ticketmart.learning import change_points
+from ticketmart.learning.queries import enforcement_change_points
 from ticketmart.marts.maintenance import merge_into_fact, merge_outcomes, refresh_fact
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
@@ -172,3 +174,11 @@ def test_a_year_that_one_task_reads_is_imported_by_several(spark, warehouse):
     warehouse.raw.import_rows(tags.crossJoin(raw_frame(spark, [ticket()]).drop("tag_number_masked")))
     assert len(warehouse.raw.read().inputFiles()) > 1
     assert warehouse.raw.read().count() == 200_000
+
+
+def test_change_points_drop_copies_and_count_cells_in_one_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_points, "enforcement_change_points", lambda tickets, _: tickets)
+    tickets = enforcement_change_points(spark, write_inputs(tmp_path, parking_tickets_raw=[ticket(), ticket()]))
+    cells = monthly_counts(tickets, "infraction_code", "location2")
+    assert shuffles(plan_of(cells)) == 1
+    assert values(cells, "tickets") == [1]

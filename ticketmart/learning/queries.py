@@ -42,14 +42,16 @@ def predict_address_hotspots(
 
 def enforcement_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasting shifts in ticket volume of violations, streets and the whole city."""
-    codes = dim_infraction_codes(stage_tickets(spark, data_dir))
-    return change_points.enforcement_change_points(read_tickets(spark, data_dir), codes)
+    return _change_points(stage_tickets(spark, data_dir))
 
 
 def campaign_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasting shifts in all enforcement, routine and campaigns together: where a campaign began or ended."""
     campaigns = read_input(spark, data_dir, "campaign_tickets")
-    staged = staging.stage_tickets(read_raw(spark, data_dir).union(campaigns))
+    return _change_points(staging.stage_tickets(read_raw(spark, data_dir).union(campaigns)))
+
+
+def _change_points(staged: DataFrame) -> DataFrame:
     tickets = fact_tickets(by_address_and_code(staged), ())
     return change_points.enforcement_change_points(tickets, dim_infraction_codes(staged))
 
