@@ -15,6 +15,7 @@ from ticketmart.marts.maintenance import merge_into_fact, merge_outcomes, refres
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
 from ticketmart.quality import checks
+from ticketmart.quality.ticket_audits import duplicate_ticket_groups
 from ticketmart.sources.members import cut_into_blocks
 from ticketmart.storage import files
 from ticketmart.storage.tables import Table
@@ -182,3 +183,10 @@ def test_change_points_drop_copies_and_count_cells_in_one_shuffle(spark, tmp_pat
     cells = monthly_counts(tickets, "infraction_code", "location2")
     assert shuffles(plan_of(cells)) == 1
     assert values(cells, "tickets") == [1]
+
+
+def test_copies_are_found_and_compared_in_one_shuffle(spark):
+    groups = duplicate_ticket_groups(stage_tickets(raw_frame(spark, [ticket(), ticket(fine="40"), ticket("T2")])))
+    plan = plan_of(groups)
+    assert shuffles(plan) == 1 and "Join" not in plan
+    assert values(groups, "copies", "versions", "differing_columns") == [(2, 2, "set_fine_amount")]

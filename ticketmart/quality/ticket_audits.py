@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from ticketmart.functions.calendar import hour_of, utc_date
 from ticketmart.functions.text import names_where
-from ticketmart.marts.fact import dedupe_tickets
+from ticketmart.marts.fact import by_date, dedupe_tickets
 from ticketmart.marts.staging import stage_tickets, standardize
-from ticketmart.operators.repeats import possibly_repeated
 from ticketmart.schemas import IDENTITY, STAGED_COLUMNS, SURVIVOR_ORDER
 from ticketmart.storage.raw_table import YearReplacement, dated_in_years
 from ticketmart.storage.scratch import materialize
@@ -23,15 +22,15 @@ def duplicate_ticket_groups(staged: DataFrame) -> DataFrame:
         some_null = F.count(name).between(1, F.count("*") - 1)
         return some_null | (F.min(name) != F.max(name))
 
-    versions = possibly_repeated(staged, IDENTITY).groupBy(*STAGED_COLUMNS).count()
-    tickets = versions.groupBy(*IDENTITY).agg(
+    counted = by_date(staged).withColumn("copies", F.count("*").over(Window.partitionBy(*IDENTITY)))
+    versions = counted.where(F.col("copies") > 1).groupBy(*STAGED_COLUMNS).count()
+    return versions.groupBy(*IDENTITY).agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
         names_where({name: varies(name) for name in _ATTRIBUTES}).alias("differing_columns"),
         F.min("set_fine_amount").alias("min_fine"),
         F.max("set_fine_amount").alias("max_fine"),
     )
-    return tickets.where(F.col("copies") > 1)
 
 
 def layer_reconciliation(raw: DataFrame) -> DataFrame:
