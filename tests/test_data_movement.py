@@ -12,6 +12,7 @@ from ticketmart.analysis.series import monthly_counts
 from ticketmart.learning import change_points
 from ticketmart.learning.queries import enforcement_change_points
 from ticketmart.marts.maintenance import merge_into_fact, merge_outcomes, refresh_fact
+from ticketmart.marts.queries import ticket_star_view
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
 from ticketmart.quality import checks
@@ -190,3 +191,10 @@ def test_copies_are_found_and_compared_in_one_shuffle(spark):
     plan = plan_of(groups)
     assert shuffles(plan) == 1 and "Join" not in plan
     assert values(groups, "copies", "versions", "differing_columns") == [(2, 2, "set_fine_amount")]
+
+
+def test_the_star_view_adds_the_ticket_key_after_its_joins(spark, tmp_path):
+    star = ticket_star_view(spark, write_inputs(tmp_path, parking_tickets_raw=[ticket(address=None)]))
+    assert "md5" not in plan_of(star).partition("Join")[2]
+    assert values(star, "location_display") == ["NR"]
+    assert values(star, "ticket_id") == values(fact_frame(spark, [ticket(address=None)]), "ticket_id")

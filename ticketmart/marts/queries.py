@@ -96,7 +96,8 @@ def ticket_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     codes, locations = run_together(
         spark, lambda: dim_infraction_codes(spark, data_dir), lambda: dim_locations(spark, data_dir)
     )
-    return dimensions.ticket_star_view(read_tickets(spark, data_dir, ["location1"]), codes, locations)
+    tickets = fact.fact_tickets(fact.by_date(stage_tickets(spark, data_dir)), ["location1"])
+    return dimensions.ticket_star_view(tickets, codes, locations)
 
 
 def rpt_tickets_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,18 +25,21 @@ def salted_lookup(
     out by a hash of ``spread_by``. The dimension is read twice, so it should be stored or
     materialized.
     """
-    key_hash = F.xxhash64(*keys)
-    # Nulls inside a struct compare equal, and a leading hash makes the join's sort cheap.
-    join_keys = {"_hash": key_hash, "_key": F.struct(*keys)}
-    left, right = rows.withColumns(join_keys), dimension.withColumns(join_keys)
-    join_columns = list(join_keys)
-    if popular := _salts_by_hash(dimension, key_hash, frequency, rows_per_salt):
+    renamed = {key: f"_key_{number}" for number, key in enumerate(keys)}
+    left, right = rows, dimension.withColumnsRenamed(renamed)
+    left_hash, right_hash = F.xxhash64(*keys), F.xxhash64(*renamed.values())
+    # A leading hash makes the join's sort cheap. As an expression, it adds nothing to the shuffled rows.
+    matches = [left_hash == right_hash, *(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())]
+    if popular := _salts_by_hash(dimension, left_hash, frequency, rows_per_salt):
         salts_of = F.map_from_arrays(F.lit(list(popular)), F.lit(list(popular.values())))
-        salts = F.coalesce(salts_of[F.col("_hash")], F.lit(1)).cast("bigint")
-        left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        join_columns.append("_salt")
-    return left.join(right.drop(*keys), join_columns, "left").drop(*join_columns)
+
+        def salts(key_hash: Column) -> Column:
+            return F.coalesce(salts_of[key_hash], F.lit(1)).cast("bigint")
+
+        left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts(left_hash)))
+        right = right.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts(right_hash) - 1)))
+        matches.append(F.col("_salt") == F.col("_copy"))
+    return left.join(right, matches, "left").drop(*renamed.values(), "_salt", "_copy")
 
 
 def _salts_by_hash(dimension: DataFrame, key_hash: Column, frequency: str, min_rows: int) -> dict[int, int]:
