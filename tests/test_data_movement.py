@@ -13,6 +13,7 @@ from ticketmart.learning import change_points
 from ticketmart.learning.queries import enforcement_change_points
 from ticketmart.marts.maintenance import merge_into_fact, merge_outcomes, refresh_fact
 from ticketmart.marts.queries import ticket_star_view
+from ticketmart.marts.rollups import month_code_address_cube
 from ticketmart.marts.staging import stage_tickets
 from ticketmart.operators.spelling import one_edit_links
 from ticketmart.quality import checks
@@ -198,3 +199,9 @@ def test_the_star_view_adds_the_ticket_key_after_its_joins(spark, tmp_path):
     assert "md5" not in plan_of(star).partition("Join")[2]
     assert values(star, "location_display") == ["NR"]
     assert values(star, "ticket_id") == values(fact_frame(spark, [ticket(address=None)]), "ticket_id")
+
+
+def test_cells_are_copied_to_the_subtotals_of_an_address_after_the_shuffle(spark):
+    cube = month_code_address_cube(fact_frame(spark, [ticket(code=None, address=None)]))
+    assert not [line for line in plan_of(cube).splitlines() if "Expand" in line and "location2" in line]
+    assert values(cube, "rolled_up", "tickets") == [(level, 1) for level in range(8)]

@@ -131,5 +131,6 @@ def rpt_top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_code_address_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store tickets and fines by month, code and address, with all subtotals."""
     table = Warehouse.scratch(spark).cube
-    table.overwrite(rollups.month_code_address_cube(read_tickets(spark, data_dir)))
+    tickets = fact.fact_tickets(fact.by_address_and_code(stage_tickets(spark, data_dir)), ())
+    table.overwrite(rollups.month_code_address_cube(tickets))
     return table.read()
