@@ -205,3 +205,12 @@ def test_cells_are_copied_to_the_subtotals_of_an_address_after_the_shuffle(spark
     cube = month_code_address_cube(fact_frame(spark, [ticket(code=None, address=None)]))
     assert not [line for line in plan_of(cube).splitlines() if "Expand" in line and "location2" in line]
     assert values(cube, "rolled_up", "tickets") == [(level, 1) for level in range(8)]
+
+
+def test_a_routine_run_shuffles_no_ticket_keys(spark, warehouse, written):
+    for tags in ("AB", "BC"):
+        written.clear()
+        refresh_fact(warehouse.fact, raw_frame(spark, list(map(ticket, tags))))
+    plan = written[warehouse.fact.path]
+    assert shuffles(plan) == 1 and "md5" in plan.partition("- Exchange ")[0]
+    assert values(warehouse.fact.read(), "tag_number_masked") == ["A", "B", "C"]
