@@ -6,6 +6,7 @@ from tests.llm.corpus import documents, without_widespread_lines
 from tests.support import read_rows, values
 from ticketmart.llm import queries
 from ticketmart.llm.boilerplate_lines import remove_boilerplate_lines
+from ticketmart.storage import scratch
 
 
 def test_the_sample(spark, sample_dir):
@@ -51,3 +52,20 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert remove_boilerplate_lines(documents(spark, [])).count() == 0
+
+
+def test_near_copies_are_spared_without_storing_their_shingles(spark, monkeypatch):
+    article = "\n".join(" ".join(f"w{line}x{word}" for word in range(60)) for line in range(2))
+    texts = [f"menu\n{article}"] * 3 + [f"menu\n{article} edited", "menu\nsomething else altogether"]
+    save, sets = scratch._saved, []
+
+    def counted(rows, folder):
+        saved = save(rows, folder)
+        if "array<bigint>" in dict(saved.dtypes).values():
+            sets.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(scratch, "_saved", counted)
+    found = remove_boilerplate_lines(documents(spark, texts, sources=list("abcde")), min_sites=3, spare_copies=True)
+    assert values(found, "doc_id", "text") == list(enumerate([*texts[:4], "something else altogether"]))
+    assert sets == [1]

@@ -7,7 +7,7 @@ Only lines whose estimate is too close to the threshold to tell are counted exac
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmart.llm.inputs import document_key
@@ -17,6 +17,7 @@ from ticketmart.storage.scratch import materialize, temporary_table
 TRUSTED_ERRORS = 6
 # A copy has this share in common with a text, as in the search for near duplicates.
 COPY_SHARE, SHINGLE_WORDS = 0.75, 5
+_WORD = r"\S+"
 _BLANKS = " \t\x0b\x0c\r"
 
 
@@ -45,16 +46,21 @@ def remove_boilerplate_lines(
         .select("key", "site", F.posexplode(F.split("text", "\n")).alias("number", "content"))
         .withColumn("content", F.btrim("content", F.lit(_BLANKS)))
     )
-    measures = {"line": F.unhex(F.md5("content"))} | ({"size": F.length("content")} if spare_copies else {})
+    sizes = {"size": F.length("content"), "words": F.regexp_count("content", F.lit(_WORD))}
+    measures = {"line": F.unhex(F.md5("content"))} | (sizes if spare_copies else {})
     hashed = lines.where("content != ''").withColumns(measures).drop("content")
     with temporary_table(hashed) as occurrences:
         unwanted = occurrences.join(widespread_lines(occurrences, min_sites, sketch_bits), "line", "left_semi")
         if spare_copies:
-            unwanted = _outside_copies(documents, occurrences, materialize(unwanted))
-        cuts = materialize(unwanted.groupBy("key").agg(F.collect_set("number").alias("numbers")))
+            cuts = _cuts_outside_copies(documents, occurrences, materialize(unwanted))
+        else:
+            cuts = materialize(_cuts(unwanted))
 
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
-    joined = rows.join(cuts, "key", "left").withColumn("lines", F.split("row.text", "\n"))
+    joined = rows.join(cuts, "key", "left")
+    if "model_shingles" in cuts.columns:
+        joined = _sparing_near_copies(joined)
+    joined = joined.withColumn("lines", F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
     cleaned = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     changes = {
@@ -80,9 +86,16 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
         return materialize(likely.where(certain).union(confirmed).select("line"))
 
 
-def _outside_copies(documents: DataFrame, occurrences: DataFrame, widespread: DataFrame) -> DataFrame:
-    """The ``widespread`` occurrences in documents that are neither copies nor near copies of one."""
-    sizes = occurrences.groupBy("key").agg(F.sum("size").alias("total"))
+def _cuts(unwanted: DataFrame) -> DataFrame:
+    return unwanted.groupBy("key").agg(F.collect_set("number").alias("numbers"))
+
+
+def _cuts_outside_copies(documents: DataFrame, occurrences: DataFrame, widespread: DataFrame) -> DataFrame:
+    """The ``numbers`` of the widespread lines in each document that is no copy.
+
+    If there are copies, a document that has enough words to resemble its model gets the ``model_shingles``.
+    """
+    sizes = occurrences.groupBy("key").agg(F.sum("size").alias("total"), F.sum("words").alias("words"))
     losses = widespread.groupBy("key").agg(
         F.sum("size").alias("lost"),
         F.xxhash64(F.sort_array(F.collect_set("line"))).alias("line_set"),
@@ -92,9 +105,16 @@ def _outside_copies(documents: DataFrame, occurrences: DataFrame, widespread: Da
     shares = materialize(losses.join(sizes, "key").withColumn("share", F.col("lost") / F.col("total")))
     copies = materialize(_copies(shares))
     if copies.isEmpty():
-        return widespread
-    spared = materialize(copies.union(_near_copies(documents, widespread, copies)))
-    return widespread.join(spared, "key", "left_anti")
+        return materialize(_cuts(widespread))
+
+    pairs = materialize(_models(widespread, copies))
+    texts = documents.select(document_key().alias("model"), "text")
+    models = texts.join(materialize(pairs.select("model").distinct()), "model", "left_semi").dropDuplicates(["model"])
+    sets = materialize(_with_shingles(models, F.col("text")).select("model", F.col("shingles").alias("model_shingles")))
+    compared = pairs.join(shares.select("key", "words"), "key").join(sets, "model")
+    in_reach = compared.where(F.col("words") >= COPY_SHARE * F.size("model_shingles"))
+    cuts = materialize(_cuts(widespread.join(copies, "key", "left_anti")))
+    return cuts.join(in_reach.select("key", "model_shingles"), "key", "left")
 
 
 def _copies(shares: DataFrame) -> DataFrame:
@@ -113,22 +133,30 @@ def _copies(shares: DataFrame) -> DataFrame:
     return judged.where(~F.col("frame") | (bare & F.col("stands_alone"))).select("key")
 
 
-def _near_copies(documents: DataFrame, widespread: DataFrame, copies: DataFrame) -> DataFrame:
-    """The ``key`` of each other document that resembles the copy with which it shares its rarest line.
-
-    Without the lines that its edits left alone, such a document would pass for a text of its own.
-    """
+def _models(widespread: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``key`` of each other document, and as its ``model`` the copy with which it shares its rarest line."""
     holders = widespread.join(copies.withColumn("model", F.col("key")), "key", "left")
     models = holders.groupBy("line").agg(F.count("*").alias("count"), F.min("model").alias("model"))
     others = widespread.join(copies, "key", "left_anti").join(materialize(models.where("model is not null")), "line")
-    pairs = materialize(others.groupBy("key").agg(F.min(F.struct("count", "model"))["model"].alias("model")))
+    return others.groupBy("key").agg(F.min(F.struct("count", "model"))["model"].alias("model"))
+
+
+def _sparing_near_copies(joined: DataFrame) -> DataFrame:
+    """Each ``row`` with the ``numbers`` of the lines to cut, which are null if it resembles its model.
+
+    Without the lines that its edits left alone, such a document would pass for a text of its own.
+    """
+    compared = _with_shingles(joined, F.when(F.isnotnull("model_shingles"), F.col("row.text")))
+    united = F.array_size(F.array_union("shingles", "model_shingles"))
+    resembles = F.array_size("shingles") + F.array_size("model_shingles") >= (1 + COPY_SHARE) * united
+    # Unlike a plain column, an exploded one is not computed again for each later filter on it.
+    numbers = F.explode(F.array(F.when(resembles, None).otherwise(F.col("numbers"))))
+    return compared.select("row", numbers.alias("numbers"))
+
 
-    involved = pairs.select(F.explode(F.array("key", "model")).alias("key")).distinct()
-    texts = documents.select(document_key().alias("key"), "text").join(involved, "key", "left_semi")
-    words = texts.select("key", F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0).alias("words"))
+def _with_shingles(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the distinct hashes of a text's ``shingles``; null for a null text."""
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)))
     shingles = F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, SHINGLE_WORDS)))
-    with temporary_table(words.select("key", F.array_distinct(shingles).alias("own"))) as sets:
-        compared = pairs.join(sets, "key").join(sets.toDF("model", "other"), "model")
-        united = F.size(F.array_union("own", "other"))
-        return materialize(compared.where(F.size("own") + F.size("other") >= (1 + COPY_SHARE) * united).select("key"))
+    words = rows.withColumn("words", F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    return words.withColumn("shingles", F.when(F.isnotnull("words"), F.array_distinct(shingles)))
