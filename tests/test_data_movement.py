@@ -21,7 +21,7 @@ from ticketmart.quality.ticket_audits import duplicate_ticket_groups
 from ticketmart.sources.members import cut_into_blocks
 from ticketmart.storage import files
 from ticketmart.storage.tables import Table
-from ticketmart.streaming.tables import BY_MONTH, LiveTables
+from ticketmart.streaming.tables import BY_DAY, BY_MONTH, LiveTables
 from ticketmart.streaming.tickets import address_bursts, update_monthly_rollup, upsert_tickets
 
 
@@ -113,6 +113,25 @@ def test_a_batch_shuffles_its_month_once_and_counts_no_stored_ticket_again(spark
     assert values(tables.monthly.read(), "ticket_count") == [3]
 
 
+@pytest.mark.parametrize("partitions", [BY_MONTH, BY_DAY])
+def test_one_sort_serves_the_merge_and_the_write_of_a_batch(spark, warehouse, monkeypatch, partitions):
+    merged = []
+    monkeypatch.setattr(Table, "update", lambda table, rewrite, *_: merged.append(rewrite(table.read())))
+    upsert_tickets(LiveTables(warehouse, partitions), raw_frame(spark, [ticket(), ticket("T2")]), 0)
+    plan = plan_of(merged[0].sortWithinPartitions(*partitions))
+    assert shuffles(plan) == 1 and plan.count("Sort [") == 1
+
+
+def test_a_merge_takes_more_tasks_for_more_rows_whether_new_or_stored(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("ticketmart.streaming.tickets.ROWS_PER_MERGE_TASK", 10, raising=False)
+    tables, tasks = LiveTables(warehouse, BY_MONTH), spark.sparkContext.defaultParallelism + 10
+    batches = [[ticket(f"T{n}") for n in range(10 * tasks)], [ticket("T0", fine="20")]]
+    for batch_id, rows in enumerate(batches):
+        update_monthly_rollup(tables, upsert_tickets(tables, raw_frame(spark, rows), batch_id))
+        assert len(tables.tickets.read().inputFiles()) == tasks + batch_id
+    assert values(tables.monthly.read(), "ticket_count", "total_fines_cad") == [(10 * tasks, 300 * tasks - 10)]
+
+
 def test_cells_are_copied_to_their_series_after_the_shuffle(spark):
     columns = "infraction_code int, location2 string, month_no int, tickets long, day_bits long"
     cells = spark.createDataFrame([(5, "1 ELM", 1, 2, 6), (None, "1 ELM", 1, 1, 8), (5, None, 1, 4, 2)], columns)

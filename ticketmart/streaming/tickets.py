@@ -7,8 +7,9 @@ only the partitions that it has rows for, which by default are days.
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +33,8 @@ Follower = Callable[[LiveTables, list[date]], None]
 
 BURST_MINUTES, SLIDE_MINUTES = 60, 30
 BURST_TICKETS = 5
+# A task sorts this many rows in less than 200 MB of memory.
+ROWS_PER_MERGE_TASK = 400_000
 
 
 def start_ticket_upsert(
@@ -53,16 +56,19 @@ def start_ticket_upsert(
 def upsert_tickets(tables: LiveTables, raw: DataFrame, batch_id: int) -> list[date]:
     """Merge one batch of raw rows into the ticket table, and return the days it touched.
 
-    The batch and the stored tickets of its partitions are shuffled once, without their derived columns.
+    The batch and the stored tickets of its partitions are shuffled and sorted once, without their derived columns.
     Every ticket remembers the last batch that added to it, so a replay adds no copies.
     """
     arrivals = stage_tickets(raw, "loaded_at")
-    days = sorted(day for (day,) in arrivals.select("infraction_date").distinct().collect())
+    arrivals_by_day = dict(arrivals.groupBy("infraction_date").count().collect())
+    days = sorted(arrivals_by_day)
 
     def merged(stored: DataFrame) -> DataFrame:
         daily = tables.tickets.partition_by == BY_DAY
         touched = stored.where(_is_among(F.make_date(*BY_DAY), days)) if daily else stored
-        return _merge_copies(by_date(touched.unionByName(arrivals, allowMissingColumns=True)), batch_id)
+        copies = touched.unionByName(arrivals, allowMissingColumns=True)
+        tasks = _merge_tasks(raw.sparkSession, touched.count() + sum(arrivals_by_day.values()))
+        return _merge_copies(by_date(copies, tasks), batch_id)
 
     if days:
         tables.tickets.update(merged, _months(days), None, False)
@@ -115,11 +121,19 @@ def address_bursts(tickets: DataFrame, min_tickets: int = BURST_TICKETS) -> Data
     )
 
 
+def _merge_tasks(spark: SparkSession, rows: int) -> int | None:
+    """As many tasks as a large merge needs not to spill. Spark joins small ranges itself, but splits none."""
+    tasks = ceil(rows / ROWS_PER_MERGE_TASK)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
 def _merge_copies(copies: DataFrame, batch_id: int) -> DataFrame:
     survivor = F.struct(*[key for name in SURVIVOR_ORDER for key in (F.isnull(name), F.col(name))])
     arrived, last_batch = F.count_if(F.isnull("copies")), F.max("last_batch_id")
     new_copies = F.when(last_batch == batch_id, 0).otherwise(arrived)
-    tickets = copies.groupBy(*IDENTITY).agg(
+    dated = copies.withColumns(calendar_attributes(F.col("infraction_date")))
+    # With the partition columns in front, the sort that brings copies together serves the write too.
+    tickets = dated.groupBy(*BY_DAY, *IDENTITY).agg(
         F.min(survivor).alias("survivor"),
         (F.zeroifnull(F.sum("copies")) + new_copies).alias("copies"),
         F.min(F.coalesce("first_loaded_at", "loaded_at")).alias("first_loaded_at"),
@@ -127,7 +141,7 @@ def _merge_copies(copies: DataFrame, batch_id: int) -> DataFrame:
         F.when(arrived > 0, batch_id).otherwise(last_batch).alias("last_batch_id"),
     )
     attributes = [f"survivor.{name}" for name in SURVIVOR_ORDER]
-    return tickets.select("*", *attributes, ticket_id()).withColumns(calendar_attributes(F.col("infraction_date")))
+    return tickets.select("*", *attributes, ticket_id())
 
 
 def _tickets_of(tables: LiveTables, days: Collection[date]) -> DataFrame:
